@@ -1,4 +1,4 @@
-"""Columns whose names come from settings."""
+"""Small conveniences for building columns."""
 
 from __future__ import annotations
 
@@ -7,5 +7,21 @@ from pyspark.sql import functions as F
 
 
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
+    """The column with exactly this name, even if the name comes from settings and holds dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")
+
+
+def as_column(value: Column | str) -> Column:
+    """A column, given as such or by its name."""
+    return F.col(value) if isinstance(value, str) else value
+
+
+def is_event(*names: str) -> Column:
+    """Whether the event has exactly one of these names."""
+    return F.col("event_name").isin(*names)
+
+
+def is_filled(text: Column | str) -> Column:
+    """Whether text is neither null nor empty."""
+    text = as_column(text)
+    return text.isNotNull() & (text != "")

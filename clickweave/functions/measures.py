@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 HALF_CENT = 0.005
 
 
+def or_zero(value: Column | str) -> Column:
+    """A number, with 0 in place of null."""
+    return F.coalesce(value, F.lit(0))
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
-    return F.coalesce(F.sum(value), F.lit(0))
+    return or_zero(F.sum(value))
 
 
 def ratio(numerator: str, divisor: str) -> Column:

@@ -24,16 +24,6 @@ def last_row(*fields: Column | str, where: Column | None = None, order: Sequence
     return F.max(_ordered(fields, where, order))
 
 
-def first_known(value: Column, order: Sequence[str] = EVENT_ORDER) -> Column:
-    """The first value that is not null."""
-    return first_row(value.alias("value"), where=value.isNotNull(), order=order)["value"]
-
-
-def last_known(value: Column, order: Sequence[str] = EVENT_ORDER) -> Column:
-    """The last value that is not null."""
-    return last_row(value.alias("value"), where=value.isNotNull(), order=order)["value"]
-
-
 def _ordered(fields: Sequence[Column | str], where: Column | None, order: Sequence[str]) -> Column:
     row = F.struct(*order, *fields)
     return row if where is None else F.when(where, row)

@@ -18,6 +18,7 @@ _NAME_LISTS = (
     "property_ids",
     "excluded_url_parameters",
     "event_url_parameters",
+    "recommended_events",
     "conversion_events",
     "landing_url_parameters",
     "excluded_hosts",
@@ -72,6 +73,11 @@ class Settings:
     start_date: dt.date | None = None
     incremental_days: int | None = 3
     property_ids: tuple[str, ...] = ()
+    export_batch_ends: tuple[dt.date, ...] = ()
+
+    # Streams
+    files_per_batch: int | None = None
+    trigger_seconds: int | None = None
 
     # Events
     excluded_url_parameters: tuple[str, ...] = ()
@@ -79,6 +85,8 @@ class Settings:
     anchored_url_parameters: bool = False
     default_parameters: tuple[Parameter | Amount, ...] = ()
     event_parameters: Mapping[str, tuple[Parameter | Amount, ...]] = field(default_factory=dict)
+    custom_event: str | None = None
+    recommended_events: tuple[str, ...] = ()
 
     # Clients and sessions
     user_properties: tuple[Parameter, ...] = ()
@@ -106,8 +114,11 @@ class Settings:
                 raise SettingsError(f"{option} lists a name twice: {names!r}")
         if self.lookback_days < 0:
             raise SettingsError("lookback_days must not be negative")
-        if self.incremental_days is not None and self.incremental_days < 1:
-            raise SettingsError("incremental_days must be at least 1")
+        for option in ("incremental_days", "files_per_batch", "trigger_seconds"):
+            if getattr(self, option) is not None and getattr(self, option) < 1:
+                raise SettingsError(f"{option} must be at least 1")
+        if list(self.export_batch_ends) != sorted(set(self.export_batch_ends)):
+            raise SettingsError("export_batch_ends must be rising dates")
         if self.maps_names:
             missing = [name for name in AD_ID_PARAMETERS if name not in self.landing_url_parameters]
             if missing:
@@ -118,6 +129,11 @@ class Settings:
         """Whether names are looked up. With URL extraction off there are no ids to look up."""
         return self.map_names and self.landing_url_parameters is not None
 
+    def require_names(self) -> None:
+        """Refuse to go on unless names are looked up, as the paid reports need."""
+        if not self.maps_names:
+            raise SettingsError("the paid reports need map_names and landing_url_parameters")
+
     def recent_days(self, last_day: dt.date) -> list[dt.date]:
         """The days that an incremental run up to ``last_day`` replaces, oldest first."""
         return [last_day - dt.timedelta(days=age) for age in reversed(range(self.required_incremental_days()))]
@@ -145,11 +161,17 @@ def _parse_option(name: str, value: Any) -> Any:
         return {event_name: _parse_parameters(entries) for event_name, entries in value.items()}
     if name == "landing_url_parameters" and value is False:
         return None
-    if name == "start_date" and isinstance(value, str):
-        return dt.date.fromisoformat(value)
+    if name == "start_date":
+        return _parse_date(value)
+    if name == "export_batch_ends":
+        return tuple(map(_parse_date, value))
     return tuple(value) if isinstance(value, list) else value
 
 
+def _parse_date(value: dt.date | str) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def _parse_parameters(entries: list[Mapping[str, str]]) -> tuple[Parameter | Amount, ...]:
     try:
         return tuple(

@@ -12,7 +12,7 @@ _SCHEMA = SCHEMAS["source_categories"]
 _FORMAT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Spark's reader turns text that equals its null value into null. This noncharacter keeps it from doing so.
-_NEVER_A_VALUE = "￿￿"
+_NEVER_A_VALUE = "\uffff\uffff"
 
 
 def write_category_file(categories: DataFrame, path: str) -> None:

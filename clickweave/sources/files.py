@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,14 +56,20 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that does not exist yet, to be removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that does not exist yet. It goes when the returned function is called or the application ends."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
 
+    def remove() -> None:
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)
+
+    return remove
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

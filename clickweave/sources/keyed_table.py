@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import named
+from clickweave.operators.lookups import look_up
 from clickweave.sources import files
-from clickweave.sources.tables import write_table
+from clickweave.sources.tables import SCHEMA_FILE, write_table
 
-_BATCH, _REMOVED = "_batch", "_removed"
+_BATCH = "_batch"
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,9 @@ class KeyedTable:
     table, which keeps reads short and makes all earlier folders unnecessary.
     """
 
+    REMOVED: ClassVar[str] = "_removed"
+    """An upserted row in which this optional column is true deletes its key."""
+
     spark: SparkSession
     path: str
     keys: Sequence[str]
@@ -35,52 +40,56 @@ class KeyedTable:
         """The batches that the table holds, in order."""
         return list(self._folders())
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``narrow`` may select among them by key, before their versions are compared."""
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"no batch has been merged into {self.path}")
-        versions = self.spark.read.parquet(*folders)
-        if narrow is not None:
-            versions = narrow(versions)
-        return (self._newest(versions) if len(folders) > 1 else versions).drop(_BATCH, _REMOVED)
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(lambda versions: versions)
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys."""
+        return self._current(lambda versions: look_up(versions, wanted.distinct(), wanted.columns, "left_semi"))
 
-    def upsert(self, rows: DataFrame, batch_id: int, removed: Column | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once. Keys whose row satisfies ``removed`` are deleted."""
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Insert or replace ``rows``, which hold each key once."""
         merged = self.merged_batches()
-        if batch_id in merged:
+        if batch in merged:
             return
-        if batch_id < max(merged, default=0):
-            raise ValueError(f"batches are numbered upwards from 0, but {batch_id} follows {merged[-1:]}")
+        if batch < max(merged, default=0):
+            raise ValueError(f"batches are numbered upwards from 0, but {batch} follows {merged[-1:]}")
 
-        changes = rows.withColumns({_BATCH: F.lit(batch_id).cast("long"), _REMOVED: F.lit(removed).eqNullSafe(True)})
+        removed = F.col(self.REMOVED).eqNullSafe(True) if self.REMOVED in rows.columns else F.lit(False)
+        changes = rows.withColumns({self.REMOVED: removed, _BATCH: F.lit(batch).cast("long")})
         folders = self._live_folders()
         if 0 < len(folders) <= self.max_changes:
-            write_table(changes, f"{self.path}/batch-{batch_id}-changes")
-        elif folders:
-            everything = self._newest(self.spark.read.parquet(*folders).unionByName(changes))
-            write_table(everything, f"{self.path}/batch-{batch_id}-whole")
-        else:
-            write_table(changes.where(~F.col(_REMOVED)), f"{self.path}/batch-{batch_id}-whole")
-
-    def accumulate(self, rows: DataFrame, batch_id: int, combine: dict[str, Callable[[Column], Column]]) -> None:
+            write_table(changes, f"{self.path}/batch-{batch}-changes")
+            return
+        if folders:
+            changes = self._newest(self.spark.read.parquet(*folders).unionByName(changes))
+        write_table(changes.where(~F.col(self.REMOVED)), f"{self.path}/batch-{batch}-whole")
+
+    def accumulate(self, rows: DataFrame, batch: int, combine: Mapping[str, Callable[[Column], Column]]) -> None:
         """Upsert a batch's partial results, combining each column with its stored value by the given aggregate."""
         if self.merged_batches():
-            changed = rows.select(F.struct(*self.keys).alias("changed_key"))
-            is_changed = F.struct(*self.keys) == F.col("changed_key")
-            known = self.read(lambda stored: stored.join(changed, is_changed, "left_semi"))
+            known = self.read_matching(rows.select(*self.keys))
             totals = [aggregate(named(column)).alias(column) for column, aggregate in combine.items()]
             rows = rows.unionByName(known).groupBy(*self.keys).agg(*totals).select(*map(named, rows.columns))
-        self.upsert(rows, batch_id)
+        self.upsert(rows, batch)
+
+    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        folders = self._live_folders()
+        if not folders:
+            raise FileNotFoundError(f"no batch has been merged into {self.path}")
+        versions = narrow(self.spark.read.parquet(*folders))
+        current = self._newest(versions).where(~F.col(self.REMOVED)) if len(folders) > 1 else versions
+        return current.drop(_BATCH, self.REMOVED)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(named(column) for column in versions.columns if column not in self.keys))
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("newest"))
-        return newest.select(*self.keys, "newest.*").where(~F.col(_REMOVED)).select(*map(named, versions.columns))
+        return newest.select(*self.keys, "newest.*").select(*map(named, versions.columns))
 
     def _folders(self) -> dict[int, str]:
-        markers = files.matching(self.spark, f"{self.path}/batch-*/_SUCCESS")
-        names = (re.fullmatch(r"(.*/batch-(\d+)-\w+)/_SUCCESS", marker) for marker in markers)
+        markers = files.matching(self.spark, f"{self.path}/batch-*/{SCHEMA_FILE}")
+        names = (re.fullmatch(r"(.*/batch-(\d+)-\w+)/[^/]+", marker) for marker in markers)
         return dict(sorted((int(name[2]), name[1]) for name in names))
 
     def _live_folders(self) -> list[str]:

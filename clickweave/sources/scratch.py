@@ -4,19 +4,34 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.sources import files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that all executors can reach. It lasts as long as the Spark application."""
+    """A new, empty folder that all executors can reach. It lasts as long as the application or the current scope."""
     path = f"{_shared_root(spark)}/clickweave-{label}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    remove = files.make_temporary_folder(spark, path)
+    if scope := _scope.get():
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back the scratch folders made inside this block at its end, so that a long-running job piles none up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
     """Where a job stores ``table``: in ``output_dir`` or, for a trial run without one, in a scratch folder."""
     return f"{output_dir or scratch_folder(spark, 'output')}/{table}"

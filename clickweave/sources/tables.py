@@ -3,37 +3,43 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from clickweave.functions.columns import named
 from clickweave.sources import files
 
+SCHEMA_FILE = "_SCHEMA.json"
 _OUTDATED_MARKER = "_OUTDATED"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``rows`` in place of any earlier build, and return the stored table."""
+    """Store ``rows`` in place of any earlier build, and return the stored table.
+
+    The schema is written last. It marks the table as complete, and keeps it readable if it has no partitions.
+    """
     _writer(rows, partition_by, "static").parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+    files.write_text(rows.sparkSession, f"{path}/{SCHEMA_FILE}", rows.schema.json())
+    return _read(rows.sparkSession, path, rows.schema)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A stored table, also an empty one, with its partition columns in their declared type and place."""
-    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+def open_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stored table, also an empty one, with its partition columns in their own type and place."""
+    schema = _stored_schema(spark, path)
+    if schema is None:
+        raise FileNotFoundError(f"there is no complete table at {path}")
+    return _read(spark, path, schema)
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether ``write_table`` ran to its end at ``path``."""
-    return files.exists(spark, f"{path}/_SUCCESS")
-
-
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions that ``rows`` fall into. The others are not touched."""
-    _writer(rows, partition_by, "dynamic").parquet(path)
+    return _stored_schema(spark, path) is not None
 
 
 def replace_days(rows: DataFrame, path: str, partition_by: Sequence[str], days: Sequence[dt.date]) -> DataFrame:
@@ -48,27 +54,41 @@ def replace_days(rows: DataFrame, path: str, partition_by: Sequence[str], days:
     for folder in stored:
         files.write_text(spark, f"{folder}/{_OUTDATED_MARKER}", "")
 
-    replace_partitions(rows.where(F.col(day_column).isin(list(days))), path, partition_by)
+    _writer(rows.where(F.col(day_column).isin(list(days))), partition_by, "dynamic").parquet(path)
 
     # A partition that received no rows was not replaced, and so still has its marker and its old rows.
     for folder in stored:
         if files.exists(spark, f"{folder}/{_OUTDATED_MARKER}"):
-            write_table(rows.drop(*partition_by).limit(0), folder)
-    return read_table(spark, path, rows.schema)
+            _writer(empty_table(spark, rows.drop(*partition_by).schema), (), "static").parquet(folder)
+    return _read(spark, path, rows.schema)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).where(F.lit(False))
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few computed rows as a table. They are handed over through Arrow, which needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
     if partition_by:
         # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
         rows = rows.hint("rebalance", *partition_by)
-    return (
-        rows.write.mode("overwrite")
-        .partitionBy(*partition_by)
-        .option("partitionOverwriteMode", overwrite_mode)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+    return rows.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
+
+
+def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    try:
+        return StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{SCHEMA_FILE}") or ""))
+    except json.JSONDecodeError:
+        return None
