@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.measures import total
 from clickweave.keys import CLIENT
+from clickweave.operators.k_means import k_means, nearest_centre
 from clickweave.sessions import measures
 from clickweave.sources.scratch import materialize
 
 MEASURES = ("sessions", "page_views", "purchases", "revenue", "recency_days")
-_CLIENTS_PER_TASK = 250_000
 
 
 def client_measures(events: DataFrame) -> DataFrame:
@@ -33,31 +29,25 @@ def client_measures(events: DataFrame) -> DataFrame:
     return clients.withColumn("recency_days", F.datediff(today, "last_day")).drop("last_day")
 
 
-def with_segments(clients: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
+def with_segments(clients: DataFrame, count: int = 5) -> DataFrame:
     """Add ``segment``, from k-means on the standardised logarithms of the measures.
 
     Segments are numbered by rising revenue, so that a number keeps its meaning from one run to the next.
     """
     # Sums of dollars vary in their last bits from run to run, which must not move a client.
     logarithms = [F.log1p(F.greatest(F.round(measure, 6), F.lit(0))) for measure in MEASURES]
-    spreads = [F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)) for value in logarithms]
-    all_clients, *spreads = clients.agg(F.count("*"), *spreads).first()
-    if not any(varies for _, _, varies in spreads):
+    spreads = clients.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in logarithms)).first()
+    point = {
+        f"standard_{measure}": (value - mean) / deviation
+        for measure, value, (mean, deviation, varies) in zip(MEASURES, logarithms, spreads)
+        if varies
+    }
+    if not point:
         return clients.withColumn("segment", F.lit(0))
-    point = [
-        (value - mean) / deviation if varies else F.lit(0.0)
-        for value, (mean, deviation, varies) in zip(logarithms, spreads)
-    ]
-
-    # The first centres are drawn by row position, so the rows get an order that only the data decides.
-    points = clients.repartition(math.ceil(all_clients / _CLIENTS_PER_TASK), *CLIENT).sortWithinPartitions(*CLIENT)
-    points = points.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-2).fit(points)
-    revenue = MEASURES.index("revenue")
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=lambda centre: centre[revenue])
-    return clients.withColumn("segment", _nearest(point, centres))
-
-
-def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
-    distances = F.array(*(sum((value - mean) ** 2 for value, mean in zip(point, centre)) for centre in centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    placed = clients.withColumns(point)
+    centres = k_means(materialize(placed.select(*point), "points"), count)
+    if "standard_revenue" in point:
+        revenue = centres[:, list(point).index("standard_revenue")]
+        centres = centres[revenue.round(6).argsort(kind="stable")]
+    return placed.select(*clients.columns, nearest_centre(list(point), centres).alias("segment"))

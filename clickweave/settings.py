@@ -112,11 +112,13 @@ class Settings:
                 raise SettingsError(f"{option} must be a list of texts, not {names!r}")
             if len(set(names)) != len(names):
                 raise SettingsError(f"{option} lists a name twice: {names!r}")
-        if self.lookback_days < 0:
-            raise SettingsError("lookback_days must not be negative")
+        for option in dataclasses.fields(self):
+            if isinstance(option.default, bool) and not isinstance(getattr(self, option.name), bool):
+                raise SettingsError(f"{option.name} must be true or false")
+        _check_number("lookback_days", self.lookback_days, least=0)
         for option in ("incremental_days", "files_per_batch", "trigger_seconds"):
-            if getattr(self, option) is not None and getattr(self, option) < 1:
-                raise SettingsError(f"{option} must be at least 1")
+            if getattr(self, option) is not None:
+                _check_number(option, getattr(self, option), least=1)
         if list(self.export_batch_ends) != sorted(set(self.export_batch_ends)):
             raise SettingsError("export_batch_ends must be rising dates")
         if self.maps_names:
@@ -152,6 +154,11 @@ class Settings:
         return dataclasses.replace(self, **{name: _parse_option(name, value) for name, value in options.items()})
 
 
+def _check_number(option: str, value: Any, least: int) -> None:
+    if not isinstance(value, int) or value < least:
+        raise SettingsError(f"{option} must be a whole number from {least} on, not {value!r}")
+
+
 def _parse_option(name: str, value: Any) -> Any:
     if name == "user_properties":
         return _parse_parameters([{**entry, "origin": "user_properties"} for entry in value])
@@ -169,7 +176,10 @@ def _parse_option(name: str, value: Any) -> Any:
 
 
 def _parse_date(value: dt.date | str) -> dt.date:
-    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+    try:
+        return dt.date.fromisoformat(str(value))
+    except ValueError as error:
+        raise SettingsError(f"{value!r} is no date") from error
 
 
 def _parse_parameters(entries: list[Mapping[str, str]]) -> tuple[Parameter | Amount, ...]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickweave.sources.schemas import SCHEMAS, check_schema
+from clickweave.sources.tables import is_written, open_table
 
 
 def input_path(data_dir: str, table: str) -> str:
@@ -20,7 +21,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, path: str, table: str, declared: StructType) -> DataFrame:
     """Read Parquet in the declared schema, refusing files that would silently give null columns."""
-    rows = spark.read.parquet(path)
+    rows = open_table(spark, path) if is_written(spark, path) else spark.read.parquet(path)
     check_schema(table, rows.schema, declared)
     rows = rows.select(*declared.names)
     has_further_nested_fields = rows.schema != declared

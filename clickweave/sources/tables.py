@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from clickweave.functions.columns import named
 from clickweave.sources import files
+from clickweave.sources.schemas import SchemaError
 
 SCHEMA_FILE = "_SCHEMA.json"
 _OUTDATED_MARKER = "_OUTDATED"
@@ -49,6 +50,10 @@ def replace_days(rows: DataFrame, path: str, partition_by: Sequence[str], days:
     step can be repeated after a stop.
     """
     spark, day_column = rows.sparkSession, partition_by[0]
+    schema = _stored_schema(spark, path)
+    if schema is None or schema.simpleString() != rows.schema.simpleString():
+        raise SchemaError(f"{path} holds no complete table with the columns of this run, so it needs a full build")
+
     inner_levels = "".join(f"/{column}=*" for column in partition_by[1:])
     stored = [folder for day in days for folder in files.matching(spark, f"{path}/{day_column}={day}{inner_levels}")]
     for folder in stored:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -47,6 +49,14 @@ def assert_matches_sql(actual: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(actual, rows_of(expected))
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query and return the plan that Spark finally used."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
 def _plain(value):
     if isinstance(value, dt.datetime) and value.tzinfo:
         return value.astimezone(dt.UTC).replace(tzinfo=None)
