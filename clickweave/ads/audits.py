@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickweave.ads.names import ID_PARAMETERS, AdNames
 from clickweave.ads.site_results import CAMPAIGN_DAY
 from clickweave.functions.columns import is_filled
-from clickweave.functions.measures import cents, or_zero, total
+from clickweave.functions.measures import cents, or_zero, ratio, total
 from clickweave.functions.urls import is_misread
 from clickweave.operators.lookups import look_up
 from clickweave.sessions.mart import landing_url
@@ -42,6 +42,24 @@ def unmatched_campaign_days(cost: DataFrame, mart: DataFrame) -> DataFrame:
     return days.where(has_cost != has_sessions).select(*CAMPAIGN_DAY, side.alias("side"), "known_campaign", *measures)
 
 
+def claim_gap(claims: DataFrame, last_non_direct_rollup: DataFrame) -> DataFrame:
+    """What a platform claims for a campaign beside what the site credits to it, by month, as their days differ."""
+    measures = {
+        "claimed_conversions": "platform_conversions",
+        "claimed_value": "platform_conversions_value",
+        "site_purchases": "last_non_direct_conversions",
+        "site_revenue": "last_non_direct_revenue",
+    }
+    return (
+        claims.unionByName(last_non_direct_rollup, allowMissingColumns=True)
+        .groupBy(F.trunc("date_day", "month").alias("month_start"), "campaign_id")
+        .agg(*(total(column).alias(name) for name, column in measures.items()), F.count("platforms").alias("claims"))
+        .where(F.col("claims") > 0)
+        .drop("claims")
+        .withColumn("claimed_per_purchase", ratio("claimed_conversions", "site_purchases"))
+    )
+
+
 def reconcile_spend(ad_cost: DataFrame, campaign_cost: DataFrame) -> DataFrame:
     """Cost and clicks of each campaign and day by both reports. Whole cents are compared, so agreement is exact."""
     keys = ("date_day", "platform", "campaign_id")

@@ -40,7 +40,7 @@ def ad_name_history(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def platform_conversions_daily(
-    spark: SparkSession, data_dir: str, settings: Settings = presets.ALL_REPORT_OPTIONS
+    spark: SparkSession, data_dir: str, settings: Settings = presets.ALL_PLATFORMS
 ) -> DataFrame:
     """The conversions that the platforms claim per ad or campaign and day, also on days without cost."""
 
@@ -85,6 +85,13 @@ def campaign_report_enriched_all_options(
     return campaign_report_enriched(spark, data_dir, settings, output_dir)
 
 
+def campaign_report_all_traffic(
+    spark: SparkSession, data_dir: str, settings: Settings = presets.ALL_TRAFFIC, output_dir: str | None = None
+) -> DataFrame:
+    """Store the campaign report with further rows for the tagged sessions and purchases of days without cost."""
+    return campaign_report_enriched(spark, data_dir, settings, output_dir)
+
+
 def campaign_session_rollup(spark: SparkSession, data_dir: str, settings: Settings = presets.MAPPED_NAMES) -> DataFrame:
     """Sessions, conversions and revenue by start day and campaign id, as the campaign report counts them."""
     names = AdNames.read(spark, data_dir, settings) if settings.maps_names else None
@@ -108,6 +115,12 @@ def campaign_days_unmatched(spark: SparkSession, data_dir: str, settings: Settin
     return audits.unmatched_campaign_days(cost, _mart(spark, data_dir, settings))
 
 
+def platform_claim_gap(spark: SparkSession, data_dir: str, settings: Settings = presets.ALL_PLATFORMS) -> DataFrame:
+    """The conversions that the platforms claim per campaign and month, against the purchases that the site saw."""
+    claims = read_claims(spark, data_dir, "campaign", settings)
+    return audits.claim_gap(claims, campaign_last_non_direct_rollup(spark, data_dir, settings))
+
+
 def spend_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost in the ad-level report against that in the campaign-level report, by campaign and day."""
     ad_cost, campaign_cost = (read_input(spark, data_dir, table) for table in ("ad_report", "campaign_report"))

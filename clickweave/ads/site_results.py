@@ -39,10 +39,10 @@ def session_rollup(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 def last_non_direct_rollup(attributed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and their revenue per day of purchase and campaign id of the touch."""
-    purchased = F.col("purchase_count") > 0
+    purchased, campaign = F.col("purchase_count") > 0, _touch_id("campaign", settings)
     return (
         _touched(attributed, settings)
-        .groupBy(F.col("session_partition_date").alias("date_day"), _touch_id("campaign", settings).alias("campaign_id"))
+        .groupBy(F.col("session_partition_date").alias("date_day"), campaign.alias("campaign_id"))
         .agg(
             F.sum("purchase_count").alias("last_non_direct_conversions"),
             _sum_where(purchased, "sum_event_value_in_usd").alias("last_non_direct_revenue"),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.attribution import journeys, last_touch
+from clickweave.attribution import comparisons, journeys, last_touch
 from clickweave.attribution.markov import removal_effects
 from clickweave.attribution.multi_touch import shared_credit
+from clickweave.clients.identity import stitch_identities
 from clickweave.events.staging import read_events
 from clickweave.operators.timelines import Timelines
 from clickweave.sessions.channels import Channels
@@ -27,7 +28,19 @@ def last_non_direct_daily(
 
 def lookback_window_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How the credit of each source changes when the last non-direct lookback is 7, 30 or 90 days."""
-    return last_touch.compare_lookbacks(summarize_session_days(read_events(spark, data_dir, settings), settings))
+    return comparisons.compare_lookbacks(summarize_session_days(read_events(spark, data_dir, settings), settings))
+
+
+def days_to_purchase(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many days after their last non-direct touch purchases come, by medium, for choosing a lookback."""
+    return comparisons.purchase_delays(summarize_session_days(read_events(spark, data_dir, settings), settings))
+
+
+def cross_device_attribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Purchases by their last non-direct source, when the touch may be on any device of the same person."""
+    events = read_events(spark, data_dir, settings)
+    days = summarize_session_days(events, settings)
+    return comparisons.cross_device_credit(days, stitch_identities(events), settings.lookback_days)
 
 
 def conversion_paths(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -60,9 +60,10 @@ def conversion_paths(timelines: Timelines, piece_length: int = 4096) -> DataFram
     A path is spelled out in pieces of up to ``piece_length`` visits, which are then joined. So an endless journey
     meets in one task only as its finished text.
     """
-    visits = journey_visits(timelines).withColumn("piece", F.floor(F.row_number().over(timelines.window) / piece_length))
     pieces = (
-        visits.where(is_step())
+        journey_visits(timelines)
+        .withColumn("piece", F.floor(F.row_number().over(timelines.window) / piece_length))
+        .where(is_step())
         .withColumn("position", F.struct(*_ORDER))
         .groupBy(*timelines.slice_keys, "piece", "conversion")
         .agg(F.min("position").alias("position"), _in_order("channel").alias("text"))

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.functions.measures import total
 from clickweave.functions.times import DAY
 from clickweave.functions.traffic import DIRECT_MEDIUM, DIRECT_SOURCE
 from clickweave.keys import CLIENT, SESSION_DAY
@@ -22,15 +21,16 @@ TABLE_COLUMNS = (
     "last_non_direct_medium",
     "last_non_direct_campaign",
 )
+SALES = ("purchase_count", "sum_event_value_in_usd")
 
 _START = "session_partition_timestamp"
-_SALES = ("purchase_count", "sum_event_value_in_usd")
+_POINTER = ("session_id", "session_partition_date")
 
 
 def last_non_direct(session_days: DataFrame, lookback_days: int) -> DataFrame:
     """The touch of each summarized session day, with its source, medium and campaign."""
-    linked = _with_latest_touch(session_days, of_touch=["session_campaign"])
-    return _described(_within(linked, F.lit(lookback_days))).select(*TABLE_COLUMNS)
+    linked = with_latest_touch(session_days, of_touch=[*_POINTER, "session_campaign"])
+    return _described(within_lookback(linked, F.lit(lookback_days))).select(*TABLE_COLUMNS)
 
 
 def attribute(session_days: DataFrame, lookback_days: int) -> DataFrame:
@@ -38,50 +38,46 @@ def attribute(session_days: DataFrame, lookback_days: int) -> DataFrame:
 
     Both travel along with the rows, which saves joining the daily facts and the daily dimension afterwards.
     """
-    linked = _with_latest_touch(session_days, of_touch=["session_campaign", "first_page_location"], own=_SALES)
+    linked = with_latest_touch(session_days, [*_POINTER, "session_campaign", "first_page_location"], own=SALES)
     location = F.col("touch.first_page_location").alias("touch_location")
-    return _described(_within(linked, F.lit(lookback_days))).select(*TABLE_COLUMNS, *_SALES, location)
+    return _described(within_lookback(linked, F.lit(lookback_days))).select(*TABLE_COLUMNS, *SALES, location)
 
 
-def attribute_stored(facts_daily: DataFrame, dim_daily: DataFrame, last_non_direct_daily: DataFrame) -> DataFrame:
+def attribute_stored(facts_daily: DataFrame, dim_daily: DataFrame, touches: DataFrame) -> DataFrame:
     """The result of ``attribute`` from the three stored daily tables, such as incremental runs keep current."""
     sales = facts_daily.withColumnRenamed("session_partition_sum_event_value_in_usd", "sum_event_value_in_usd")
-    days = sales.select(*SESSION_DAY, *_SALES).join(last_non_direct_daily, list(SESSION_DAY))
-    pointer = ("touch_session_id", *CLIENT, "touch_date")
-    landings = dim_daily.select("session_id", *CLIENT, "session_partition_date", "landing_page_location")
-    days = look_up(days, landings.toDF(*pointer, "touch_location"), pointer)
-    return days.select(*TABLE_COLUMNS, *_SALES, "touch_location")
-
-
-def compare_lookbacks(session_days: DataFrame, lookbacks: Sequence[int] = (7, 30, 90)) -> DataFrame:
-    """The credit of each source and medium under several lookbacks. The latest touch is found once for all."""
-    linked = _with_latest_touch(session_days, own=_SALES).withColumn("lookback_days", F.explode(F.lit(list(lookbacks))))
-    return (
-        _within(linked, F.col("lookback_days"))
-        .groupBy("lookback_days", "last_non_direct_source", "last_non_direct_medium")
-        .agg(
-            F.count("*").alias("session_days"),
-            F.count_if(F.col("is_direct") & F.isnotnull("touch")).alias("inherited_days"),
-            F.sum("purchase_count").alias("purchases"),
-            total("sum_event_value_in_usd").alias("revenue"),
-        )
-    )
+    days = sales.select(*SESSION_DAY, *SALES).join(touches, list(SESSION_DAY))
+    pointer = ("touch_session_id", "touch_date", *CLIENT)
+    landings = dim_daily.select(*_POINTER, *CLIENT, "landing_page_location").toDF(*pointer, "touch_location")
+    return look_up(days, landings, pointer).select(*TABLE_COLUMNS, *SALES, "touch_location")
+
 
+def with_latest_touch(
+    session_days: DataFrame, of_touch: Sequence[str] = (), own: Sequence[str] = (), visitor: Sequence[str] = CLIENT
+) -> DataFrame:
+    """Each session day with its ``own`` columns and the ``touch``: the visitor's latest non-direct day, however old.
 
-def _with_latest_touch(session_days: DataFrame, of_touch: Sequence[str] = (), own: Sequence[str] = ()) -> DataFrame:
+    The touch is a struct of its start, source, medium and the columns ``of_touch``. A non-direct day is its own.
+    """
     is_direct = F.col("session_source") == DIRECT_SOURCE
-    touch = F.struct(_START, "session_id", "session_partition_date", "session_source", "session_medium", *of_touch)
-    days = session_days.select(
-        *SESSION_DAY, _START, *own, is_direct.alias("is_direct"), F.when(~is_direct, touch).alias("own_touch")
-    )
+    touch = F.when(~is_direct, F.struct(_START, "session_source", "session_medium", *of_touch))
+    columns = dict.fromkeys((*visitor, *SESSION_DAY, _START, *own))
+    days = session_days.select(*columns, is_direct.alias("is_direct"), touch.alias("own_touch"))
+
     # Among days that start together the direct ones come last, so that the others count as their touches.
-    timelines = Timelines.cut(days, CLIENT, (_START, "is_direct", "session_id", "session_partition_date"))
-    linked = timelines.with_neighbours(previous={"earlier_touch": "own_touch"})
+    order = (_START, "is_direct", *_POINTER, *(column for column in CLIENT if column not in visitor))
+    linked = Timelines.cut(days, visitor, order).with_neighbours(previous={"earlier_touch": "own_touch"})
     return linked.withColumn("touch", F.coalesce("own_touch", "earlier_touch"))
 
 
-def _within(linked: DataFrame, lookback_days: Column) -> DataFrame:
-    is_recent = F.col(_START) - F.col(f"touch.{_START}") <= lookback_days.cast("long") * DAY
+def touch_age() -> Column:
+    """The microseconds from the start of the touch to that of the session day."""
+    return F.col(_START) - F.col(f"touch.{_START}")
+
+
+def within_lookback(linked: DataFrame, lookback_days: Column) -> DataFrame:
+    """Blank the touches that are too old, and add the source and medium that get the credit."""
+    is_recent = touch_age() <= lookback_days.cast("long") * DAY
     medium = F.when(F.isnull("touch"), DIRECT_MEDIUM).otherwise(F.col("touch.session_medium"))
     source = F.coalesce("touch.session_source", F.lit(DIRECT_SOURCE))
     recent = linked.withColumn("touch", F.when(is_recent, F.col("touch")))

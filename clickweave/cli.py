@@ -60,7 +60,7 @@ def run_job(
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show the first rows of its result."""
+    """Run one job, and return the exit status."""
     jobs = all_jobs()
     arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -68,10 +68,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         options = _read_options(arguments.settings) if arguments.settings else {}
         spark = build_session(arguments.cores)
-        run_job(spark, jobs[arguments.job], arguments.input, arguments.output, options).show(truncate=40)
+        result = run_job(spark, jobs[arguments.job], arguments.input, arguments.output, options)
     except (SettingsError, SchemaError) as error:
         print(f"clickweave: {error}", file=sys.stderr)
         return 2
+    if arguments.show or not arguments.output:
+        result.show(truncate=40)
     return 0
 
 
@@ -91,5 +93,6 @@ def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser.add_argument("--input", required=True, metavar="FOLDER", help="the folder of the input tables")
     parser.add_argument("--output", metavar="FOLDER", help="where to store tables; without it nothing is kept")
     parser.add_argument("--settings", type=Path, metavar="FILE", help="a TOML file that overrides the job's settings")
+    parser.add_argument("--show", action="store_true", help="print the first rows, as a run without --output does")
     parser.add_argument("--cores", type=int, help="run on so many local cores instead of spark-submit's cluster")
     return parser

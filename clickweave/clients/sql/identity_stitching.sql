@@ -1,5 +1,7 @@
 WITH RECURSIVE links AS (
-    SELECT DISTINCT stream_id, user_pseudo_id, user_id FROM web_events WHERE user_pseudo_id IS NOT NULL AND user_id <> ''
+    SELECT DISTINCT stream_id, user_pseudo_id, user_id
+    FROM web_events
+    WHERE user_pseudo_id IS NOT NULL AND user_id <> ''
 ), reachable (user_id, other) AS (
     SELECT user_id, user_id FROM links
     UNION

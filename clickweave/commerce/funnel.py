@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.events.staging import has_session
+from clickweave.events.staging import session_events
 from clickweave.functions.ordering import EVENT_ORDER, first_row
 from clickweave.keys import SESSION
 from clickweave.operators.summaries import first_event, summarize
@@ -63,6 +63,6 @@ def session_progress(events: DataFrame, steps: Sequence[str]) -> DataFrame:
 def _marks(events: DataFrame, steps: Sequence[str]) -> DataFrame:
     """Each step event once and, of all other events of a session, only the first."""
     step = F.array_position(F.lit(list(steps)), F.col("event_name")).cast("int")
-    marked = events.where(has_session()).withColumns({"step": step, "step_id": F.when(step > 0, F.col("event_id"))})
+    marked = session_events(events).withColumns({"step": step, "step_id": F.when(step > 0, F.col("event_id"))})
     fields = {column: column for column in (*EVENT_ORDER, "step")} | {"device_category": "device.category"}
     return summarize(marked, [*SESSION, "step_id"], [first_event(fields)]).drop("step_id")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,15 +11,18 @@ from clickweave.events.flat_tables import EVENT_COLUMNS
 from clickweave.functions.columns import is_event
 from clickweave.functions.measures import total
 from clickweave.functions.ordering import EVENT_ORDER, last_row
+from clickweave.keys import CLIENT
 from clickweave.operators.lookups import with_group_totals
 from clickweave.operators.repeats import drop_repeats
 
 SHOP_EVENTS = ("view_item", "add_to_cart", "begin_checkout", "add_payment_info", "purchase", "refund")
 
+_ITEM_ORDER = (*EVENT_ORDER, "item_position")
+
 
-def event_items(events: DataFrame) -> DataFrame:
-    """One row per entry in the item list of a shop event."""
-    shop_events = drop_repeats(events.where(is_event(*SHOP_EVENTS)))
+def event_items(events: DataFrame, names: Sequence[str] = SHOP_EVENTS) -> DataFrame:
+    """One row per entry in the item list of the named events."""
+    shop_events = drop_repeats(events.where(is_event(*names)))
     entries = shop_events.select("event_id", "event_name", *EVENT_COLUMNS, F.posexplode("items").alias("place", "item"))
     return entries.select(
         "event_id",
@@ -33,7 +38,7 @@ def item_performance(items: DataFrame) -> DataFrame:
     """Views, cart adds, sales and refunds per item, with its share of its category's revenue."""
 
     def latest(column: str) -> Column:
-        return last_row(column, where=F.isnotnull(column), order=(*EVENT_ORDER, "item_position")).alias(column)
+        return last_row(column, where=F.isnotnull(column), order=_ITEM_ORDER).alias(column)
 
     def total_in(event_name: str, column: str) -> Column:
         return total(F.when(is_event(event_name), F.col(column)))
@@ -61,3 +66,23 @@ def item_performance(items: DataFrame) -> DataFrame:
     per_item = with_group_totals(per_item, ["item_category"], F.sum("revenue").alias("category_revenue"))
     share = F.when(F.col("category_revenue") > 0, F.col("revenue") / F.col("category_revenue"))
     return per_item.withColumn("category_share", share).drop("category_revenue")
+
+
+def abandoned_items(events: DataFrame) -> DataFrame:
+    """Per item, the clients who put it in their cart, and those who have not bought it since they last did."""
+    carts = (
+        event_items(events, ["add_to_cart", "purchase"])
+        .dropna(subset=["user_pseudo_id", "item_id"])
+        .groupBy("item_id", *CLIENT)
+        .agg(
+            last_row("item_revenue", where=is_event("add_to_cart"), order=_ITEM_ORDER).alias("added"),
+            F.max(F.when(is_event("purchase"), F.col("event_timestamp"))).alias("bought_at"),
+        )
+        .where(F.isnotnull("added"))
+    )
+    abandoned = F.isnull("bought_at") | (F.col("bought_at") < F.col("added.event_timestamp"))
+    return carts.groupBy("item_id").agg(
+        F.count("*").alias("clients"),
+        F.count_if(abandoned).alias("abandoning_clients"),
+        total(F.when(abandoned, F.col("added.item_revenue"))).alias("abandoned_value"),
+    )

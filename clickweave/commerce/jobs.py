@@ -22,6 +22,11 @@ def item_performance(spark: SparkSession, data_dir: str, settings: Settings = DE
     return items.item_performance(event_items(spark, data_dir, settings))
 
 
+def abandoned_cart_items(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The items that clients put in their cart and then did not buy, with the value left there."""
+    return items.abandoned_items(read_events(spark, data_dir, settings))
+
+
 def items_bought_together(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The pairs of items that are bought in the same transaction, with their lift."""
     return bought_together(read_events(spark, data_dir, settings))

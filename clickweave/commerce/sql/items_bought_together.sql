@@ -8,7 +8,8 @@ WITH lines AS (
         WHERE transaction_id <> '' AND item_id IS NOT NULL
     )
 )
-SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets, a.with_item AS baskets_a, b.with_item AS baskets_b,
+SELECT a.item_id AS item_a, b.item_id AS item_b, count(*) AS baskets,
+    a.with_item AS baskets_a, b.with_item AS baskets_b,
     count(*) * a.all_baskets / (a.with_item * b.with_item) AS lift
 FROM lines a
 JOIN lines b ON a.basket = b.basket AND a.item_id < b.item_id

@@ -22,7 +22,7 @@ def transaction_events(events: DataFrame, *names: str) -> DataFrame:
 def ledger(events: DataFrame) -> DataFrame:
     """One row per purchased transaction: its first purchase event, less all its refunds."""
     is_purchase, is_refund, value = is_event("purchase"), is_event("refund"), amount("value")
-    sale = {"event_id": "event_id", "event_date": "event_date", "user_pseudo_id": "user_pseudo_id", "gross_value": value}
+    sale = {column: column for column in ("event_id", "event_date", "user_pseudo_id")} | {"gross_value": value}
     measures = [
         first_event(sale, where=is_purchase),
         count_events("times_sent", is_purchase),

@@ -35,7 +35,7 @@ def frequent_urls(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     is sized to keep that below a fifth of ``min_share``, and the line is drawn halfway between the two bounds.
     """
     listed, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    viewed = events.where(is_event("page_view") & F.isnotnull("page_location"))
+    viewed = events.where(is_event("page_view")).dropna(subset=["page_location"])
     top = F.call_function("approx_top_k", F.col("page_location"), F.lit(listed), F.lit(tracked))
     return (
         distinct_events(viewed, "stream_id", "page_location")

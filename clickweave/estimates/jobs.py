@@ -17,7 +17,8 @@ def approx_campaign_reach(
 ) -> DataFrame:
     """The distinct clients that each campaign reached, per week and overall. Stores sketches for later merging."""
     sketches = audiences.reach_sketches(read_events(spark, data_dir, settings), settings)
-    return audiences.reach(write_table(sketches, output_path(spark, output_dir, "campaign_reach_sketches")))
+    sketches = write_table(sketches, output_path(spark, output_dir, "campaign_reach_sketches"))
+    return write_table(audiences.reach(sketches), output_path(spark, output_dir, "approx_campaign_reach"))
 
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

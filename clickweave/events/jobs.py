@@ -26,7 +26,7 @@ def staged_events(
     The stored table keeps the nested columns, so that every model can be built from it. The flat ones are returned.
     """
     staged = staging.stage_events(read_input(spark, data_dir, "web_events"), settings)
-    stored = write_table(staged, output_path(spark, output_dir, "staged_events"), ["event_date"])
+    stored = write_table(staged, output_path(spark, output_dir, "staged_events"), ["event_date"], arranged=True)
     return stored.select(*staging.FLAT_COLUMNS)
 
 
@@ -77,9 +77,9 @@ def recommended_event_tables(
     spark: SparkSession, data_dir: str, settings: Settings = presets.RECOMMENDED_EVENTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store a table ``event_<name>`` for each listed event, with only its own parameters. Returns all their rows."""
-    if not settings.recommended_events:
-        raise SettingsError("this job needs recommended_events")
-    tables = flat_tables.event_tables(read_events(spark, data_dir, settings), settings.recommended_events, settings)
+    if not settings.listed_events:
+        raise SettingsError("this job needs listed_events")
+    tables = flat_tables.event_tables(read_events(spark, data_dir, settings), settings.listed_events, settings)
     stored = [
         write_table(rows, output_path(spark, output_dir, f"event_{quote(name, safe='')}"))
         for name, rows in tables.items()
@@ -87,6 +87,18 @@ def recommended_event_tables(
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), stored)
 
 
+def automatic_event_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = presets.AUTOMATIC_EVENTS, output_dir: str | None = None
+) -> DataFrame:
+    """Store a flat table for each event that the tracker sends by itself, such as the start of a session."""
+    return recommended_event_tables(spark, data_dir, settings, output_dir)
+
+
+def export_lateness(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many days late each property's events are exported, for choosing how many days a refresh replaces."""
+    return quality.lateness(read_events(spark, data_dir, settings))
+
+
 def event_quality_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickweave.events.staging import has_client, has_session
 from clickweave.functions.columns import is_event, is_filled
 from clickweave.functions.times import utc_date
-from clickweave.operators.repeats import drop_repeats
+from clickweave.operators.repeats import distinct_events, drop_repeats
 from clickweave.settings import VALUE_TYPES
 from clickweave.sources.schemas import WEB_EVENTS
 
@@ -27,7 +27,7 @@ def quality_report(events: DataFrame, refreshed_days: int) -> DataFrame:
         "no_session": ~has_session(),
         "no_location": is_event("page_view") & ~is_filled("page_location"),
         "repeated_key": F.array_size(F.array_distinct(keys)) < F.array_size(keys),
-        "too_late": F.datediff(utc_date(F.unix_micros("exported_at")), "event_date") >= refreshed_days,
+        "too_late": _days_late() >= refreshed_days,
     }
     flags = [fault.alias(name) for name, fault in faults.items()]
     copies = events.groupBy("event_id", "property_id", "event_date", *flags).agg(F.count("*").alias("copies"))
@@ -38,6 +38,15 @@ def quality_report(events: DataFrame, refreshed_days: int) -> DataFrame:
     )
 
 
+def lateness(events: DataFrame) -> DataFrame:
+    """Events per property and number of days between their day and their export, with the share arrived by then."""
+    delays = distinct_events(events, "property_id", F.greatest(_days_late(), F.lit(0)).alias("days_late"))
+    delays = delays.groupBy("property_id", "days_late").agg(F.count("*").alias("events"))
+    # A property has one row per day by now, so the calendar bounds this window.
+    whole, count = Window.partitionBy("property_id"), F.sum("events")
+    return delays.withColumn("share_arrived", count.over(whole.orderBy("days_late")) / count.over(whole))
+
+
 def quarantined_events(events: DataFrame) -> DataFrame:
     """Each event that no session model can use, once and as it was exported, with the ``reason``."""
     reason = F.when(has_client(), "no_session_id").otherwise("no_client")
@@ -49,7 +58,7 @@ def parameter_inventory(raw: DataFrame) -> DataFrame:
     # Of a value only the filled slots matter, one bit for each, so no parameter text is ever shuffled.
     bits = {slot: 1 << place for place, slot in enumerate(VALUE_TYPES)}
 
-    def shape(entry):
+    def shape(entry: Column) -> Column:
         filled = sum(entry.value[slot].isNotNull().cast("int") * bit for slot, bit in bits.items())
         return F.struct(entry.key.alias("key"), filled.alias("slots"))
 
@@ -70,3 +79,7 @@ def parameter_inventory(raw: DataFrame) -> DataFrame:
             F.max("event_date").alias("last_date"),
         )
     )
+
+
+def _days_late() -> Column:
+    return F.datediff(utc_date(F.unix_micros("exported_at")), "event_date")

@@ -8,6 +8,7 @@ LEFT JOIN (
         max(int_value) FILTER (key = 'session_number') AS session_number,
         max(int_value) FILTER (key = 'entrances') AS entrances,
         max(int_value) FILTER (key = 'country_code') AS country_code,
+        max(int_value) FILTER (key = 'engagement_time_msec') AS engagement_time_msec,
         max(float_value) FILTER (key = 'fit_score') AS fit_score,
         max(string_value) FILTER (key = 'page_location') AS page_location,
         max(string_value) FILTER (key = 'page_referrer') AS page_referrer,
@@ -20,6 +21,7 @@ LEFT JOIN (
         max(string_value) FILTER (key = 'clean_event') AS clean_event,
         max(string_value) FILTER (key = 'method') AS method,
         max(string_value) FILTER (key = 'search_term') AS search_term,
+        max(string_value) FILTER (key = 'file_name') AS file_name,
         max(string_value) FILTER (key = 'guide_name') AS guide_name,
         max(string_value) FILTER (key = 'transaction_id') AS transaction_id,
         max(string_value) FILTER (key = 'currency') AS currency,

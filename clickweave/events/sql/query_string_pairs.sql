@@ -1,7 +1,7 @@
 -- uses: flat_events
 WITH queries AS (
-    SELECT event_id,
-        list_filter(string_split(regexp_extract(page_location, '^[^?#]*\?([^#]*)', 1), '&'), lambda p: p <> '') AS pieces
+    SELECT event_id, regexp_extract(page_location, '^[^?#]*\?([^#]*)', 1) AS query,
+        list_filter(string_split(query, '&'), lambda p: p <> '') AS pieces
     FROM flat_events
 )
 SELECT event_id, place::INTEGER AS position, split_part(piece, '=', 1) AS param,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clickweave.functions.parameters import parameter
 from clickweave.functions.urls import query_parameter, without_parameters
-from clickweave.operators.repeats import drop_repeats
+from clickweave.operators.repeats import drop_repeats_by_day
 from clickweave.settings import DEFAULTS, Settings, SettingsError
 from clickweave.sources.inputs import read_input
 
@@ -55,8 +55,8 @@ def flatten_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def stage_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each event once, flattened and keyed, with its nested columns."""
-    return with_keys(flatten_events(drop_repeats(from_start_date(raw, settings)), settings))
+    """Each event once, flattened and keyed, with its nested columns, and arranged for a table by day."""
+    return with_keys(flatten_events(drop_repeats_by_day(from_start_date(raw, settings)), settings))
 
 
 def from_start_date(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -106,6 +106,12 @@ def has_session() -> Column:
     return has_client() & F.isnotnull("session_id")
 
 
+def session_events(events: DataFrame) -> DataFrame:
+    """The events that belong to a session."""
+    # From a test for null Spark would infer further ones, each of which unpacks the parameter list again.
+    return events.where(has_client()).dropna(subset=["session_id"])
+
+
 def _joined(first: Column, *others: Column) -> Column:
     separated = [piece for part in others for piece in (F.lit(":"), part.cast("string"))]
     return F.concat(first.cast("string"), *separated)

@@ -26,9 +26,13 @@ def query_parameter(url: Column, name: str, anchored: bool = False) -> Column:
     The name may be the end of a longer one, so ``lead_id=9`` gives 9 for ``ad_id``. With ``anchored`` it must
     directly follow ``?``, ``&`` or ``#``.
     """
-    pattern = ("[?&#]" if anchored else "") + re.escape(name) + "=" + _VALUE
-    present = url.rlike(pattern) if anchored else url.contains(f"{name}=")
-    return F.when(present, F.regexp_extract(url, pattern, 1))
+    present = url.rlike(_parameter_pattern(name, anchored)) if anchored else url.contains(f"{name}=")
+    return F.when(present, query_parameter_or_empty(url, name, anchored))
+
+
+def query_parameter_or_empty(url: Column, name: str, anchored: bool = False) -> Column:
+    """``query_parameter`` with empty text for a missing one. It reads the URL once, which suits a filter."""
+    return F.regexp_extract(url, _parameter_pattern(name, anchored), 1)
 
 
 def is_misread(url: Column, name: str) -> Column:
@@ -75,5 +79,9 @@ def has_allowed_host(url: Column, excluded_hosts: Sequence[str]) -> Column:
     return url.isNull() | ~F.regexp_extract(url, _HOST, 1).isin("", *excluded_hosts)
 
 
+def _parameter_pattern(name: str, anchored: bool) -> str:
+    return ("[?&#]" if anchored else "") + re.escape(name) + "=" + _VALUE
+
+
 def _before_fragment(url: Column) -> Column:
     return F.substring_index(url, "#", 1)

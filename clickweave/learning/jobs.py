@@ -12,6 +12,7 @@ from clickweave.sessions.channels import Channels
 from clickweave.settings import DEFAULTS, Settings
 from clickweave.sources.inputs import read_input
 from clickweave.sources.scratch import output_path
+from clickweave.sources.tables import write_table
 
 _SCORED_DAYS = 14
 
@@ -21,14 +22,13 @@ def purchase_propensity(
 ) -> DataFrame:
     """Score the sessions of the last two weeks by their chance of a purchase, as learned from the events before.
 
-    The model is stored as ``purchase_propensity_model``, from where ``PipelineModel.load`` reads it.
+    Stores the scores, and the model as ``purchase_propensity_model``, from where ``PipelineModel.load`` reads it.
     """
     events = read_events(spark, data_dir, settings)
-    last_known_day = F.date_sub(F.lit(latest_day(events)), _SCORED_DAYS)
-    model = propensity.train(propensity.describe_sessions(events.where(F.col("event_date") <= last_known_day)))
+    known, recent = propensity.describe_sessions(events, F.date_sub(F.lit(latest_day(events)), _SCORED_DAYS))
+    model = propensity.train(known)
     model.write().overwrite().save(output_path(spark, output_dir, "purchase_propensity_model"))
-    recent = propensity.describe_sessions(events).where(F.col("session_start_date") > last_known_day)
-    return propensity.score(model, recent)
+    return write_table(propensity.score(model, recent), output_path(spark, output_dir, "purchase_propensity"))
 
 
 def client_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ estimates are associations over time. They are causal only as far as spend was n
 from __future__ import annotations
 
 import itertools
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -28,7 +29,8 @@ _SCHEMA = """
 # half of its limit, as a multiple of the platform's mean daily spend.
 _SHAPES = tuple(itertools.product((0.0, 0.2, 0.4, 0.6, 0.8), (0.5, 1.0, 2.0, 4.0)))
 
-_RIDGE = 0.01
+# Before seeing the data, all media together are expected to bring up to about this share of the revenue.
+_PRIOR_MEDIA_SHARE = 0.5
 _MAX_SWEEPS = 500
 _NUDGE = 0.01
 
@@ -60,15 +62,17 @@ def fit_media_mix(daily: DataFrame, holdout_days: int = 14) -> DataFrame:
     if not platforms:
         return small_table(daily.sparkSession, [], _SCHEMA)
     days = np.array([row.day.toordinal() for row in rows])
-    revenue = np.array([row.revenue or 0.0 for row in rows])
     spend = np.array([[(row.spend or {}).get(platform, 0.0) for row in rows] for platform in platforms])
+    responses = [[_response(days, own, decay, half * own.mean()) for decay, half in _SHAPES] for own in spend]
+    regression = _Regression(
+        revenue=np.array([row.revenue or 0.0 for row in rows]),
+        baseline=np.column_stack([np.eye(7)[days % 7], days - days[0]]),
+        responses=np.array(responses),
+        spend_shares=spend.sum(axis=1) / spend.sum(),
+    )
 
-    baseline = np.column_stack([np.eye(7)[days % 7], days - days[0]])
-    responses = np.array([[_response(days, own, decay, half * own.mean()) for decay, half in _SHAPES] for own in spend])
-    errors = _holdout_errors(baseline, responses, revenue, holdout_days)
-
-    results = []
-    for platform, own, shape, weight in zip(platforms, spend, *_fit(baseline, responses, revenue)):
+    errors, results = regression.holdout_errors(len(days) - holdout_days), []
+    for platform, own, shape, weight in zip(platforms, spend, *regression.fit(len(days))):
         decay, half_saturation = _SHAPES[shape][0], _SHAPES[shape][1] * own.mean()
         extra, nudged = (weight * _response(days, own * by, decay, half_saturation).sum() for by in (1, 1 + _NUDGE))
         returns = extra / own.sum(), (nudged - extra) / (_NUDGE * own.sum())
@@ -77,42 +81,61 @@ def fit_media_mix(daily: DataFrame, holdout_days: int = 14) -> DataFrame:
 
 
 def _response(days: np.ndarray, spend: np.ndarray, decay: float, half_saturation: float) -> np.ndarray:
-    ages = days[:, None] - days[None, :]
-    weights = np.tril(decay ** np.abs(ages))
+    weights = np.tril(decay ** np.abs(days[:, None] - days))
     stock = weights @ spend / weights.sum(axis=1)
     return stock / (stock + half_saturation)
 
 
-def _fit(baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each platform's shape and weight. They are chosen in turn, each for what the baseline and the others leave."""
-    beyond_baseline = np.eye(len(revenue)) - baseline @ np.linalg.pinv(baseline)
-    responses, unexplained = responses @ beyond_baseline, revenue @ beyond_baseline
-    shapes, weights = np.zeros(len(responses), dtype=int), np.zeros(len(responses))
-    for _ in range(_MAX_SWEEPS):
-        before = weights.copy()
-        for platform, candidates in enumerate(responses):
-            unexplained += weights[platform] * candidates[shapes[platform]]
-            agreement = np.maximum(candidates @ unexplained, 0)
-            best_weights = agreement / ((candidates**2).sum(axis=1) + _RIDGE)
-            shapes[platform] = np.argmax(agreement * best_weights)
-            weights[platform] = best_weights[shapes[platform]]
-            unexplained -= weights[platform] * candidates[shapes[platform]]
-        if np.allclose(before, weights):
-            break
-    return shapes, weights
-
-
-def _holdout_errors(
-    baseline: np.ndarray, responses: np.ndarray, revenue: np.ndarray, holdout_days: int
-) -> tuple[float | None, float | None]:
-    known = len(revenue) - holdout_days
-    if known <= baseline.shape[1]:
-        return None, None
-
-    def error(beyond_media: np.ndarray) -> float:
-        expected = baseline[known:] @ np.linalg.pinv(baseline[:known]) @ beyond_media[:known]
-        return np.sqrt(np.mean((beyond_media[known:] - expected) ** 2))
-
-    shapes, weights = _fit(baseline[:known], responses[..., :known], revenue[:known])
-    media = weights @ responses[np.arange(len(responses)), shapes]
-    return error(revenue - media), error(revenue)
+@dataclass(frozen=True)
+class _Regression:
+    revenue: np.ndarray
+    """By day."""
+    baseline: np.ndarray
+    """By day and term."""
+    responses: np.ndarray
+    """By platform, candidate shape and day."""
+    spend_shares: np.ndarray
+    """By platform."""
+
+    def fit(self, days: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each platform's shape and weight on the first ``days``, chosen in turn for what the others leave.
+
+        Spend seldom drops to nothing, so the data say little about the revenue without it. A prior in proportion
+        to spend therefore holds the weights back, and the media never get more than the whole revenue.
+        """
+        revenue, baseline, responses = self.revenue[:days], self.baseline[:days], self.responses[..., :days]
+        shapes, weights, credits = np.zeros(len(responses), dtype=int), *np.zeros((2, len(responses)))
+        if revenue.sum() <= 0:
+            return shapes, weights
+        sums = np.maximum(responses.sum(axis=2), 1e-9)
+        precisions = (sums / (_PRIOR_MEDIA_SHARE * revenue.sum() * self.spend_shares[:, None])) ** 2
+        beyond_baseline = np.eye(days) - baseline @ np.linalg.pinv(baseline)
+        responses, unexplained = responses @ beyond_baseline, revenue @ beyond_baseline
+
+        for _ in range(_MAX_SWEEPS):
+            before, noise = credits.copy(), unexplained.var()
+            for platform, candidates in enumerate(responses):
+                unexplained += weights[platform] * candidates[shapes[platform]]
+                room = revenue.sum() - credits.sum() + credits[platform]
+                pull = candidates @ unexplained
+                stiffness = (candidates**2).sum(axis=1) + noise * precisions[platform] + 1e-9
+                best = np.clip(pull / stiffness, 0, max(room, 0) / sums[platform])
+                shape = shapes[platform] = np.argmax(2 * best * pull - best**2 * stiffness)
+                weights[platform], credits[platform] = best[shape], best[shape] * sums[platform, shape]
+                unexplained -= weights[platform] * candidates[shape]
+            if np.allclose(before, credits):
+                break
+        return shapes, weights
+
+    def holdout_errors(self, days: int) -> tuple[float | None, float | None]:
+        """The errors after the first ``days`` with and without the media; none if those are too few to learn from."""
+        if days <= self.baseline.shape[1]:
+            return None, None
+
+        def error(beyond_media: np.ndarray) -> float:
+            expected = self.baseline[days:] @ np.linalg.pinv(self.baseline[:days]) @ beyond_media[:days]
+            return np.sqrt(np.mean((beyond_media[days:] - expected) ** 2))
+
+        shapes, weights = self.fit(days)
+        media = weights @ self.responses[np.arange(len(shapes)), shapes]
+        return error(self.revenue - media), error(self.revenue)

@@ -1,7 +1,9 @@
-"""How likely a session is to bring a purchase, judged by what is known when it starts."""
+"""How likely a session is to bring a purchase, going by what is known when it starts."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -9,11 +11,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.events.staging import session_events
 from clickweave.functions.columns import is_event
 from clickweave.functions.urls import page_of
 from clickweave.keys import CLIENT, SESSION
-from clickweave.operators.lookups import with_group_totals
-from clickweave.operators.summaries import smallest
+from clickweave.operators.lookups import look_up
+from clickweave.operators.summaries import smallest, summarize_each
 from clickweave.sessions import measures
 from clickweave.sources.scratch import materialize
 
@@ -22,31 +25,23 @@ _MILESTONES = ("purchase", "add_to_cart", "login")
 _ATTRIBUTES = ("session_source", "session_medium", "session_campaign", "device_category", "geo_country")
 _FEATURES = (*_ATTRIBUTES, "landing_page", "visits_so_far", *(f"had_{name}" for name in _MILESTONES))
 
-# Partial gradients are added up in whatever order tasks finish, which moves a score far below this digit.
-_SCORE_DIGITS = 6
+_EXAMPLES_PER_TASK = 100_000
+
 
+def describe_sessions(events: DataFrame, last_known_day: Column) -> tuple[DataFrame, DataFrame]:
+    """The sessions as they stood at the end of ``last_known_day``, and those that start after it.
 
-def describe_sessions(events: DataFrame) -> DataFrame:
-    """Each session with its features, all of them text, and whether it ``purchased``."""
+    Each has its features, all of them text, and whether it ``purchased``. The events are read once for both.
+    """
     firsts = [smallest(f"first_{name}", F.when(is_event(name), F.col("event_timestamp"))) for name in _MILESTONES]
     opening = measures.opening("landing_page", "device_category", "geo_country")
-    sessions = measures.per_session(events, *measures.start(), opening, measures.traffic_source("campaign"), *firsts)
-    sessions = with_group_totals(
-        sessions, CLIENT, *(F.min(f"first_{name}").alias(f"client_first_{name}") for name in _MILESTONES)
-    )
-
-    def had(name: str) -> Column:
-        return (F.col(f"client_first_{name}") < F.col("session_start_timestamp")).eqNullSafe(True).cast("string")
-
-    return sessions.select(
-        *SESSION,
-        "session_start_date",
-        F.isnotnull("first_purchase").alias("purchased"),
-        *_ATTRIBUTES,
-        page_of(F.col("landing_page")).alias("landing_page"),
-        F.ceil(F.log2("session_number")).cast("string").alias("visits_so_far"),
-        *(had(name).alias(f"had_{name}") for name in _MILESTONES),
+    known_sessions, known_clients, sessions, clients = summarize_each(
+        session_events(events).withColumn("is_known", F.col("event_date") <= last_known_day),
+        [[*SESSION, "is_known"], [*CLIENT, "is_known"], SESSION, CLIENT],
+        [*measures.start(), opening, measures.traffic_source("campaign"), *firsts],
     )
+    known = _features(known_sessions.where("is_known"), known_clients.where("is_known"))
+    return known, _features(sessions.where(F.col("session_start_date") > last_known_day), clients)
 
 
 def train(sessions: DataFrame, prior_strength: float = 30.0) -> PipelineModel:
@@ -56,20 +51,39 @@ def train(sessions: DataFrame, prior_strength: float = 30.0) -> PipelineModel:
     """
     label = F.col("purchased").cast("double").alias("label")
     examples = materialize(sessions.groupBy(*_FEATURES, label).agg(F.count("*").alias("weight")), "examples")
-    count = examples.agg(F.sum("weight")).first()[0]
-    if count is None:
+    count, weight = examples.agg(F.count("*"), F.sum("weight")).first()
+    if not count:
         # Having seen nothing, the model should expect no purchases, as it does after one featureless miss.
         blank = examples.sparkSession.range(1).select(F.lit(0.0).alias("label"), F.lit(1).alias("weight"))
-        examples, count = examples.unionByName(blank, allowMissingColumns=True), 1
+        examples, count, weight = examples.unionByName(blank, allowMissingColumns=True), 1, 1
 
+    # Sums of gradients depend on their order, so the examples get a layout that only the data decides.
+    examples = examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK), *_FEATURES)
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
     regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=prior_strength / count, standardization=False, tol=1e-5
+        family="binomial", weightCol="weight", regParam=prior_strength / weight, standardization=False, maxIter=30
     )
-    return Pipeline(stages=[hasher, regression]).fit(examples)
+    return Pipeline(stages=[hasher, regression]).fit(examples.sortWithinPartitions(*_FEATURES, "label"))
 
 
 def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:
     """The chance of a purchase for each described session."""
-    chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
+    chance = vector_to_array(F.col("probability"))[1]
     return model.transform(sessions).select(*SESSION, "session_start_date", "purchased", chance.alias("score"))
+
+
+def _features(sessions: DataFrame, clients: DataFrame) -> DataFrame:
+    history = clients.select(*CLIENT, *(F.col(f"first_{name}").alias(f"since_{name}") for name in _MILESTONES))
+
+    def had(name: str) -> Column:
+        return (F.col(f"since_{name}") < F.col("session_start_timestamp")).eqNullSafe(True).cast("string")
+
+    return look_up(sessions, history, CLIENT).select(
+        *SESSION,
+        "session_start_date",
+        F.isnotnull("first_purchase").alias("purchased"),
+        *_ATTRIBUTES,
+        page_of(F.col("landing_page")).alias("landing_page"),
+        F.ceil(F.log2("session_number")).cast("string").alias("visits_so_far"),
+        *(had(name).alias(f"had_{name}") for name in _MILESTONES),
+    )

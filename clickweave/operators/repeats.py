@@ -2,19 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Sizing the files of a day needs only so many sampled rows for each.
+_SAMPLES_PER_FILE = 100
+
 
 def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``event_id`` and some flat columns of each event. Only these are shuffled, in a hash aggregate."""
     return events.select("event_id", *columns).distinct()
 
 
-def drop_repeats(events: DataFrame) -> DataFrame:
+def drop_repeats(events: DataFrame, *partitioned_by: str) -> DataFrame:
     """Each event once with all its columns. This suits nested columns, which are passed on without being compared.
 
     Spark applies the rank limit before the shuffle as well, so an event leaves each task once however often it came.
+    There is no shuffle if the events are already ``partitioned_by`` some of their columns.
     """
-    copy_number = F.row_number().over(Window.partitionBy("event_id").orderBy("event_id"))
+    copy_number = F.row_number().over(Window.partitionBy(*partitioned_by, "event_id").orderBy("event_id"))
     return events.withColumn("_copy", copy_number).where(F.col("_copy") == 1).drop("_copy")
+
+
+def drop_repeats_by_day(events: DataFrame, events_per_file: int = 1_000_000) -> DataFrame:
+    """``drop_repeats`` in a shuffle that also arranges the events for a table by day, so whole rows move only once.
+
+    Each day is dealt by event id into as many files as the busiest needs, which a sample of two columns tells. If
+    the copies of one event would overflow a file, repeats are dropped beforehand. The sample never affects the rows.
+    """
+    sample = events.select("event_date", "event_id").sample(min(_SAMPLES_PER_FILE / events_per_file, 1.0), seed=0)
+    days = sample.groupBy("event_id", "event_date").count().groupBy("event_date").agg(F.sum("count"), F.max("count"))
+    sizes = days.collect()
+    if any(most_copies > _SAMPLES_PER_FILE for _, _, most_copies in sizes):
+        events = drop_repeats(events)
+
+    files_per_day = max((math.ceil(rows / _SAMPLES_PER_FILE) for _, rows, _ in sizes), default=1)
+    dealt = events.withColumn("_file", F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+    return drop_repeats(dealt.repartition("event_date", "_file"), "event_date", "_file").drop("_file")

@@ -86,9 +86,6 @@ class Timelines:
         edges += [edge(first_row, column).alias(name) for name, column in following.items()]
         nearest = {name: F.expr(f"lag({name}) ignore nulls") for name in previous}
         nearest |= {name: F.expr(f"lead({name}) ignore nulls") for name in following}
-        return (
-            self.rows.where(F.col(_KEY_HASH).isin(cut_keys))
-            .groupBy(*self.keys, SLICE)
-            .agg(*edges)
-            .select(*self.keys, SLICE, *(value.over(slices).alias(f"_across_{name}") for name, value in nearest.items()))
-        )
+        across = [value.over(slices).alias(f"_across_{name}") for name, value in nearest.items()]
+        cut_rows = self.rows.where(F.col(_KEY_HASH).isin(cut_keys))
+        return cut_rows.groupBy(*self.keys, SLICE).agg(*edges).select(*self.keys, SLICE, *across)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.events.staging import has_session
+from clickweave.events.staging import session_events
 from clickweave.functions.columns import is_event
 from clickweave.functions.measures import total
 from clickweave.functions.ordering import EVENT_ORDER
@@ -19,7 +19,7 @@ from clickweave.operators.timelines import Timelines
 
 def page_moves(events: DataFrame) -> DataFrame:
     """One row per page view in a session: ``from_page``, and as ``to_page`` that of the next view, if there is one."""
-    viewed = events.where(is_event("page_view") & has_session() & F.isnotnull("page_location"))
+    viewed = session_events(events.where(is_event("page_view"))).dropna(subset=["page_location"])
     views = distinct_events(viewed, *SESSION, "event_timestamp", page_of(F.col("page_location")).alias("from_page"))
     return Timelines.cut(views, SESSION, EVENT_ORDER).with_neighbours(following={"to_page": "from_page"})
 

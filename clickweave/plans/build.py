@@ -51,8 +51,8 @@ class MartBuild:
         return self.tables
 
     def _store_all(self) -> None:
-        settings, store = self.settings, self._store
-        events = store("staged_events", lambda: stage_events(self.inputs["web_events"], settings), "event_date")
+        settings, store, raw = self.settings, self._store, self.inputs["web_events"]
+        events = store("staged_events", lambda: stage_events(raw, settings), "event_date", arranged=True)
 
         # Several tables share these steps. Each runs at most once, and not at all if those tables are up to date.
         summaries = cache(lambda: tables.summarize_sessions_and_days(events, settings, has_repeats=False))
@@ -91,7 +91,7 @@ class MartBuild:
     def _claims(self, level: str) -> DataFrame:
         return daily_claims([self.inputs[table] for table in claim_tables(level, self.settings)], f"{level}_id")
 
-    def _store(self, name: str, build: Callable[[], DataFrame], *partition_by: str) -> DataFrame:
+    def _store(self, name: str, rows: Callable[[], DataFrame], *partition_by: str, arranged: bool = False) -> DataFrame:
         path = f"{self.output_dir}/{name}"
         stamp_path = f"{path}/{_STAMP_FILE}"
         found_stamp = files.read_text(self.spark, stamp_path)
@@ -102,7 +102,7 @@ class MartBuild:
             logger.info("building %s", name)
             if found_stamp:
                 files.write_text(self.spark, stamp_path, "")
-            self.tables[name] = write_table(build(), path, partition_by)
+            self.tables[name] = write_table(rows(), path, partition_by, arranged)
             files.write_text(self.spark, stamp_path, self.stamp)
         return self.tables[name]
 

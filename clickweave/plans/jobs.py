@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import presets
+from clickweave.ads.site_results import last_non_direct_rollup
+from clickweave.attribution.last_touch import attribute_stored
 from clickweave.events.staging import from_start_date, read_events
 from clickweave.functions.measures import total
 from clickweave.operators.lookups import look_up
-from clickweave.operators.repeats import drop_repeats
+from clickweave.operators.repeats import drop_repeats_by_day
 from clickweave.plans import refresh
 from clickweave.plans.build import MartBuild
 from clickweave.plans.session_merge import merge_export_batches
@@ -23,7 +25,9 @@ from clickweave.sources.inputs import read_input
 from clickweave.sources.properties import read_properties
 from clickweave.sources.scratch import output_path, scratch_folder
 from clickweave.sources.shards import find_shards, read_shards
-from clickweave.sources.tables import write_table
+from clickweave.sources.tables import open_table, write_table
+
+_DAILY_TABLES = ("session_facts_daily", "session_dim_daily")
 
 
 def marts_full_build(
@@ -48,7 +52,8 @@ def load_event_shards(
     Returns figures per day that can be checked against the export.
     """
     shards = read_shards(spark, list(find_shards(spark, data_dir, settings.start_date)))
-    events = write_table(drop_repeats(shards), output_path(spark, output_dir, "web_events.parquet"), ["event_date"])
+    path = output_path(spark, output_dir, "web_events.parquet")
+    events = write_table(drop_repeats_by_day(shards), path, ["event_date"], arranged=True)
     return events.groupBy("event_date").agg(
         F.count("*").alias("events"),
         total(F.array_size("event_params.key")).alias("param_entries"),
@@ -97,7 +102,7 @@ def refresh_session_days(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Build the daily session facts and dimension or, if they exist, only their last days. Returns them joined."""
-    paths = [output_path(spark, output_dir, table) for table in ("session_facts_daily", "session_dim_daily")]
+    paths = [output_path(spark, output_dir, table) for table in _DAILY_TABLES]
     return refresh.refresh_session_days(read_events(spark, data_dir, settings), *paths, settings)
 
 
@@ -109,6 +114,18 @@ def refresh_last_non_direct(
     return refresh.refresh_last_non_direct(read_events(spark, data_dir, settings), path, settings)
 
 
+def refresh_campaign_attribution(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """The nightly run: refresh the three daily tables, then store purchases by day and campaign from them alone."""
+    output_dir = output_dir or scratch_folder(spark, "output")
+    refresh_session_days(spark, data_dir, settings, output_dir)
+    touches = refresh_last_non_direct(spark, data_dir, settings, output_dir)
+    facts, dim = (open_table(spark, output_path(spark, output_dir, table)) for table in _DAILY_TABLES)
+    rollup = last_non_direct_rollup(attribute_stored(facts, dim, touches), settings)
+    return write_table(rollup, output_path(spark, output_dir, "campaign_last_non_direct_rollup"))
+
+
 def merge_session_facts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from clickweave.attribution.last_touch import last_non_direct
 from clickweave.events.staging import latest_day
 from clickweave.functions.times import DAY
 from clickweave.keys import CLIENT, SESSION_DAY
-from clickweave.operators.repeats import drop_repeats
+from clickweave.operators.repeats import drop_repeats_by_day
 from clickweave.sessions.tables import session_dim_daily, session_facts_daily, summarize_session_days
 from clickweave.settings import DEFAULTS, Settings
 from clickweave.sources.scratch import materialize
@@ -46,18 +46,19 @@ class Refresh:
         """The events of these days. The filter reaches the scan, which skips the files of other days."""
         return events if self.is_full else events.where(F.col("event_date").isin(self.days))
 
-    def store(self, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    def store(self, rows: DataFrame, path: str, *partition_by: str, arranged: bool = False) -> DataFrame:
         """Replace these days of the table, and return all of it. The day is the first partition column."""
         if self.is_full:
-            return write_table(rows, path, partition_by)
-        return replace_days(rows, path, partition_by, self.days)
+            return write_table(rows, path, partition_by, arranged)
+        return replace_days(rows, path, partition_by, self.days, arranged)
 
 
 def refresh_events(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The event table, with each event once. ``loaded_by`` tells which kind of run last wrote it."""
     refresh = Refresh.plan(raw, settings, path)
     loaded_by = F.lit("full" if refresh.is_full else "incremental")
-    return refresh.store(drop_repeats(refresh.select(raw)).withColumn("loaded_by", loaded_by), path, "event_date")
+    events = drop_repeats_by_day(refresh.select(raw)).withColumn("loaded_by", loaded_by)
+    return refresh.store(events, path, "event_date", arranged=True)
 
 
 def refresh_combined_export(exports: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -21,6 +21,14 @@ _RECOMMENDED_PARAMETERS = {
     "begin_checkout": _MONEY,
     "add_payment_info": _MONEY,
 }
+_ENGAGEMENT_TIME = Parameter("engagement_time_msec", "int_value")
+_AUTOMATIC_PARAMETERS = {
+    "first_visit": (Parameter("page_referrer"),),
+    "session_start": (Parameter("page_referrer"), Parameter("session_number", "int_value")),
+    "scroll": (_ENGAGEMENT_TIME,),
+    "user_engagement": (_ENGAGEMENT_TIME,),
+    "download": (Parameter("file_name"),),
+}
 
 WITHOUT_CLICK_IDS = Settings(excluded_url_parameters=("gclid", "fbclid", "_ga"))
 
@@ -36,8 +44,12 @@ SIZE_GUIDE_EVENT = Settings(
     event_parameters={"size_guide_open": (Parameter("guide_name"), Parameter("fit_score", "float_value"))},
 )
 
-RECOMMENDED_EVENTS = Settings(
-    recommended_events=tuple(_RECOMMENDED_PARAMETERS), event_parameters=_RECOMMENDED_PARAMETERS
+RECOMMENDED_EVENTS = Settings(listed_events=tuple(_RECOMMENDED_PARAMETERS), event_parameters=_RECOMMENDED_PARAMETERS)
+
+AUTOMATIC_EVENTS = Settings(
+    listed_events=tuple(_AUTOMATIC_PARAMETERS),
+    default_parameters=(Parameter("page_location"),),
+    event_parameters=_AUTOMATIC_PARAMETERS,
 )
 
 SESSION_PROPERTIES = Settings(
@@ -66,6 +78,10 @@ MAPPED_NAMES = Settings(map_names=True)
 
 LATEST_NAMES = Settings(map_names=True, latest_names_only=True)
 
+ALL_PLATFORMS = Settings(facebook_conversions=True, microsoft_conversions=True)
+
+ALL_TRAFFIC = Settings(map_names=True, keep_site_only_campaign_days=True)
+
 ALL_REPORT_OPTIONS = Settings(
     map_names=True,
     conversions_field="purchase_count",

@@ -19,7 +19,7 @@ from clickweave.sessions.mart import landing_url
 
 def events_per_source(events: DataFrame, *further_tags: str) -> DataFrame:
     """The number of events of each source that occurs, or of each combination with further tags."""
-    tagged = distinct_events(events.where(F.isnotnull("source")), "source", *further_tags)
+    tagged = distinct_events(events.dropna(subset=["source"]), "source", *further_tags)
     return tagged.groupBy("source", *further_tags).agg(F.count("*").alias("events"))
 
 

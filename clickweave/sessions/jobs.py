@@ -8,7 +8,7 @@ from clickweave import presets
 from clickweave.ads.names import AdNames
 from clickweave.events.staging import read_events
 from clickweave.keys import SESSION
-from clickweave.sessions import acquisition, measures, tables
+from clickweave.sessions import acquisition, engagement, measures, tables
 from clickweave.sessions.channels import Channels
 from clickweave.sessions.mart import session_mart
 from clickweave.settings import DEFAULTS, Settings
@@ -151,6 +151,16 @@ def channel_performance_daily(spark: SparkSession, data_dir: str, settings: Sett
     return acquisition.channel_performance(read_events(spark, data_dir, settings), Channels.read(spark, data_dir))
 
 
+def session_engagement_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Engaged sessions and engagement time by day, site and device category."""
+    return engagement.daily_engagement(read_events(spark, data_dir, settings), settings)
+
+
+def site_search_terms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What visitors search for on each site, and how often their session then ends in a purchase."""
+    return engagement.search_terms(read_events(spark, data_dir, settings))
+
+
 def _mart(spark: SparkSession, data_dir: str, settings: Settings, with_names: bool = False) -> DataFrame:
     sessions = tables.summarize_sessions(read_events(spark, data_dir, settings), settings)
     return session_mart(sessions, settings, AdNames.read(spark, data_dir, settings) if with_names else None)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.events.staging import has_session
+from clickweave.events.staging import session_events
 from clickweave.functions.columns import is_event
 from clickweave.functions.parameters import configured_value
 from clickweave.functions.traffic import DIRECT_MEDIUM, DIRECT_SOURCE
@@ -39,17 +39,17 @@ _OPENING_FIELDS = {
 
 def per_session(events: DataFrame, *measures: Measure, has_repeats: bool = True) -> DataFrame:
     """One row per session, across its days."""
-    return summarize(_session_events(events), SESSION, measures, has_repeats)
+    return summarize(_with_day(events), SESSION, measures, has_repeats)
 
 
 def per_session_day(events: DataFrame, *measures: Measure, has_repeats: bool = True) -> DataFrame:
     """One row per session and export day on which it has events."""
-    return summarize(_session_events(events), SESSION_DAY, measures, has_repeats)
+    return summarize(_with_day(events), SESSION_DAY, measures, has_repeats)
 
 
 def per_session_and_day(events: DataFrame, *measures: Measure, has_repeats: bool = True) -> list[DataFrame]:
     """``per_session`` and ``per_session_day`` from one pass over the events."""
-    return summarize_each(_session_events(events), [SESSION, SESSION_DAY], measures, has_repeats)
+    return summarize_each(_with_day(events), [SESSION, SESSION_DAY], measures, has_repeats)
 
 
 def start() -> list[Measure]:
@@ -121,5 +121,5 @@ def is_interaction() -> Column:
     return ~is_event(*OPENING_EVENTS)
 
 
-def _session_events(events: DataFrame) -> DataFrame:
-    return events.where(has_session()).withColumn("session_partition_date", F.col("event_date"))
+def _with_day(events: DataFrame) -> DataFrame:
+    return session_events(events).withColumn("session_partition_date", F.col("event_date"))

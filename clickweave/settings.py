@@ -18,7 +18,7 @@ _NAME_LISTS = (
     "property_ids",
     "excluded_url_parameters",
     "event_url_parameters",
-    "recommended_events",
+    "listed_events",
     "conversion_events",
     "landing_url_parameters",
     "excluded_hosts",
@@ -86,7 +86,7 @@ class Settings:
     default_parameters: tuple[Parameter | Amount, ...] = ()
     event_parameters: Mapping[str, tuple[Parameter | Amount, ...]] = field(default_factory=dict)
     custom_event: str | None = None
-    recommended_events: tuple[str, ...] = ()
+    listed_events: tuple[str, ...] = ()
 
     # Clients and sessions
     user_properties: tuple[Parameter, ...] = ()

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clickweave.functions.columns import named
 from clickweave.operators.lookups import look_up
 from clickweave.sources import files
+from clickweave.sources.scratch import materialize
 from clickweave.sources.tables import SCHEMA_FILE, write_table
 
 _BATCH = "_batch"
@@ -34,6 +35,8 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    time_column: str | None = None
+    """A column that never falls from one version of a row to the next. Files are sorted by it."""
     max_changes: int = 24
 
     def merged_batches(self) -> list[int]:
@@ -44,9 +47,17 @@ class KeyedTable:
         """The current rows."""
         return self._current(lambda versions: versions)
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys."""
-        return self._current(lambda versions: look_up(versions, wanted.distinct(), wanted.columns, "left_semi"))
+    def read_matching(self, wanted: DataFrame, since: Column | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys.
+
+        ``since`` is a lower bound of the time column, with which the scan skips the table's older history.
+        """
+
+        def narrow(versions: DataFrame) -> DataFrame:
+            recent = versions if since is None else versions.where(F.col(self.time_column) >= since)
+            return look_up(recent, wanted.distinct(), wanted.columns, "left_semi")
+
+        return self._current(narrow)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace ``rows``, which hold each key once."""
@@ -64,11 +75,15 @@ class KeyedTable:
             return
         if folders:
             changes = self._newest(self.spark.read.parquet(*folders).unionByName(changes))
+        if self.time_column:
+            changes = changes.sortWithinPartitions(self.time_column)
         write_table(changes.where(~F.col(self.REMOVED)), f"{self.path}/batch-{batch}-whole")
 
     def accumulate(self, rows: DataFrame, batch: int, combine: Mapping[str, Callable[[Column], Column]]) -> None:
         """Upsert a batch's partial results, combining each column with its stored value by the given aggregate."""
-        if self.merged_batches():
+        merged = self.merged_batches()
+        if merged and batch not in merged:
+            rows = materialize(rows, "batch")
             known = self.read_matching(rows.select(*self.keys))
             totals = [aggregate(named(column)).alias(column) for column, aggregate in combine.items()]
             rows = rows.unionByName(known).groupBy(*self.keys).agg(*totals).select(*map(named, rows.columns))

@@ -20,12 +20,13 @@ SCHEMA_FILE = "_SCHEMA.json"
 _OUTDATED_MARKER = "_OUTDATED"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> DataFrame:
     """Store ``rows`` in place of any earlier build, and return the stored table.
 
+    Rows that are not yet ``arranged`` by partition are rebalanced: a quiet day gets one file, a busy day many.
     The schema is written last. It marks the table as complete, and keeps it readable if it has no partitions.
     """
-    _writer(rows, partition_by, "static").parquet(path)
+    _writer(rows, partition_by, "static", arranged).parquet(path)
     files.write_text(rows.sparkSession, f"{path}/{SCHEMA_FILE}", rows.schema.json())
     return _read(rows.sparkSession, path, rows.schema)
 
@@ -43,7 +44,9 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return _stored_schema(spark, path) is not None
 
 
-def replace_days(rows: DataFrame, path: str, partition_by: Sequence[str], days: Sequence[dt.date]) -> DataFrame:
+def replace_days(
+    rows: DataFrame, path: str, partition_by: Sequence[str], days: Sequence[dt.date], arranged: bool = False
+) -> DataFrame:
     """Make the table hold just these rows on ``days``, and return the whole table.
 
     The day is the first partition column. Stored days stay in place until their new files are complete, and the
@@ -59,7 +62,7 @@ def replace_days(rows: DataFrame, path: str, partition_by: Sequence[str], days:
     for folder in stored:
         files.write_text(spark, f"{folder}/{_OUTDATED_MARKER}", "")
 
-    _writer(rows.where(F.col(day_column).isin(list(days))), partition_by, "dynamic").parquet(path)
+    _writer(rows.where(F.col(day_column).isin(list(days))), partition_by, "dynamic", arranged).parquet(path)
 
     # A partition that received no rows was not replaced, and so still has its marker and its old rows.
     for folder in stored:
@@ -81,11 +84,10 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> DataFrameWriter:
-    if partition_by:
-        # Rebalancing gives a quiet day one file, and splits a busy day over as many tasks as it needs.
+def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str, arranged: bool = False) -> DataFrameWriter:
+    if partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by)
-    return rows.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", overwrite_mode)
+    return rows.write.mode("overwrite").partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

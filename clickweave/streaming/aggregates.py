@@ -1,4 +1,4 @@
-"""Streaming aggregates over events. They give the same rows for a static table, which is how they are tested.
+"""Streaming aggregates over events.
 
 Each keeps only the events and columns that it needs before it drops repeats, so that fewer ids enter the state.
 """
@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.clients.dimensions import events_with_any, latest_properties
-from clickweave.events.staging import has_session
-from clickweave.functions.columns import is_event, is_filled
+from clickweave.events.staging import session_events
+from clickweave.functions.columns import is_event
 from clickweave.functions.times import HOUR, floor_to
-from clickweave.functions.urls import page_of, query_parameter
+from clickweave.functions.urls import page_of, query_parameter_or_empty
 from clickweave.keys import SESSION
 from clickweave.operators.lookups import look_up
 from clickweave.operators.summaries import greatest, smallest
@@ -45,7 +45,7 @@ def hourly_page_views(events: DataFrame) -> DataFrame:
 def live_sessions(events: DataFrame) -> DataFrame:
     """Span, counts, landing page and source of each session."""
     sessions = measures.per_session(
-        flat_events(events.where(has_session())),
+        flat_events(session_events(events)),
         smallest("session_start_timestamp", "event_timestamp"),
         greatest("last_timestamp", "event_timestamp"),
         measures.page_views(),
@@ -65,7 +65,7 @@ def current_user_properties(events: DataFrame, settings: Settings) -> DataFrame:
 
 def campaign_landings(events: DataFrame, settings: Settings) -> DataFrame:
     """The ad landings of each campaign and day."""
-    landings = events.withColumn("campaign_id", landing_campaign(settings)).where(F.isnotnull("campaign_id"))
+    landings = with_campaign_id(events, settings).where(is_landing())
     return first_arrivals(landings, *CAMPAIGN_DAY).groupBy(*CAMPAIGN_DAY).agg(F.count("*").alias("landings"))
 
 
@@ -76,10 +76,15 @@ def with_cost(landings: DataFrame, cost: DataFrame) -> DataFrame:
     return look_up(landings, daily, CAMPAIGN_DAY).withColumn("cost_per_landing", F.col("spend") / F.col("landings"))
 
 
-def landing_campaign(settings: Settings) -> Column:
-    """The campaign id if the event is an ad landing, which is a page view with such an id in its URL; else null."""
-    campaign = query_parameter(F.col("page_location"), "utm_id", settings.anchored_url_parameters)
-    return F.when(is_event("page_view") & is_filled(campaign), campaign)
+def with_campaign_id(events: DataFrame, settings: Settings) -> DataFrame:
+    """Add the ``campaign_id`` of the page URL, which is empty if the URL has none."""
+    campaign = query_parameter_or_empty(F.col("page_location"), "utm_id", settings.anchored_url_parameters)
+    return events.withColumn("campaign_id", campaign)
+
+
+def is_landing() -> Column:
+    """Whether the event is an ad landing, which is a page view with a campaign id."""
+    return is_event("page_view") & (F.col("campaign_id") != "")
 
 
 def first_arrivals(events: DataFrame, *columns: Column | str) -> DataFrame:

@@ -15,9 +15,9 @@ from clickweave.sources.inputs import read_input
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import output_path
 from clickweave.streaming import aggregates
-from clickweave.streaming.purchase_credit import CLIENT_EVENT, PurchaseCredit, purchases_and_landings
+from clickweave.streaming.purchase_credit import PurchaseCredit, event_table, purchases_and_landings
 from clickweave.streaming.runner import append_events, merge_batches, read_event_stream, upsert_changes
-from clickweave.streaming.visits import VISIT, VisitMerge, client_events
+from clickweave.streaming.visits import VisitMerge, client_events, visit_table
 
 
 def stream_event_ingest(
@@ -70,7 +70,7 @@ def stream_inactivity_visits(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Cut each client's events into visits by 30 minutes of silence, where session ids are missing or stuck."""
-    table = KeyedTable(spark, output_path(spark, output_dir, "live_visits"), VISIT)
+    table = visit_table(spark, output_path(spark, output_dir, "live_visits"))
     events = client_events(read_event_stream(spark, data_dir, settings))
     return merge_batches(events, VisitMerge(table), table, settings)
 
@@ -79,7 +79,7 @@ def stream_purchase_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Credit each purchase to the client's last ad landing within the lookback, also one that arrives after it."""
-    purchases = KeyedTable(spark, output_path(spark, output_dir, "live_purchases"), CLIENT_EVENT)
-    landings = KeyedTable(spark, output_path(spark, output_dir, "live_landings"), CLIENT_EVENT)
+    purchases = event_table(spark, output_path(spark, output_dir, "live_purchases"))
+    landings = event_table(spark, output_path(spark, output_dir, "live_landings"))
     events = purchases_and_landings(read_event_stream(spark, data_dir, settings), settings)
     return merge_batches(events, PurchaseCredit(purchases, landings, settings.lookback_days), purchases, settings)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.events.staging import has_client
@@ -15,19 +15,23 @@ from clickweave.operators.timelines import Timelines
 from clickweave.settings import Settings
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import materialize
-from clickweave.streaming.aggregates import landing_campaign
+from clickweave.streaming.aggregates import is_landing, with_campaign_id
 
-# The id alone names an event. With the client in the key, a client's rows can be found without reading all.
-CLIENT_EVENT = ("event_id", *CLIENT)
+# The id alone names an event. With the client in the key, a table can be searched by client.
+_CLIENT_EVENT = ("event_id", *CLIENT)
+_PURCHASE_COLUMNS = (*_CLIENT_EVENT, "event_timestamp", "event_value_in_usd")
+_LANDING_COLUMNS = (*_CLIENT_EVENT, "event_timestamp", "campaign_id")
 
-_PURCHASE_COLUMNS = (*CLIENT_EVENT, "event_timestamp", "event_value_in_usd")
-_LANDING_COLUMNS = (*CLIENT_EVENT, "event_timestamp", "campaign_id")
+
+def event_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table for purchases or for landings."""
+    return KeyedTable(spark, path, _CLIENT_EVENT, time_column="event_timestamp")
 
 
 def purchases_and_landings(events: DataFrame, settings: Settings) -> DataFrame:
-    """What ``PurchaseCredit`` takes. Landings are the rows with a ``campaign_id``."""
-    marked = events.withColumn("campaign_id", F.when(has_client(), landing_campaign(settings)))
-    return marked.where(is_event("purchase") | F.isnotnull("campaign_id")).select(*_PURCHASE_COLUMNS, "campaign_id")
+    """What ``PurchaseCredit`` takes: all purchases, and the landings that have a client."""
+    relevant = with_campaign_id(events, settings).where(is_event("purchase") | (has_client() & is_landing()))
+    return relevant.select(*_PURCHASE_COLUMNS, "event_name", "campaign_id")
 
 
 @dataclass(frozen=True)
@@ -43,20 +47,21 @@ class PurchaseCredit:
 
     def __call__(self, events: DataFrame, batch: int) -> None:
         events = materialize(events.distinct(), "batch")
-        landings = events.where(F.isnotnull("campaign_id")).select(*_LANDING_COLUMNS)
-        purchases = events.where(F.isnull("campaign_id")).select(*_PURCHASE_COLUMNS)
+        purchases = events.where(is_event("purchase")).select(*_PURCHASE_COLUMNS)
+        landings = events.where(is_landing()).select(*_LANDING_COLUMNS)
         self.landings.upsert(landings, batch)
         if self.purchases.merged_batches():
-            affected = self.purchases.read_matching(landings.select(*CLIENT)).select(*_PURCHASE_COLUMNS)
-            purchases = materialize(purchases.union(affected).distinct(), "purchases")
-        candidates = self.landings.read_matching(purchases.select(*CLIENT))
-        self.purchases.upsert(credit_purchases(purchases, candidates, self.lookback_days), batch)
+            earliest = F.lit(events.agg(F.min("event_timestamp")).first()[0]).cast("long")
+            affected = self.purchases.read_matching(landings.select(*CLIENT), since=earliest)
+            purchases = materialize(purchases.union(affected.select(*_PURCHASE_COLUMNS)).distinct(), "purchases")
+            landings = self.landings.read_matching(purchases.select(*CLIENT), since=earliest - self.lookback_days * DAY)
+        self.purchases.upsert(credit_purchases(purchases, landings, self.lookback_days), batch)
 
 
 def credit_purchases(purchases: DataFrame, landings: DataFrame, lookback_days: int) -> DataFrame:
     """Each purchase with its client's last landing within the lookback, one at the very same time included."""
     landing = F.struct("event_timestamp", "event_id", "campaign_id").alias("landing")
-    both = purchases.unionByName(landings.select(*CLIENT_EVENT, "event_timestamp", landing), allowMissingColumns=True)
+    both = purchases.unionByName(landings.select(*_CLIENT_EVENT, "event_timestamp", landing), allowMissingColumns=True)
     both = both.withColumn("is_purchase", F.isnull("landing"))
     timelines = Timelines.cut(both, CLIENT, ("event_timestamp", "is_purchase", "event_id"))
     linked = timelines.with_neighbours(previous={"last_landing": "landing"}).where("is_purchase")

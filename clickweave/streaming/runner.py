@@ -1,12 +1,13 @@
 """Reading the export as a stream of files, and running a stream into a stored table.
 
 No stream sets a watermark, since that would drop the events that are exported days late. The ids seen so far and
-the open totals therefore stay in Spark's state store, which should be RocksDB for a large export.
+the running totals therefore stay in Spark's state store, which is kept on disk and spread by key over the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,21 @@ from clickweave.sources.schemas import WEB_EVENTS
 from clickweave.sources.scratch import scratch_scope
 from clickweave.sources.tables import empty_table
 
+_STATE_OPTIONS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def read_event_stream(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """The flattened events of the files that are in the export, and of those that are added to it."""
     path = input_path(data_dir, "web_events")
-    reader = spark.readStream.schema(WEB_EVENTS)
+    # By default Spark passes over a file that is a week older than the newest, as a restored one may well be.
+    reader = spark.readStream.schema(WEB_EVENTS).option("maxFileAge", "36500d")
     if settings.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
     # A stream takes a folder or a pattern, so a single file is given as a pattern that only it fits.
@@ -38,7 +49,8 @@ def append_events(events: DataFrame, path: str, settings: Settings) -> DataFrame
     """Append to a table partitioned by day. Spark's file sink logs the files of each batch, and so adds it once."""
     # Most of a batch is from one day. Blocks of ids spread that day over the tasks without scattering the others.
     spread = events.repartition("event_date", F.shiftright("event_id", BLOCK_BITS))
-    _run(spread.writeStream.format("parquet").partitionBy("event_date").option("path", path), path, settings)
+    writer = spread.writeStream.format("parquet").partitionBy("event_date").option("path", path)
+    _run(events.sparkSession, writer, path, settings)
     return events.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
 
 
@@ -63,21 +75,36 @@ def merge_batches(
         with scratch_scope():
             merge(batch, number)
 
-    writer = rows.writeStream.outputMode("update")
-    _run(writer.foreachBatch(lambda batch, batch_id: merge_once(batch, batch_id + 1)), table.path, settings)
+    # Number 0 is kept for the empty table of a stream that has had no files yet.
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, index: merge_once(batch, index + 1))
+    _run(rows.sparkSession, writer, table.path, settings)
     if not table.merged_batches():
         merge_once(empty_table(rows.sparkSession, rows.schema), 0)
     return table.read()
 
 
-def _run(writer: DataStreamWriter, table_path: str, settings: Settings) -> None:
+def _run(spark: SparkSession, writer: DataStreamWriter, table_path: str, settings: Settings) -> None:
     """Work off the files that are there and return or, with ``trigger_seconds``, run until stopped."""
     if settings.trigger_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
-    query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
+    with _state_on_disk(spark):
+        query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state options that the session leaves open. A stream takes a copy of them when it starts."""
+    open_options = {key: value for key, value in _STATE_OPTIONS.items() if spark.conf.get(key, None) is None}
+    for key, value in open_options.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in open_options:
+            spark.conf.unset(key)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.events.staging import has_client
@@ -15,10 +15,14 @@ from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import materialize
 from clickweave.streaming.aggregates import first_arrivals
 
-VISIT = (*CLIENT, "start_timestamp")
 _COUNTS = ("events", "page_views", "purchases")
 
 
+def visit_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The table of visits."""
+    return KeyedTable(spark, path, ("start_timestamp", *CLIENT), time_column="end_timestamp")
+
+
 def client_events(events: DataFrame) -> DataFrame:
     """What ``VisitMerge`` takes: each event with a client, once."""
     return first_arrivals(events.where(has_client()), *CLIENT, "event_timestamp", "event_name")
@@ -39,7 +43,8 @@ class VisitMerge:
         spans = self._spans(events)
         if self.table.merged_batches():
             spans = materialize(spans, "spans")
-            stored = self.table.read_matching(spans.select(*CLIENT))
+            in_reach = F.lit(spans.agg(F.min("start_timestamp") - self.silence).first()[0])
+            stored = self.table.read_matching(spans.select(*CLIENT), since=in_reach)
             spans = spans.unionByName(stored.withColumn("stored_start", F.col("start_timestamp")))
 
         changed = self._visits(spans).where("has_news")

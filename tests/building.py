@@ -34,7 +34,9 @@ def entries(values: Mapping[str, object]) -> list[dict]:
     return [{"key": key, "value": {slots[type(value)]: value}} for key, value in values.items() if value is not None]
 
 
-def event(name: str | None = "page_view", at: int = 0, client: str | None = "c", session: int | None = 1, **more) -> dict:
+def event(
+    name: str | None = "page_view", at: int = 0, client: str | None = "c", session: int | None = 1, **more
+) -> dict:
     """A raw event ``at`` microseconds after the first midnight. Other arguments are columns, or else parameters."""
     columns = {column: more.pop(column) for column in WEB_EVENTS.names if column in more}
     return {

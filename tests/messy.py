@@ -31,7 +31,7 @@ _PAGES = (
     "/path",
     "",
 )
-_QUERY_PIECES = ("gclid=x", "my_gclid=1", "_ga", "fbclid=", "keyword=a+b|c", "lead_id=2", "prev_utm_id=3", "=v", "a=b=?", "")
+_QUERY_PIECES = "gclid=x&my_gclid=1&_ga&fbclid=&keyword=a+b|c&lead_id=2&prev_utm_id=3&=v&a=b=?&".split("&")
 _OFFSETS = (0, 0, 1, 30 * MINUTE, 30 * MINUTE + 1, 60 * MINUTE + 1, 90 * MINUTE + 2, DAY - 1)
 _DAYS = (0, 0, 1, 7, 8, 30, 31, 37, 38, 58, 59, 60, 61, 62)
 

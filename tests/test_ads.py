@@ -58,14 +58,16 @@ def test_sessions_convert_by_the_chosen_field_but_touches_only_by_purchases(spar
 
 
 def test_sessions_are_excluded_by_their_first_event_but_touches_by_their_first_url(spark, tmp_path):
-    events = [event("session_start", at=0), _visit(f"https://{presets.INTERNAL_HOSTS[0]}/", at=1), event("purchase", at=2)]
+    internal_url = f"https://{presets.INTERNAL_HOSTS[0]}/"
+    events = [event("session_start", at=0), _visit(internal_url, at=1), event("purchase", at=2)]
     report = jobs.ad_report_enriched_all_options(spark, write_inputs(tmp_path, web_events=events))
     assert_rows(report.select("session_conversions", "last_non_direct_conversions"), [(1.0, None)])
 
 
 def test_a_purchase_counts_on_its_own_day_for_the_campaign_of_its_touch(spark, tmp_path):
-    events = [_visit("/?utm_id=1", campaign="tracked"), event("purchase", at=2 * DAY, session=2, event_value_in_usd=5.0)]
-    data_dir = write_inputs(tmp_path, web_events=events, campaign_report=[cost(campaign_id="1", campaign_name="no ads")])
+    events = [_visit("/?utm_id=1", campaign="tracked"), event("purchase", 2 * DAY, session=2, event_value_in_usd=5.0)]
+    without_ads = cost(campaign_id="1", campaign_name="no ads")
+    data_dir = write_inputs(tmp_path, web_events=events, campaign_report=[without_ads])
     assert_rows(jobs.campaign_last_non_direct_rollup(spark, data_dir), [(day(0), "1", 0, 0.0), (day(2), "1", 1, 5.0)])
     # Names come from the ad-level report alone, and the source of a touch is not decoded.
     purchases = jobs.last_non_direct_purchases(spark, data_dir)

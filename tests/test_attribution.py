@@ -44,7 +44,8 @@ def test_shared_credit_of_one_journey(spark, tmp_path):
     sources = {0: "too early", 1: "a", 8: "b", 15: "a", 22: "c"}
     events = [event(at=number * DAY, session=number, source=source) for number, source in sources.items()]
     rules = [{"rule_order": order, "channel": source, "source": source} for order, source in enumerate("abc")]
-    data_dir = write_inputs(tmp_path, web_events=[*events, event("purchase", 22 * DAY, session=22)], channel_rules=rules)
+    purchase = event("purchase", 22 * DAY, session=22)
+    data_dir = write_inputs(tmp_path, web_events=[*events, purchase], channel_rules=rules)
     weights = {
         "first_touch": (1.0, 0.0, 0.0),
         "last_touch": (0.0, 0.0, 1.0),
@@ -77,7 +78,8 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, request, tables
     found = rows_of(run_sql(with_definitions(statement, "journey_visits"), data_dir))
     walks = [[0, *channels, 1 if converts else 2] for channels, converts in found]
     channels = {channel for visited, _ in found for channel in visited}
-    effects = {channel: 1 - _chance_of_converting(walks, channel) / _chance_of_converting(walks) for channel in channels}
+    with_all = _chance_of_converting(walks)
+    effects = {channel: 1 - _chance_of_converting(walks, channel) / with_all for channel in channels}
     per_effect = sum(converts for _, converts in found) / sum(effects.values())
 
     expected = [

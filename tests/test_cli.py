@@ -13,8 +13,9 @@ def run(spark, tmp_path, monkeypatch):
     data_dir = write_inputs(tmp_path / "in", web_events=[event("sign_up")])
 
     def run_job(job, settings):
-        (tmp_path / "settings.toml").write_text(settings)
-        return cli.main([job, "--input", data_dir, "--output", str(tmp_path), "--settings", f"{tmp_path}/settings.toml"])
+        settings_file = tmp_path / "settings.toml"
+        settings_file.write_text(settings)
+        return cli.main([job, "--input", data_dir, "--output", str(tmp_path), "--settings", str(settings_file)])
 
     return run_job
 
@@ -25,7 +26,7 @@ def test_a_job_runs_with_its_settings_file_and_its_result_is_stored(spark, tmp_p
     assert open_table(spark, f"{tmp_path}/{job}").first().sign_up_count == 1
 
 
-@pytest.mark.parametrize("settings, message", [("lookback = 7", "unknown settings"), ("lookback_days =", "cannot read")])
+@pytest.mark.parametrize("settings, message", [("lookback = 7", "unknown settings"), ("map_names =", "cannot read")])
 def test_faulty_settings_end_the_run_with_a_message(run, capsys, settings, message):
     assert run("session_facts", settings) == 2
     assert message in capsys.readouterr().err

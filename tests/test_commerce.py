@@ -25,14 +25,19 @@ def test_progress_through_the_funnel_is_exact_for_sessions_that_span_slices(spar
         [name for name in (purchase, cart, view, checkout, cart, payment) for _ in range(250)],
         *(chance.choices((*PURCHASE_STEPS, "scroll", None), k=chance.randrange(1, 40)) for _ in range(60)),
     ]
-    events = [event(name, at // 2, session=number) for number, names in enumerate(sessions) for at, name in enumerate(names)]
+    events = [
+        event(name, place // 2, session=number)
+        for number, names in enumerate(sessions)
+        for place, name in enumerate(names)
+    ]
     progress = session_progress(flat(spark, chance.sample(events * 2, 2 * len(events))), PURCHASE_STEPS)
     assert_rows(progress.select("session_id", "reached"), enumerate(map(_steps_reached, sessions)))
 
 
 def test_large_baskets_count_in_full(spark):
     chance = random.Random(6)
-    baskets = [sorted(chance.sample([f"item {number}" for number in range(40)], size)) for size in (40, 23, 9, 5, 4, 2, 1)]
+    catalogue = [f"item {number}" for number in range(40)]
+    baskets = [sorted(chance.sample(catalogue, size)) for size in (40, 23, 9, 5, 4, 2, 1)]
     events = [
         event("purchase", transaction_id=str(number), items=[{"item_id": item} for item in half * 2])
         for number, basket in enumerate(baskets)
@@ -40,5 +45,8 @@ def test_large_baskets_count_in_full(spark):
     ]
     alone = Counter(itertools.chain(*baskets))
     together = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
-    expected = [(a, b, n, alone[a], alone[b], n * len(baskets) / (alone[a] * alone[b])) for (a, b), n in together.items()]
+    expected = [
+        (a, b, shared, alone[a], alone[b], shared * len(baskets) / (alone[a] * alone[b]))
+        for (a, b), shared in together.items()
+    ]
     assert_rows(bought_together(flat(spark, events), part_size=4), expected)

@@ -15,7 +15,7 @@ from tests.building import cost, day, event, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
-def test_propensity_ranks_held_out_sessions_and_the_stored_model_scores_alike(spark, large_dir, tmp_path):
+def test_propensity_ranks_held_out_sessions_and_a_stored_or_new_model_scores_alike(spark, large_dir, tmp_path):
     scored = jobs.purchase_propensity(spark, large_dir, output_dir=str(tmp_path))
     sessions = scored.toPandas()
     buyers, others = sessions.purchased.sum(), (~sessions.purchased).sum()
@@ -24,13 +24,14 @@ def test_propensity_ranks_held_out_sessions_and_the_stored_model_scores_alike(sp
     assert sessions.score.mean() == pytest.approx(sessions.purchased.mean(), rel=0.2)
 
     model = PipelineModel.load(f"{tmp_path}/purchase_propensity_model")
-    described = propensity.describe_sessions(read_events(spark, large_dir))
-    recent = described.where(F.col("session_start_date") >= sessions.session_start_date.min())
-    assert_rows(propensity.score(model, recent), rows_of(scored))
+    last_known_day = F.date_sub(F.lit(sessions.session_start_date.min()), 1)
+    known, recent = propensity.describe_sessions(read_events(spark, large_dir), last_known_day)
+    assert rows_of(propensity.score(model, recent)) == rows_of(scored)
+    assert rows_of(propensity.score(propensity.train(known.repartition(3)), recent)) == rows_of(scored)
 
 
 def test_propensity_does_not_see_what_happens_in_the_scored_sessions(spark, tmp_path):
-    past = [event("purchase" if number % 3 else "scroll", client=f"c{number}", source=str(number % 2)) for number in range(30)]
+    past = [event("purchase" if n % 3 else "scroll", client=f"c{n}", source=str(n % 2)) for n in range(30)]
     scores = []
     for name in ("purchase", "scroll"):
         recent = [event(at=20 * DAY, session=2, source="unseen"), event(name, at=20 * DAY + 1, session=2)]
@@ -72,7 +73,9 @@ def test_the_measures_of_clients_are_exact(spark, messy_dir):
     assert_matches_sql(clients, with_definitions(statement, "session_facts"), messy_dir)
 
 
-@pytest.mark.parametrize("names, expected", [(["scroll"] * 3, [0, 0, 0]), (["scroll", "scroll", "purchase"], [0, 0, 1])])
+@pytest.mark.parametrize(
+    "names, expected", [(["scroll"] * 3, [0, 0, 0]), (["scroll", "scroll", "purchase"], [0, 0, 1])]
+)
 def test_there_are_no_more_segments_than_different_clients(spark, tmp_path, names, expected):
     events = [event(name, client=str(number), event_value_in_usd=float(len(name))) for number, name in enumerate(names)]
     clients = jobs.client_segments(spark, write_inputs(tmp_path, web_events=events)).orderBy("user_pseudo_id")
@@ -128,6 +131,14 @@ def test_the_media_mix_recovers_a_planted_effect(spark, tmp_path):
     assert useful.holdout_error < useful.baseline_holdout_error / 3
 
 
+def test_the_media_never_get_more_than_the_whole_revenue(spark, tmp_path):
+    spend = 100 + np.random.default_rng(9).random(60)
+    purchases = [event("purchase", number * DAY, event_value_in_usd=value - 100) for number, value in enumerate(spend)]
+    costs = [cost(number, spend=value) for number, value in enumerate(spend)]
+    (fit,) = jobs.media_mix_model(spark, write_inputs(tmp_path, web_events=purchases, campaign_report=costs)).collect()
+    assert 0 < fit.extra_revenue <= (spend - 100).sum()
+
+
 def test_the_media_mix_stays_finite_on_messy_tables(spark, messy_dir):
     fits = jobs.media_mix_model(spark, messy_dir).drop("platform").toPandas()
     assert len(fits) == 3 and np.isfinite(fits).all(axis=None) and (fits >= 0).all(axis=None)

@@ -10,7 +10,7 @@ from clickweave.operators import summaries
 from clickweave.operators.components import connected_components
 from clickweave.operators.lookups import look_up, with_group_totals
 from clickweave.operators.random_walk import page_rank
-from clickweave.operators.repeats import drop_repeats
+from clickweave.operators.repeats import drop_repeats, drop_repeats_by_day
 from clickweave.operators.timelines import SLICE, Timelines
 from clickweave.sources.tables import small_table
 from tests.building import event, flat, frame
@@ -21,7 +21,7 @@ from tests.comparing import assert_rows, executed_plan
 def test_summary_counts_each_event_once_across_blocks(spark, has_repeats):
     block = 1 << summaries.BLOCK_BITS
     ids = [-block, -1, 0, block - 1, block, 1 << 62]
-    events = [event(at=-place, session=place % 2, event_id=id_, event_value_in_usd=1.5) for place, id_ in enumerate(ids)]
+    events = [event(at=-age, session=age % 2, event_id=id_, event_value_in_usd=1.5) for age, id_ in enumerate(ids)]
     measures = [
         summaries.count_events("events", F.lit(True)),
         summaries.sum_events("value", "event_value_in_usd"),
@@ -44,6 +44,16 @@ def test_copies_of_one_event_are_dropped_before_the_shuffle(spark):
     assert "Partial" in plan.split("Exchange")[1]
 
 
+@pytest.mark.parametrize("copies_of_one, shuffles", [(1, 1), (1500, 2)])
+def test_a_busy_day_is_dealt_over_tasks_and_hot_copies_get_a_shuffle_of_their_own(spark, copies_of_one, shuffles):
+    events = [event() for _ in range(3000)]
+    rows = frame(spark, "web_events", events + events[:100] + events[:1] * copies_of_one)
+    arranged = drop_repeats_by_day(rows, events_per_file=200).select("event_id", F.spark_partition_id().alias("task"))
+    assert_rows(arranged.select("event_id"), [(row["event_id"],) for row in events])
+    assert executed_plan(arranged).count("Exchange") == shuffles
+    assert arranged.groupBy("task").count().agg(F.max("count")).first()[0] < len(events) / 3
+
+
 def _nearest(values):
     return next((value for value in values if value is not None), None)
 

@@ -133,11 +133,11 @@ def test_merged_batches_add_up_to_the_full_session_facts(spark, messy_dir, tmp_p
 def test_a_stopped_build_goes_on_and_a_finished_one_is_kept(spark, messy_dir, tmp_path, monkeypatch):
     write_table = build.write_table
 
-    def stop_in_the_mart(rows, path, partition_by):
+    def stop_in_the_mart(rows, path, *layout):
         if path.endswith("sessions_mart_mapped"):
-            write_table(rows.limit(1), path, partition_by)
+            write_table(rows.limit(1), path, *layout)
             raise Stopped
-        return write_table(rows, path, partition_by)
+        return write_table(rows, path, *layout)
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(build, "write_table", stop_in_the_mart)

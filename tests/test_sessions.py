@@ -36,8 +36,8 @@ def test_ad_ids_come_from_the_first_interaction_or_else_the_very_first_event(spa
 
 
 def test_a_session_without_a_number_keeps_its_facts_but_has_no_attributes(spark):
-    mart = _mart(spark, [event(source="g", page_location="/?utm_id=1")])
-    assert mart.select("count_pageviews", "session_utm_id", "session_source", "landing_page").first() == (1, "1", None, None)
+    row = _mart(spark, [event(source="g", page_location="/?utm_id=1")]).first()
+    assert (row.count_pageviews, row.session_utm_id, row.session_source, row.landing_page) == (1, "1", None, None)
 
 
 def test_a_renamed_ad_doubles_its_sessions_unless_only_latest_names_count(spark):

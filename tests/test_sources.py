@@ -40,7 +40,8 @@ def test_further_columns_of_an_input_are_left_unread(spark, tmp_path):
 
 
 def test_categories_survive_the_csv_file_unchanged(spark, tmp_path):
-    texts = ["", " padded ", 'a,"b"', '""', "line\nbreak", "line\r\nbreak", "\r", "back\\", "#hash", "null", "ü\U0001f600"]
+    texts = ["", " padded ", 'a,"b"', '""', "line\nbreak", "line\r\nbreak", "\r", "back\\"]
+    texts += ["#hash", "null", "ü\U0001f600"]
     rows = [(text, category) for text in texts for category in (text, None)] + [("source", "source_category")]
     write_category_file(small_table(spark, rows, "source string, source_category string"), f"{tmp_path}/list")
     assert_rows(read_category_file(spark, f"{tmp_path}/list"), rows)

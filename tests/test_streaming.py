@@ -2,6 +2,7 @@
 
 import dataclasses
 import inspect
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -52,6 +53,21 @@ def test_a_batch_that_fails_counts_once_after_the_restart(spark, tmp_path, monke
     assert_matches_sql(job(spark, data_dir, output_dir=data_dir), definition(job.__name__), data_dir)
 
 
+def test_a_stream_may_start_without_files_and_takes_in_an_old_one(spark, tmp_path):
+    def page_views():
+        table = jobs.stream_page_views_hourly(spark, str(tmp_path), output_dir=str(tmp_path))
+        return sum(row.page_views for row in table.collect())
+
+    (tmp_path / "web_events.parquet").mkdir()
+    assert page_views() == 0
+    add_file(tmp_path, "web_events", [event()])
+    assert page_views() == 1
+    add_file(tmp_path, "web_events", [event()])
+    os.utime(tmp_path / "web_events.parquet/part-0001.parquet", (1e9, 1e9))
+    assert page_views() == 2
+    assert any(tmp_path.glob("live_page_views/_checkpoint/state/*/*/*.changelog"))
+
+
 def test_a_late_event_joins_two_visits(spark, tmp_path):
     def visits_after(*minutes):
         add_file(tmp_path, "web_events", [event(at=minute * MINUTE) for minute in minutes])
