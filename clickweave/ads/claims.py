@@ -40,6 +40,7 @@ def daily_claims(reports: Sequence[DataFrame], id_column: str) -> DataFrame:
 
     return (
         reduce(DataFrame.unionByName, ranked)
+        .where(F.isnotnull(id_column))
         .groupBy("date_day", F.col(id_column).cast("string").alias(id_column))
         .agg(
             first_total("conversions").alias("platform_conversions"),

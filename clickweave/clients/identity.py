@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.events.staging import has_client
 from clickweave.keys import CLIENT
 from clickweave.operators.components import connected_components
-from clickweave.operators.lookups import look_up
+from clickweave.operators.lookups import look_up, look_up_optional
 from clickweave.sources.scratch import materialize
 
 
@@ -34,9 +34,5 @@ def stitch_identities(events: DataFrame) -> DataFrame:
         F.count("*").alias("group_members"),
     )
     anchors = look_up(members.select(F.col("member").alias("anchor"), "group"), groups, ["group"])
-
-    # Most clients have no member. They are set aside, since they would all meet under one null join key.
-    linked = look_up(clients.dropna(), anchors, ["anchor"])
-    alone = clients.where(F.isnull("anchor")).withColumns({"group_clients": F.lit(1), "group_members": F.lit(0)})
-    everyone = linked.unionByName(alone, allowMissingColumns=True)
-    return everyone.select(*CLIENT, "group_user_id", "group_clients", "group_members")
+    everyone = look_up_optional(clients, anchors, "anchor", spread_by=CLIENT).drop("anchor", "group")
+    return everyone.fillna({"group_clients": 1, "group_members": 0})

@@ -11,7 +11,7 @@ from clickweave.sources.scratch import materialize
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``table`` to ``rows`` on equal keys. Null equals null, so leave null keys out of ``table`` if it must not.
+    """Join ``table`` to ``rows`` on equal keys. Null equals null, as it does in a grouping.
 
     Nothing is forced into a broadcast: Spark broadcasts ``table`` only if its size is within the session's
     threshold. Beyond that, adaptive execution splits the hot keys of ``rows`` over many tasks. It refuses to do so
@@ -22,6 +22,13 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def look_up_optional(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """``look_up`` by a key that most rows may lack. Those match nothing, and are salted with other columns."""
+    salted = rows.withColumn("_hash", F.when(F.isnull(key), F.xxhash64(*spread_by)).otherwise(F.xxhash64(key)))
+    table = table.where(F.isnotnull(key)).withColumn("_hash", F.xxhash64(key))
+    return look_up(salted, table, ["_hash", key]).drop("_hash")
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group. Unlike a window, this never brings a group together in one task."""
     rows = materialize(rows, "group-rows")

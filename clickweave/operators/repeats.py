@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-# Sizing the files of a day needs only so many sampled rows for each.
-_SAMPLES_PER_FILE = 100
+# To notice an event whose copies would fill a file, it is enough to look at the ids of so many rows of each.
+_SIGHTINGS_PER_FILE = 100
 
 
 def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
@@ -29,15 +29,30 @@ def drop_repeats(events: DataFrame, *partitioned_by: str) -> DataFrame:
 def drop_repeats_by_day(events: DataFrame, events_per_file: int = 1_000_000) -> DataFrame:
     """``drop_repeats`` in a shuffle that also arranges the events for a table by day, so whole rows move only once.
 
-    Each day is dealt by event id into as many files as the busiest needs, which a sample of two columns tells. If
-    the copies of one event would overflow a file, repeats are dropped beforehand. The sample never affects the rows.
+    A pass over two narrow columns sizes the days. Each is then dealt by event id into files of at most
+    ``events_per_file``, or of a core's share of all events if that is less. Should the copies of one event overflow
+    such a file, repeats are dropped beforehand.
     """
-    sample = events.select("event_date", "event_id").sample(min(_SAMPLES_PER_FILE / events_per_file, 1.0), seed=0)
-    days = sample.groupBy("event_id", "event_date").count().groupBy("event_date").agg(F.sum("count"), F.max("count"))
-    sizes = days.collect()
-    if any(most_copies > _SAMPLES_PER_FILE for _, _, most_copies in sizes):
+    watched_share = min(_SIGHTINGS_PER_FILE / events_per_file, 1.0)
+    days = _day_sizes(events, watched_share)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    file_size = min(events_per_file, sum(day.rows for day in days) / cores)
+    if any(day.sightings > max(file_size * watched_share, 1) for day in days):
         events = drop_repeats(events)
 
-    files_per_day = max((math.ceil(rows / _SAMPLES_PER_FILE) for _, rows, _ in sizes), default=1)
-    dealt = events.withColumn("_file", F.pmod(F.xxhash64("event_id"), F.lit(files_per_day)))
+    busy = [(day.event_date, math.ceil(day.rows / file_size)) for day in days if day.rows > file_size]
+    files = F.lit(1)
+    if busy:
+        files_by_day = F.create_map(*(F.lit(value) for entry in busy for value in entry))
+        files = F.coalesce(files_by_day[F.col("event_date")], files)
+    dealt = events.withColumn("_file", F.pmod(F.xxhash64("event_id"), files))
     return drop_repeats(dealt.repartition("event_date", "_file"), "event_date", "_file").drop("_file")
+
+
+def _day_sizes(events: DataFrame, watched_share: float) -> list[Row]:
+    """The ``rows`` of each day, and the most ``sightings`` that one event has among a random share of them."""
+    watched = events.withColumn("watched_id", F.when(F.rand(seed=0) < watched_share, F.col("event_id")))
+    per_id = watched.groupBy("event_date", "watched_id")
+    per_id = per_id.agg(F.count("*").alias("rows"), F.count("watched_id").alias("sightings"))
+    per_day = per_id.groupBy("event_date")
+    return per_day.agg(F.sum("rows").alias("rows"), F.max("sightings").alias("sightings")).collect()

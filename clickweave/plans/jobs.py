@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,14 @@ from clickweave import presets
 from clickweave.ads.site_results import last_non_direct_rollup
 from clickweave.attribution.last_touch import attribute_stored
 from clickweave.events.staging import from_start_date, read_events
-from clickweave.functions.measures import total
-from clickweave.operators.lookups import look_up
-from clickweave.operators.repeats import drop_repeats_by_day
-from clickweave.plans import refresh
+from clickweave.plans import control_totals, refresh
 from clickweave.plans.build import MartBuild
 from clickweave.plans.session_merge import merge_export_batches
-from clickweave.sessions.acquisition import events_per_source
-from clickweave.sessions.channels import category_per_source
 from clickweave.settings import DEFAULTS, Settings, SettingsError
 from clickweave.sources.category_file import read_category_file
 from clickweave.sources.inputs import read_input
 from clickweave.sources.properties import read_properties
 from clickweave.sources.scratch import output_path, scratch_folder
-from clickweave.sources.shards import find_shards, read_shards
 from clickweave.sources.tables import open_table, write_table
 
 _DAILY_TABLES = ("session_facts_daily", "session_dim_daily")
@@ -51,17 +46,15 @@ def load_event_shards(
 
     Returns figures per day that can be checked against the export.
     """
-    shards = read_shards(spark, list(find_shards(spark, data_dir, settings.start_date)))
+    return refresh_event_shards(spark, data_dir, dataclasses.replace(settings, full_refresh=True), output_dir)
+
+
+def refresh_event_shards(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Load the daily shards or, if the event table exists, only those of the last days."""
     path = output_path(spark, output_dir, "web_events.parquet")
-    events = write_table(drop_repeats_by_day(shards), path, ["event_date"], arranged=True)
-    return events.groupBy("event_date").agg(
-        F.count("*").alias("events"),
-        total(F.array_size("event_params.key")).alias("param_entries"),
-        total(F.array_size("user_properties.key")).alias("property_entries"),
-        total(F.array_size("items.quantity")).alias("item_entries"),
-        F.min("event_timestamp").alias("first_timestamp"),
-        F.max("event_timestamp").alias("last_timestamp"),
-    )
+    return control_totals.day_counts(refresh.refresh_from_shards(spark, data_dir, path, settings))
 
 
 def combine_properties(
@@ -72,7 +65,7 @@ def combine_properties(
         raise SettingsError("this job needs property_ids")
     exports = from_start_date(read_properties(spark, data_dir, settings.property_ids), settings)
     path = output_path(spark, output_dir, "web_events.parquet")
-    return refresh.property_day_counts(refresh.refresh_combined_export(exports, path, settings))
+    return control_totals.property_day_counts(refresh.refresh_combined_export(exports, path, settings))
 
 
 def load_source_categories(
@@ -85,9 +78,7 @@ def load_source_categories(
     """Store ``source_categories.csv`` as the lookup table, and show which of the events' sources it covers."""
     categories = read_category_file(spark, category_file or f"{data_dir}/source_categories.csv")
     stored = write_table(categories, output_path(spark, output_dir, "source_categories.parquet"))
-    sources = events_per_source(read_events(spark, data_dir, settings))
-    found = look_up(sources, category_per_source(stored).withColumn("listed", F.lit(True)), ["source"])
-    return found.select("source", "events", F.isnotnull("listed").alias("listed"), "source_category")
+    return control_totals.category_coverage(read_events(spark, data_dir, settings), stored)
 
 
 def refresh_events(

@@ -9,17 +9,18 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.attribution.last_touch import last_non_direct
 from clickweave.events.staging import latest_day
 from clickweave.functions.times import DAY
-from clickweave.keys import CLIENT, SESSION_DAY
+from clickweave.keys import SESSION_DAY
 from clickweave.operators.repeats import drop_repeats_by_day
 from clickweave.sessions.tables import session_dim_daily, session_facts_daily, summarize_session_days
 from clickweave.settings import DEFAULTS, Settings
 from clickweave.sources.scratch import materialize
+from clickweave.sources.shards import find_shards, read_shards
 from clickweave.sources.tables import is_written, replace_days, write_table
 
 
@@ -31,12 +32,10 @@ class Refresh:
 
     @classmethod
     def plan(cls, events: DataFrame, settings: Settings, *paths: str) -> Refresh:
-        """The last days of ``events`` if a full build has ever finished at each of the paths, else all."""
-        settings.required_incremental_days()
-        if not all(is_written(events.sparkSession, path) for path in paths):
+        """The last days of ``events``, or all if one of the tables needs a full build."""
+        if needs_full_build(events.sparkSession, settings, *paths):
             return cls(None)
-        last_day = latest_day(events)
-        return cls(settings.recent_days(last_day) if last_day else [])
+        return cls(settings.recent_days(latest_day(events)))
 
     @property
     def is_full(self) -> bool:
@@ -53,6 +52,21 @@ class Refresh:
         return replace_days(rows, path, partition_by, self.days, arranged)
 
 
+def needs_full_build(spark: SparkSession, settings: Settings, *paths: str) -> bool:
+    """Whether a full build is asked for, or has never finished at one of the paths."""
+    settings.required_incremental_days()
+    return settings.full_refresh or not all(is_written(spark, path) for path in paths)
+
+
+def refresh_from_shards(spark: SparkSession, shard_dir: str, path: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The event table, with each event once, from daily shards. Only the shards of the replaced days are opened."""
+    shards, refresh = find_shards(spark, shard_dir, settings.start_date), Refresh(None)
+    if not needs_full_build(spark, settings, path):
+        refresh = Refresh(settings.recent_days(max(shards.values(), default=None)))
+    events = read_shards(spark, [shard for shard, day in shards.items() if refresh.is_full or day in refresh.days])
+    return refresh.store(drop_repeats_by_day(events), path, "event_date", arranged=True)
+
+
 def refresh_events(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The event table, with each event once. ``loaded_by`` tells which kind of run last wrote it."""
     refresh = Refresh.plan(raw, settings, path)
@@ -69,15 +83,6 @@ def refresh_combined_export(exports: DataFrame, path: str, settings: Settings =
     return combined.fillna({"property_id": ""})
 
 
-def property_day_counts(combined: DataFrame) -> DataFrame:
-    """Rows, events and clients per property and day, by which a copy can be checked against its source."""
-    return combined.groupBy("property_id", "event_date").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("event_id").alias("events"),
-        F.count_distinct(*CLIENT).alias("clients"),
-    )
-
-
 def refresh_session_days(events: DataFrame, facts_path: str, dim_path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily session facts and dimension, returned side by side. A session day needs only its own day's events."""
     refresh = Refresh.plan(events, settings, facts_path, dim_path)

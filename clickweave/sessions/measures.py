@@ -87,8 +87,8 @@ def sales() -> list[Measure]:
 
 
 def opening(*columns: str) -> Measure:
-    """Page, device and place as the very first event has them, nulls included; all of them if none is named."""
-    return first_event({column: _OPENING_FIELDS[column] for column in columns or _OPENING_FIELDS})
+    """Page, device and place as the very first event has them, nulls included."""
+    return first_event({column: _OPENING_FIELDS[column] for column in columns})
 
 
 def traffic_source(*further_tags: str) -> Measure:

@@ -1,4 +1,8 @@
-"""Session facts and dimensions. They are views of one summary per grain, so no model has to join them again."""
+"""Session facts and dimensions.
+
+They are views of one summary per grain, so no model has to join them again. Spark computes only those measures of
+a summary that a view uses.
+"""
 
 from __future__ import annotations
 
@@ -14,7 +18,8 @@ from clickweave.sessions import measures
 from clickweave.settings import DEFAULTS, Settings
 
 START_COLUMNS = ("session_number", "session_start_date", "session_start_timestamp")
-TRAFFIC_COLUMNS = ("session_source", "session_medium", "session_campaign")
+_TRAFFIC_COLUMNS = ("session_source", "session_medium", "session_campaign")
+_DEVICE_AND_PLACE = ("device_category", "device_browser", "geo_country", "geo_city")
 
 
 class Summaries(NamedTuple):
@@ -49,8 +54,7 @@ def fact_columns(settings: Settings) -> list[str]:
 
 def attribute_columns(settings: Settings) -> list[str]:
     """The columns of the session dimension that the session facts lack."""
-    device_and_place = ("device_category", "device_browser", "geo_country", "geo_city")
-    return ["landing_page", *TRAFFIC_COLUMNS, *device_and_place, *_property_columns(settings)]
+    return ["landing_page", *_TRAFFIC_COLUMNS, *_DEVICE_AND_PLACE, *_property_columns(settings)]
 
 
 def session_facts(sessions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -73,7 +77,7 @@ def session_dim_daily(session_days: DataFrame, settings: Settings = DEFAULTS) ->
     """Landing page, acquisition, device, place and derived properties of each summarized session day."""
     landing = F.col("first_page_location").alias("landing_page_location")
     properties = map(named, _property_columns(settings))
-    return _daily(session_days, landing, *TRAFFIC_COLUMNS, "device_category", "geo_country", *properties)
+    return _daily(session_days, landing, *_TRAFFIC_COLUMNS, "device_category", "geo_country", *properties)
 
 
 def first_interactions(events: DataFrame) -> DataFrame:
@@ -94,7 +98,8 @@ def _attributes(settings: Settings) -> list[Measure]:
     return [
         *measures.start(),
         measures.day_start(),
-        measures.opening(),
+        measures.opening("landing_page"),
+        measures.opening(*_DEVICE_AND_PLACE),
         measures.traffic_source("campaign"),
         measures.landing_location(),
         measures.first_location(),

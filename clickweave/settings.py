@@ -72,6 +72,7 @@ class Settings:
     # Loading
     start_date: dt.date | None = None
     incremental_days: int | None = 3
+    full_refresh: bool = False
     property_ids: tuple[str, ...] = ()
     export_batch_ends: tuple[dt.date, ...] = ()
 
@@ -136,8 +137,10 @@ class Settings:
         if not self.maps_names:
             raise SettingsError("the paid reports need map_names and landing_url_parameters")
 
-    def recent_days(self, last_day: dt.date) -> list[dt.date]:
-        """The days that an incremental run up to ``last_day`` replaces, oldest first."""
+    def recent_days(self, last_day: dt.date | None) -> list[dt.date]:
+        """The days that an incremental run up to ``last_day`` replaces, oldest first. An empty export has none."""
+        if last_day is None:
+            return []
         return [last_day - dt.timedelta(days=age) for age in reversed(range(self.required_incremental_days()))]
 
     def required_incremental_days(self) -> int:

@@ -17,6 +17,7 @@ from clickweave.sources.scratch import materialize
 from clickweave.sources.tables import SCHEMA_FILE, write_table
 
 _BATCH = "_batch"
+_KEYS_FILE = "_KEYS"
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,14 @@ class KeyedTable:
     """A column that never falls from one version of a row to the next. Files are sorted by it."""
     max_changes: int = 24
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """A stored table, for a reader who does not know its keys."""
+        keys = files.read_text(spark, f"{path}/{_KEYS_FILE}")
+        if keys is None:
+            raise FileNotFoundError(f"there is no keyed table at {path}")
+        return cls(spark, path, keys.splitlines())
+
     def merged_batches(self) -> list[int]:
         """The batches that the table holds, in order."""
         return list(self._folders())
@@ -66,6 +75,8 @@ class KeyedTable:
             return
         if batch < max(merged, default=0):
             raise ValueError(f"batches are numbered upwards from 0, but {batch} follows {merged[-1:]}")
+        if not merged:
+            files.write_text(self.spark, f"{self.path}/{_KEYS_FILE}", "\n".join(self.keys))
 
         removed = F.col(self.REMOVED).eqNullSafe(True) if self.REMOVED in rows.columns else F.lit(False)
         changes = rows.withColumns({self.REMOVED: removed, _BATCH: F.lit(batch).cast("long")})

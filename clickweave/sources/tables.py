@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from clickweave.functions.columns import named
 from clickweave.sources import files
 from clickweave.sources.schemas import SchemaError
 
+logger = logging.getLogger(__name__)
+
 SCHEMA_FILE = "_SCHEMA.json"
 _OUTDATED_MARKER = "_OUTDATED"
 
@@ -55,7 +58,8 @@ def replace_days(
     spark, day_column = rows.sparkSession, partition_by[0]
     schema = _stored_schema(spark, path)
     if schema is None or schema.simpleString() != rows.schema.simpleString():
-        raise SchemaError(f"{path} holds no complete table with the columns of this run, so it needs a full build")
+        raise SchemaError(f"{path} holds no complete table with the columns of this run, so it needs full_refresh")
+    _warn_of_gap(spark, f"{path}/{day_column}=", days)
 
     inner_levels = "".join(f"/{column}=*" for column in partition_by[1:])
     stored = [folder for day in days for folder in files.matching(spark, f"{path}/{day_column}={day}{inner_levels}")]
@@ -84,6 +88,12 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def _warn_of_gap(spark: SparkSession, prefix: str, days: Sequence[dt.date]) -> None:
+    folders = files.matching(spark, f"{prefix}????-??-??")
+    if folders and days and (min(days) - dt.date.fromisoformat(folders[-1][-10:])).days > 1:
+        logger.warning("the days between %s and %s stay unloaded until a run with full_refresh", folders[-1], min(days))
+
+
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str, arranged: bool = False) -> DataFrameWriter:
     if partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by)

@@ -81,7 +81,9 @@ def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
 
 
 def add_file(folder: Path | str, table: str, rows: Iterable[dict]) -> None:
-    """Deliver one more file to a table of an input folder."""
+    """Deliver one more file to a table of an input folder. It appears only when complete, as a stream needs."""
     table_folder = Path(folder, f"{table}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), table_folder / f"part-{len(list(table_folder.iterdir())):04}.parquet")
+    name = f"part-{len(list(table_folder.iterdir())):04}.parquet"
+    pq.write_table(arrow_table(table, rows), table_folder / f"_{name}")
+    (table_folder / f"_{name}").rename(table_folder / name)

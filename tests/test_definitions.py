@@ -8,7 +8,7 @@ from tests.comparing import assert_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name in JOBS if has_definition(name)]
-NEED_OTHER_INPUT = ("load_event_shards", "combine_properties", "load_source_categories", "merge_session_facts")
+NEED_OTHER_INPUT = ("combine_properties", "load_source_categories", "merge_session_facts")
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "messy_dir"])

@@ -49,6 +49,7 @@ def test_parameter_names_are_no_patterns(results):
 
 
 def test_host(results):
+    # The user name and password are made up for the test.
     expected = {
         "https://www.Shop.example/x": "www.Shop.example",
         "shop.example?x=@y": "shop.example",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from clickweave.operators import summaries
 from clickweave.operators.components import connected_components
-from clickweave.operators.lookups import look_up, with_group_totals
+from clickweave.operators.lookups import look_up, look_up_optional, with_group_totals
 from clickweave.operators.random_walk import page_rank
 from clickweave.operators.repeats import drop_repeats, drop_repeats_by_day
 from clickweave.operators.timelines import SLICE, Timelines
@@ -94,6 +94,15 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in executed_plan(totals)
 
 
+def test_rows_without_a_key_match_nothing_and_do_not_meet_in_one_task(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(1000).withColumn("key", F.when(F.col("id") < 10, "a"))
+    table = small_table(spark, [("a", 1), (None, 2)], "key string, value bigint")
+    found = look_up_optional(rows, table, "key", spread_by=["id"])
+    assert_rows(found.groupBy("value").count(), [(1, 10), (None, 990)])
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 250
+
+
 def test_group_totals_treat_null_as_a_group(spark):
     rows = small_table(spark, [("a", 1), (None, 2), (None, 3), ("", 4)], "key string, value bigint")
     totals = with_group_totals(rows, ["key"], F.sum("value"))

@@ -44,6 +44,23 @@ def test_shards_are_loaded_from_the_start_date_and_earlier_ones_stay_unread(spar
     assert session_facts(spark, f"{tmp_path}/out").first().count_pageviews == 3
 
 
+def test_a_refresh_opens_only_the_last_shards_and_warns_of_the_days_that_it_skips(spark, tmp_path, caplog):
+    def refreshed(settings):
+        counts = jobs.refresh_event_shards(spark, str(tmp_path), settings, f"{tmp_path}/out")
+        return [row.event_date for row in counts.orderBy("event_date").collect()]
+
+    def deliver(number):
+        shard = tmp_path / f"events_{day(number):%Y%m%d}.parquet"
+        pq.write_table(arrow_table("web_events", [event(at=number * DAY)]), shard)
+
+    deliver(0)
+    assert refreshed(Settings()) == [day(0)]
+    deliver(1)
+    deliver(4)
+    assert refreshed(Settings()) == [day(0), day(4)] and "stay unloaded" in caplog.text
+    assert refreshed(Settings(full_refresh=True)) == [day(0), day(1), day(4)]
+
+
 def test_properties_are_combined_and_then_only_their_last_days_are_copied(spark, tmp_path):
     def deliver(property_id, *numbers):
         folder = Path(property_path(str(tmp_path), property_id))

@@ -96,7 +96,7 @@ def test_keyed_table_updates_deletes_and_compacts(spark, tmp_path):
         table.upsert(small_table(spark, rows, f"key string, value bigint, {table.REMOVED} boolean"), number)
         expected |= {key: value for key, value, _ in rows}
         expected = {key: value for key, value in expected.items() if (key, value, True) not in rows}
-        assert_rows(table.read(), expected.items())
+        assert_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
     assert table.merged_batches() == [0, 1, 2, 3, 4]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch-3-whole", "batch-4-changes"}
 

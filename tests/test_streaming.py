@@ -3,10 +3,13 @@
 import dataclasses
 import inspect
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from clickweave import Settings
 from clickweave.definitions import definition
 from clickweave.functions.times import DAY, MINUTE
 from clickweave.sources.keyed_table import KeyedTable
@@ -68,6 +71,28 @@ def test_a_stream_may_start_without_files_and_takes_in_an_old_one(spark, tmp_pat
     assert any(tmp_path.glob("live_page_views/_checkpoint/state/*/*/*.changelog"))
 
 
+def test_a_stream_with_a_trigger_keeps_running_until_it_is_stopped(spark, tmp_path):
+    add_file(tmp_path, "web_events", [event()])
+    folder = str(tmp_path)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(jobs.stream_session_facts, spark, folder, Settings(trigger_seconds=1), folder)
+        try:
+            _wait_for(tmp_path / "live_sessions/_checkpoint/commits/0")
+            add_file(tmp_path, "web_events", [event()])
+            _wait_for(tmp_path / "live_sessions/_checkpoint/commits/1")
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().first().count_pageviews == 2
+
+
+def _wait_for(path, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not path.exists():
+        assert time.monotonic() < deadline, f"{path} did not appear"
+        time.sleep(0.2)
+
+
 def test_a_late_event_joins_two_visits(spark, tmp_path):
     def visits_after(*minutes):
         add_file(tmp_path, "web_events", [event(at=minute * MINUTE) for minute in minutes])
