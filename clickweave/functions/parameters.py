@@ -15,7 +15,9 @@ def parameter(key: str, value_type: str = "string_value", origin: str = "event_p
     the Parquet scan skip the slots that are not asked for.
     """
     position = F.array_position(f"{origin}.key", key).cast("int")
-    return F.get(f"{origin}.value.{value_type}", position - 1)
+    # Spark gives an expression that occurs twice a method of its own. Left inline, each search is one more loop in
+    # the scan's main method, which the JVM then takes seconds to compile.
+    return F.get(f"{origin}.value.{value_type}", F.least(position, position) - 1)
 
 
 def amount(key: str) -> Column:

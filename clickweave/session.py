@@ -14,10 +14,14 @@ _EVERYWHERE = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report generates about as many classes as Spark keeps by default, and the next needs many of the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _ONE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
+    # Let the row groups of a small export be read in parallel.
+    "spark.sql.files.openCostInBytes": "1m",
     # Small tables still have a file per day; let all cores write them, and list them without a job.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.events.staging import session_events
+from clickweave.events.staging import has_client
 from clickweave.functions.columns import is_event
 from clickweave.functions.parameters import configured_value
 from clickweave.functions.traffic import DIRECT_MEDIUM, DIRECT_SOURCE
@@ -17,6 +17,7 @@ from clickweave.operators.summaries import (
     count_events,
     first_event,
     first_known,
+    greatest,
     last_known,
     smallest,
     sum_events,
@@ -39,17 +40,18 @@ _OPENING_FIELDS = {
 
 def per_session(events: DataFrame, *measures: Measure, has_repeats: bool = True) -> DataFrame:
     """One row per session, across its days."""
-    return summarize(_with_day(events), SESSION, measures, has_repeats)
+    return _sessions_only(summarize(_client_events(events), SESSION, [*measures, _has_session()], has_repeats))
 
 
 def per_session_day(events: DataFrame, *measures: Measure, has_repeats: bool = True) -> DataFrame:
     """One row per session and export day on which it has events."""
-    return summarize(_with_day(events), SESSION_DAY, measures, has_repeats)
+    return _sessions_only(summarize(_client_events(events), SESSION_DAY, [*measures, _has_session()], has_repeats))
 
 
 def per_session_and_day(events: DataFrame, *measures: Measure, has_repeats: bool = True) -> list[DataFrame]:
     """``per_session`` and ``per_session_day`` from one pass over the events."""
-    return summarize_each(_with_day(events), [SESSION, SESSION_DAY], measures, has_repeats)
+    both = summarize_each(_client_events(events), [SESSION, SESSION_DAY], [*measures, _has_session()], has_repeats)
+    return [_sessions_only(groups) for groups in both]
 
 
 def start() -> list[Measure]:
@@ -121,5 +123,14 @@ def is_interaction() -> Column:
     return ~is_event(*OPENING_EVENTS)
 
 
-def _with_day(events: DataFrame) -> DataFrame:
-    return session_events(events).withColumn("session_partition_date", F.col("event_date"))
+def _client_events(events: DataFrame) -> DataFrame:
+    return events.where(has_client()).withColumn("session_partition_date", F.col("event_date"))
+
+
+def _has_session() -> Measure:
+    """The few events without a session are dropped as groups. A filter at the scan would unpack all events twice."""
+    return greatest("_has_session", F.isnotnull("session_id"))
+
+
+def _sessions_only(groups: DataFrame) -> DataFrame:
+    return groups.where("_has_session").drop("_has_session")

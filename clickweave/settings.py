@@ -79,6 +79,7 @@ class Settings:
     # Streams
     files_per_batch: int | None = None
     trigger_seconds: int | None = None
+    delivery_days: int | None = None
 
     # Events
     excluded_url_parameters: tuple[str, ...] = ()
@@ -117,7 +118,7 @@ class Settings:
             if isinstance(option.default, bool) and not isinstance(getattr(self, option.name), bool):
                 raise SettingsError(f"{option.name} must be true or false")
         _check_number("lookback_days", self.lookback_days, least=0)
-        for option in ("incremental_days", "files_per_batch", "trigger_seconds"):
+        for option in ("incremental_days", "files_per_batch", "trigger_seconds", "delivery_days"):
             if getattr(self, option) is not None:
                 _check_number(option, getattr(self, option), least=1)
         if list(self.export_batch_ends) != sorted(set(self.export_batch_ends)):

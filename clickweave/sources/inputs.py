@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from clickweave.sources.schemas import SCHEMAS, check_schema
+from clickweave.sources import files
+from clickweave.sources.schemas import SCHEMAS, SchemaError, check_schema
 from clickweave.sources.tables import is_written, open_table
 
 
@@ -21,6 +22,8 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_checked(spark: SparkSession, path: str, table: str, declared: StructType) -> DataFrame:
     """Read Parquet in the declared schema, refusing files that would silently give null columns."""
+    if not files.exists(spark, path):
+        raise SchemaError(f"{table} is missing: there is nothing at {path}")
     rows = open_table(spark, path) if is_written(spark, path) else spark.read.parquet(path)
     check_schema(table, rows.schema, declared)
     rows = rows.select(*declared.names)

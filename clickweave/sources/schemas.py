@@ -19,7 +19,7 @@ from pyspark.sql.types import (
 
 
 class SchemaError(ValueError):
-    """A table lacks a required column, or holds it in another type."""
+    """A table is missing, lacks a required column, or holds it in another type."""
 
 
 def _struct(**fields: DataType) -> StructType:

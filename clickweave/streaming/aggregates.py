@@ -88,5 +88,6 @@ def is_landing() -> Column:
 
 
 def first_arrivals(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """``event_id`` and some columns of each event, the first time that it comes."""
-    return events.select("event_id", *columns).dropDuplicates(["event_id"])
+    """``event_id`` and some columns of each event, the first time that it comes. Copies share ``exported_at``."""
+    identity = ["event_id", "exported_at"]
+    return events.select(*identity, *columns).dropDuplicates(identity).drop("exported_at")

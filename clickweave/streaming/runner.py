@@ -1,7 +1,7 @@
 """Reading the export as a stream of files, and running a stream into a stored table.
 
-No stream sets a watermark, since that would drop the events that are exported days late. The ids seen so far and
-the running totals therefore stay in Spark's state store, which is kept on disk and spread by key over the cluster.
+No stream sets a watermark on the time of an event, since that would drop those that are exported days late. The ids
+seen so far and the running totals therefore stay in Spark's state store, on disk and spread by key over the cluster.
 """
 
 from __future__ import annotations
@@ -34,7 +34,11 @@ _STATE_OPTIONS = {
 
 
 def read_event_stream(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The flattened events of the files that are in the export, and of those that are added to it."""
+    """The flattened events of the files that are in the export, and of those that are added to it.
+
+    ``delivery_days`` promises that no new event trails the newest ``exported_at`` by more. Any older row is then a
+    copy, so the ids of such rows can be forgotten. Without that promise files may come in any order.
+    """
     path = input_path(data_dir, "web_events")
     # By default Spark passes over a file that is a week older than the newest, as a restored one may well be.
     reader = spark.readStream.schema(WEB_EVENTS).option("maxFileAge", "36500d")
@@ -42,7 +46,10 @@ def read_event_stream(spark: SparkSession, data_dir: str, settings: Settings) ->
         reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
     # A stream takes a folder or a pattern, so a single file is given as a pattern that only it fits.
     source = path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    return flatten_events(reader.parquet(source), settings)
+    raw = reader.parquet(source)
+    if settings.delivery_days is not None:
+        raw = raw.withWatermark("exported_at", f"{settings.delivery_days} days")
+    return flatten_events(raw, settings)
 
 
 def append_events(events: DataFrame, path: str, settings: Settings) -> DataFrame:

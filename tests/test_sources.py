@@ -33,6 +33,11 @@ def test_an_input_that_breaks_its_schema_is_refused(spark, tmp_path, change, mes
         read_input(spark, str(tmp_path), "web_events")
 
 
+def test_a_missing_input_is_named(spark, tmp_path):
+    with pytest.raises(SchemaError, match="ad_report is missing"):
+        read_input(spark, str(tmp_path), "ad_report")
+
+
 def test_further_columns_of_an_input_are_left_unread(spark, tmp_path):
     further = {"note": F.lit(1), "geo": F.col("geo").withField("street", F.lit("x"))}
     frame(spark, "web_events", [event()]).withColumns(further).write.parquet(f"{tmp_path}/web_events.parquet")

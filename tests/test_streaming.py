@@ -71,6 +71,18 @@ def test_a_stream_may_start_without_files_and_takes_in_an_old_one(spark, tmp_pat
     assert any(tmp_path.glob("live_page_views/_checkpoint/state/*/*/*.changelog"))
 
 
+def test_with_delivery_in_order_old_ids_are_forgotten_and_counts_stay_exact(spark, tmp_path):
+    first, much_later = event(at=0), event(at=20 * DAY)
+    exported_late = event(at=1, exported_at=much_later["exported_at"])
+    for delivery in ([first, much_later], [event(at=21 * DAY)], [first, much_later, exported_late]):
+        add_file(tmp_path, "web_events", delivery)
+        sessions = jobs.stream_session_facts(spark, str(tmp_path), Settings(delivery_days=3), str(tmp_path))
+    assert sessions.first().count_pageviews == 4
+
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{tmp_path}/live_sessions/_checkpoint")
+    assert first["event_id"] not in [row.event_id for row in state.select("key.event_id").collect()]
+
+
 def test_a_stream_with_a_trigger_keeps_running_until_it_is_stopped(spark, tmp_path):
     add_file(tmp_path, "web_events", [event()])
     folder = str(tmp_path)
