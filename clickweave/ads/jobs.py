@@ -57,7 +57,7 @@ def ad_report_enriched(
     """Store the ad report: cost and platform conversions beside session conversions and last non-direct purchases."""
     cost, claims = read_input(spark, data_dir, "ad_report"), read_claims(spark, data_dir, "ad", settings)
     names = AdNames.read(spark, data_dir, settings)
-    report = reports.ad_report(cost, claims, *_site_tables(spark, data_dir, names, settings), names, settings)
+    report = reports.ad_report(cost, claims, *_site_tables(spark, data_dir, settings), names, settings)
     return write_table(report, output_path(spark, output_dir, "ad_report_enriched"), ["date_day"])
 
 
@@ -74,7 +74,7 @@ def campaign_report_enriched(
     """Store the daily campaign report: cost, platform conversions, sessions and last non-direct purchases in a row."""
     cost, claims = read_input(spark, data_dir, "campaign_report"), read_claims(spark, data_dir, "campaign", settings)
     names = AdNames.read(spark, data_dir, settings)
-    report = reports.campaign_report(cost, claims, *_site_tables(spark, data_dir, names, settings), settings)
+    report = reports.campaign_report(cost, claims, *_site_tables(spark, data_dir, settings), names, settings)
     return write_table(report, output_path(spark, output_dir, "campaign_report_enriched"), ["date_day"])
 
 
@@ -95,7 +95,7 @@ def campaign_report_all_traffic(
 def campaign_session_rollup(spark: SparkSession, data_dir: str, settings: Settings = presets.MAPPED_NAMES) -> DataFrame:
     """Sessions, conversions and revenue by start day and campaign id, as the campaign report counts them."""
     names = AdNames.read(spark, data_dir, settings) if settings.maps_names else None
-    return site_results.session_rollup(_mart(spark, data_dir, settings, names), settings)
+    return site_results.session_rollup(_mart(spark, data_dir, settings), settings, names)
 
 
 def campaign_last_non_direct_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -154,15 +154,15 @@ def acquisition_campaign_value(spark: SparkSession, data_dir: str, settings: Set
     return efficiency.acquisition_value(cost, _mart(spark, data_dir, settings))
 
 
-def _mart(spark: SparkSession, data_dir: str, settings: Settings, names: AdNames | None = None) -> DataFrame:
-    return session_mart(summarize_sessions(read_events(spark, data_dir, settings), settings), settings, names)
+def _mart(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return session_mart(summarize_sessions(read_events(spark, data_dir, settings), settings), settings)
 
 
 def _attributed(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     return attribute(summarize_session_days(read_events(spark, data_dir, settings), settings), settings.lookback_days)
 
 
-def _site_tables(spark: SparkSession, data_dir: str, names: AdNames, settings: Settings) -> tuple[DataFrame, DataFrame]:
+def _site_tables(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
     settings.require_names()
-    sessions, session_days = summarize_sessions_and_days(read_events(spark, data_dir, settings), settings)
-    return session_mart(sessions, settings, names), attribute(session_days, settings.lookback_days)
+    sessions, days = summarize_sessions_and_days(read_events(spark, data_dir, settings), settings, devices=False)
+    return session_mart(sessions, settings), attribute(days, settings.lookback_days)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickweave.functions.ordering import last_row
-from clickweave.keys import SESSION
 from clickweave.operators.lookups import look_up_optional
 from clickweave.settings import DEFAULTS, Settings
 from clickweave.sources.inputs import read_input
@@ -47,12 +46,12 @@ class AdNames:
         levels = [rows.select(F.lit(level), "*").toDF("level", "id", "name") for level, rows in self.lookups.items()]
         return reduce(DataFrame.union, levels)
 
-    def attach(self, sessions: DataFrame, **id_columns: str) -> DataFrame:
+    def attach(self, rows: DataFrame, row_key: Sequence[str], **id_columns: str) -> DataFrame:
         """Add ``<level>_name`` for each level whose id column is given. A row is repeated for each name of its id."""
         for level, column in id_columns.items():
             lookup = self.lookups[level].withColumnRenamed(f"{level}_id", column)
-            sessions = look_up_optional(sessions, lookup, column, spread_by=SESSION)
-        return sessions
+            rows = look_up_optional(rows, lookup, column, spread_by=row_key)
+        return rows
 
 
 def name_history(ad_report: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The two paid reports, which set cost beside the platforms' and the site's view of conversions."""
+"""The two paid reports, which set cost beside the platforms' and the site's view of conversions.
+
+Both take the cost report and the daily claims of their level, the session mart without names, and the session days
+with their last non-direct touch.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +16,7 @@ from clickweave.ads.names import AdNames
 from clickweave.ads.site_results import CAMPAIGN_DAY
 from clickweave.functions.traffic import report_platform
 from clickweave.operators.lookups import look_up
+from clickweave.sessions.mart import with_names
 from clickweave.settings import Settings
 
 _NAMES = {"account_name": "account", "campaign_name": "campaign", "ad_group_name": "ad_group", "ad_name": "ad"}
@@ -36,7 +41,7 @@ def ad_report(
     """Three kinds of rows to be summed by name: cost per ad and day, converting sessions, and attributed purchases."""
     paid = look_up(cost, claims, ["ad_id", "date_day"]).withColumnsRenamed(_NAMES)
     converting = site_results.reported_sessions(mart, settings).where(F.col("conversions") > 0)
-    sessions = converting.select(
+    sessions = with_names(converting, names).select(
         F.col("session_start_date").alias("date_day"),
         F.col("session_campaign").alias("campaign"),
         F.col("session_ad_group").alias("ad_group"),
@@ -54,10 +59,10 @@ def ad_report(
 
 
 def campaign_report(
-    cost: DataFrame, claims: DataFrame, mart: DataFrame, attributed: DataFrame, settings: Settings
+    cost: DataFrame, claims: DataFrame, mart: DataFrame, attributed: DataFrame, names: AdNames, settings: Settings
 ) -> DataFrame:
     """Each row of cost with the totals of its campaign and day. Ids are matched whatever the platform."""
-    sessions = site_results.session_rollup(mart, settings).where(F.isnotnull("campaign_id"))
+    sessions = site_results.session_rollup(mart, settings, names).where(F.isnotnull("campaign_id"))
     purchases = site_results.last_non_direct_rollup(attributed, settings).where(F.isnotnull("campaign_id"))
 
     rows = cost.withColumn("platform", report_platform(F.col("platform"))).withColumnsRenamed(_NAMES)

@@ -19,22 +19,31 @@ def reported_sessions(mart: DataFrame, settings: Settings) -> DataFrame:
     return mart.where(has_allowed_host(F.col("landing_page"), settings.excluded_hosts))
 
 
-def session_rollup(mart: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sessions, conversions and the revenue of converting sessions per start day and campaign id."""
+def session_rollup(mart: DataFrame, settings: Settings = DEFAULTS, names: AdNames | None = None) -> DataFrame:
+    """Sessions, conversions and the revenue of converting sessions per start day and campaign id.
+
+    ``mart`` is the one without names. With ``names``, a session counts as often as it has rows in the mapped mart.
+    Sessions are totalled per ad first, so only those totals are joined and repeated.
+    """
     if "session_utm_id" not in mart.columns:
         raise SettingsError("sessions can only be totalled by campaign with utm_id in landing_url_parameters")
     converted = F.col("conversions") > 0
-    return (
-        reported_sessions(mart, settings)
-        .groupBy(F.col("session_start_date").alias("date_day"), F.col("session_utm_id").alias("campaign_id"))
-        .agg(
-            F.max(report_source(F.col("session_source"))).alias("session_source"),
-            F.max("session_medium").alias("session_medium"),
-            _sum_where(converted, "conversions").alias("session_conversions"),
-            _sum_where(converted, "sum_event_value_in_usd").alias("session_revenue"),
-            F.sum("sessions").alias("sessions"),
-        )
+    rows = reported_sessions(mart, settings).withColumns(
+        {
+            "date_day": F.col("session_start_date"),
+            "campaign_id": F.col("session_utm_id"),
+            "session_source": report_source(F.col("session_source")),
+            "session_conversions": _zero_unless(converted, "conversions"),
+            "session_revenue": _zero_unless(converted, "sum_event_value_in_usd"),
+        }
     )
+    totals = [F.max(column).alias(column) for column in ("session_source", "session_medium")]
+    totals += [F.sum(column).alias(column) for column in ("session_conversions", "session_revenue", "sessions")]
+    if names is not None:
+        ids = {"campaign": "campaign_id", "ad_group": "session_ad_group_id", "ad": "session_ad_id"}
+        ad_day = ("date_day", *ids.values())
+        rows = names.attach(rows.groupBy(*ad_day).agg(*totals), ad_day, **ids)
+    return rows.groupBy(*CAMPAIGN_DAY).agg(*totals)
 
 
 def last_non_direct_rollup(attributed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,7 +54,7 @@ def last_non_direct_rollup(attributed: DataFrame, settings: Settings = DEFAULTS)
         .groupBy(F.col("session_partition_date").alias("date_day"), campaign.alias("campaign_id"))
         .agg(
             F.sum("purchase_count").alias("last_non_direct_conversions"),
-            _sum_where(purchased, "sum_event_value_in_usd").alias("last_non_direct_revenue"),
+            F.sum(_zero_unless(purchased, "sum_event_value_in_usd")).alias("last_non_direct_revenue"),
         )
     )
 
@@ -54,7 +63,7 @@ def last_non_direct_purchases(attributed: DataFrame, names: AdNames, settings: S
     """Purchasing session days with the names of their touch's campaign, ad group and ad, once per combination."""
     purchases = _touched(attributed, settings).where(F.col("purchase_count") > 0)
     purchases = purchases.withColumns({f"{level}_id": _touch_id(level, settings) for level in ID_PARAMETERS})
-    return names.attach(purchases, campaign="campaign_id", ad_group="ad_group_id", ad="ad_id").select(
+    return names.attach(purchases, SESSION, campaign="campaign_id", ad_group="ad_group_id", ad="ad_id").select(
         *SESSION,
         F.col("session_partition_date").alias("date_day"),
         F.coalesce("campaign_name", "last_non_direct_campaign").alias("campaign"),
@@ -76,5 +85,5 @@ def _touch_id(level: str, settings: Settings) -> Column:
     return query_parameter(F.col("touch_location"), ID_PARAMETERS[level], settings.anchored_url_parameters)
 
 
-def _sum_where(condition: Column, column: str) -> Column:
-    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+def _zero_unless(condition: Column, column: str) -> Column:
+    return F.when(condition, F.col(column)).otherwise(0)

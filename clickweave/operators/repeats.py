@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +52,23 @@ def drop_repeats_by_day(events: DataFrame, events_per_file: int = 1_000_000) ->
     return drop_repeats(dealt.repartition("event_date", "_file"), "event_date", "_file").drop("_file")
 
 
+def first_arrivals(stream: DataFrame, *columns: Column | str) -> DataFrame:
+    """``distinct_events`` for a stream: each event the first time that it comes.
+
+    Spark's streaming deduplication shuffles every copy to one task, so copies are first dropped within each Arrow
+    batch. They also share ``exported_at``, which lets a watermark on that column end their state.
+    """
+
+    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    identity = ["event_id", "exported_at"]
+    rows = stream.select(*identity, *columns)
+    return rows.mapInArrow(drop_near_copies, rows.schema).dropDuplicates(identity).drop("exported_at")
+
+
 def _day_sizes(events: DataFrame, watched_share: float) -> list[Row]:
     """The ``rows`` of each day, and the most ``sightings`` that one event has among a random share of them."""
     watched = events.withColumn("watched_id", F.when(F.rand(seed=0) < watched_share, F.col("event_id")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
-from functools import cache
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from clickweave.ads.names import AdNames
 from clickweave.attribution import last_touch
 from clickweave.events.staging import flatten_events, stage_events
 from clickweave.sessions import tables
-from clickweave.sessions.mart import session_mart
+from clickweave.sessions.mart import session_mart, with_names
 from clickweave.settings import Settings
 from clickweave.sources import files
 from clickweave.sources.inputs import input_path, read_input
@@ -25,6 +25,7 @@ from clickweave.sources.tables import open_table, write_table
 logger = logging.getLogger(__name__)
 
 _STAMP_FILE = "_BUILT_FROM"
+_REPORTS = {"ad": reports.ad_report, "campaign": reports.campaign_report}
 
 
 class MartBuild:
@@ -38,6 +39,7 @@ class MartBuild:
         """Check the inputs and the settings against them. Nothing is written yet."""
         self.spark, self.settings, self.output_dir = spark, settings, output_dir
         self.inputs = {table: read_input(spark, input_dir, table) for table in _input_tables(settings)}
+        # Planning the mart is what finds a conversions field that does not exist.
         session_mart(tables.summarize_sessions(flatten_events(self.inputs["web_events"], settings), settings), settings)
 
         state = [repr(settings), *(files.fingerprint(spark, input_path(input_dir, table)) for table in self.inputs)]
@@ -47,49 +49,48 @@ class MartBuild:
     def run(self) -> dict[str, DataFrame]:
         """Bring all tables up to date, and return them by name in the order of their dependence."""
         with scratch_scope():
-            self._store_all()
+            self._store_site_tables()
+            if self.settings.maps_names:
+                self._store_paid_tables()
+            else:
+                self._store("sessions_mart", lambda: self._mart, "session_start_date")
         return self.tables
 
-    def _store_all(self) -> None:
-        settings, store, raw = self.settings, self._store, self.inputs["web_events"]
-        events = store("staged_events", lambda: stage_events(raw, settings), "event_date", arranged=True)
-
-        # Several tables share these steps. Each runs at most once, and not at all if those tables are up to date.
-        summaries = cache(lambda: tables.summarize_sessions_and_days(events, settings, has_repeats=False))
-        attributed = cache(
-            lambda: materialize(last_touch.attribute(summaries().days, settings.lookback_days), "attributed")
-        )
-
-        day = "session_partition_date"
-        store("session_facts", lambda: tables.session_facts(summaries().sessions, settings))
-        store("session_dim", lambda: tables.session_dim(summaries().sessions, settings))
-        store("session_facts_daily", lambda: tables.session_facts_daily(summaries().days), day)
-        store("session_dim_daily", lambda: tables.session_dim_daily(summaries().days, settings), day)
-        store("last_non_direct_daily", lambda: attributed().select(*last_touch.TABLE_COLUMNS), day)
-        if settings.maps_names:
-            self._store_paid_tables(lambda: summaries().sessions, attributed)
-        else:
-            store("sessions_mart", lambda: session_mart(summaries().sessions, settings), "session_start_date")
-
-    def _store_paid_tables(self, sessions: Callable[[], DataFrame], attributed: Callable[[], DataFrame]) -> None:
-        settings, store = self.settings, self._store
-        ad_cost, campaign_cost = self.inputs["ad_report"], self.inputs["campaign_report"]
-        lookups = store("ad_name_mappings", AdNames.from_report(ad_cost, settings.latest_names_only).as_table)
-        names = AdNames.from_table(lookups)
-        mart = store("sessions_mart_mapped", lambda: session_mart(sessions(), settings, names), "session_start_date")
-        store(
-            "ad_report_enriched",
-            lambda: reports.ad_report(ad_cost, self._claims("ad"), mart, attributed(), names, settings),
-            "date_day",
-        )
-        store(
-            "campaign_report_enriched",
-            lambda: reports.campaign_report(campaign_cost, self._claims("campaign"), mart, attributed(), settings),
-            "date_day",
-        )
-
-    def _claims(self, level: str) -> DataFrame:
-        return daily_claims([self.inputs[table] for table in claim_tables(level, self.settings)], f"{level}_id")
+    def _store_site_tables(self) -> None:
+        settings, store, day = self.settings, self._store, "session_partition_date"
+        store("staged_events", lambda: stage_events(self.inputs["web_events"], settings), "event_date", arranged=True)
+        store("session_facts", lambda: tables.session_facts(self._summaries.sessions, settings))
+        store("session_dim", lambda: tables.session_dim(self._summaries.sessions, settings))
+        store("session_facts_daily", lambda: tables.session_facts_daily(self._summaries.days), day)
+        store("session_dim_daily", lambda: tables.session_dim_daily(self._summaries.days, settings), day)
+        store("last_non_direct_daily", lambda: self._attributed.select(*last_touch.TABLE_COLUMNS), day)
+
+    def _store_paid_tables(self) -> None:
+        found = AdNames.from_report(self.inputs["ad_report"], self.settings.latest_names_only)
+        names = AdNames.from_table(self._store("ad_name_mappings", found.as_table))
+        self._store("sessions_mart_mapped", lambda: with_names(self._mart, names), "session_start_date")
+        for level in _REPORTS:
+            self._store(f"{level}_report_enriched", partial(self._report, level, names), "date_day")
+
+    def _report(self, level: str, names: AdNames) -> DataFrame:
+        cost = self.inputs[f"{level}_report"]
+        claims = daily_claims([self.inputs[table] for table in claim_tables(level, self.settings)], f"{level}_id")
+        return _REPORTS[level](cost, claims, self._mart, self._attributed, names, self.settings)
+
+    # Several tables share the next steps. Each runs at most once, and not at all if those tables are up to date.
+
+    @cached_property
+    def _summaries(self) -> tables.Summaries:
+        both = tables.summarize_sessions_and_days(self.tables["staged_events"], self.settings, has_repeats=False)
+        return tables.Summaries(materialize(both.sessions, "sessions"), both.days)
+
+    @cached_property
+    def _mart(self) -> DataFrame:
+        return session_mart(self._summaries.sessions, self.settings)
+
+    @cached_property
+    def _attributed(self) -> DataFrame:
+        return materialize(last_touch.attribute(self._summaries.days, self.settings.lookback_days), "attributed")
 
     def _store(self, name: str, rows: Callable[[], DataFrame], *partition_by: str, arranged: bool = False) -> DataFrame:
         path = f"{self.output_dir}/{name}"

@@ -18,7 +18,7 @@ from clickweave.settings import DEFAULTS, Settings, SettingsError
 
 def session_mart(sessions: DataFrame, settings: Settings = DEFAULTS, names: AdNames | None = None) -> DataFrame:
     """The mart of summarized sessions. With ``names``, a session has a row for each combination of its ads' names."""
-    attributes = attribute_columns(settings)
+    attributes = [column for column in attribute_columns(settings) if column in sessions.columns]
     # The number is part of what ties a session's facts to its attributes, so without one it has no attributes.
     numbered = {column: F.when(F.isnotnull("session_number"), named(column)) for column in attributes}
     mart = sessions.withColumns(numbered).select(
@@ -40,7 +40,18 @@ def session_mart(sessions: DataFrame, settings: Settings = DEFAULTS, names: AdNa
         for name in settings.landing_url_parameters
     }
     mart = mart.withColumns(ids)
-    return mart if names is None else _with_names(mart, names)
+    return mart if names is None else with_names(mart, names)
+
+
+def with_names(mart: DataFrame, names: AdNames) -> DataFrame:
+    """Add the names of campaign, ad group and ad. An unknown campaign keeps the name that the tracker saw."""
+    found = names.attach(mart, SESSION, campaign="session_utm_id", ad_group="session_ad_group_id", ad="session_ad_id")
+    return found.select(
+        *(named(column) for column in mart.columns if column != "session_campaign"),
+        F.col("ad_name").alias("session_ad_name"),
+        F.col("ad_group_name").alias("session_ad_group"),
+        F.coalesce("campaign_name", "session_campaign").alias("session_campaign"),
+    )
 
 
 def landing_url() -> Column:
@@ -56,13 +67,3 @@ def _with_conversions(mart: DataFrame, field: str) -> DataFrame:
     if not isinstance(mart.schema["conversions"].dataType, NumericType):
         raise SettingsError(f"conversions_field {field!r} is not a number")
     return mart
-
-
-def _with_names(mart: DataFrame, names: AdNames) -> DataFrame:
-    found = names.attach(mart, campaign="session_utm_id", ad_group="session_ad_group_id", ad="session_ad_id")
-    return found.select(
-        *(named(column) for column in mart.columns if column != "session_campaign"),
-        F.col("ad_name").alias("session_ad_name"),
-        F.col("ad_group_name").alias("session_ad_group"),
-        F.coalesce("campaign_name", "session_campaign").alias("session_campaign"),
-    )

@@ -40,10 +40,10 @@ def summarize_session_days(events: DataFrame, settings: Settings = DEFAULTS, fac
 
 
 def summarize_sessions_and_days(
-    events: DataFrame, settings: Settings = DEFAULTS, has_repeats: bool = True
+    events: DataFrame, settings: Settings = DEFAULTS, has_repeats: bool = True, devices: bool = True
 ) -> Summaries:
-    """Both summaries, from one pass over the events."""
-    everything = [*_attributes(settings), *_facts(settings)]
+    """Both summaries, from one pass over the events. It is stored, so leave out device and place unless needed."""
+    everything = [*_attributes(settings, devices), *_facts(settings)]
     return Summaries(*measures.per_session_and_day(events, *everything, has_repeats=has_repeats))
 
 
@@ -94,12 +94,12 @@ def _property_columns(settings: Settings) -> list[str]:
     return [spec.column for spec in settings.derived_session_properties]
 
 
-def _attributes(settings: Settings) -> list[Measure]:
+def _attributes(settings: Settings, devices: bool = True) -> list[Measure]:
     return [
         *measures.start(),
         measures.day_start(),
         measures.opening("landing_page"),
-        measures.opening(*_DEVICE_AND_PLACE),
+        *([measures.opening(*_DEVICE_AND_PLACE)] if devices else ()),
         measures.traffic_source("campaign"),
         measures.landing_location(),
         measures.first_location(),

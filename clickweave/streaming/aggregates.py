@@ -15,6 +15,7 @@ from clickweave.functions.times import HOUR, floor_to
 from clickweave.functions.urls import page_of, query_parameter_or_empty
 from clickweave.keys import SESSION
 from clickweave.operators.lookups import look_up
+from clickweave.operators.repeats import first_arrivals
 from clickweave.operators.summaries import greatest, smallest
 from clickweave.pages.facts import is_entrance
 from clickweave.sessions import measures
@@ -85,9 +86,3 @@ def with_campaign_id(events: DataFrame, settings: Settings) -> DataFrame:
 def is_landing() -> Column:
     """Whether the event is an ad landing, which is a page view with a campaign id."""
     return is_event("page_view") & (F.col("campaign_id") != "")
-
-
-def first_arrivals(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """``event_id`` and some columns of each event, the first time that it comes. Copies share ``exported_at``."""
-    identity = ["event_id", "exported_at"]
-    return events.select(*identity, *columns).dropDuplicates(identity).drop("exported_at")

@@ -11,9 +11,9 @@ from clickweave.events.staging import has_client
 from clickweave.functions.columns import is_event
 from clickweave.functions.times import MINUTE, floor_to
 from clickweave.keys import CLIENT
+from clickweave.operators.repeats import first_arrivals
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import materialize
-from clickweave.streaming.aggregates import first_arrivals
 
 _COUNTS = ("events", "page_views", "purchases")
 
