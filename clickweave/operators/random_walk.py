@@ -19,24 +19,30 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     that from a node without links, starts the walk afresh. The scores are therefore proportional to the visits
     between two jumps, and those can be iterated without handing a global sum back to all nodes in every step.
     """
-    node = F.col("node")
-    # A link without weight from each node to itself keeps the nodes that nothing links to.
-    stays = nodes.select(node, node.alias("target"), F.lit(0.0).alias("chance"))
-    moves = links.select(F.col("source").alias("node"), "target", (F.col("share") * damping).alias("chance"))
-    moves = materialize(moves.unionByName(stays), "moves")
+    # Every step shuffles the nodes, so they go by numbers instead of their names.
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
+    moves = materialize(_moves(nodes, links, damping), "moves")
 
-    visits = moves.select(node).distinct().withColumn("visits", F.lit(1.0))
+    visits = nodes.select("id", F.lit(1.0).alias("visits"))
     left_after_pass = damping**_STEPS_PER_PASS
     while True:
-        compared = materialize(_advance(visits, moves).join(visits.toDF("node", "before"), "node"), "visits")
+        compared = materialize(_advance(visits, moves).join(visits.toDF("id", "before"), "id"), "visits")
         all_visits, change = compared.agg(F.sum("visits"), F.max(1 - F.col("before") / F.col("visits"))).first()
         visits = compared.drop("before")
         if change is None or change * left_after_pass / (1 - left_after_pass) <= tolerance:
-            return visits.select(node, (F.col("visits") / F.lit(all_visits)).alias("score"))
+            return nodes.join(visits, "id").select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+
+
+def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
+    links = look_up(links, nodes.toDF("source", "id"), ["source"])
+    links = look_up(links, nodes.toDF("target", "next_id"), ["target"])
+    # A move without any chance from each node to itself keeps the nodes that nothing links to.
+    stays = nodes.select("id", F.col("id").alias("next_id"), F.lit(0.0).alias("chance"))
+    return links.select("id", "next_id", (F.col("share") * damping).alias("chance")).unionByName(stays)
 
 
 def _advance(visits: DataFrame, moves: DataFrame) -> DataFrame:
-    target, arrivals = F.col("target").alias("node"), (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits")
+    target, arrivals = F.col("next_id").alias("id"), (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits")
     for _ in range(_STEPS_PER_PASS):
-        visits = look_up(moves, visits, ["node"], "inner").groupBy(target).agg(arrivals)
+        visits = look_up(moves, visits, ["id"], "inner").groupBy(target).agg(arrivals)
     return visits

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import logging
 from collections.abc import Callable
@@ -42,7 +43,8 @@ class MartBuild:
         # Planning the mart is what finds a conversions field that does not exist.
         session_mart(tables.summarize_sessions(flatten_events(self.inputs["web_events"], settings), settings), settings)
 
-        state = [repr(settings), *(files.fingerprint(spark, input_path(input_dir, table)) for table in self.inputs)]
+        state = [files.fingerprint(spark, input_path(input_dir, table)) for table in self.inputs]
+        state.append(repr(dataclasses.replace(settings, full_refresh=False)))
         self.stamp = hashlib.sha256("\n".join(state).encode()).hexdigest()
         self.tables: dict[str, DataFrame] = {}
 
@@ -96,7 +98,7 @@ class MartBuild:
         path = f"{self.output_dir}/{name}"
         stamp_path = f"{path}/{_STAMP_FILE}"
         found_stamp = files.read_text(self.spark, stamp_path)
-        if found_stamp == self.stamp:
+        if found_stamp == self.stamp and not self.settings.full_refresh:
             logger.info("%s is up to date", name)
             self.tables[name] = open_table(self.spark, path)
         else:

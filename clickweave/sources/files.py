@@ -49,7 +49,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """Text that changes when files at or under ``path`` are added, removed or replaced."""
+    """The number and size of the files at or under ``path``, and when it was last modified."""
     file_system, location = _locate(spark, path)
     content = file_system.getContentSummary(location)
     modified = file_system.getFileStatus(location).getModificationTime()

@@ -20,7 +20,7 @@ _EVENT_NAMES = (
 )
 _PAGES = (
     "https://shop.example/",
-    "https://shop.example/a\nb",
+    "https://shop.example/ü\n\U0001f600",
     "https://staging.fernmoor.example/a",
     "Staging.Fernmoor.Example",
     " \thttps://user:pw@pay.cardlantern.example:8443/b",

@@ -1,4 +1,6 @@
-"""Every job against its statement in plain SQL, and the rules that hold for all jobs."""
+"""Every job against its statement in plain SQL, and on tables without rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,18 +9,29 @@ from clickweave.definitions import definition, has_definition
 from tests.comparing import assert_matches_sql
 
 JOBS = all_jobs()
-STATED = [name for name in JOBS if has_definition(name)]
 NEED_OTHER_INPUT = ("combine_properties", "load_source_categories", "merge_session_facts")
+CASES = [(name, tables) for name in JOBS if has_definition(name) for tables in ("medium_dir", "messy_dir")]
+CASES += [(name, "empty_dir") for name in JOBS if name not in NEED_OTHER_INPUT]
+
+
+def _check(spark, name, data_dir):
+    result = JOBS[name](spark, data_dir)
+    if has_definition(name):
+        assert_matches_sql(result, definition(name), data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "messy_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_statement_says(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), definition(name), data_dir)
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """Start all selected cases. On small tables a job mostly waits for its plans, so several run side by side."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(name, tables): pool.submit(_check, spark, name, request.getfixturevalue(tables)) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in NEED_OTHER_INPUT])
-def test_job_copes_with_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    assert (result.where("row_count > 0") if name == "marts_full_build" else result).collect() == []
+@pytest.mark.parametrize("name, tables", CASES)
+def test_job_returns_what_it_should(checks, name, tables):
+    checks[name, tables].result()

@@ -178,6 +178,10 @@ def test_a_build_without_mapping_needs_no_ad_tables_and_follows_its_input(spark,
         assert set(counts.values()) == {events}
     assert "sessions_mart" in counts and not any("report" in name or "mappings" in name for name in counts)
 
+    old_files = _data_files(tmp_path / "out")
+    jobs.marts_full_build(spark, str(tmp_path), Settings(full_refresh=True), f"{tmp_path}/out")
+    assert _data_files(tmp_path / "out").isdisjoint(old_files)
+
 
 def test_a_build_checks_inputs_and_settings_before_it_writes(spark, tmp_path):
     data_dir = write_inputs(tmp_path, web_events=[event()])
