@@ -155,6 +155,7 @@ def acquisition_campaign_value(spark: SparkSession, data_dir: str, settings: Set
 
 
 def _mart(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    settings = settings.with_purchases_and_ad_ids()
     return session_mart(summarize_sessions(read_events(spark, data_dir, settings), settings), settings)
 
 

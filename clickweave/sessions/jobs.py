@@ -120,7 +120,7 @@ def sessions_mart_plain(
 
 def sessions_latest_names(spark: SparkSession, data_dir: str, settings: Settings = presets.LATEST_NAMES) -> DataFrame:
     """Each session once, with the current names of its campaign, ad group and ad."""
-    return _mart(spark, data_dir, settings, with_names=True).select(
+    return _mart(spark, data_dir, settings.with_purchases_and_ad_ids(), with_names=True).select(
         *SESSION,
         "session_start_date",
         "session_utm_id",
@@ -143,7 +143,7 @@ def landing_host_exclusion(
 
 def landing_page_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bounces, purchases and revenue of each landing page, for ad-tagged and other traffic."""
-    return acquisition.landing_page_performance(_mart(spark, data_dir, settings))
+    return acquisition.landing_page_performance(_mart(spark, data_dir, settings.with_purchases_and_ad_ids()))
 
 
 def channel_performance_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -133,6 +133,14 @@ class Settings:
         """Whether names are looked up. With URL extraction off there are no ids to look up."""
         return self.map_names and self.landing_url_parameters is not None
 
+    def with_purchases_and_ad_ids(self) -> Settings:
+        """These settings for a report that needs purchases and ad ids, whether or not the site's mart has them."""
+        return dataclasses.replace(
+            self,
+            conversion_events=tuple(dict.fromkeys(("purchase", *self.conversion_events))),
+            landing_url_parameters=tuple(dict.fromkeys((*AD_ID_PARAMETERS, *(self.landing_url_parameters or ())))),
+        )
+
     def require_names(self) -> None:
         """Refuse to go on unless names are looked up, as the paid reports need."""
         if not self.maps_names:

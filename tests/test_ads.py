@@ -4,10 +4,12 @@ import pytest
 
 from clickweave import Settings, SettingsError, presets
 from clickweave.ads import jobs
+from clickweave.definitions import definition
 from clickweave.functions.times import DAY
+from clickweave.sessions.jobs import landing_page_performance
 from clickweave.sources.tables import open_table
 from tests.building import cost, day, event, write_inputs
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 def _visit(url, **more):
@@ -74,6 +76,12 @@ def test_a_purchase_counts_on_its_own_day_for_the_campaign_of_its_touch(spark, t
     assert_rows(purchases.select("date_day", "campaign", "session_source"), [(day(2), "tracked", "fb")])
 
 
+@pytest.mark.parametrize("report", [jobs.tracking_tag_audit, jobs.top_ads_by_purchases, landing_page_performance])
+def test_reports_do_not_depend_on_what_the_mart_is_set_to_hold(spark, messy_dir, report):
+    sparse_mart = Settings(conversion_events=("sign_up",), landing_url_parameters=None)
+    assert_matches_sql(report(spark, messy_dir, sparse_mart), definition(report.__name__), messy_dir)
+
+
 def test_names_are_published_per_level_and_only_with_mapping_on(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", ad_report=[cost(ad_group_id="1", ad_group_name="kites")])
     assert jobs.ad_name_mappings(spark, data_dir, Settings(), f"{tmp_path}/off").isEmpty()

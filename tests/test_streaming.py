@@ -12,8 +12,10 @@ from pyspark.errors import StreamingQueryException
 from clickweave import Settings
 from clickweave.definitions import definition
 from clickweave.functions.times import DAY, MINUTE
+from clickweave.operators.repeats import first_arrivals
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.streaming import jobs
+from clickweave.streaming.runner import read_event_stream
 from tests.building import MIDNIGHT, add_file, event, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.messy import messy_tables
@@ -71,6 +73,16 @@ def test_a_stream_may_start_without_files_and_takes_in_an_old_one(spark, tmp_pat
     assert any(tmp_path.glob("live_page_views/_checkpoint/state/*/*/*.changelog"))
 
 
+def test_a_flood_of_copies_never_reaches_the_state_store(spark, tmp_path):
+    add_file(tmp_path, "web_events", [event(), event()] * 2000)
+    events = first_arrivals(read_event_stream(spark, str(tmp_path), Settings()))
+    writer = events.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint")
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_with_delivery_in_order_old_ids_are_forgotten_and_counts_stay_exact(spark, tmp_path):
     first, much_later = event(at=0), event(at=20 * DAY)
     exported_late = event(at=1, exported_at=much_later["exported_at"])
