@@ -1,8 +1,9 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by hooking and pointer jumping.
 
-In each pass every node moves to the neighbour with the smallest hash, or stays if its own is smaller. On average
-that removes a quarter of the nodes or more from any graph, so even a long chain takes a logarithmic number of passes.
-Finished components drop out, and a node with very many edges is handled by an aggregate like any other.
+In each pass every node hooks on to its smallest smaller neighbour, the resulting trees collapse into their roots, and
+the edges follow. A node that neither hooks nor is hooked on to has a smaller neighbour in the next pass, so the nodes
+halve every two passes. Finished components drop out, and a node with very many edges is handled by an aggregate like
+any other.
 """
 
 from __future__ import annotations
@@ -17,21 +18,26 @@ from clickweave.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge (``a``, ``b``) joins to another node.
 
-    A component is named after one of its nodes.
+    A component is named after its smallest node.
     """
     edges = materialize(_simple(edges), "edges")
-    passes = []
+    components = edges.limit(0).toDF("node", "component")
     while not edges.isEmpty():
-        moves = materialize(_moves(edges, seed=len(passes)), "moves")
+        moves = tree_roots(materialize(edges.groupBy("b").agg(F.min("a")), "hooks"))
         edges = materialize(_simple(_moved(_moved(edges, moves, "a"), moves, "b")), "edges")
-        passes.append(moves)
+        components = _moved(components, moves, "component").union(moves)
+    components = materialize(components, "components")
+    return components.union(components.select("component").distinct().select("component", "component"))
 
-    if not passes:
-        return edges.toDF("node", "component")
-    components = passes.pop()
-    for moves in reversed(passes):
-        components = _moved(moves, components, "component")
-    return components
+
+def tree_roots(parents: DataFrame) -> DataFrame:
+    """``node`` and ``root`` for each row (node, parent) of a stored forest. Each step halves the depth of the trees."""
+    reached = parents.toDF("node", "root")
+    while True:
+        jumped = materialize(look_up(reached, reached.toDF("root", "further"), ["root"]), "jumps")
+        if jumped.where(F.isnotnull("further")).isEmpty():
+            return reached
+        reached = jumped.select("node", F.coalesce("further", "root").alias("root"))
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -39,12 +45,6 @@ def _simple(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
-
-
 def _moved(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     found = look_up(rows, moves.toDF(column, "_target"), [column])
     return found.withColumn(column, F.coalesce("_target", column)).drop("_target")

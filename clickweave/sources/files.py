@@ -20,6 +20,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isDirectory()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and from the root, so that it means the same wherever it is used."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that fit a glob pattern, sorted."""
     file_system, location = _locate(spark, pattern)
