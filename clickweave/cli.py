@@ -10,6 +10,7 @@ import sys
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,11 +38,15 @@ _PACKAGES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """The public functions in the ``jobs`` module of each package, by name."""
+    """The jobs of all packages, by name."""
     modules = [importlib.import_module(f"clickweave.{package}.jobs") for package in _PACKAGES]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a ``jobs`` module, by name."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -59,9 +64,9 @@ def run_job(
     return write_table(result, f"{output_dir}/{job.__name__}") if output_dir else result
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run one job, and return the exit status."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     arguments = _parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("clickweave").setLevel(logging.INFO)
