@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from clickweave.llm.batches import utf8_bytes
 
-_WORDS_PER_CALL = 2000
+_WORDS_PER_CALL = 100
 
 # The bytes with which no white space character begins in UTF-8.
-_BEGINS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+_IS_NO_SPACE = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), (0xC2, 0xE1, 0xE2, 0xE3))
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class BatchTokenizer:
@@ -29,36 +32,59 @@ class BatchTokenizer:
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
+        if not self._is_plain_byte_level():
+            yield from self._encode_whole(texts)
+            return
         data, bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._encodes_words_apart():
-            blanks = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[blanks] = _BEGINS_WORD[data[blanks + 1]]
+        is_cut = _word_starts(data, bounds)
+        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+        is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        ids = self._encode_each(words.dictionary)
+        words = _strings(data, cuts).dictionary_encode()
+        ids = self._encode_words(words.dictionary)
         for first, last in pairwise(np.searchsorted(cuts, bounds).tolist()):
-            yield ids.take(words.indices[first:last]).flatten().to_numpy()
+            yield ids.take(words.indices[first:last]).values.to_numpy()
 
-    def _encodes_words_apart(self) -> bool:
-        """Whether a blank and the word after it get the same ids wherever they stand."""
-        splitter = self._tokenizer.pre_tokenizer
+    def _is_plain_byte_level(self) -> bool:
+        """Whether a word with the blank before it gets the same ids wherever it stands, and they spell its bytes."""
+        splitter, model = self._tokenizer.pre_tokenizer, self._tokenizer.model
         return (
             isinstance(splitter, ByteLevel)
+            and isinstance(model, BPE)
             and splitter.use_regex
-            and not splitter.add_prefix_space
+            and not (splitter.add_prefix_space or model.continuing_subword_prefix or model.end_of_word_suffix)
             and self._tokenizer.normalizer is None
             and all(token.special for token in self._tokenizer.get_added_tokens_decoder().values())
+            and all(model.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
         )
 
-    def _encode_each(self, words: pa.Array) -> pa.Array:
-        ids, counts = [np.empty(0, np.uint32)], [np.zeros(1, np.int64)]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return pa.LargeListArray.from_arrays(np.cumsum(np.concatenate(counts)), np.concatenate(ids))
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Many words go into one call, and the bytes of the tokens tell where each one ends."""
+        data, bounds = utf8_bytes(words)
+        opens_call = ~_word_starts(data, bounds)[bounds]
+        opens_call[::_WORDS_PER_CALL] = True
+        ids = np.concatenate([np.empty(0, np.uint32), *self._encode_whole(_strings(data, bounds[opens_call]))])
+        return pa.LargeListArray.from_arrays(np.searchsorted(self._token_bytes[ids].cumsum(), bounds, "right"), ids)
+
+    def _encode_whole(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        for text in texts.to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            yield np.array(encoding.ids, np.uint32)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        vocabulary = self._tokenizer.get_vocab()
+        return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether it is a blank or line break just before a word of the same text."""
+    blanks, starts = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A)), np.zeros(len(data) + 1, bool)
+    starts[blanks] = _IS_NO_SPACE[data[blanks + 1]]
+    starts[bounds - 1] = False
+    return starts
+
+
+def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
