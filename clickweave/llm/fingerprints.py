@@ -18,7 +18,7 @@ from clickweave.llm.arrays import count_below, let
 from clickweave.llm.documents import or_empty
 
 # A word, or one character of the East Asian scripts, which set no blanks between words.
-_TOKEN = r"[^\x20\x09-\x0D⺀-힯]+|[⺀-힯]"
+_TOKEN = r"[^\x20\x09-\x0D\x{2E80}-\x{D7FF}]+|[\x{2E80}-\x{D7FF}]"
 
 # An element is one long, which sorts fast: a hash in the high 33 bits, and its place in the text in the low 31.
 _PLACE_BITS = 2**31 - 1
