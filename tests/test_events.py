@@ -70,3 +70,24 @@ def test_events_without_a_session_are_quarantined_once_with_their_reason(spark,
     jobs.event_quality_report(spark, write_inputs(tmp_path / "in", web_events=events * 2), output_dir=str(tmp_path))
     quarantine = open_table(spark, f"{tmp_path}/quarantined_events")
     assert_rows(quarantine.select("event_id", "reason"), [(2, "no_client"), (3, "no_session_id")])
+
+
+def test_lateness_counts_calendar_days_and_an_early_export_as_none(spark, tmp_path):
+    def exported(at):
+        return event(exported_at=event(at=at)["exported_at"])
+
+    events = [exported(-1), exported(DAY - 1), exported(DAY), exported(9 * DAY)]
+    delays = jobs.export_lateness(spark, write_inputs(tmp_path, web_events=events * 2))
+    assert_rows(delays, [("p", 0, 2, 0.5), ("p", 1, 1, 0.75), ("p", 9, 1, 1.0)])
+
+
+def test_each_automatic_event_has_a_table_with_only_its_own_parameters(spark, tmp_path):
+    parameters = {"page_location": "/", "file_name": "a.pdf", "engagement_time_msec": 5}
+    events = [event(name, **parameters) for name in ("scroll", "download", "Download", "page_view")]
+    jobs.automatic_event_tables(spark, write_inputs(tmp_path, web_events=events * 2), output_dir=str(tmp_path))
+
+    def stored(name):
+        table = open_table(spark, f"{tmp_path}/event_{name}")
+        return rows_of(table.select(*(column for column in parameters if column in table.columns)))
+
+    assert list(map(stored, ("scroll", "download", "first_visit"))) == [[("/", 5)], [("/", "a.pdf")], []]
