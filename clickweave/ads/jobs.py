@@ -75,7 +75,8 @@ def campaign_report_enriched(
     cost, claims = read_input(spark, data_dir, "campaign_report"), read_claims(spark, data_dir, "campaign", settings)
     names = AdNames.read(spark, data_dir, settings)
     report = reports.campaign_report(cost, claims, *_site_tables(spark, data_dir, settings), names, settings)
-    return write_table(report, output_path(spark, output_dir, "campaign_report_enriched"), ["date_day"])
+    table = "campaign_report_all_traffic" if settings.keep_site_only_campaign_days else "campaign_report_enriched"
+    return write_table(report, output_path(spark, output_dir, table), ["date_day"])
 
 
 def campaign_report_enriched_all_options(

@@ -53,6 +53,13 @@ class AdNames:
             rows = look_up_optional(rows, lookup, column, spread_by=row_key)
         return rows
 
+    def attach_to_wide(self, rows: DataFrame, row_key: Sequence[str], **id_columns: str) -> DataFrame:
+        """``attach`` in a single join of the rows, which are read twice: their combinations of ids are named first."""
+        ids = list(id_columns.values())
+        combination = F.when(F.coalesce(*ids).isNotNull(), F.struct(*ids))
+        found = self.attach(rows.select(*ids).distinct(), ids, **id_columns).withColumn("_ids", combination).drop(*ids)
+        return look_up_optional(rows.withColumn("_ids", combination), found, "_ids", spread_by=row_key).drop("_ids")
+
 
 def name_history(ad_report: DataFrame) -> DataFrame:
     """One row per run of days on which an id kept its name, per level and platform."""

@@ -6,12 +6,14 @@ with their last non-direct touch.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.ads import site_results
+from clickweave.ads.claims import claim_tables
 from clickweave.ads.names import AdNames
 from clickweave.ads.site_results import CAMPAIGN_DAY
 from clickweave.functions.traffic import report_platform
@@ -61,7 +63,11 @@ def ad_report(
 def campaign_report(
     cost: DataFrame, claims: DataFrame, mart: DataFrame, attributed: DataFrame, names: AdNames, settings: Settings
 ) -> DataFrame:
-    """Each row of cost with the totals of its campaign and day. Ids are matched whatever the platform."""
+    """Each row of cost with the totals of its campaign and day. Ids are matched whatever the platform.
+
+    With ``keep_site_only_campaign_days``, a day without cost gets a row too if the campaign's id is not empty and it
+    had a session or a purchase.
+    """
     sessions = site_results.session_rollup(mart, settings, names).where(F.isnotnull("campaign_id"))
     purchases = site_results.last_non_direct_rollup(attributed, settings).where(F.isnotnull("campaign_id"))
 
@@ -71,5 +77,28 @@ def campaign_report(
             rows = rows.join(totals, list(CAMPAIGN_DAY), "full")
         else:
             rows = look_up(rows, totals, CAMPAIGN_DAY)
+    if settings.keep_site_only_campaign_days:
+        had_traffic = (F.col("sessions") > 0) | (F.col("last_non_direct_conversions") > 0)
+        rows = rows.where(F.isnotnull("platform") | ((F.col("campaign_id") != "") & had_traffic))
     rows = look_up(rows, claims, CAMPAIGN_DAY)
     return rows.select(*CAMPAIGN_DAY, "platform", "account", "campaign", *_MEASURES, "sessions")
+
+
+REPORTS = {"ad": ad_report, "campaign": campaign_report}
+
+
+def cost_tables(level: str, settings: Settings) -> list[str]:
+    """The input tables with the cost and the claims of one level."""
+    return [f"{level}_report", *claim_tables(level, settings)]
+
+
+def paid_inputs(settings: Settings) -> list[str]:
+    """All input tables of the two reports."""
+    return ["web_events", *(table for level in REPORTS for table in cost_tables(level, settings))]
+
+
+def both_reports(by_level: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the reports together, each with its ``report``. Columns that a report lacks are null."""
+    labelled = (rows.withColumn("report", F.lit(level)) for level, rows in by_level.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return rows.select("report", *CAMPAIGN_DAY, "platform", *_NAMES.values(), *_MEASURES, "sessions")

@@ -48,7 +48,7 @@ def session_rollup(mart: DataFrame, settings: Settings = DEFAULTS, names: AdName
 
 def last_non_direct_rollup(attributed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchases and their revenue per day of purchase and campaign id of the touch."""
-    purchased, campaign = F.col("purchase_count") > 0, _touch_id("campaign", settings)
+    purchased, campaign = F.col("purchase_count") > 0, touch_id("campaign", settings)
     return (
         _touched(attributed, settings)
         .groupBy(F.col("session_partition_date").alias("date_day"), campaign.alias("campaign_id"))
@@ -62,7 +62,7 @@ def last_non_direct_rollup(attributed: DataFrame, settings: Settings = DEFAULTS)
 def last_non_direct_purchases(attributed: DataFrame, names: AdNames, settings: Settings = DEFAULTS) -> DataFrame:
     """Purchasing session days with the names of their touch's campaign, ad group and ad, once per combination."""
     purchases = _touched(attributed, settings).where(F.col("purchase_count") > 0)
-    purchases = purchases.withColumns({f"{level}_id": _touch_id(level, settings) for level in ID_PARAMETERS})
+    purchases = purchases.withColumns({f"{level}_id": touch_id(level, settings) for level in ID_PARAMETERS})
     return names.attach(purchases, SESSION, campaign="campaign_id", ad_group="ad_group_id", ad="ad_id").select(
         *SESSION,
         F.col("session_partition_date").alias("date_day"),
@@ -76,14 +76,15 @@ def last_non_direct_purchases(attributed: DataFrame, names: AdNames, settings: S
     )
 
 
+def touch_id(level: str, settings: Settings) -> Column:
+    """The id of a campaign, ad group or ad in the landing URL of a session day's touch."""
+    return query_parameter(F.col("touch_location"), ID_PARAMETERS[level], settings.anchored_url_parameters)
+
+
 def _touched(attributed: DataFrame, settings: Settings) -> DataFrame:
     allowed = has_allowed_host(F.col("touch_location"), settings.excluded_hosts)
     return attributed.where(F.isnotnull("touch_session_id") & allowed)
 
 
-def _touch_id(level: str, settings: Settings) -> Column:
-    return query_parameter(F.col("touch_location"), ID_PARAMETERS[level], settings.anchored_url_parameters)
-
-
 def _zero_unless(condition: Column, column: str) -> Column:
     return F.when(condition, F.col(column)).otherwise(0)

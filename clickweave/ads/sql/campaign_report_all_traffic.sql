@@ -5,4 +5,4 @@ SELECT site.*, conversions AS platform_conversions, value AS platform_conversion
 FROM (FROM campaign_session_rollup NATURAL FULL JOIN campaign_last_non_direct_rollup) site
 ANTI JOIN campaign_report USING (date_day, campaign_id)
 LEFT JOIN platform_totals g ON level = 'campaign' AND rank = 1 AND id = site.campaign_id AND g.date_day = site.date_day
-WHERE site.campaign_id IS NOT NULL
+WHERE site.campaign_id <> '' AND (sessions > 0 OR last_non_direct_conversions > 0)

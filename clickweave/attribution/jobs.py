@@ -59,4 +59,4 @@ def markov_attribution(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _timelines(spark: SparkSession, data_dir: str, settings: Settings) -> Timelines:
-    return journeys.visit_timelines(read_events(spark, data_dir, settings), Channels.read(spark, data_dir))
+    return journeys.visit_timelines(read_events(spark, data_dir, settings), Channels.read(spark, data_dir, settings))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from clickweave.functions.times import DAY
 from clickweave.functions.traffic import DIRECT_MEDIUM, DIRECT_SOURCE
 from clickweave.keys import CLIENT, SESSION_DAY
-from clickweave.operators.lookups import look_up
 from clickweave.operators.timelines import Timelines
 
 TABLE_COLUMNS = (
@@ -43,15 +42,6 @@ def attribute(session_days: DataFrame, lookback_days: int) -> DataFrame:
     return _described(within_lookback(linked, F.lit(lookback_days))).select(*TABLE_COLUMNS, *SALES, location)
 
 
-def attribute_stored(facts_daily: DataFrame, dim_daily: DataFrame, touches: DataFrame) -> DataFrame:
-    """The result of ``attribute`` from the three stored daily tables, such as incremental runs keep current."""
-    sales = facts_daily.withColumnRenamed("session_partition_sum_event_value_in_usd", "sum_event_value_in_usd")
-    days = sales.select(*SESSION_DAY, *SALES).join(touches, list(SESSION_DAY))
-    pointer = ("touch_session_id", "touch_date", *CLIENT)
-    landings = dim_daily.select(*_POINTER, *CLIENT, "landing_page_location").toDF(*pointer, "touch_location")
-    return look_up(days, landings, pointer).select(*TABLE_COLUMNS, *SALES, "touch_location")
-
-
 def with_latest_touch(
     session_days: DataFrame, of_touch: Sequence[str] = (), own: Sequence[str] = (), visitor: Sequence[str] = CLIENT
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.events.staging import has_client
@@ -17,27 +17,28 @@ from clickweave.sessions.measures import conversions, first_location, latest_val
 from clickweave.settings import Parameter, Settings
 
 
-def client_dim(events: DataFrame) -> DataFrame:
-    """When each client was first and last seen, its first and last page, and its counts."""
-    return summarize(events.where(has_client()), CLIENT, _history())
+def client_dim(events: DataFrame, has_repeats: bool = True) -> DataFrame:
+    """When each client was first and last seen, its first and last page, and its sessions and purchases."""
+    return summarize(events.where(has_client()), CLIENT, [*_history(), *conversions(["purchase"])], has_repeats)
 
 
-def user_dim(events: DataFrame, settings: Settings) -> DataFrame:
-    """``client_dim`` with the configured properties and the member who last signed in."""
+def user_dim(events: DataFrame, settings: Settings, *further: Measure) -> DataFrame:
+    """``client_dim`` with the configured conversions and properties, and the member who last signed in."""
+    counts = conversions(settings.conversion_events)
     properties = latest_values((*settings.user_properties, *settings.derived_user_properties))
     member = summaries.last_known("last_user_id", "user_id")
-    return summarize(events.where(has_client()), CLIENT, [*_history(), *properties, member])
+    return summarize(events.where(has_client()), CLIENT, [*_history(), *counts, *properties, member, *further])
 
 
-def latest_properties(events: DataFrame, specs: Sequence[Parameter], *further: Measure) -> DataFrame:
+def latest_properties(events: DataFrame, specs: Sequence[Parameter]) -> DataFrame:
     """The last value that each client has sent for each property. A later event without a value erases nothing."""
-    return summarize(events.where(has_client()), CLIENT, [*latest_values(specs), *further])
+    return summarize(events.where(has_client()), CLIENT, latest_values(specs))
 
 
-def events_with_any(events: DataFrame, specs: Sequence[Parameter]) -> DataFrame:
-    """The events that have a value for at least one of the properties."""
+def has_any(specs: Sequence[Parameter]) -> Column:
+    """Whether the event has a value for at least one of the properties."""
     is_set = (configured_value(spec).isNotNull() for spec in specs)
-    return events.where(reduce(lambda left, right: left | right, is_set, F.lit(False)))
+    return reduce(lambda left, right: left | right, is_set, F.lit(False))
 
 
 def _history() -> list[Measure]:
@@ -50,5 +51,4 @@ def _history() -> list[Measure]:
         summaries.first_event({"first_device_category": "device.category"}),
         summaries.last_event({"last_geo_country": "geo.country"}),
         summaries.count_values("sessions", "session_id"),
-        *conversions(["purchase"]),
     ]

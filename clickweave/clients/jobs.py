@@ -34,7 +34,7 @@ def user_properties_latest(
     spark: SparkSession, data_dir: str, settings: Settings = presets.CLIENT_PROPERTIES
 ) -> DataFrame:
     """The most recent value of the configured user properties, for each client that has any."""
-    events = dimensions.events_with_any(read_events(spark, data_dir, settings), settings.user_properties)
+    events = read_events(spark, data_dir, settings).where(dimensions.has_any(settings.user_properties))
     return dimensions.latest_properties(events, settings.user_properties)
 
 
@@ -47,7 +47,7 @@ def derived_user_properties(
 
 def retention_cohorts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Weekly retention of clients, by the week and channel of their first session."""
-    return activity.retention_cohorts(read_events(spark, data_dir, settings), Channels.read(spark, data_dir))
+    return activity.retention_cohorts(read_events(spark, data_dir, settings), Channels.read(spark, data_dir, settings))
 
 
 def active_clients_rolling(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -76,11 +76,11 @@ def abandoned_items(events: DataFrame) -> DataFrame:
         .groupBy("item_id", *CLIENT)
         .agg(
             last_row("item_revenue", where=is_event("add_to_cart"), order=_ITEM_ORDER).alias("added"),
-            F.max(F.when(is_event("purchase"), F.col("event_timestamp"))).alias("bought_at"),
+            last_row(where=is_event("purchase")).alias("bought"),
         )
         .where(F.isnotnull("added"))
     )
-    abandoned = F.isnull("bought_at") | (F.col("bought_at") < F.col("added.event_timestamp"))
+    abandoned = F.isnull("bought") | (F.col("bought") < F.struct(*(f"added.{column}" for column in EVENT_ORDER)))
     return carts.groupBy("item_id").agg(
         F.count("*").alias("clients"),
         F.count_if(abandoned).alias("abandoning_clients"),

@@ -2,7 +2,7 @@
 WITH last_adds AS (
     SELECT *, NOT EXISTS (
         FROM event_items p
-        WHERE p.event_name = 'purchase' AND p.event_timestamp >= a.event_timestamp
+        WHERE p.event_name = 'purchase' AND (p.event_timestamp, p.event_id) > (a.event_timestamp, a.event_id)
             AND (p.stream_id, p.user_pseudo_id, p.item_id) = (a.stream_id, a.user_pseudo_id, a.item_id)
     ) AS abandoned
     FROM event_items a

@@ -23,7 +23,7 @@ def approx_campaign_reach(
 
 def approx_channel_overlap(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many clients each two marketing channels have in common."""
-    return audiences.channel_overlap(read_events(spark, data_dir, settings), Channels.read(spark, data_dir))
+    return audiences.channel_overlap(read_events(spark, data_dir, settings), Channels.read(spark, data_dir, settings))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

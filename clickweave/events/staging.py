@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.functions.parameters import parameter
+from clickweave.functions.parameters import configured_value, parameter
 from clickweave.functions.urls import query_parameter, without_parameters
+from clickweave.keys import SESSION
 from clickweave.operators.repeats import drop_repeats_by_day
-from clickweave.settings import DEFAULTS, Settings, SettingsError
-from clickweave.sources.inputs import read_input
+from clickweave.settings import DEFAULTS, Parameter, Settings, SettingsError
+from clickweave.sources import files
+from clickweave.sources.inputs import input_path, read_input
+from clickweave.sources.schemas import WEB_EVENTS
+from clickweave.sources.tables import is_written, open_parent
 
 URL_COLUMNS = ("page_location", "page_referrer")
 _INTEGER_PARAMETERS = ("session_id", "session_number")
@@ -34,11 +38,20 @@ FLAT_COLUMNS = (
     *_TEXT_PARAMETERS,
     "event_value_in_usd",
 )
+STAGED_COLUMNS = tuple(dict.fromkeys((*FLAT_COLUMNS, *WEB_EVENTS.names)))
+MAIN_COLUMNS = ("event_id", "event_date", "event_timestamp", "event_name", *SESSION, "page_location")
+
+STAGING_OPTIONS = ("excluded_url_parameters", "event_url_parameters", "anchored_url_parameters", "default_parameters")
+"""The settings that decide what a staged event looks like."""
 
 
 def read_events(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The flattened export of an input folder, repeats included."""
-    return flatten_events(read_input(spark, data_dir, "web_events"), settings)
+    """The flattened export of a folder, repeats included or, if it has those instead, its published staged events."""
+    if files.exists(spark, input_path(data_dir, "web_events")) or not is_written(spark, f"{data_dir}/staged_events"):
+        return flatten_events(read_input(spark, data_dir, "web_events"), settings)
+    staged = open_parent(spark, data_dir, "staged_events", [*STAGED_COLUMNS, *settings.event_url_parameters])
+    events = from_start_date(staged, settings)
+    return with_clean_urls(events, settings.excluded_url_parameters) if settings.excluded_url_parameters else events
 
 
 def flatten_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -55,8 +68,12 @@ def flatten_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def stage_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each event once, flattened and keyed, with its nested columns, and arranged for a table by day."""
-    return with_keys(flatten_events(drop_repeats_by_day(from_start_date(raw, settings)), settings))
+    """Each event once, flattened and keyed, with its default parameters and nested columns, and arranged by day."""
+    events = with_keys(flatten_events(drop_repeats_by_day(from_start_date(raw, settings)), settings))
+    common = [*(Parameter(key, "int_value") for key in _INTEGER_PARAMETERS), *map(Parameter, _TEXT_PARAMETERS)]
+    custom = {spec.column: configured_value(spec) for spec in settings.default_parameters if spec not in common}
+    _refuse_taken(events, custom)
+    return events.withColumns(custom | {"loaded_by": F.lit("full")})
 
 
 def from_start_date(raw: DataFrame, settings: Settings) -> DataFrame:
@@ -91,8 +108,7 @@ def with_url_parameters(events: DataFrame, names: Sequence[str], anchored: bool
     """Add a column for each named parameter of the page URL."""
     if not names:
         return events
-    if taken := sorted({name.lower() for name in names} & set(events.columns)):
-        raise SettingsError(f"the URL parameters {taken} would replace columns of the events")
+    _refuse_taken(events, names)
     return events.withColumns({name: query_parameter(F.col("page_location"), name, anchored) for name in names})
 
 
@@ -112,6 +128,11 @@ def session_events(events: DataFrame) -> DataFrame:
     return events.where(has_client()).dropna(subset=["session_id"])
 
 
+def _refuse_taken(events: DataFrame, names: Iterable[str]) -> None:
+    if taken := sorted({name.lower() for name in names} & set(events.columns)):
+        raise SettingsError(f"the parameters {taken} would replace columns of the events")
+
+
 def _joined(first: Column, *others: Column) -> Column:
     separated = [piece for part in others for piece in (F.lit(":"), part.cast("string"))]
     return F.concat(first.cast("string"), *separated)

@@ -16,14 +16,15 @@ EVENT_ORDER = ("event_timestamp", "event_id")
 
 def first_row(*fields: Column | str, where: Column | None = None, order: Sequence[str] = EVENT_ORDER) -> Column:
     """A struct of the ``order`` columns and ``fields`` of the first row that satisfies ``where``, else null."""
-    return F.min(_ordered(fields, where, order))
+    return F.min(ordered_row(fields, where, order))
 
 
 def last_row(*fields: Column | str, where: Column | None = None, order: Sequence[str] = EVENT_ORDER) -> Column:
     """A struct of the ``order`` columns and ``fields`` of the last row that satisfies ``where``, else null."""
-    return F.max(_ordered(fields, where, order))
+    return F.max(ordered_row(fields, where, order))
 
 
-def _ordered(fields: Sequence[Column | str], where: Column | None, order: Sequence[str]) -> Column:
+def ordered_row(fields: Sequence[Column | str], where: Column | None, order: Sequence[str] = EVENT_ORDER) -> Column:
+    """The struct that one row offers to ``first_row`` and ``last_row``."""
     row = F.struct(*order, *fields)
     return row if where is None else F.when(where, row)

@@ -21,9 +21,14 @@ def utc_hour(micros: Column) -> Column:
     return (F.pmod(micros, F.lit(DAY)) / HOUR).cast("int")
 
 
+def day_number(micros: Column) -> Column:
+    """The whole days since 1970."""
+    return (floor_to(micros, DAY) / DAY).cast("int")
+
+
 def utc_date(micros: Column) -> Column:
     """The calendar day."""
-    return F.date_from_unix_date((floor_to(micros, DAY) / DAY).cast("int"))
+    return F.date_from_unix_date(day_number(micros))
 
 
 def week_start(day: Column | str) -> Column:

@@ -1 +1,5 @@
 """Fitted models: purchase propensity, client segments, spend response, forecasts and the media mix."""
+
+
+class ConvergenceError(RuntimeError):
+    """A fit did not settle, so its result cannot be trusted."""

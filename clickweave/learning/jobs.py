@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickweave.events.staging import latest_day, read_events
 from clickweave.learning import forecast, media_mix, propensity, segments
+from clickweave.learning.pause_lift import pause_lift
 from clickweave.learning.spend_response import spend_response
 from clickweave.sessions.channels import Channels
 from clickweave.settings import DEFAULTS, Settings
@@ -43,11 +44,16 @@ def campaign_spend_response(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_sessions_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A forecast of daily sessions per site and channel for the last two weeks, beside what really came."""
-    events, channels = read_events(spark, data_dir, settings), Channels.read(spark, data_dir)
+    events, channels = read_events(spark, data_dir, settings), Channels.read(spark, data_dir, settings)
     return forecast.backtest(forecast.daily_sessions(events, channels))
 
 
 def media_mix_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The extra revenue that each platform's spend brings, with carry-over and saturation, to guide budgets."""
+    """The extra revenue that each platform's spend brings, with an interval, carry-over and saturation."""
     events, cost = read_events(spark, data_dir, settings), read_input(spark, data_dir, "campaign_report")
-    return media_mix.fit_media_mix(media_mix.daily_figures(events, cost))
+    return media_mix.fit_media_mix(media_mix.daily_figures(events, cost), settings.media_prior_share)
+
+
+def spend_pause_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each platform's return on spend, from the markets where it was switched off against those where nothing was."""
+    return pause_lift(*(read_input(spark, data_dir, name) for name in ("spend_pauses", "market_sales", "market_spend")))

@@ -1,13 +1,16 @@
 """A media mix model: the revenue that each platform's spend adds, with carry-over and saturation.
 
 Daily revenue is a baseline of trend and weekdays plus, for each platform, a non-negative multiple of its saturated
-ad stock (Jin and others, "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects", 2017). The
-estimates are associations over time. They are causal only as far as spend was not set in answer to demand.
+ad stock (Jin and others, "Bayesian Methods for Media Mix Modeling with Carryover and Shape Effects", 2017). Spend
+seldom drops to nothing, so the data may say little about the revenue without it. Each estimate therefore comes with
+an interval, and with the share of the prior's uncertainty that the data have left. The estimates are associations
+over time, and causal only as far as spend was not set in answer to demand. ``pause_lift`` measures the cause.
 """
 
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,75 +18,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import is_event
-from clickweave.functions.measures import total
+from clickweave.functions.measures import HALF_CENT, total
+from clickweave.functions.parameters import parameter
 from clickweave.functions.traffic import report_platform
-from clickweave.operators.summaries import sum_events, summarize
+from clickweave.learning import ConvergenceError
+from clickweave.operators.summaries import first_event, first_known, summarize
 from clickweave.sources.tables import small_table
 
 _SCHEMA = """
     platform string, spend double, carry_over double, half_saturation double, extra_revenue double,
-    return_on_spend double, marginal_return double, holdout_error double, baseline_holdout_error double
+    extra_revenue_low double, extra_revenue_high double, uncertainty_left double, return_on_spend double,
+    marginal_return double, holdout_error double, baseline_holdout_error double
 """
 
 # The candidate shapes: the share of the ad stock that lasts to the next day, and the stock at which the effect is
 # half of its limit, as a multiple of the platform's mean daily spend.
 _SHAPES = tuple(itertools.product((0.0, 0.2, 0.4, 0.6, 0.8), (0.5, 1.0, 2.0, 4.0)))
 
-# Before seeing the data, all media together are expected to bring up to about this share of the revenue.
-_PRIOR_MEDIA_SHARE = 0.5
-_MAX_SWEEPS = 500
 _NUDGE = 0.01
+_GRID = (np.arange(32) + 0.5) / 32
+_CHAINS, _FIRST_DRAWS, _MOST_DRAWS = 3, 400, 100_000
 
 
 def daily_figures(events: DataFrame, cost: DataFrame) -> DataFrame:
-    """For each ``day`` with events, the ``revenue`` of its purchases and a map of its ``spend`` by platform."""
-    purchases = sum_events("revenue", F.when(is_event("purchase"), F.col("event_value_in_usd")))
-    revenue = summarize(events, ["event_date"], [purchases]).toDF("day", "revenue")
+    """For each ``day`` of either table, a map of its ``spend`` by platform and the ``revenue`` of its purchases.
+
+    A transaction that was sent again counts once. On a day without any event, the revenue is unknown and so null.
+    """
+    transaction = F.nullif(parameter("transaction_id"), F.lit(""))
+    identity = {"transaction_id": transaction, "lone_event": F.when(transaction.isNull(), F.col("event_id"))}
+    sale = [first_event({"day": "event_date"}), first_known("value", "event_value_in_usd")]
+    sales = summarize(events.where(is_event("purchase")).withColumns(identity), ["stream_id", *identity], sale)
+    tracked = sales.unionByName(events.select(F.col("event_date").alias("day")), allowMissingColumns=True)
+
     platform = F.lower(report_platform(F.col("platform"))).alias("platform")
-    spend = (
-        cost.groupBy(F.col("date_day").alias("day"), platform)
-        .agg(total("spend").alias("spend"))
-        .where(F.col("spend") > 0)
-        .groupBy("day")
-        .agg(F.map_from_entries(F.collect_list(F.struct("platform", "spend"))).alias("spend"))
-    )
-    return revenue.join(spend, "day", "left")
+    spend = cost.groupBy(F.col("date_day").alias("day"), platform).agg(total("spend").alias("spend"))
+    spend = spend.groupBy("day").agg(F.map_from_entries(F.collect_list(F.struct("platform", "spend"))).alias("spend"))
+    return tracked.groupBy("day").agg(total("value").alias("revenue")).join(spend, "day", "full")
 
 
-def fit_media_mix(daily: DataFrame, holdout_days: int = 14) -> DataFrame:
-    """Per platform, the shape of its effect, the revenue that it added and what one more dollar would add.
+def fit_media_mix(daily: DataFrame, prior_share: float, holdout_days: int = 14) -> DataFrame:
+    """Per platform, the shape of its effect, the revenue that it added with a 90% interval, and its marginal return.
 
-    The two errors say how far to trust that: they are the root mean square errors of daily revenue on the last
-    ``holdout_days``, for fits to the days before with and without the media. Spark has reduced events and cost to
-    one row per calendar day by now, which is all that the fit sees.
+    Before seeing the data, all media together are expected to bring up to about ``prior_share`` of the revenue. Where
+    ``uncertainty_left`` is near 1, the estimate is little more than that expectation. The two errors are the root mean
+    square errors of daily revenue on the last ``holdout_days``, for fits to the days before with and without the
+    media. Spark has reduced events and cost to one row per calendar day by now, which is all that the fit sees.
     """
     rows = sorted(daily.collect(), key=lambda row: row.day)
     platforms = sorted({platform for row in rows for platform in row.spend or ()})
     if not platforms:
         return small_table(daily.sparkSession, [], _SCHEMA)
-    days = np.array([row.day.toordinal() for row in rows])
+    days, known = np.array([row.day.toordinal() for row in rows]), np.array([row.revenue is not None for row in rows])
     spend = np.array([[(row.spend or {}).get(platform, 0.0) for row in rows] for platform in platforms])
-    responses = [[_response(days, own, decay, half * own.mean()) for decay, half in _SHAPES] for own in spend]
+    usual = np.maximum(spend.clip(min=0).mean(axis=1), HALF_CENT)
+    responses, nudged = (_responses(days, spend / usual[:, None] * by) for by in (1, 1 + _NUDGE))
     regression = _Regression(
-        revenue=np.array([row.revenue or 0.0 for row in rows]),
-        baseline=np.column_stack([np.eye(7)[days % 7], days - days[0]]),
-        responses=np.array(responses),
-        spend_shares=spend.sum(axis=1) / spend.sum(),
+        revenue=np.array([row.revenue for row in rows if row.revenue is not None]),
+        baseline=np.column_stack([np.eye(7)[days % 7], days - days[0]])[known],
+        responses=responses[..., known],
+        prior_shares=prior_share * usual / usual.sum(),
     )
 
-    errors, results = regression.holdout_errors(len(days) - holdout_days), []
-    for platform, own, shape, weight in zip(platforms, spend, *regression.fit(len(days))):
-        decay, half_saturation = _SHAPES[shape][0], _SHAPES[shape][1] * own.mean()
-        extra, nudged = (weight * _response(days, own * by, decay, half_saturation).sum() for by in (1, 1 + _NUDGE))
-        returns = extra / own.sum(), (nudged - extra) / (_NUDGE * own.sum())
-        results.append((platform, own.sum(), decay, half_saturation, extra, *returns, *errors))
+    errors, results = regression.holdout_errors(known.sum() - holdout_days), []
+    for number, (shapes, weights) in enumerate(zip(*regression.draws(known.sum()))):
+        extra, more = (weights * table[number].sum(axis=1)[shapes] for table in (responses, nudged))
+        decay, half = _SHAPES[np.bincount(shapes).argmax()]
+        prior_spread = regression.prior_shares[number] * regression.revenue.sum() * np.sqrt(1 - 2 / np.pi)
+        left = min(extra.std() / prior_spread, 1.0) if prior_spread > 0 else 1.0
+        paid = spend[number].sum()
+        returns = (extra.mean() / paid, (more - extra).mean() / (_NUDGE * paid)) if paid >= HALF_CENT else (None, None)
+        estimate = extra.mean(), *np.quantile(extra, [0.05, 0.95]), left
+        results.append((platforms[number], paid, decay, half * usual[number], *estimate, *returns, *errors))
     return small_table(daily.sparkSession, results, _SCHEMA)
 
 
-def _response(days: np.ndarray, spend: np.ndarray, decay: float, half_saturation: float) -> np.ndarray:
-    weights = np.tril(decay ** np.abs(days[:, None] - days))
-    stock = weights @ spend / weights.sum(axis=1)
-    return stock / (stock + half_saturation)
+def _responses(days: np.ndarray, spend: np.ndarray) -> np.ndarray:
+    """The saturated ad stock by platform, candidate shape and day. Credits lower the stock, though not below 0."""
+
+    def response(decay: float, half_saturation: float) -> np.ndarray:
+        weights = np.triu(decay ** np.abs(days[:, None] - days))
+        stock = (spend @ weights / weights.sum(axis=0)).clip(min=0)
+        return stock / (stock + half_saturation)
+
+    return np.stack([response(*shape) for shape in _SHAPES], axis=1)
 
 
 @dataclass(frozen=True)
@@ -94,38 +112,21 @@ class _Regression:
     """By day and term."""
     responses: np.ndarray
     """By platform, candidate shape and day."""
-    spend_shares: np.ndarray
-    """By platform."""
-
-    def fit(self, days: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each platform's shape and weight on the first ``days``, chosen in turn for what the others leave.
-
-        Spend seldom drops to nothing, so the data say little about the revenue without it. A prior in proportion
-        to spend therefore holds the weights back, and the media never get more than the whole revenue.
-        """
-        revenue, baseline, responses = self.revenue[:days], self.baseline[:days], self.responses[..., :days]
-        shapes, weights, credits = np.zeros(len(responses), dtype=int), *np.zeros((2, len(responses)))
-        if revenue.sum() <= 0:
-            return shapes, weights
-        sums = np.maximum(responses.sum(axis=2), 1e-9)
-        precisions = (sums / (_PRIOR_MEDIA_SHARE * revenue.sum() * self.spend_shares[:, None])) ** 2
-        beyond_baseline = np.eye(days) - baseline @ np.linalg.pinv(baseline)
-        responses, unexplained = responses @ beyond_baseline, revenue @ beyond_baseline
-
-        for _ in range(_MAX_SWEEPS):
-            before, noise = credits.copy(), unexplained.var()
-            for platform, candidates in enumerate(responses):
-                unexplained += weights[platform] * candidates[shapes[platform]]
-                room = revenue.sum() - credits.sum() + credits[platform]
-                pull = candidates @ unexplained
-                stiffness = (candidates**2).sum(axis=1) + noise * precisions[platform] + 1e-9
-                best = np.clip(pull / stiffness, 0, max(room, 0) / sums[platform])
-                shape = shapes[platform] = np.argmax(2 * best * pull - best**2 * stiffness)
-                weights[platform], credits[platform] = best[shape], best[shape] * sums[platform, shape]
-                unexplained -= weights[platform] * candidates[shape]
-            if np.allclose(before, credits):
-                break
-        return shapes, weights
+    prior_shares: np.ndarray
+    """By platform, the scale of the half-normal prior of its share of the revenue."""
+
+    def draws(self, days: int) -> tuple[np.ndarray, np.ndarray]:
+        """Posterior shapes and weights on the first ``days``, by platform and draw. Chains run until they agree."""
+        if self.revenue[:days].sum() <= 0:
+            return np.zeros((len(self.responses), 1), int), np.zeros((len(self.responses), 1))
+        chains, count = [self._chain(days, seed) for seed in range(_CHAINS)], _FIRST_DRAWS
+        while count <= _MOST_DRAWS:
+            drawn = np.array([list(itertools.islice(chain, count // 4, count)) for chain in chains])
+            shapes, weights = drawn.transpose(2, 3, 0, 1)
+            if (weights.mean(axis=2).var(axis=1) <= 0.05 * weights.var(axis=2).mean(axis=1)).all():
+                return shapes.reshape(len(shapes), -1).astype(int), weights.reshape(len(weights), -1)
+            count *= 2
+        raise ConvergenceError("the chains of the media mix model do not agree")
 
     def holdout_errors(self, days: int) -> tuple[float | None, float | None]:
         """The errors after the first ``days`` with and without the media; none if those are too few to learn from."""
@@ -136,6 +137,40 @@ class _Regression:
             expected = self.baseline[days:] @ np.linalg.pinv(self.baseline[:days]) @ beyond_media[:days]
             return np.sqrt(np.mean((beyond_media[days:] - expected) ** 2))
 
-        shapes, weights = self.fit(days)
-        media = weights @ self.responses[np.arange(len(shapes)), shapes]
+        fits = zip(self.responses, *self.draws(days))
+        media = sum(weights @ candidates[shapes] / len(weights) for candidates, shapes, weights in fits)
         return error(self.revenue - media), error(self.revenue)
+
+    def _chain(self, days: int, seed: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Gibbs sampling: the noise, then each platform's shape and credit for what the others leave unexplained.
+
+        A platform's credit is the revenue that it adds on these days. All together never exceed the whole revenue.
+        """
+        random, whole = np.random.default_rng(seed), self.revenue[:days].sum()
+        baseline, sums = self.baseline[:days], self.responses[..., :days].sum(axis=2)
+        per_credit = np.divide(1, sums, out=np.zeros_like(sums), where=sums > 1e-3)
+        beyond_baseline = np.eye(days) - baseline @ np.linalg.pinv(baseline)
+        units = self.responses[..., :days] @ beyond_baseline * per_credit[..., None]
+        unexplained, freedom = self.revenue[:days] @ beyond_baseline, max(round(beyond_baseline.trace()), 1)
+        shapes, credits = np.zeros(len(units), int), np.zeros(len(units))
+
+        while True:
+            noise = (unexplained @ unexplained + (1e-4 * whole) ** 2 / days) / random.chisquare(freedom)
+            for platform, candidates in enumerate(units):
+                unexplained += credits[platform] * candidates[shapes[platform]]
+                precision = (candidates**2).sum(axis=1) / noise + (self.prior_shares[platform] * whole) ** -2
+                room = max(whole - credits.sum() + credits[platform], 1e-9 * whole)
+                shapes[platform], credits[platform] = _draw(candidates @ unexplained / noise, precision, room, random)
+                unexplained -= credits[platform] * candidates[shapes[platform]]
+            yield shapes.copy(), credits * per_credit[np.arange(len(shapes)), shapes]
+
+
+def _draw(pull: np.ndarray, precision: np.ndarray, room: float, random: np.random.Generator) -> tuple[int, float]:
+    """A shape and a credit from 0 to ``room``, with the density exp(pull * credit - precision * credit^2 / 2)."""
+    peak = (pull / precision).clip(0, room)
+    width = 5 / (np.sqrt(precision) + np.abs(pull - precision * peak) / 2)
+    low, high = (peak - width).clip(min=0), (peak + width).clip(max=room)
+    credits = low[:, None] + (high - low)[:, None] * _GRID
+    log_chances = credits * (pull[:, None] - precision[:, None] * credits / 2) + np.log(high - low)[:, None]
+    shape, point = np.unravel_index((log_chances + random.gumbel(size=credits.shape)).argmax(), credits.shape)
+    return shape, credits[shape, point]

@@ -15,6 +15,7 @@ from clickweave.events.staging import session_events
 from clickweave.functions.columns import is_event
 from clickweave.functions.urls import page_of
 from clickweave.keys import CLIENT, SESSION
+from clickweave.learning import ConvergenceError
 from clickweave.operators.lookups import look_up
 from clickweave.operators.summaries import smallest, summarize_each
 from clickweave.sessions import measures
@@ -44,7 +45,7 @@ def describe_sessions(events: DataFrame, last_known_day: Column) -> tuple[DataFr
     return known, _features(sessions.where(F.col("session_start_date") > last_known_day), clients)
 
 
-def train(sessions: DataFrame, prior_strength: float = 30.0) -> PipelineModel:
+def train(sessions: DataFrame, prior_strength: float = 30.0, max_iterations: int = 1000) -> PipelineModel:
     """Fit a logistic regression on hashed features, which need no dictionary and cope with unseen values.
 
     The penalty weighs as much for few sessions as for many, so a rare value only counts once there is evidence.
@@ -60,10 +61,12 @@ def train(sessions: DataFrame, prior_strength: float = 30.0) -> PipelineModel:
     # Sums of gradients depend on their order, so the examples get a layout that only the data decides.
     examples = examples.repartition(math.ceil(count / _EXAMPLES_PER_TASK), *_FEATURES)
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
-    regression = LogisticRegression(
-        family="binomial", weightCol="weight", regParam=prior_strength / weight, standardization=False, maxIter=30
-    )
-    return Pipeline(stages=[hasher, regression]).fit(examples.sortWithinPartitions(*_FEATURES, "label"))
+    regression = LogisticRegression(family="binomial", weightCol="weight", standardization=False)
+    regression.setRegParam(prior_strength / weight).setMaxIter(max_iterations)
+    model = Pipeline(stages=[hasher, regression]).fit(examples.sortWithinPartitions(*_FEATURES, "label"))
+    if model.stages[-1].summary.totalIterations >= max_iterations:
+        raise ConvergenceError(f"the propensity model has not converged in {max_iterations} iterations")
+    return model
 
 
 def score(model: PipelineModel, sessions: DataFrame) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 # The histogram has so many cells per dimension, half a standard deviation wide, with the tails in the outer ones.
 _CELLS = 12
 _STARTS = 8
-_STEPS_PER_START = 40
 
 
 def k_means(points: DataFrame, count: int, tolerance: float = 0.02) -> np.ndarray:
@@ -47,15 +46,20 @@ def _first_centres(sizes: np.ndarray, cells: np.ndarray, count: int) -> np.ndarr
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((cells[:, None] - centres) ** 2).sum(axis=2)
 
+    def cost(centres: np.ndarray) -> float:
+        return sizes @ distances(centres).min(axis=1)
+
     def cluster_cells() -> np.ndarray:
         centres, odds = cells[:0], sizes
         while len(centres) < min(count, len(cells)):
             centres = np.vstack([centres, chance.choice(cells, p=odds / odds.sum())])
             odds = sizes * distances(centres).min(axis=1)
-        for _ in range(_STEPS_PER_START):
+        while True:
             nearest = distances(centres).argmin(axis=1)
             members = (nearest == np.unique(nearest)[:, None]) * sizes
-            centres = members @ cells / members.sum(axis=1, keepdims=True)
-        return centres
+            moved = members @ cells / members.sum(axis=1, keepdims=True)
+            if cost(moved) >= cost(centres):
+                return moved
+            centres = moved
 
-    return min((cluster_cells() for _ in range(_STARTS)), key=lambda centres: sizes @ distances(centres).min(axis=1))
+    return min((cluster_cells() for _ in range(_STARTS)), key=cost)

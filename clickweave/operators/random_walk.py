@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from clickweave.operators.lookups import look_up
 from clickweave.sources.scratch import materialize
 
 # So many steps run as one plan, before their result is stored and checked.
-_STEPS_PER_PASS = 20
+_STEPS_PER_PASS = 15
+_LINKS_PER_PIECE = 1_000_000
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
@@ -18,31 +21,46 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     ``links`` go from ``source`` to ``target``, and each has its ``share`` of the source's weight. Every jump, also
     that from a node without links, starts the walk afresh. The scores are therefore proportional to the visits
     between two jumps, and those can be iterated without handing a global sum back to all nodes in every step.
+
+    The links are partitioned once, and from then on only the visits move. Each node starts with the visits of an
+    average walk, so that no part of the graph has to fill up first, which is what takes a plain iteration longest.
     """
     # Every step shuffles the nodes, so they go by numbers instead of their names.
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
     moves = materialize(_moves(nodes, links, damping), "moves")
+    partitions = math.ceil((moves.count() + 1) / _LINKS_PER_PIECE) + 1
+    moves = moves.repartition(partitions, "id", "piece").sortWithinPartitions("id", "piece").persist()
 
-    visits = nodes.select("id", F.lit(1.0).alias("visits"))
+    stays = moves.where(F.isnotnull("pieces"))
+    visits = stays.select("id", "pieces", F.lit(1 / (1 - damping)).alias("visits"))
     left_after_pass = damping**_STEPS_PER_PASS
-    while True:
-        compared = materialize(_advance(visits, moves).join(visits.toDF("id", "before"), "id"), "visits")
-        all_visits, change = compared.agg(F.sum("visits"), F.max(1 - F.col("before") / F.col("visits"))).first()
-        visits = compared.drop("before")
-        if change is None or change * left_after_pass / (1 - left_after_pass) <= tolerance:
-            return nodes.join(visits, "id").select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+    try:
+        while True:
+            before = visits.select("id", F.col("visits").alias("before"))
+            visits = materialize(_advance(visits, moves).join(before, "id"), "visits")
+            relative_change = F.abs(1 - F.col("before") / F.col("visits"))
+            all_visits, change = visits.agg(F.sum("visits"), F.max(relative_change)).first()
+            if change is None or change * left_after_pass / (1 - left_after_pass) <= tolerance:
+                return nodes.join(visits, "id").select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+    finally:
+        moves.unpersist()
 
 
 def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    links = look_up(links, nodes.toDF("source", "id"), ["source"])
-    links = look_up(links, nodes.toDF("target", "next_id"), ["target"])
-    # A move without any chance from each node to itself keeps the nodes that nothing links to.
-    stays = nodes.select("id", F.col("id").alias("next_id"), F.lit(0.0).alias("chance"))
-    return links.select("id", "next_id", (F.col("share") * damping).alias("chance")).unionByName(stays)
+    """The links by number. Those of a hub are dealt into several pieces, which different tasks hold."""
+    counts = links.groupBy("source").agg(F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces"))
+    sources = nodes.toDF("source", "id").join(counts, "source", "left").fillna({"pieces": 1})
+    links = look_up(look_up(links, sources, ["source"]), nodes.toDF("target", "next_id"), ["target"])
+    piece, chance = F.pmod(F.xxhash64("next_id"), "pieces").alias("piece"), (F.col("share") * damping).alias("chance")
+    # A move without any chance from each node to itself keeps the nodes that nothing links to, and their pieces.
+    stays = sources.withColumns({"next_id": F.col("id"), "piece": F.lit(0), "chance": F.lit(0.0)}).drop("source")
+    return links.select("id", "next_id", piece, chance).unionByName(stays, allowMissingColumns=True)
 
 
 def _advance(visits: DataFrame, moves: DataFrame) -> DataFrame:
+    piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
     target, arrivals = F.col("next_id").alias("id"), (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits")
     for _ in range(_STEPS_PER_PASS):
-        visits = look_up(moves, visits, ["id"], "inner").groupBy(target).agg(arrivals)
+        arriving = moves.join(visits.select("id", piece, "visits"), ["id", "piece"])
+        visits = arriving.groupBy(target).agg(F.max("pieces").alias("pieces"), arrivals)
     return visits

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -33,46 +30,25 @@ def drop_repeats_by_day(events: DataFrame, events_per_file: int = 1_000_000) ->
     """``drop_repeats`` in a shuffle that also arranges the events for a table by day, so whole rows move only once.
 
     A pass over two narrow columns sizes the days. Each is then dealt by event id into files of at most
-    ``events_per_file``, or of a core's share of all events if that is less. Should the copies of one event overflow
-    such a file, repeats are dropped beforehand.
+    ``events_per_file``, or of a core's share of all events if that is less. The same pass names the hot events, whose
+    copies alone would fill a file. There are no more of them than files, and their copies are thinned out first.
     """
-    watched_share = min(_SIGHTINGS_PER_FILE / events_per_file, 1.0)
-    days = _day_sizes(events, watched_share)
+    days = _day_sizes(events, watched_share=min(_SIGHTINGS_PER_FILE / events_per_file, 1.0))
+    is_hot = F.col("event_id").isin([event_id for day in days for event_id in day.hot_ids])
+    events = events.where(~is_hot).union(drop_repeats(events.where(is_hot)))
+
     cores = events.sparkSession.sparkContext.defaultParallelism
     file_size = min(events_per_file, sum(day.rows for day in days) / cores)
-    if any(day.sightings > max(file_size * watched_share, 1) for day in days):
-        events = drop_repeats(events)
-
     busy = [(day.event_date, math.ceil(day.rows / file_size)) for day in days if day.rows > file_size]
-    files = F.lit(1)
-    if busy:
-        files_by_day = F.create_map(*(F.lit(value) for entry in busy for value in entry))
-        files = F.coalesce(files_by_day[F.col("event_date")], files)
+    files_by_day = F.create_map(*(F.lit(value) for entry in busy for value in entry)).cast("map<date, int>")
+    files = F.coalesce(files_by_day[F.col("event_date")], F.lit(1))
     dealt = events.withColumn("_file", F.pmod(F.xxhash64("event_id"), files))
     return drop_repeats(dealt.repartition("event_date", "_file"), "event_date", "_file").drop("_file")
 
 
-def first_arrivals(stream: DataFrame, *columns: Column | str) -> DataFrame:
-    """``distinct_events`` for a stream: each event the first time that it comes.
-
-    Spark's streaming deduplication shuffles every copy to one task, so copies are first dropped within each Arrow
-    batch. They also share ``exported_at``, which lets a watermark on that column end their state.
-    """
-
-    def drop_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch["event_id"].to_numpy(), return_index=True)
-            yield batch.take(firsts)
-
-    identity = ["event_id", "exported_at"]
-    rows = stream.select(*identity, *columns)
-    return rows.mapInArrow(drop_near_copies, rows.schema).dropDuplicates(identity).drop("exported_at")
-
-
 def _day_sizes(events: DataFrame, watched_share: float) -> list[Row]:
-    """The ``rows`` of each day, and the most ``sightings`` that one event has among a random share of them."""
+    """The ``rows`` of each day, and the ``hot_ids`` that are often sighted among a random share of them."""
     watched = events.withColumn("watched_id", F.when(F.rand(seed=0) < watched_share, F.col("event_id")))
-    per_id = watched.groupBy("event_date", "watched_id")
-    per_id = per_id.agg(F.count("*").alias("rows"), F.count("watched_id").alias("sightings"))
-    per_day = per_id.groupBy("event_date")
-    return per_day.agg(F.sum("rows").alias("rows"), F.max("sightings").alias("sightings")).collect()
+    per_id = watched.groupBy("event_date", "watched_id").agg(F.count("*").alias("rows"))
+    hot_ids = F.collect_list(F.when(F.col("rows") > _SIGHTINGS_PER_FILE, F.col("watched_id")))
+    return per_id.groupBy("event_date").agg(F.sum("rows").alias("rows"), hot_ids.alias("hot_ids")).collect()

@@ -1,9 +1,8 @@
 """Aggregating events that may be repeated, for groups of any size.
 
-Dropping the repeats first would shuffle every event, and then shuffle it again by its group. Here a group is cut
-into blocks of neighbouring event ids instead. Copies share a block, so a set of ids counts a block exactly, and no
-set can outgrow its block. An ordinary session fills one block and crosses the network as one row. A stuck session
-fills many, which are spread over the cluster and merged afterwards.
+Dropping the repeats first would shuffle every event, and then shuffle it again by its group. But repeats cannot change
+a first, last, smallest or greatest value, so those are aggregated straight from the scan, and a group of any size
+leaves each task as one row. Only the events that are counted or summed are deduplicated, as a few narrow columns.
 """
 
 from __future__ import annotations
@@ -15,11 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import as_column, named
-from clickweave.functions.ordering import first_row, last_row
+from clickweave.functions.measures import total
+from clickweave.functions.ordering import ordered_row
 from clickweave.sources.scratch import materialize
 
-BLOCK_BITS = 18
-
 # Spark sorts by the first grouping column alone as long as it differs, so the most varied one should lead.
 _MOST_VARIED_KEYS = ("session_id", "user_pseudo_id", "transaction_id")
 
@@ -28,56 +26,79 @@ _MOST_VARIED_KEYS = ("session_id", "user_pseudo_id", "transaction_id")
 class Measure:
     """One aggregate and the result columns that are read from it."""
 
-    aggregate: Column
-    """Its value for events without repeats."""
-    merge: Callable[[Column], Column]
-    """The aggregate that combines the values of blocks."""
+    term: Column
+    """What one event contributes, or null."""
+    combine: Callable[[Column], Column]
+    """The aggregate of the terms. Except in ``count_values``, it also merges the values of parts of a group."""
     results: Callable[[Column], list[Column]]
     """The named columns, given the group's value."""
-    per_block: Column | None = None
-    """Its value for one block with repeats; not needed if repeats cannot change ``aggregate``."""
-    block_key: Column | None = None
-    """A further column by which blocks must be cut."""
+    minds_repeats: bool = False
 
 
 def summarize(
     events: DataFrame, keys: Sequence[str], measures: Sequence[Measure], has_repeats: bool = True
 ) -> DataFrame:
     """One row per group, in which each event counts once. Events known to be distinct take a single shuffle."""
-    if has_repeats and any(measure.per_block is not None for measure in measures):
-        return _merge_blocks(_blocks(events, keys, measures, has_repeats), keys, measures)
-    return _grouped(events, keys, [column for measure in measures for column in measure.results(measure.aggregate)])
+    return finish(merge_values(_terms(events, keys, measures, has_repeats), keys, measures), keys, measures)
 
 
 def summarize_each(
     events: DataFrame, grains: Sequence[Sequence[str]], measures: Sequence[Measure], has_repeats: bool = True
 ) -> list[DataFrame]:
-    """``summarize`` for several lists of keys, from one pass over the events."""
+    """``summarize`` for several lists of keys, from one aggregation of the events."""
     all_keys = list(dict.fromkeys(key for keys in grains for key in keys))
-    blocks = materialize(_blocks(events, all_keys, measures, has_repeats), "blocks")
-    return [_merge_blocks(blocks, keys, measures) for keys in grains]
+    finest = materialize(group_values(events, all_keys, measures, has_repeats), "summary")
+    merged = (finest if len(keys) == len(all_keys) else merge_values(finest, keys, measures) for keys in grains)
+    return [finish(values, keys, measures) for values, keys in zip(merged, grains)]
+
+
+def group_values(
+    events: DataFrame, keys: Sequence[str], measures: Sequence[Measure], has_repeats: bool = True
+) -> DataFrame:
+    """The keys and ``value_columns`` of each group. Unlike results, these can be stored and merged later."""
+    return merge_values(_terms(events, keys, measures, has_repeats), keys, measures)
+
+
+def merge_values(values: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """Combine the values of rows that have the same keys and come from different events."""
+    if not measures:
+        return values.select(*keys).distinct()
+    combined = (measure.combine(F.col(name)).alias(name) for name, measure in _by_column(measures).items())
+    grouping = dict.fromkeys([*(key for key in _MOST_VARIED_KEYS if key in keys), *keys])
+    return values.groupBy(*grouping).agg(*combined)
+
+
+def finish(values: DataFrame, kept: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """The columns ``kept``, followed by the results that the values stand for."""
+    results = (measure.results(F.col(name)) for name, measure in _by_column(measures).items())
+    return values.select(*map(named, kept), *(column for columns in results for column in columns))
+
+
+def value_columns(measures: Sequence[Measure]) -> list[str]:
+    """The names under which ``group_values`` holds the measures."""
+    return [f"_value_{place}" for place in range(len(measures))]
 
 
 def smallest(name: str, value: Column | str) -> Measure:
     """The smallest value that is not null."""
-    return Measure(F.min(value), F.min, _as(name))
+    return Measure(as_column(value), F.min, _as(name))
 
 
 def greatest(name: str, value: Column | str) -> Measure:
     """The greatest value that is not null."""
-    return Measure(F.max(value), F.max, _as(name))
+    return Measure(as_column(value), F.max, _as(name))
 
 
 def first_event(
     fields: Mapping[str, Column | str], where: Column | None = None, otherwise: Mapping[str, str] | None = None
 ) -> Measure:
     """Fields of the first event that satisfies ``where``, nulls included. ``otherwise`` applies if none does."""
-    return Measure(first_row(*_numbered(fields), where=where), F.min, _fields(list(fields), otherwise or {}))
+    return Measure(ordered_row(_numbered(fields), where), F.min, _fields(list(fields), otherwise or {}))
 
 
 def last_event(fields: Mapping[str, Column | str], where: Column | None = None) -> Measure:
     """Fields of the last event that satisfies ``where``, nulls included."""
-    return Measure(last_row(*_numbered(fields), where=where), F.max, _fields(list(fields), {}))
+    return Measure(ordered_row(_numbered(fields), where), F.max, _fields(list(fields), {}))
 
 
 def first_known(name: str, value: Column | str) -> Measure:
@@ -92,49 +113,31 @@ def last_known(name: str, value: Column | str) -> Measure:
 
 def count_events(name: str, where: Column) -> Measure:
     """The number of events that satisfy ``where``."""
-    ids = F.collect_set(F.when(where, F.col("event_id")))
-    return Measure(F.count_if(where), F.sum, _as(name), per_block=F.size(ids))
+    return Measure(F.when(where, F.lit(1).cast("long")), total, _as(name), minds_repeats=True)
 
 
 def sum_events(name: str, value: Column | str) -> Measure:
     """The sum of a double over the events; null if it is null in all."""
-    value = as_column(value)
-    values = F.collect_set(F.when(value.isNotNull(), F.struct("event_id", value.alias("value"))))["value"]
-    per_block = F.aggregate(values, F.lit(None).cast("double"), lambda so_far, term: F.coalesce(so_far + term, term))
-    return Measure(F.sum(value), F.sum, _as(name), per_block=per_block)
+    return Measure(as_column(value), F.sum, _as(name), minds_repeats=True)
 
 
 def count_values(name: str, column: str) -> Measure:
-    """The number of distinct values that are not null."""
-    return Measure(F.count_distinct(column), F.count_distinct, _as(name), F.max(column), block_key=F.col(column))
-
-
-def _blocks(events: DataFrame, keys: Sequence[str], measures: Sequence[Measure], has_repeats: bool) -> DataFrame:
-    def block_value(measure: Measure) -> Column:
-        is_special = measure.per_block is not None and (has_repeats or measure.block_key is not None)
-        return measure.per_block if is_special else measure.aggregate
-
-    cuts = [measure.block_key for measure in measures if measure.block_key is not None]
-    if has_repeats:
-        cuts.append(F.shiftright("event_id", BLOCK_BITS).alias("_block"))
-    values = [block_value(measure).alias(f"_measure_{place}") for place, measure in enumerate(measures)]
-    return events.groupBy(*_most_varied_first(keys), *cuts).agg(*values).drop("_block")
-
-
-def _merge_blocks(blocks: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
-    merged = (measure.results(measure.merge(F.col(f"_measure_{place}"))) for place, measure in enumerate(measures))
-    return _grouped(blocks, keys, [column for columns in merged for column in columns])
+    """The number of distinct values that are not null. Only ``summarize`` takes it, since it cannot be merged."""
+    return Measure(F.col(column), F.count_distinct, _as(name))
 
 
-def _grouped(rows: DataFrame, keys: Sequence[str], results: Sequence[Column]) -> DataFrame:
-    if not results:
-        return rows.select(*keys).distinct()
-    groups = rows.groupBy(*_most_varied_first(keys)).agg(*results)
-    return groups.select(*keys, *map(named, groups.columns[len(keys) :]))
+def _terms(events: DataFrame, keys: Sequence[str], measures: Sequence[Measure], has_repeats: bool) -> DataFrame:
+    terms = {name: measure.term.alias(name) for name, measure in _by_column(measures).items()}
+    counted = [name for name, measure in _by_column(measures).items() if has_repeats and measure.minds_repeats]
+    if not counted:
+        return events.select(*keys, *terms.values())
+    once = events.select("event_id", *keys, *map(terms.pop, counted))
+    once = once.dropna(how="all", subset=counted).distinct().drop("event_id")
+    return events.select(*keys, *terms.values()).unionByName(once, allowMissingColumns=True)
 
 
-def _most_varied_first(keys: Sequence[str]) -> list[str]:
-    return list(dict.fromkeys([*(key for key in _MOST_VARIED_KEYS if key in keys), *keys]))
+def _by_column(measures: Sequence[Measure]) -> dict[str, Measure]:
+    return dict(zip(value_columns(measures), measures))
 
 
 def _numbered(fields: Mapping[str, Column | str]) -> list[Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +19,21 @@ def is_entrance() -> Column:
     return parameter("entrances", "int_value") == 1
 
 
-def page_facts(events: DataFrame) -> DataFrame:
-    """Views, their distinct clients, entrances and purchases by URL, export day and UTC hour."""
+def page_facts(events: DataFrame, conversion_events: Sequence[str] = ("purchase",)) -> DataFrame:
+    """Views, their distinct clients, entrances and a count of each conversion event by URL, export day and UTC hour."""
     hits = distinct_events(
-        events.where(is_event("page_view", "purchase")),
+        events.where(is_event("page_view", *conversion_events)),
         *CLIENT,
         "page_location",
         "event_date",
+        "event_name",
         utc_hour(F.col("event_timestamp")).alias("hour"),
-        is_event("page_view").alias("is_view"),
         is_entrance().alias("is_entrance"),
     )
-    is_view = F.col("is_view")
+    is_view = is_event("page_view")
     return hits.groupBy("page_location", "event_date", "hour").agg(
         F.count_if(is_view).alias("page_views"),
         F.count_distinct("stream_id", F.when(is_view, F.col("user_pseudo_id"))).alias("clients"),
         F.count_if(is_view & F.col("is_entrance")).alias("entrances"),
-        F.count_if(~is_view).alias("purchase_count"),
+        *(F.count_if(is_event(name)).alias(f"{name}_count") for name in conversion_events),
     )

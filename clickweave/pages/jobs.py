@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickweave import presets
+from clickweave.clients.dimensions import user_dim
 from clickweave.events.staging import read_events
+from clickweave.functions.columns import is_event, named
+from clickweave.keys import CLIENT
+from clickweave.operators.summaries import count_events
 from clickweave.pages import facts, navigation
 from clickweave.settings import DEFAULTS, Settings
 from clickweave.sources.scratch import output_path
@@ -12,13 +18,28 @@ from clickweave.sources.tables import write_table
 
 
 def page_facts(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = presets.PURCHASES, output_dir: str | None = None
 ) -> DataFrame:
-    """Store views, clients, entrances and purchases by URL, date and hour."""
-    pages = facts.page_facts(read_events(spark, data_dir, settings))
+    """Store views, clients, entrances and conversions by URL, date and hour."""
+    pages = facts.page_facts(read_events(spark, data_dir, settings), settings.conversion_events)
     return write_table(pages, output_path(spark, output_dir, "page_facts"), ["event_date"])
 
 
+def page_user_conversions(
+    spark: SparkSession, data_dir: str, settings: Settings = presets.ALL_CONVERSIONS, output_dir: str | None = None
+) -> DataFrame:
+    """Store the page facts and the user dimension with a count of each conversion event. Returns those counts."""
+    pages = page_facts(spark, data_dir, settings, output_dir)
+    views = count_events("page_views", is_event("page_view"))
+    users = user_dim(read_events(spark, data_dir, settings), settings, views)
+    users = write_table(users, output_path(spark, output_dir, "user_dim"))
+
+    counts = ["page_views", *(named(f"{name}_count") for name in settings.conversion_events)]
+    pages = pages.select(F.lit("page").alias("level"), "page_location", "event_date", "hour", *counts)
+    both = pages.unionByName(users.select(F.lit("user").alias("level"), *CLIENT, *counts), allowMissingColumns=True)
+    return both.select("level", "page_location", "event_date", "hour", *CLIENT, *counts)
+
+
 def page_transitions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How visitors move from page to page within sessions, and where they leave."""
     return navigation.transitions(navigation.page_moves(read_events(spark, data_dir, settings)))

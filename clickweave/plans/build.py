@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import dataclasses
 import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.ads import reports
 from clickweave.ads.claims import claim_tables, daily_claims
 from clickweave.ads.names import AdNames
+from clickweave.ads.reports import REPORTS, cost_tables, paid_inputs
 from clickweave.attribution import last_touch
-from clickweave.events.staging import flatten_events, stage_events
+from clickweave.events.staging import STAGING_OPTIONS, flatten_events, stage_events
 from clickweave.sessions import tables
 from clickweave.sessions.mart import session_mart, with_names
 from clickweave.settings import Settings
@@ -26,26 +25,26 @@ from clickweave.sources.tables import open_table, write_table
 logger = logging.getLogger(__name__)
 
 _STAMP_FILE = "_BUILT_FROM"
-_REPORTS = {"ad": reports.ad_report, "campaign": reports.campaign_report}
+_MART_OPTIONS = ("conversions_field", "landing_url_parameters", "anchored_url_parameters")
 
 
 class MartBuild:
     """A build that can be stopped at any point and started again.
 
-    A table is stamped only once it is complete, with a digest of the settings and the input files. A run keeps the
-    tables that carry its own stamp and builds all others, so neither a half-written nor an outdated one survives.
+    A table is stamped only once it is complete, with a digest of its own settings and of the stamps of its parents.
+    That of an input covers all its files. A run keeps the tables whose stamp still holds and builds all others, so
+    neither a half-written nor an outdated one survives, and new cost leaves the events and sessions alone.
     """
 
     def __init__(self, spark: SparkSession, settings: Settings, input_dir: str, output_dir: str) -> None:
         """Check the inputs and the settings against them. Nothing is written yet."""
         self.spark, self.settings, self.output_dir = spark, settings, output_dir
-        self.inputs = {table: read_input(spark, input_dir, table) for table in _input_tables(settings)}
+        needed = paid_inputs(settings) if settings.maps_names else ["web_events"]
+        # Files are listed for their stamps first: one that changes after that is noticed by the next run.
+        self._stamps = {table: _input_stamp(spark, input_path(input_dir, table)) for table in needed}
+        self.inputs = {table: read_input(spark, input_dir, table) for table in needed}
         # Planning the mart is what finds a conversions field that does not exist.
         session_mart(tables.summarize_sessions(flatten_events(self.inputs["web_events"], settings), settings), settings)
-
-        state = [files.fingerprint(spark, input_path(input_dir, table)) for table in self.inputs]
-        state.append(repr(dataclasses.replace(settings, full_refresh=False)))
-        self.stamp = hashlib.sha256("\n".join(state).encode()).hexdigest()
         self.tables: dict[str, DataFrame] = {}
 
     def run(self) -> dict[str, DataFrame]:
@@ -71,13 +70,13 @@ class MartBuild:
         found = AdNames.from_report(self.inputs["ad_report"], self.settings.latest_names_only)
         names = AdNames.from_table(self._store("ad_name_mappings", found.as_table))
         self._store("sessions_mart_mapped", lambda: with_names(self._mart, names), "session_start_date")
-        for level in _REPORTS:
+        for level in REPORTS:
             self._store(f"{level}_report_enriched", partial(self._report, level, names), "date_day")
 
     def _report(self, level: str, names: AdNames) -> DataFrame:
         cost = self.inputs[f"{level}_report"]
         claims = daily_claims([self.inputs[table] for table in claim_tables(level, self.settings)], f"{level}_id")
-        return _REPORTS[level](cost, claims, self._mart, self._attributed, names, self.settings)
+        return REPORTS[level](cost, claims, self._mart, self._attributed, names, self.settings)
 
     # Several tables share the next steps. Each runs at most once, and not at all if those tables are up to date.
 
@@ -95,10 +94,14 @@ class MartBuild:
         return materialize(last_touch.attribute(self._summaries.days, self.settings.lookback_days), "attributed")
 
     def _store(self, name: str, rows: Callable[[], DataFrame], *partition_by: str, arranged: bool = False) -> DataFrame:
+        parents, options = _lineage(self.settings)[name]
+        origin = [self.settings.describe(options), *(self._stamps[parent] for parent in parents)]
+        stamp = self._stamps[name] = hashlib.sha256("\n".join(origin).encode()).hexdigest()
+
         path = f"{self.output_dir}/{name}"
         stamp_path = f"{path}/{_STAMP_FILE}"
         found_stamp = files.read_text(self.spark, stamp_path)
-        if found_stamp == self.stamp and not self.settings.full_refresh:
+        if found_stamp == stamp and not self.settings.full_refresh:
             logger.info("%s is up to date", name)
             self.tables[name] = open_table(self.spark, path)
         else:
@@ -106,10 +109,31 @@ class MartBuild:
             if found_stamp:
                 files.write_text(self.spark, stamp_path, "")
             self.tables[name] = write_table(rows(), path, partition_by, arranged)
-            files.write_text(self.spark, stamp_path, self.stamp)
+            files.write_text(self.spark, stamp_path, stamp)
         return self.tables[name]
 
 
-def _input_tables(settings: Settings) -> list[str]:
-    paid = ["ad_report", "campaign_report", *claim_tables("ad", settings), *claim_tables("campaign", settings)]
-    return ["web_events", *(paid if settings.maps_names else ())]
+def _input_stamp(spark: SparkSession, path: str) -> str:
+    return files.fingerprint(spark, path) if files.exists(spark, path) else "missing"
+
+
+def _lineage(settings: Settings) -> dict[str, tuple[Sequence[str], Sequence[str]]]:
+    """For each table, the tables that its rows follow from and the settings that it adds to theirs."""
+    staged, sessions = ["staged_events"], ["session_facts", "session_dim"]
+    site = ["sessions_mart_mapped", "last_non_direct_daily"]
+    return {
+        "staged_events": (["web_events"], ["start_date", *STAGING_OPTIONS]),
+        "session_facts": (staged, ["conversion_events"]),
+        "session_dim": (staged, ["derived_session_properties"]),
+        "session_facts_daily": (staged, []),
+        "session_dim_daily": (staged, ["derived_session_properties"]),
+        "last_non_direct_daily": (staged, ["lookback_days"]),
+        "sessions_mart": (sessions, _MART_OPTIONS),
+        "ad_name_mappings": (["ad_report"], ["latest_names_only"]),
+        "sessions_mart_mapped": ([*sessions, "ad_name_mappings"], _MART_OPTIONS),
+        "ad_report_enriched": ([*site, *cost_tables("ad", settings)], ["excluded_hosts"]),
+        "campaign_report_enriched": (
+            [*site, *cost_tables("campaign", settings)],
+            ["excluded_hosts", "keep_site_only_campaign_days"],
+        ),
+    }

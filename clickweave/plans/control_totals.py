@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.measures import total
@@ -10,6 +13,13 @@ from clickweave.keys import CLIENT
 from clickweave.operators.lookups import look_up
 from clickweave.sessions.acquisition import events_per_source
 from clickweave.sessions.channels import category_per_source
+from clickweave.sources.tables import open_table
+
+
+def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows in each table."""
+    count = F.count("*").alias("row_count")
+    return reduce(DataFrame.union, (rows.agg(F.lit(name).alias("table_name"), count) for name, rows in tables.items()))
 
 
 def day_counts(events: DataFrame) -> DataFrame:
@@ -33,6 +43,26 @@ def property_day_counts(combined: DataFrame) -> DataFrame:
     )
 
 
+def property_day_loads(events: DataFrame) -> DataFrame:
+    """Events, clients and entries of the events' lists per property and day, with the kind of run that loaded it."""
+    return events.groupBy("property_id", "event_date", "loaded_by").agg(
+        F.count("*").alias("events"),
+        F.count_distinct(*CLIENT).alias("clients"),
+        total(F.array_size("event_params.key")).alias("param_entries"),
+        total(F.array_size("items.quantity")).alias("item_entries"),
+    )
+
+
+def client_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored clients, each with its numbers of stored events, session days and page views."""
+    names = ("client_dim", "staged_events", "session_facts_daily")
+    clients, events, days = (open_table(spark, f"{folder}/{name}") for name in names)
+    events = events.groupBy(*CLIENT).agg(F.count("*").alias("events"))
+    days = days.groupBy(*CLIENT).agg(F.count("*").alias("session_days"), F.sum("count_pageviews").alias("page_views"))
+    counted = clients.join(events, list(CLIENT), "left").join(days, list(CLIENT), "left")
+    return counted.fillna(0, ["events", "session_days", "page_views"])
+
+
 def category_coverage(events: DataFrame, categories: DataFrame) -> DataFrame:
     """Each source of the events with their number, whether it is listed, and its category."""
     listed = category_per_source(categories).withColumn("listed", F.lit(True))

@@ -3,40 +3,60 @@
 from __future__ import annotations
 
 import dataclasses
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave import presets
-from clickweave.ads.site_results import last_non_direct_rollup
-from clickweave.attribution.last_touch import attribute_stored
-from clickweave.events.staging import from_start_date, read_events
-from clickweave.plans import control_totals, refresh
+from clickweave.ads.reports import both_reports, paid_inputs
+from clickweave.events.jobs import staged_events
+from clickweave.events.staging import MAIN_COLUMNS, from_start_date, read_events
+from clickweave.functions.columns import named
+from clickweave.keys import CLIENT
+from clickweave.operators.lookups import look_up
+from clickweave.plans import backfill, control_totals, daily_tables, erasure, event_loads
 from clickweave.plans.build import MartBuild
+from clickweave.plans.paid_reports import PaidReportRefresh
 from clickweave.plans.session_merge import merge_export_batches
+from clickweave.plans.stored_models import build_model
+from clickweave.sessions.channels import Channels
 from clickweave.settings import DEFAULTS, Settings, SettingsError
 from clickweave.sources.category_file import read_category_file
 from clickweave.sources.inputs import read_input
 from clickweave.sources.properties import read_properties
-from clickweave.sources.scratch import output_path, scratch_folder
-from clickweave.sources.tables import open_table, write_table
-
-_DAILY_TABLES = ("session_facts_daily", "session_dim_daily")
+from clickweave.sources.scratch import output_folder, output_path
+from clickweave.sources.tables import write_table
 
 
 def marts_full_build(
     spark: SparkSession, data_dir: str, settings: Settings = presets.MAPPED_NAMES, output_dir: str | None = None
 ) -> DataFrame:
-    """Build everything from the raw export to the three marts, going on where a stopped run left off.
+    """Build everything from the raw export to the three marts, keeping the tables that are still up to date.
 
     Returns the number of rows in each stored table.
     """
-    stored = MartBuild(spark, settings, data_dir, output_dir or scratch_folder(spark, "output")).run()
-    counts = [
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in stored.items()
-    ]
-    return reduce(DataFrame.union, counts)
+    return control_totals.row_counts(MartBuild(spark, settings, data_dir, output_folder(spark, output_dir)).run())
+
+
+def build_stored_models(spark: SparkSession, data_dir: str, settings: Settings = presets.STORED_MODELS) -> DataFrame:
+    """Build the listed ``models`` from the tables that earlier runs stored in the input folder, and beside them."""
+    if not settings.models:
+        raise SettingsError("this job needs models")
+    return control_totals.row_counts({name: build_model(spark, data_dir, name, settings) for name in settings.models})
+
+
+def models_from_staged_events(
+    spark: SparkSession, data_dir: str, settings: Settings = presets.WITHOUT_CLICK_IDS, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the staged events without click ids, then build the session and client models from stored tables alone.
+
+    Returns the session mart with the first and last page of each session's client.
+    """
+    folder = output_folder(spark, output_dir)
+    staged_events(spark, data_dir, settings, folder)
+    stored = {name: build_model(spark, folder, name, settings) for name in presets.STORED_MODELS.models}
+    pages = stored["client_dim"].select(*CLIENT, "first_page_location", "last_page_location")
+    return look_up(stored["sessions_mart"], pages, CLIENT)
 
 
 def load_event_shards(
@@ -52,20 +72,27 @@ def load_event_shards(
 def refresh_event_shards(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the daily shards or, if the event table exists, only those of the last days."""
+    """Load the daily shards or, if the event table exists, only those of the last days and of any missed ones."""
     path = output_path(spark, output_dir, "web_events.parquet")
-    return control_totals.day_counts(refresh.refresh_from_shards(spark, data_dir, path, settings))
+    return control_totals.day_counts(event_loads.refresh_from_shards(spark, data_dir, path, settings))
 
 
 def combine_properties(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Copy the exports ``property_<id>`` of a folder into one event table, or refresh its last days."""
-    if not settings.property_ids:
-        raise SettingsError("this job needs property_ids")
-    exports = from_start_date(read_properties(spark, data_dir, settings.property_ids), settings)
+    exports = from_start_date(read_properties(spark, data_dir, settings.required_property_ids()), settings)
     path = output_path(spark, output_dir, "web_events.parquet")
-    return control_totals.property_day_counts(refresh.refresh_combined_export(exports, path, settings))
+    return control_totals.property_day_counts(event_loads.refresh_combined_export(exports, path, settings))
+
+
+def load_property_shards(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Load the shards ``property_<id>/events_YYYYMMDD`` into one event table, or refresh each property's last days."""
+    settings.required_property_ids()
+    path = output_path(spark, output_dir, "web_events.parquet")
+    return control_totals.property_day_loads(event_loads.refresh_from_property_shards(spark, data_dir, path, settings))
 
 
 def load_source_categories(
@@ -85,36 +112,61 @@ def refresh_events(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Load the event table or, if it exists, reprocess only its last days."""
-    raw = from_start_date(read_input(spark, data_dir, "web_events"), settings)
-    return refresh.refresh_events(raw, output_path(spark, output_dir, "events"), settings)
+    path = output_path(spark, output_dir, "events")
+    return event_loads.refresh_events(_raw_events(spark, data_dir, settings), path, settings)
+
+
+def refresh_staged_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the staged events, daily traffic sources and daily conversions together, from their last days on."""
+    raw, channels = _raw_events(spark, data_dir, settings), Channels.read(spark, data_dir, settings)
+    return daily_tables.refresh_staged_tables(raw, channels, output_folder(spark, output_dir), settings)
+
+
+def backfill_staged_events(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+) -> DataFrame:
+    """Stage the days that are missing, or were staged with other parameters, in a run that can be resumed.
+
+    Returns the main columns of the stored events, and their default parameters.
+    """
+    path = output_path(spark, output_dir, "staged_events")
+    stored = backfill.backfill_staged_events(read_input(spark, data_dir, "web_events"), path, settings)
+    columns = dict.fromkeys((*MAIN_COLUMNS, *(spec.column for spec in settings.default_parameters)))
+    return stored.select(*map(named, columns))
 
 
 def refresh_session_days(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Build the daily session facts and dimension or, if they exist, only their last days. Returns them joined."""
-    paths = [output_path(spark, output_dir, table) for table in _DAILY_TABLES]
-    return refresh.refresh_session_days(read_events(spark, data_dir, settings), *paths, settings)
+    events = read_events(spark, data_dir, settings)
+    return daily_tables.refresh_session_days(events, output_folder(spark, output_dir), settings)
 
 
 def refresh_last_non_direct(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Build the last non-direct touches or, if they exist, only their last days, still with the whole lookback."""
-    path = output_path(spark, output_dir, "last_non_direct_daily")
-    return refresh.refresh_last_non_direct(read_events(spark, data_dir, settings), path, settings)
+    events = read_events(spark, data_dir, settings)
+    return daily_tables.refresh_last_non_direct(events, output_folder(spark, output_dir), settings)
 
 
 def refresh_campaign_attribution(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
-    """The nightly run: refresh the three daily tables, then store purchases by day and campaign from them alone."""
-    output_dir = output_dir or scratch_folder(spark, "output")
-    refresh_session_days(spark, data_dir, settings, output_dir)
-    touches = refresh_last_non_direct(spark, data_dir, settings, output_dir)
-    facts, dim = (open_table(spark, output_path(spark, output_dir, table)) for table in _DAILY_TABLES)
-    rollup = last_non_direct_rollup(attribute_stored(facts, dim, touches), settings)
-    return write_table(rollup, output_path(spark, output_dir, "campaign_last_non_direct_rollup"))
+    """The nightly run: refresh the last days of the daily session tables, and of the purchases by day and campaign."""
+    events = read_events(spark, data_dir, settings)
+    return daily_tables.refresh_campaign_attribution(events, output_folder(spark, output_dir), settings)
+
+
+def refresh_paid_reports(
+    spark: SparkSession, data_dir: str, settings: Settings = presets.MAPPED_NAMES, output_dir: str | None = None
+) -> DataFrame:
+    """Keep both paid reports equal to a rebuild, rewriting only the days that new cost, events or names bear on."""
+    inputs = {table: read_input(spark, data_dir, table) for table in paid_inputs(settings)}
+    return both_reports(PaidReportRefresh(inputs, output_folder(spark, output_dir), settings).run())
 
 
 def merge_session_facts(
@@ -123,3 +175,18 @@ def merge_session_facts(
     """Keep the session facts current by merging the export batches that they do not hold yet."""
     path = output_path(spark, output_dir, "merged_session_facts")
     return merge_export_batches(read_events(spark, data_dir, settings), path, settings)
+
+
+def erase_members(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Erase the members in ``erasure_requests`` from the events, session days and clients of the output folder.
+
+    Returns the remaining clients with their numbers of events, session days and page views.
+    """
+    if output_dir is None:
+        raise SettingsError("this job needs the output folder that holds the tables")
+    erasure.erase_members(read_input(spark, data_dir, "erasure_requests"), output_dir)
+    return control_totals.client_counts(spark, output_dir)
+
+
+def _raw_events(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return from_start_date(read_input(spark, data_dir, "web_events"), settings)

@@ -1,110 +1,110 @@
-"""Date-partitioned tables that are built in full once, and from then on have only their last days replaced.
+"""Which days a run replaces in tables that are built in full once, and from then on only at their end.
 
-Replacing a few days takes in the rows that were exported late. Every step can be repeated after a stop.
+Replacing a few days takes in the rows that were exported late. A run notes its first day before it writes anything,
+so if it stops, the next one starts there again however far the tables seem to have come.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickweave.attribution.last_touch import last_non_direct
-from clickweave.events.staging import latest_day
-from clickweave.functions.times import DAY
-from clickweave.keys import SESSION_DAY
-from clickweave.operators.repeats import drop_repeats_by_day
-from clickweave.sessions.tables import session_dim_daily, session_facts_daily, summarize_session_days
-from clickweave.settings import DEFAULTS, Settings
-from clickweave.sources.scratch import materialize
-from clickweave.sources.shards import find_shards, read_shards
-from clickweave.sources.tables import is_written, replace_days, write_table
+from clickweave.settings import Settings
+from clickweave.sources import files
+from clickweave.sources.tables import is_written, replace_days, stored_days, write_table
+
+_UNFINISHED_FILE = "_UNFINISHED.json"
+
+
+class DailyTable(NamedTuple):
+    """A stored table whose first partition column is a day."""
+
+    path: str
+    partition_by: Sequence[str]
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """The export days that a run works on, or None for all."""
+    """The days that a run works on, or None for all."""
 
-    days: Sequence[dt.date] | None
-
-    @classmethod
-    def plan(cls, events: DataFrame, settings: Settings, *paths: str) -> Refresh:
-        """The last days of ``events``, or all if one of the tables needs a full build."""
-        if needs_full_build(events.sparkSession, settings, *paths):
-            return cls(None)
-        return cls(settings.recent_days(latest_day(events)))
+    days: Collection[dt.date] | None
 
     @property
     def is_full(self) -> bool:
         return self.days is None
 
-    def select(self, events: DataFrame) -> DataFrame:
-        """The events of these days. The filter reaches the scan, which skips the files of other days."""
-        return events if self.is_full else events.where(F.col("event_date").isin(self.days))
-
-    def store(self, rows: DataFrame, path: str, *partition_by: str, arranged: bool = False) -> DataFrame:
-        """Replace these days of the table, and return all of it. The day is the first partition column."""
-        if self.is_full:
-            return write_table(rows, path, partition_by, arranged)
-        return replace_days(rows, path, partition_by, self.days, arranged)
-
-
-def needs_full_build(spark: SparkSession, settings: Settings, *paths: str) -> bool:
-    """Whether a full build is asked for, or has never finished at one of the paths."""
+    def loaded_by(self) -> Column:
+        """The kind of this run, as a column."""
+        return F.lit("full" if self.is_full else "incremental")
+
+    def select(self, rows: DataFrame, day_column: str = "event_date") -> DataFrame:
+        """The rows of these days. The filter reaches the scan, which skips the files of other days."""
+        return rows if self.is_full else rows.where(F.col(day_column).isin(sorted(self.days)))
+
+    def store(self, rows: DataFrame, table: DailyTable, arranged: bool = False) -> DataFrame:
+        """Replace these days of the table, and return all of it."""
+        return write_table(rows, *table, arranged) if self.is_full else replace_days(rows, *table, self.days, arranged)
+
+
+@contextmanager
+def refreshing(
+    spark: SparkSession,
+    tables: Sequence[DailyTable],
+    export_days: Callable[[], Collection[dt.date]],
+    settings: Settings,
+    from_stored: bool = False,
+    sparse: Sequence[DailyTable] = (),
+) -> Iterator[Refresh]:
+    """Plan the refresh of ``tables``, which the block then carries out.
+
+    It covers the export's last ``incremental_days``. After a pause, when the first table ends before those, it goes
+    back to that table's own last days instead, and so leaves no gap. With ``from_stored`` it always does. It also
+    covers all days after the end of each other table, except for the ``sparse`` ones, in which days may have no rows.
+    """
+    if needs_full_build(spark, settings, [*tables, *sparse]):
+        yield Refresh(None)
+        return
+    exported, stored = set(export_days()), [set(stored_days(spark, *table).values()) for table in tables]
+    if not exported:
+        yield Refresh(())
+        return
+
+    first = first_of_last_days(max(exported), settings)
+    if settings.catch_up:
+        last_stored = max(stored[0], default=None)
+        if from_stored or last_stored is None or last_stored < first:
+            first = first_of_last_days(last_stored, settings)
+        first = min([first, *(max(days) + dt.timedelta(days=1) for days in stored if days)])
+    with unfinished_from(spark, tables[0].path, {"all": first}) as firsts:
+        yield Refresh({day for day in exported.union(*stored) if firsts["all"] <= day <= max(exported)})
+
+
+@contextmanager
+def unfinished_from(spark: SparkSession, path: str, first_days: Mapping[str, dt.date]) -> Iterator[dict[str, dt.date]]:
+    """The first days of a run, moved back to those of any run that stopped. They stay noted until the block ends."""
+    marker = f"{path}/{_UNFINISHED_FILE}"
+    noted = {name: dt.date.fromisoformat(day) for name, day in (files.read_json(spark, marker) or {}).items()}
+    firsts = {name: min(day, noted.pop(name, day)) for name, day in first_days.items()}
+    files.write_text(spark, marker, json.dumps(noted | firsts, default=str))
+    yield firsts
+    files.write_text(spark, marker, json.dumps(noted, default=str))
+
+
+def first_of_last_days(last_day: dt.date | None, settings: Settings) -> dt.date:
+    """Where the ``incremental_days`` up to ``last_day`` begin. Without a last day, every day is due."""
+    if last_day is None:
+        return dt.date.min
+    return dt.date.fromordinal(max(last_day.toordinal() - settings.required_incremental_days() + 1, 1))
+
+
+def needs_full_build(spark: SparkSession, settings: Settings, tables: Sequence[DailyTable]) -> bool:
+    """Whether a full build is asked for, or has never finished for one of the tables."""
     settings.required_incremental_days()
-    return settings.full_refresh or not all(is_written(spark, path) for path in paths)
-
-
-def refresh_from_shards(spark: SparkSession, shard_dir: str, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The event table, with each event once, from daily shards. Only the shards of the replaced days are opened."""
-    shards, refresh = find_shards(spark, shard_dir, settings.start_date), Refresh(None)
-    if not needs_full_build(spark, settings, path):
-        refresh = Refresh(settings.recent_days(max(shards.values(), default=None)))
-    events = read_shards(spark, [shard for shard, day in shards.items() if refresh.is_full or day in refresh.days])
-    return refresh.store(drop_repeats_by_day(events), path, "event_date", arranged=True)
-
-
-def refresh_events(raw: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The event table, with each event once. ``loaded_by`` tells which kind of run last wrote it."""
-    refresh = Refresh.plan(raw, settings, path)
-    loaded_by = F.lit("full" if refresh.is_full else "incremental")
-    events = drop_repeats_by_day(refresh.select(raw)).withColumn("loaded_by", loaded_by)
-    return refresh.store(events, path, "event_date", arranged=True)
-
-
-def refresh_combined_export(exports: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of several properties as they are, in one table by day and property."""
-    refresh = Refresh.plan(exports, settings, path)
-    combined = refresh.store(refresh.select(exports), path, "event_date", "property_id")
-    # A folder name cannot tell empty text from null, and a property id is never null.
-    return combined.fillna({"property_id": ""})
-
-
-def refresh_session_days(events: DataFrame, facts_path: str, dim_path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The daily session facts and dimension, returned side by side. A session day needs only its own day's events."""
-    refresh = Refresh.plan(events, settings, facts_path, dim_path)
-    days = materialize(summarize_session_days(refresh.select(events), settings), "session-days")
-    facts = refresh.store(session_facts_daily(days), facts_path, "session_partition_date")
-    dim = refresh.store(session_dim_daily(days, settings), dim_path, "session_partition_date")
-    return facts.join(dim, [*SESSION_DAY, "session_partition_timestamp"])
-
-
-def refresh_last_non_direct(events: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The last non-direct touches. Those of the replaced days may lie on older days, and may have arrived late."""
-    refresh = Refresh.plan(events, settings, path)
-    if not refresh.is_full:
-        events = _with_lookback(refresh, events, settings.lookback_days).select(events)
-    touches = last_non_direct(summarize_session_days(events, settings, facts=False), settings.lookback_days)
-    return refresh.store(touches, path, "session_partition_date")
-
-
-def _with_lookback(refresh: Refresh, events: DataFrame, lookback_days: int) -> Refresh:
-    """The days on which a touch can lie. Timestamps decide, since a wrong clock puts an event far from its day."""
-    earliest = refresh.select(events).agg(F.min("event_timestamp")).first()[0]
-    if earliest is None:
-        return refresh
-    in_reach = events.where(F.col("event_timestamp") >= earliest - lookback_days * DAY)
-    return Refresh([day for (day,) in in_reach.select("event_date").distinct().collect()])
+    return settings.full_refresh or not all(is_written(spark, table.path) for table in tables)

@@ -3,36 +3,71 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickweave.events.staging import has_client
+from clickweave.functions.columns import named
 from clickweave.keys import SESSION
-from clickweave.sessions.tables import START_COLUMNS, fact_columns, session_facts, summarize_sessions
-from clickweave.settings import DEFAULTS, Settings, SettingsError
+from clickweave.operators.repeats import distinct_events
+from clickweave.sessions import measures
+from clickweave.sessions.tables import START_COLUMNS, fact_columns, fact_measures, session_facts, session_table
+from clickweave.settings import Settings, SettingsError
+from clickweave.sources import files
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import scratch_scope
+from clickweave.sources.seen_events import SeenEvents
 
+_ENDS_FILE = "_BATCH_ENDS.json"
+_EVENT_COLUMNS = (*SESSION, "session_number", "event_date", "event_timestamp", "event_name", "event_value_in_usd")
 
-def merge_batch(table: KeyedTable, events: DataFrame, batch: int, settings: Settings = DEFAULTS) -> None:
-    """Insert the new sessions of a batch and update the known ones. A batch that is merged already is skipped.
 
-    No event may be in two batches. Cutting them by ``exported_at`` ensures that, as the copies of an event share it.
+def merge_export_batches(events: DataFrame, path: str, settings: Settings) -> DataFrame:
+    """Merge the batches that end at midnight UTC on ``export_batch_ends``, numbered from 1, and return the table.
+
+    A batch is closed once the export has rows from beyond its end, and is never read again after that. Until then it
+    is open: the ids of its events are recorded, and each run merges those that have come since.
     """
-    facts = session_facts(summarize_sessions(events, settings), settings)
-    facts = facts.withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
-    combine = dict.fromkeys((*START_COLUMNS, "first_batch"), F.min) | {"last_batch": F.max}
-    with scratch_scope():
-        table.accumulate(facts, batch, combine | dict.fromkeys(fact_columns(settings), F.sum))
+    table = session_table(events.sparkSession, path)
+    _record_ends(table, [day.isoformat() for day in settings.export_batch_ends])
+    ends = [dt.datetime.combine(day, dt.time(), dt.UTC) for day in settings.export_batch_ends]
+    exported_at, closed, seen = F.col("exported_at"), table.note() or 0, SeenEvents(table)
+    if closed:
+        events = events.where(exported_at >= ends[closed - 1])
+    newest = events.agg(F.unix_seconds(F.max(exported_at))).first()[0]
 
+    for number, (start, end) in list(enumerate(pairwise([None, *ends]), start=1))[closed:]:
+        batch = events if start is None else events.where(exported_at >= start)
+        batch = distinct_events(batch.where((exported_at < end) & has_client()), *_EVENT_COLUMNS)
+        step = table.last_batch() + 1
+        with scratch_scope():
+            if newest is not None and newest >= end.timestamp():
+                closed, fresh = number, seen.unseen(batch, step)
+            else:
+                fresh = seen.first_arrivals(batch, step)
+            table.accumulate(_facts(fresh, number, settings), step, lambda rows: _merged(rows, settings), note=closed)
+    return table.read()
 
-def merge_export_batches(events: DataFrame, path: str, settings: Settings) -> DataFrame:
-    """Merge the batches that end at midnight UTC on ``export_batch_ends``, numbered from 1, and return the table."""
-    if not settings.export_batch_ends:
+
+def _record_ends(table: KeyedTable, ends: list[str]) -> None:
+    if not ends:
         raise SettingsError("this job needs export_batch_ends")
-    table, exported_at = KeyedTable(events.sparkSession, path, SESSION), F.col("exported_at")
-    for batch, day in enumerate(settings.export_batch_ends, start=1):
-        end = dt.datetime.combine(day, dt.time(), dt.UTC)
-        merge_batch(table, events.where(exported_at < end), batch, settings)
-        events = events.where(exported_at >= end)
-    return table.read()
+    recorded = files.read_json(table.spark, f"{table.path}/{_ENDS_FILE}") or []
+    if ends[: len(recorded)] != recorded:
+        raise SettingsError(f"export_batch_ends must begin with the dates already merged, which are {recorded}")
+    if ends != recorded:
+        files.write_text(table.spark, f"{table.path}/{_ENDS_FILE}", json.dumps(ends))
+
+
+def _facts(events: DataFrame, batch: int, settings: Settings) -> DataFrame:
+    sessions = measures.per_session(events, *measures.start(), *fact_measures(settings), has_repeats=False)
+    return session_facts(sessions, settings).withColumns({"first_batch": F.lit(batch), "last_batch": F.lit(batch)})
+
+
+def _merged(facts: DataFrame, settings: Settings) -> DataFrame:
+    combine = dict.fromkeys(START_COLUMNS, F.min) | dict.fromkeys(fact_columns(settings), F.sum)
+    combine |= {"first_batch": F.min, "last_batch": F.max}
+    return facts.groupBy(*SESSION).agg(*(merge(named(column)).alias(column) for column, merge in combine.items()))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from clickweave.settings import Amount, Parameter, Settings
+import dataclasses
+
+from clickweave.settings import Amount, ChannelRule, Parameter, Settings
 
 # The test site and the payment provider, whose sessions are no visits that an ad brought.
 INTERNAL_HOSTS = ("staging.fernmoor.example", "pay.cardlantern.example")
@@ -61,7 +63,10 @@ SESSION_PROPERTIES = Settings(
     )
 )
 
+PURCHASES = Settings(conversion_events=("purchase",))
+
 CLIENT_PROPERTIES = Settings(
+    conversion_events=("purchase",),
     user_properties=(_MEMBERSHIP_LEVEL, Parameter("account_status", origin="user_properties")),
     derived_user_properties=(
         _LATEST_PAGE,
@@ -70,6 +75,27 @@ CLIENT_PROPERTIES = Settings(
     ),
 )
 
+ALL_CONVERSIONS = dataclasses.replace(CLIENT_PROPERTIES, conversion_events=("purchase", "download"))
+
+STORED_MODELS = Settings(models=("session_facts", "session_dim", "client_dim", "sessions_mart"))
+
+_PAID = "(medium LIKE '%cp%' OR medium LIKE 'paid%' OR medium = 'ppc')"
+_SOCIAL = "(source_category = 'social' OR source RLIKE 'facebook|instagram')"
+
+CHANNEL_PATTERNS = Settings(
+    channel_rules=(
+        ChannelRule("Direct", "source = '(direct)' AND medium IN ('(none)', '(not set)')"),
+        ChannelRule("Paid Social", f"{_PAID} AND {_SOCIAL}"),
+        ChannelRule("Paid Search", f"{_PAID} AND (source_category = 'search' OR source IN ('g', 's'))"),
+        ChannelRule("Paid Other", _PAID),
+        ChannelRule("Display", "medium = 'banner'"),
+        ChannelRule("Email", "source LIKE 'newsletter%' OR medium LIKE '%mail'"),
+        ChannelRule("Organic Social", _SOCIAL),
+        ChannelRule("Organic Search", "source_category = 'search' OR medium = 'organic'"),
+        ChannelRule("Referral", "medium IN ('referral', 'affiliate') AND source NOT LIKE '%.cardlantern.example'"),
+    )
+)
+
 UNTAGGED_SITE = Settings(landing_url_parameters=None, conversions_field="purchase_count")
 
 WITHOUT_INTERNAL_HOSTS = Settings(excluded_hosts=INTERNAL_HOSTS)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,3 +37,14 @@ def build_session(cores: int | None = None, options: Mapping[str, str] | None =
         builder = builder.master(f"local[{cores}]").config(map=_ONE_MACHINE)
         builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=dict(options or {})).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. A session without one gets a new one, if it runs in a single process."""
+    context = spark.sparkContext
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="clickweave-"))
+    return context.getCheckpointDir()

@@ -1,46 +1,67 @@
-"""Marketing channels, from the category of a source and the user's ordered rules."""
+"""Marketing channels, from the category of a source and the user's ordered rules. The first rule that fits wins."""
 
 from __future__ import annotations
 
-import itertools
+import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.operators.lookups import look_up
+from clickweave.settings import DEFAULTS, ChannelRule, Settings, SettingsError
 from clickweave.sources.inputs import read_input
-from clickweave.sources.scratch import materialize
 
 UNASSIGNED = "Unassigned"
+MAX_RULES = 5000
+"""The rules become one expression, which needs no shuffle. A longer table is refused."""
+
 _CONDITIONS = ("source", "medium", "source_category")
 
 
 @dataclass(frozen=True)
 class Channels:
-    """The two hand-kept tables that decide a channel. The fitting rule with the lowest ``rule_order`` wins."""
+    """The categories of sources, and rules of a channel and a condition on source, medium and category."""
 
     categories: DataFrame
-    rules: DataFrame
-    max_inline_rules: int = 200
-    """Up to so many rules become one expression, which needs no shuffle. Longer lists are joined."""
+    rules: Sequence[tuple[str, Column]]
+    ignores_case: bool = False
+    """Whether the rules see source and medium in lower case and without outer blanks."""
+
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Channels:
+        """The rules of the settings if they have any, and otherwise those of the input folder."""
+        categories = read_input(spark, data_dir, "source_categories")
+        if settings.channel_rules:
+            return cls.from_patterns(categories, settings.channel_rules)
+        return cls.from_table(categories, read_input(spark, data_dir, "channel_rules"))
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Channels:
-        """The tables of an input folder."""
-        return cls(read_input(spark, data_dir, "source_categories"), read_input(spark, data_dir, "channel_rules"))
+    def from_patterns(cls, categories: DataFrame, rules: Sequence[ChannelRule]) -> Channels:
+        """Rules that are conditions in Spark SQL."""
+        return cls(categories, [(rule.channel, F.expr(rule.when)) for rule in rules], ignores_case=True)
+
+    @classmethod
+    def from_table(cls, categories: DataFrame, rules: DataFrame) -> Channels:
+        """Rules by ``rule_order`` that compare exactly, and in which null fits anything."""
+        rows = rules.head(MAX_RULES + 1)
+        if len(rows) > MAX_RULES:
+            raise SettingsError(f"channel_rules has over {MAX_RULES} rows; list the sources in source_categories instead")
+        return cls(categories, [(row.channel, _equals(row)) for row in sorted(rows, key=lambda row: row.rule_order)])
 
     def assign(self, rows: DataFrame, source: str = "session_source", medium: str = "session_medium") -> DataFrame:
         """Add ``source_category`` and ``channel`` to each row, by its source and medium columns."""
         rows = look_up(rows, category_per_source(self.categories).withColumnRenamed("source", source), [source])
-        columns = (source, medium, "source_category")
-        rules = self.rules.head(self.max_inline_rules + 1)
-        if len(rules) <= self.max_inline_rules:
-            return rows.withColumn("channel", _first_fitting(rules, columns))
-        rows = materialize(rows, "traffic")
-        channels = _joined_rules(rows.select(*columns).distinct(), self.rules)
-        return look_up(rows, channels, columns).fillna({"channel": UNASSIGNED})
+        seen = _folded if self.ignores_case else F.col
+        values = seen(source).alias("source"), seen(medium).alias("medium"), "source_category"
+        channel = F.coalesce(*(F.when(fits, name) for name, fits in self.rules), F.lit(UNASSIGNED))
+        try:
+            return rows.select(F.struct("*").alias("_row"), *values).select("_row.*", channel.alias("channel"))
+        except AnalysisException as error:
+            raise SettingsError(f"a channel rule is no condition on {_CONDITIONS}: {error.getMessage()}") from error
 
 
 def category_per_source(categories: DataFrame) -> DataFrame:
@@ -48,24 +69,10 @@ def category_per_source(categories: DataFrame) -> DataFrame:
     return categories.groupBy("source").agg(F.min("source_category").alias("source_category"))
 
 
-def _first_fitting(rules: list[Row], columns: tuple[str, ...]) -> Column:
-    values = dict(zip(_CONDITIONS, map(F.col, columns)))
-
-    def fits(rule: Row) -> Column:
-        tests = [value == rule[condition] for condition, value in values.items() if rule[condition] is not None]
-        return reduce(lambda left, right: left & right, tests) if tests else F.lit(True)
-
-    ordered = sorted(rules, key=lambda rule: rule.rule_order)
-    return F.coalesce(*(F.when(fits(rule), rule.channel) for rule in ordered), F.lit(UNASSIGNED))
+def _equals(rule: Row) -> Column:
+    tests = [F.col(condition) == rule[condition] for condition in _CONDITIONS if rule[condition] is not None]
+    return reduce(lambda left, right: left & right, tests) if tests else F.lit(True)
 
 
-def _joined_rules(combinations: DataFrame, rules: DataFrame) -> DataFrame:
-    """A rule fits if it equals the combination with some values blanked, so eight patterns make it an equi-join."""
-    choices = [(F.col(column), F.lit(None).cast("string")) for column in combinations.columns]
-    patterns = F.array(*(F.array(*pattern) for pattern in itertools.product(*choices)))
-    return (
-        combinations.withColumn("_pattern", F.explode(patterns))
-        .join(rules.select(F.array(*_CONDITIONS).alias("_pattern"), "rule_order", "channel"), "_pattern")
-        .groupBy(*combinations.columns)
-        .agg(F.min_by("channel", "rule_order").alias("channel"))
-    )
+def _folded(column: str) -> Column:
+    return F.translate(F.trim(F.coalesce(column, F.lit(""))), string.ascii_uppercase, string.ascii_lowercase)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickweave.events.staging import session_events
 from clickweave.functions.columns import is_event, is_filled
 from clickweave.functions.measures import total
+from clickweave.functions.ordering import EVENT_ORDER
 from clickweave.functions.parameters import parameter
 from clickweave.keys import SESSION
 from clickweave.operators.lookups import with_group_totals
@@ -41,7 +42,7 @@ def daily_engagement(events: DataFrame, settings: Settings = DEFAULTS, min_secon
 
 def search_terms(events: DataFrame) -> DataFrame:
     """Per site and exact search term: searches, sessions, and the sessions that went on to a purchase."""
-    time, term = F.col("event_timestamp"), F.when(is_event("search"), parameter("search_term"))
+    time, term = F.struct(*EVENT_ORDER), F.when(is_event("search"), parameter("search_term"))
     per_term = summarize(
         session_events(events.where(is_event("search", "purchase"))).withColumn("search_term", term),
         [*SESSION, "search_term"],
@@ -58,6 +59,6 @@ def search_terms(events: DataFrame) -> DataFrame:
         .agg(
             F.sum("searches").alias("searches"),
             F.count("*").alias("sessions"),
-            F.count_if(F.col("last_purchase") >= F.col("first_search")).alias("purchasing_sessions"),
+            F.count_if(F.col("last_purchase") > F.col("first_search")).alias("purchasing_sessions"),
         )
     )

@@ -16,7 +16,6 @@ from clickweave.sources.scratch import output_path
 from clickweave.sources.tables import write_table
 
 _BY_DAY = ["session_partition_date"]
-_CAMPAIGN_TAGS = ("campaign", "content", "term")
 
 
 def session_facts(
@@ -55,8 +54,7 @@ def session_dim_daily(
 
 def session_conversions_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Counts of the conversion events per session day, one column ``<event>_count`` for each."""
-    events = read_events(spark, data_dir, settings)
-    return measures.per_session_day(events, *measures.conversions(settings.conversion_events))
+    return tables.conversions_daily(read_events(spark, data_dir, settings), settings)
 
 
 def session_first_event(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -75,14 +73,20 @@ def derived_session_properties(
 def channel_grouping(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The channel of every source and medium that occurs, with its number of events, for checking the rules."""
     pairs = acquisition.events_per_source(read_events(spark, data_dir, settings), "medium")
-    assigned = Channels.read(spark, data_dir).assign(pairs, "source", "medium")
+    assigned = Channels.read(spark, data_dir, settings).assign(pairs, "source", "medium")
     return assigned.select("source", "medium", "source_category", "channel", "events")
 
 
+def channel_pattern_rules(
+    spark: SparkSession, data_dir: str, settings: Settings = presets.CHANNEL_PATTERNS
+) -> DataFrame:
+    """The channel of every source and medium by rules with patterns, alternatives and exceptions, whatever the case."""
+    return channel_grouping(spark, data_dir, settings)
+
+
 def session_traffic_sources(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The first source, medium, campaign, content and term of each session, and its channel."""
-    sessions = measures.per_session(read_events(spark, data_dir, settings), measures.traffic_source(*_CAMPAIGN_TAGS))
-    return Channels.read(spark, data_dir).assign(sessions).drop("source_category")
+    return tables.traffic_sources(read_events(spark, data_dir, settings), Channels.read(spark, data_dir, settings))
 
 
 def session_traffic_sources_daily(
@@ -90,8 +94,7 @@ def session_traffic_sources_daily(
 ) -> DataFrame:
     """Store the first traffic source and the channel of each session on each of its days."""
     events = read_events(spark, data_dir, settings)
-    days = measures.per_session_day(events, measures.day_start(), measures.traffic_source(*_CAMPAIGN_TAGS))
-    days = Channels.read(spark, data_dir).assign(days).drop("source_category")
+    days = tables.traffic_sources_daily(events, Channels.read(spark, data_dir, settings))
     return write_table(days, output_path(spark, output_dir, "session_traffic_sources_daily"), _BY_DAY)
 
 
@@ -148,7 +151,8 @@ def landing_page_performance(spark: SparkSession, data_dir: str, settings: Setti
 
 def channel_performance_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily acquisition report: sessions, new sessions, clients, purchases and revenue by site and channel."""
-    return acquisition.channel_performance(read_events(spark, data_dir, settings), Channels.read(spark, data_dir))
+    events = read_events(spark, data_dir, settings)
+    return acquisition.channel_performance(events, Channels.read(spark, data_dir, settings))
 
 
 def session_engagement_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

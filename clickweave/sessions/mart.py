@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from clickweave.ads.names import AdNames
+from clickweave.ads.names import ID_PARAMETERS, AdNames
 from clickweave.functions.columns import named
 from clickweave.functions.traffic import decoded_source
 from clickweave.functions.urls import query_parameter
 from clickweave.keys import SESSION
 from clickweave.sessions.tables import START_COLUMNS, attribute_columns, fact_columns
 from clickweave.settings import DEFAULTS, Settings, SettingsError
+from clickweave.sources.scratch import materialize
 
 
 def session_mart(sessions: DataFrame, settings: Settings = DEFAULTS, names: AdNames | None = None) -> DataFrame:
@@ -40,12 +41,12 @@ def session_mart(sessions: DataFrame, settings: Settings = DEFAULTS, names: AdNa
         for name in settings.landing_url_parameters
     }
     mart = mart.withColumns(ids)
-    return mart if names is None else with_names(mart, names)
+    return mart if names is None else with_names(materialize(mart, "mart"), names)
 
 
 def with_names(mart: DataFrame, names: AdNames) -> DataFrame:
     """Add the names of campaign, ad group and ad. An unknown campaign keeps the name that the tracker saw."""
-    found = names.attach(mart, SESSION, campaign="session_utm_id", ad_group="session_ad_group_id", ad="session_ad_id")
+    found = names.attach_to_wide(mart, SESSION, **{level: f"session_{name}" for level, name in ID_PARAMETERS.items()})
     return found.select(
         *(named(column) for column in mart.columns if column != "session_campaign"),
         F.col("ad_name").alias("session_ad_name"),

@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickweave.functions.columns import named
 from clickweave.keys import SESSION, SESSION_DAY
 from clickweave.operators.summaries import Measure, first_event
 from clickweave.sessions import measures
+from clickweave.sessions.channels import Channels
 from clickweave.settings import DEFAULTS, Settings
+from clickweave.sources.keyed_table import KeyedTable
 
 START_COLUMNS = ("session_number", "session_start_date", "session_start_timestamp")
 _TRAFFIC_COLUMNS = ("session_source", "session_medium", "session_campaign")
 _DEVICE_AND_PLACE = ("device_category", "device_browser", "geo_country", "geo_city")
+_CAMPAIGN_TAGS = ("campaign", "content", "term")
 
 
 class Summaries(NamedTuple):
@@ -29,24 +32,50 @@ class Summaries(NamedTuple):
     days: DataFrame
 
 
-def summarize_sessions(events: DataFrame, settings: Settings = DEFAULTS, facts: bool = True) -> DataFrame:
+def summarize_sessions(
+    events: DataFrame, settings: Settings = DEFAULTS, facts: bool = True, has_repeats: bool = True
+) -> DataFrame:
     """All that the session tables hold, per session. Leaving out the facts saves a shuffle."""
-    return measures.per_session(events, *_attributes(settings), *(_facts(settings) if facts else ()))
+    wanted = [*attribute_measures(settings), *(fact_measures(settings) if facts else ())]
+    return measures.per_session(events, *wanted, has_repeats=has_repeats)
 
 
-def summarize_session_days(events: DataFrame, settings: Settings = DEFAULTS, facts: bool = True) -> DataFrame:
+def summarize_session_days(
+    events: DataFrame, settings: Settings = DEFAULTS, facts: bool = True, has_repeats: bool = True
+) -> DataFrame:
     """All that the daily tables hold, per session day. Leaving out the facts saves a shuffle."""
-    return measures.per_session_day(events, *_attributes(settings), *(_facts(settings) if facts else ()))
+    wanted = [*attribute_measures(settings), *(fact_measures(settings) if facts else ())]
+    return measures.per_session_day(events, *wanted, has_repeats=has_repeats)
 
 
 def summarize_sessions_and_days(
     events: DataFrame, settings: Settings = DEFAULTS, has_repeats: bool = True, devices: bool = True
 ) -> Summaries:
     """Both summaries, from one pass over the events. It is stored, so leave out device and place unless needed."""
-    everything = [*_attributes(settings, devices), *_facts(settings)]
+    everything = [*attribute_measures(settings, devices), *fact_measures(settings)]
     return Summaries(*measures.per_session_and_day(events, *everything, has_repeats=has_repeats))
 
 
+def attribute_measures(settings: Settings, devices: bool = True) -> list[Measure]:
+    """What the session dimensions are made of."""
+    return [
+        *measures.start(),
+        measures.day_start(),
+        measures.opening("landing_page"),
+        *([measures.opening(*_DEVICE_AND_PLACE)] if devices else ()),
+        measures.traffic_source("campaign"),
+        measures.landing_location(),
+        measures.first_location(),
+        *measures.latest_values(settings.derived_session_properties),
+    ]
+
+
+def fact_measures(settings: Settings) -> list[Measure]:
+    """What the session facts are made of. Attribution always counts purchases, whatever else is a conversion."""
+    counted = list(dict.fromkeys(("purchase", *settings.conversion_events)))
+    return [measures.page_views(), *measures.conversions(counted), measures.event_value()]
+
+
 def fact_columns(settings: Settings) -> list[str]:
     """The columns of the session facts that the session dimension lacks."""
     return ["count_pageviews", *(f"{name}_count" for name in settings.conversion_events), "sum_event_value_in_usd"]
@@ -86,28 +115,35 @@ def first_interactions(events: DataFrame) -> DataFrame:
     return measures.per_session(events.where(measures.is_interaction()), first_event(dict(zip(columns, columns))))
 
 
-def _daily(session_days: DataFrame, *columns: Column | str) -> DataFrame:
-    return session_days.select(*SESSION_DAY, "session_partition_timestamp", *columns)
+def traffic_sources(events: DataFrame, channels: Channels) -> DataFrame:
+    """The first source, medium, campaign, content and term of each session, and its channel."""
+    sessions = measures.per_session(events, measures.traffic_source(*_CAMPAIGN_TAGS))
+    return channels.assign(sessions).drop("source_category")
 
 
-def _property_columns(settings: Settings) -> list[str]:
-    return [spec.column for spec in settings.derived_session_properties]
+def traffic_sources_daily(events: DataFrame, channels: Channels) -> DataFrame:
+    """``traffic_sources`` for each day of a session, with the day's first timestamp."""
+    days = measures.per_session_day(events, measures.day_start(), measures.traffic_source(*_CAMPAIGN_TAGS))
+    return channels.assign(days).drop("source_category")
 
 
-def _attributes(settings: Settings, devices: bool = True) -> list[Measure]:
-    return [
-        *measures.start(),
-        measures.day_start(),
-        measures.opening("landing_page"),
-        *([measures.opening(*_DEVICE_AND_PLACE)] if devices else ()),
-        measures.traffic_source("campaign"),
-        measures.landing_location(),
-        measures.first_location(),
-        *measures.latest_values(settings.derived_session_properties),
-    ]
+def conversions_daily(events: DataFrame, settings: Settings = DEFAULTS, has_repeats: bool = True) -> DataFrame:
+    """A count ``<event>_count`` of each conversion event, per session day."""
+    return measures.per_session_day(events, *measures.conversions(settings.conversion_events), has_repeats=has_repeats)
 
 
-def _facts(settings: Settings) -> list[Measure]:
-    # Attribution always counts purchases, whatever else a site calls a conversion.
-    counted = list(dict.fromkeys(("purchase", *settings.conversion_events)))
-    return [measures.page_views(), *measures.conversions(counted), measures.event_value()]
+def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table that is updated by session.
+
+    Trackers take a session's id from the second in which it starts, so the sessions of a batch lie in few parts.
+    Other ids give the same rows, in a less useful layout.
+    """
+    return KeyedTable(spark, path, SESSION, part=F.floor(F.col("session_id") / 86_400))
+
+
+def _daily(session_days: DataFrame, *columns: Column | str) -> DataFrame:
+    return session_days.select(*SESSION_DAY, "session_partition_timestamp", *columns)
+
+
+def _property_columns(settings: Settings) -> list[str]:
+    return [spec.column for spec in settings.derived_session_properties]

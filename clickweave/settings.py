@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -22,6 +22,7 @@ _NAME_LISTS = (
     "conversion_events",
     "landing_url_parameters",
     "excluded_hosts",
+    "models",
 )
 _PARAMETER_LISTS = ("default_parameters", "user_properties", "derived_user_properties", "derived_session_properties")
 
@@ -65,6 +66,17 @@ class Amount:
         return self.name or self.key
 
 
+@dataclass(frozen=True)
+class ChannelRule:
+    """A channel, and ``when`` it applies: a condition in Spark SQL on ``source``, ``medium`` and ``source_category``.
+
+    The condition sees source and medium in lower case and without outer blanks, and a missing medium as empty.
+    """
+
+    channel: str
+    when: str
+
+
 @dataclass(frozen=True)
 class Settings:
     """Options of all jobs. The README describes each of them."""
@@ -72,14 +84,16 @@ class Settings:
     # Loading
     start_date: dt.date | None = None
     incremental_days: int | None = 3
+    catch_up: bool = True
     full_refresh: bool = False
+    backfill_days: int = 50
+    models: tuple[str, ...] = ()
     property_ids: tuple[str, ...] = ()
     export_batch_ends: tuple[dt.date, ...] = ()
 
     # Streams
-    files_per_batch: int | None = None
+    files_per_batch: int = 1000
     trigger_seconds: int | None = None
-    delivery_days: int | None = None
 
     # Events
     excluded_url_parameters: tuple[str, ...] = ()
@@ -96,6 +110,7 @@ class Settings:
     derived_session_properties: tuple[Parameter, ...] = ()
     conversion_events: tuple[str, ...] = ("purchase", "download")
     lookback_days: int = 30
+    channel_rules: tuple[ChannelRule, ...] = ()
 
     # Session mart and paid reports
     conversions_field: str = "count_pageviews"
@@ -106,6 +121,7 @@ class Settings:
     facebook_conversions: bool = False
     microsoft_conversions: bool = False
     keep_site_only_campaign_days: bool = False
+    media_prior_share: float = 0.5
 
     def __post_init__(self) -> None:
         for option in _NAME_LISTS:
@@ -118,9 +134,13 @@ class Settings:
             if isinstance(option.default, bool) and not isinstance(getattr(self, option.name), bool):
                 raise SettingsError(f"{option.name} must be true or false")
         _check_number("lookback_days", self.lookback_days, least=0)
-        for option in ("incremental_days", "files_per_batch", "trigger_seconds", "delivery_days"):
+        for option in ("backfill_days", "files_per_batch"):
+            _check_number(option, getattr(self, option), least=1)
+        for option in ("incremental_days", "trigger_seconds"):
             if getattr(self, option) is not None:
                 _check_number(option, getattr(self, option), least=1)
+        if not isinstance(self.media_prior_share, int | float) or not self.media_prior_share > 0:
+            raise SettingsError(f"media_prior_share must be a positive number, not {self.media_prior_share!r}")
         if list(self.export_batch_ends) != sorted(set(self.export_batch_ends)):
             raise SettingsError("export_batch_ends must be rising dates")
         if self.maps_names:
@@ -146,11 +166,15 @@ class Settings:
         if not self.maps_names:
             raise SettingsError("the paid reports need map_names and landing_url_parameters")
 
-    def recent_days(self, last_day: dt.date | None) -> list[dt.date]:
-        """The days that an incremental run up to ``last_day`` replaces, oldest first. An empty export has none."""
-        if last_day is None:
-            return []
-        return [last_day - dt.timedelta(days=age) for age in reversed(range(self.required_incremental_days()))]
+    def describe(self, options: Iterable[str]) -> str:
+        """Some of the settings as text, by which a stored table can tell whether it was built with the same."""
+        return repr({option: getattr(self, option) for option in options})
+
+    def required_property_ids(self) -> tuple[str, ...]:
+        """``property_ids``, for jobs that cannot run without them."""
+        if not self.property_ids:
+            raise SettingsError("this job needs property_ids")
+        return self.property_ids
 
     def required_incremental_days(self) -> int:
         """``incremental_days``, for jobs that cannot run without it."""
@@ -178,6 +202,8 @@ def _parse_option(name: str, value: Any) -> Any:
         return _parse_parameters(value)
     if name == "event_parameters":
         return {event_name: _parse_parameters(entries) for event_name, entries in value.items()}
+    if name == "channel_rules":
+        return _parse_channel_rules(value)
     if name == "landing_url_parameters" and value is False:
         return None
     if name == "start_date":
@@ -194,6 +220,13 @@ def _parse_date(value: dt.date | str) -> dt.date:
         raise SettingsError(f"{value!r} is no date") from error
 
 
+def _parse_channel_rules(entries: list[Mapping[str, str]]) -> tuple[ChannelRule, ...]:
+    try:
+        return tuple(ChannelRule(**entry) for entry in entries)
+    except TypeError as error:
+        raise SettingsError(f"cannot read the channel rules {entries!r}: {error}") from error
+
+
 def _parse_parameters(entries: list[Mapping[str, str]]) -> tuple[Parameter | Amount, ...]:
     try:
         return tuple(

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -54,12 +57,37 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, or None if it is missing or was cut short."""
+    try:
+        return json.loads(read_text(spark, path) or "")
+    except json.JSONDecodeError:
+        return None
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
-    """The number and size of the files at or under ``path``, and when it was last modified."""
-    file_system, location = _locate(spark, path)
-    content = file_system.getContentSummary(location)
-    modified = file_system.getFileStatus(location).getModificationTime()
-    return f"{path}: {content.getFileCount()} files, {content.getLength()} bytes, modified {modified}"
+    """A digest of the name, length and modification time of every file at or under ``path``. None is opened."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    hashes = F.xxhash64("path", "length", "modificationTime").cast("decimal(20, 0)")
+    return "{} files, {}".format(*listed.agg(F.count("*"), F.sum(hashes)).first())
+
+
+def parquet_layouts(spark: SparkSession, paths: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """The Parquet schema, as text, and the path of each data file at or directly under the paths."""
+    parquet, configuration = spark._jvm.org.apache.parquet, spark._jsc.hadoopConfiguration()
+    read_footer = parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        for status in file_system.listStatus(location):
+            file = status.getPath().toString()
+            if status.isFile() and not file.rpartition("/")[2].startswith(("_", ".")):
+                yield read_footer(configuration, status, schema_only).getFileMetaData().getSchema().toString(), file
+
+
+def from_uri(uri: str) -> str:
+    """The path of a file that Spark names by its URI."""
+    return unquote(uri)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
@@ -78,5 +106,5 @@ def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,3 +31,9 @@ def read_checked(spark: SparkSession, path: str, table: str, declared: StructTyp
     rows = rows.select(*declared.names)
     has_further_nested_fields = rows.schema != declared
     return spark.read.schema(declared).parquet(path).select(*declared.names) if has_further_nested_fields else rows
+
+
+def check_files(spark: SparkSession, paths: Iterable[str], declared: StructType) -> None:
+    """Refuse any of these files, or of the files in these folders, that breaks the declared schema."""
+    for file in dict(files.parquet_layouts(spark, paths)).values():
+        check_schema(file, spark.read.parquet(file).schema, declared)

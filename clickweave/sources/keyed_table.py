@@ -2,32 +2,35 @@
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweave.functions.columns import named
 from clickweave.operators.lookups import look_up
 from clickweave.sources import files
+from clickweave.sources.schemas import SchemaError
 from clickweave.sources.scratch import materialize
-from clickweave.sources.tables import SCHEMA_FILE, write_table
+from clickweave.sources.tables import empty_table, overwrite_partitions, small_table
 
-_BATCH = "_batch"
-_KEYS_FILE = "_KEYS"
+_BATCH, _PART, _SLOT = "_batch", "part", "slot"
+_MANIFESTS = ("_MANIFEST_0.json", "_MANIFEST_1.json")
+_MAX_PARTS = 1024
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """Upserts without rewriting the table.
+    """Upserts that read and write only the parts of the table that they touch.
 
-    A batch stores only the rows that it changes, in a folder of its own, and readers take each key's newest row.
-    The finished folder is also the record that the batch is merged: a batch that stopped halfway is invisible,
-    and one that is offered again is skipped. After ``max_changes`` such folders the next batch stores the whole
-    table, which keeps reads short and makes all earlier folders unnecessary.
+    A batch adds a folder of changed rows to each part that it touches, and readers take each key's newest row. A part
+    with more than ``max_changes`` such folders is stored whole instead. The folders of a part form a short ring, so
+    superseded rows are overwritten in time and their number never grows. A batch counts once the manifest names its
+    folders: one that stopped halfway is invisible, and one that is offered again is skipped.
     """
 
     REMOVED: ClassVar[str] = "_removed"
@@ -36,89 +39,133 @@ class KeyedTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
+    part: Column | None = None
+    """An integer that follows from the keys, such as a day, of which a batch should touch few values."""
     time_column: str | None = None
-    """A column that never falls from one version of a row to the next. Files are sorted by it."""
-    max_changes: int = 24
+    """A column of integers that never falls from one version of a row to the next."""
+    max_changes: int = 8
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
         """A stored table, for a reader who does not know its keys."""
-        keys = files.read_text(spark, f"{path}/{_KEYS_FILE}")
-        if keys is None:
-            raise FileNotFoundError(f"there is no keyed table at {path}")
-        return cls(spark, path, keys.splitlines())
+        return cls(spark, path, cls(spark, path, ())._stored_manifest()["keys"])
 
-    def merged_batches(self) -> list[int]:
-        """The batches that the table holds, in order."""
-        return list(self._folders())
+    def last_batch(self) -> int:
+        """The number of the last batch that the table holds, or -1."""
+        return self._manifest()["batch"]
+
+    def note(self) -> Any:
+        """What the last batch has left for the next."""
+        return self._manifest().get("note")
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._current(lambda versions: versions)
+        """The current rows, without the writer's own columns, which begin with an underscore."""
+        manifest = self._stored_manifest()
+        rows = self._current(manifest, manifest["parts"])
+        return rows.drop(*(column for column in rows.columns if column.startswith("_")))
 
-    def read_matching(self, wanted: DataFrame, since: Column | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are some or all of the keys.
+    def read_matching(self, wanted: DataFrame, since: int | None = None) -> DataFrame:
+        """The current rows that agree with a row of ``wanted``, whose columns are the keys.
 
-        ``since`` is a lower bound of the time column, with which the scan skips the table's older history.
+        With ``since``, a lower bound of the time column, some of the keys are enough.
         """
+        manifest = self._stored_manifest()
+        if since is None:
+            touched = {str(part) for (part,) in wanted.select(self._part_number()).distinct().collect()}
+            parts = {part: folders for part, folders in manifest["parts"].items() if part in touched}
+        else:
+            parts = {part: [one for one in live if one["latest"] >= since] for part, live in manifest["parts"].items()}
 
         def narrow(versions: DataFrame) -> DataFrame:
             recent = versions if since is None else versions.where(F.col(self.time_column) >= since)
             return look_up(recent, wanted.distinct(), wanted.columns, "left_semi")
 
-        return self._current(narrow)
+        return self._current(manifest, parts, narrow)
 
-    def upsert(self, rows: DataFrame, batch: int) -> None:
-        """Insert or replace ``rows``, which hold each key once."""
-        merged = self.merged_batches()
-        if batch in merged:
+    def upsert(self, rows: DataFrame, batch: int, note: Any = None) -> None:
+        """Insert or replace ``rows``, which hold each key once. Batches are numbered upwards."""
+        manifest = self._manifest()
+        if batch <= manifest["batch"]:
             return
-        if batch < max(merged, default=0):
-            raise ValueError(f"batches are numbered upwards from 0, but {batch} follows {merged[-1:]}")
-        if not merged:
-            files.write_text(self.spark, f"{self.path}/{_KEYS_FILE}", "\n".join(self.keys))
-
         removed = F.col(self.REMOVED).eqNullSafe(True) if self.REMOVED in rows.columns else F.lit(False)
         changes = rows.withColumns({self.REMOVED: removed, _BATCH: F.lit(batch).cast("long")})
-        folders = self._live_folders()
-        if 0 < len(folders) <= self.max_changes:
-            write_table(changes, f"{self.path}/batch-{batch}-changes")
-            return
-        if folders:
-            changes = self._newest(self.spark.read.parquet(*folders).unionByName(changes))
-        if self.time_column:
-            changes = changes.sortWithinPartitions(self.time_column)
-        write_table(changes.where(~F.col(self.REMOVED)), f"{self.path}/batch-{batch}-whole")
-
-    def accumulate(self, rows: DataFrame, batch: int, combine: Mapping[str, Callable[[Column], Column]]) -> None:
-        """Upsert a batch's partial results, combining each column with its stored value by the given aggregate."""
-        merged = self.merged_batches()
-        if merged and batch not in merged:
+        if "schema" in manifest and _schema(manifest).simpleString() != changes.schema.simpleString():
+            raise SchemaError(f"{self.path} holds other columns than this batch")
+
+        changed_parts = self._write(materialize(changes, "changes"), manifest)
+        version = manifest["version"] + 1
+        manifest = {
+            "version": version,
+            "batch": batch,
+            "note": note,
+            "keys": list(self.keys),
+            "schema": changes.schema.jsonValue(),
+            "parts": manifest["parts"] | changed_parts,
+        }
+        # Two files take turns, so the last manifest is still there if this one is cut short.
+        files.write_text(self.spark, f"{self.path}/{_MANIFESTS[version % 2]}", json.dumps(manifest))
+
+    def accumulate(
+        self, rows: DataFrame, batch: int, combine: Callable[[DataFrame], DataFrame], note: Any = None
+    ) -> None:
+        """Upsert what ``combine`` makes of a batch's partial results and the stored rows with the same keys."""
+        if 0 <= self.last_batch() < batch:
             rows = materialize(rows, "batch")
-            known = self.read_matching(rows.select(*self.keys))
-            totals = [aggregate(named(column)).alias(column) for column, aggregate in combine.items()]
-            rows = rows.unionByName(known).groupBy(*self.keys).agg(*totals).select(*map(named, rows.columns))
-        self.upsert(rows, batch)
-
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        folders = self._live_folders()
-        if not folders:
-            raise FileNotFoundError(f"no batch has been merged into {self.path}")
-        versions = narrow(self.spark.read.parquet(*folders))
-        current = self._newest(versions).where(~F.col(self.REMOVED)) if len(folders) > 1 else versions
-        return current.drop(_BATCH, self.REMOVED)
+            rows = rows.unionByName(self.read_matching(rows.select(*self.keys)).select(*map(named, rows.columns)))
+        self.upsert(combine(rows), batch, note)
+
+    def _write(self, changes: DataFrame, manifest: dict) -> dict[str, list[dict]]:
+        """Fill the next folder of each touched part, and return the folders that those parts then consist of."""
+        latest = F.max(self.time_column or F.lit(0))
+        changed, compacted = {}, {}
+        for part, newest in changes.groupBy(self._part_number().cast("string")).agg(latest).collect():
+            live = manifest["parts"].get(part, [])
+            # The ring has two folders to spare, so that the next batch does not overwrite what a reader has opened.
+            slot = (live[-1]["slot"] + 1) % (self.max_changes + 4) if live else 0
+            if len(live) > self.max_changes:
+                compacted[part], newest, live = live, max(newest, *(one["latest"] for one in live)), []
+            changed[part] = [*live, {"slot": slot, "latest": newest}]
+
+        if compacted:
+            changes = self._newest(self._versions(manifest, compacted).unionByName(changes))
+        targets = [(int(part), live[-1]["slot"], len(live) == 1) for part, live in changed.items()]
+        targets = F.broadcast(small_table(self.spark, targets, f"{_PART} int, {_SLOT} int, _is_whole boolean"))
+        placed = changes.withColumn(_PART, self._part_number()).join(targets, _PART)
+        needed = placed.where(~(F.col("_is_whole") & F.col(self.REMOVED))).drop("_is_whole")
+        overwrite_partitions(needed, self.path, [_PART, _SLOT])
+        return changed
+
+    def _current(
+        self, manifest: dict, parts: Mapping[str, list], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        settled = {part: live for part, live in parts.items() if len(live) == 1}
+        layered = {part: live for part, live in parts.items() if len(live) > 1}
+        rows = narrow(self._versions(manifest, settled)).union(self._newest(narrow(self._versions(manifest, layered))))
+        return rows.where(~F.col(self.REMOVED)).drop(_BATCH, self.REMOVED)
+
+    def _versions(self, manifest: dict, parts: Mapping[str, list]) -> DataFrame:
+        folders = [f"{self.path}/{_PART}={part}/{_SLOT}={one['slot']}" for part, live in parts.items() for one in live]
+        schema = _schema(manifest)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         values = F.struct(*(named(column) for column in versions.columns if column not in self.keys))
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*map(named, versions.columns))
 
-    def _folders(self) -> dict[int, str]:
-        markers = files.matching(self.spark, f"{self.path}/batch-*/{SCHEMA_FILE}")
-        names = (re.fullmatch(r"(.*/batch-(\d+)-\w+)/[^/]+", marker) for marker in markers)
-        return dict(sorted((int(name[2]), name[1]) for name in names))
+    def _part_number(self) -> Column:
+        return F.coalesce(F.pmod(self.part, F.lit(_MAX_PARTS)), F.lit(0)).cast("int")
+
+    def _manifest(self) -> dict:
+        stored = filter(None, (files.read_json(self.spark, f"{self.path}/{name}") for name in _MANIFESTS))
+        return max(stored, key=lambda manifest: manifest["version"], default={"version": -1, "batch": -1, "parts": {}})
+
+    def _stored_manifest(self) -> dict:
+        manifest = self._manifest()
+        if manifest["batch"] < 0:
+            raise FileNotFoundError(f"no batch has been merged into {self.path}")
+        return manifest
+
 
-    def _live_folders(self) -> list[str]:
-        folders = list(self._folders().values())
-        last_whole = max((place for place, folder in enumerate(folders) if folder.endswith("-whole")), default=0)
-        return folders[last_whole:]
+def _schema(manifest: dict) -> StructType:
+    return StructType.fromJson(manifest["schema"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +22,12 @@ def property_path(export_dir: str, property_id: str) -> str:
     return f"{export_dir}/property_{quote(property_id, safe='')}"
 
 
+def property_of_partition(folder: str) -> str:
+    """The property whose rows lie in a folder of the combined table."""
+    name = unquote(folder.rpartition("/property_id=")[2])
+    return "" if name == "__HIVE_DEFAULT_PARTITION__" else name
+
+
 def read_properties(spark: SparkSession, export_dir: str, property_ids: Sequence[str]) -> DataFrame:
     """All rows of the listed properties, repeats included, each with its ``property_id``."""
     exports = [

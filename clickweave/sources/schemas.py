@@ -62,6 +62,10 @@ SCHEMAS = {
     "microsoft_ads_campaign_report": _struct(date_day=_DATE, campaign_id=_LONG, **_CLAIM),
     "source_categories": _struct(source=_TEXT, source_category=_TEXT),
     "channel_rules": _struct(rule_order=_LONG, channel=_TEXT, source=_TEXT, medium=_TEXT, source_category=_TEXT),
+    "erasure_requests": _struct(user_id=_TEXT),
+    "market_spend": _struct(market_id=_LONG, date_day=_DATE, platform=_TEXT, spend=_DOUBLE),
+    "market_sales": _struct(market_id=_LONG, date_day=_DATE, revenue=_DOUBLE),
+    "spend_pauses": _struct(market_id=_LONG, platform=_TEXT, first_day=_DATE, last_day=_DATE),
 }
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -10,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickweave.session import shared_folder
 from clickweave.sources import files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -17,7 +17,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach. It lasts as long as the application or the current scope."""
-    path = f"{_shared_root(spark)}/clickweave-{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/clickweave-{label}-{uuid.uuid4().hex}"
     remove = files.make_temporary_folder(spark, path)
     if scope := _scope.get():
         scope.callback(remove)
@@ -32,9 +32,14 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job stores its tables: in ``output_dir`` or, for a trial run without one, in a scratch folder."""
+    return output_dir or scratch_folder(spark, "output")
+
+
 def output_path(spark: SparkSession, output_dir: str | None, table: str) -> str:
-    """Where a job stores ``table``: in ``output_dir`` or, for a trial run without one, in a scratch folder."""
-    return f"{output_dir or scratch_folder(spark, 'output')}/{table}"
+    """Where a job stores ``table``."""
+    return f"{output_folder(spark, output_dir)}/{table}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -46,12 +51,3 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return tempfile.gettempdir()

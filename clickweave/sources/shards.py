@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickweave.sources import files
+from clickweave.sources.inputs import check_files
 from clickweave.sources.schemas import WEB_EVENTS
 from clickweave.sources.tables import empty_table
 
@@ -24,11 +27,17 @@ def find_shards(spark: SparkSession, shard_dir: str, start_date: dt.date | None
     return {path: day for path, day in shards.items() if start_date is None or day >= start_date}
 
 
-def read_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The events of the given shards in the declared schema. An event belongs to the day of its shard."""
+def read_shards(spark: SparkSession, paths: Sequence[str], property_id: str | None = None) -> DataFrame:
+    """The events of the given shards, each of which must have the declared schema.
+
+    A shard may leave out ``event_date``, which its name tells, and ``property_id`` if that is given.
+    """
     if not paths:
         return empty_table(spark, WEB_EVENTS)
+    optional = {"event_date"} if property_id is None else {"event_date", "property_id"}
+    check_files(spark, paths, StructType([field for field in WEB_EVENTS if field.name not in optional]))
+
     after_shard_prefix = F.substring_index("_metadata.file_path", "/events_", -1)
     shard_day = F.to_date(F.left(after_shard_prefix, F.lit(8)), "yyyyMMdd")
-    events = spark.read.schema(WEB_EVENTS).parquet(*paths)
-    return events.withColumn("event_date", F.coalesce("event_date", shard_day))
+    events = spark.read.schema(WEB_EVENTS).parquet(*paths).withColumn("event_date", F.coalesce("event_date", shard_day))
+    return events if property_id is None else events.withColumn("property_id", F.lit(property_id))

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
-import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,10 +15,9 @@ from clickweave.functions.columns import named
 from clickweave.sources import files
 from clickweave.sources.schemas import SchemaError
 
-logger = logging.getLogger(__name__)
-
 SCHEMA_FILE = "_SCHEMA.json"
 _OUTDATED_MARKER = "_OUTDATED"
+_EMPTY_MARKER = "_EMPTY"
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> DataFrame:
@@ -30,8 +27,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), ar
     The schema is written last. It marks the table as complete, and keeps it readable if it has no partitions.
     """
     _writer(rows, partition_by, "static", arranged).parquet(path)
-    files.write_text(rows.sparkSession, f"{path}/{SCHEMA_FILE}", rows.schema.json())
-    return _read(rows.sparkSession, path, rows.schema)
+    return publish(rows.sparkSession, path, rows.schema)
+
+
+def publish(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Declare that the files at ``path`` are a complete table with this schema, and return it."""
+    files.write_text(spark, f"{path}/{SCHEMA_FILE}", schema.json())
+    return _read(spark, path, schema)
 
 
 def open_table(spark: SparkSession, path: str) -> DataFrame:
@@ -42,37 +44,82 @@ def open_table(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, schema)
 
 
+def open_parent(spark: SparkSession, folder: str, name: str, required: Sequence[str]) -> DataFrame:
+    """The stored table on which a model is built, unless it is missing, unfinished or lacks a required column."""
+    if not is_written(spark, f"{folder}/{name}"):
+        raise SchemaError(f"{name} is missing: build it in {folder} first")
+    rows = open_table(spark, f"{folder}/{name}")
+    if missing := [column for column in required if column not in rows.columns]:
+        raise SchemaError(f"{name} lacks the columns {missing}")
+    return rows
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
     """Whether ``write_table`` ran to its end at ``path``."""
     return _stored_schema(spark, path) is not None
 
 
 def replace_days(
-    rows: DataFrame, path: str, partition_by: Sequence[str], days: Sequence[dt.date], arranged: bool = False
+    rows: DataFrame, path: str, partition_by: Sequence[str], days: Collection[dt.date], arranged: bool = False
 ) -> DataFrame:
-    """Make the table hold just these rows on ``days``, and return the whole table.
-
-    The day is the first partition column. Stored days stay in place until their new files are complete, and the
-    step can be repeated after a stop.
-    """
+    """Make the table hold just these rows on ``days``, and return the whole table. The day is the first partition."""
     spark, day_column = rows.sparkSession, partition_by[0]
-    schema = _stored_schema(spark, path)
+    require_columns(path, rows)
+    if days:
+        outdated = [folder for folder, day in stored_days(spark, path, partition_by).items() if day in days]
+        overwrite_partitions(rows.where(F.col(day_column).isin(list(days))), path, partition_by, outdated, arranged)
+    return _read(spark, path, rows.schema)
+
+
+def require_columns(path: str, rows: DataFrame) -> None:
+    """Refuse to go on unless there is a complete table at ``path`` with just the columns of ``rows``."""
+    schema = _stored_schema(rows.sparkSession, path)
     if schema is None or schema.simpleString() != rows.schema.simpleString():
         raise SchemaError(f"{path} holds no complete table with the columns of this run, so it needs full_refresh")
-    _warn_of_gap(spark, f"{path}/{day_column}=", days)
 
-    inner_levels = "".join(f"/{column}=*" for column in partition_by[1:])
-    stored = [folder for day in days for folder in files.matching(spark, f"{path}/{day_column}={day}{inner_levels}")]
-    for folder in stored:
-        files.write_text(spark, f"{folder}/{_OUTDATED_MARKER}", "")
 
-    _writer(rows.where(F.col(day_column).isin(list(days))), partition_by, "dynamic", arranged).parquet(path)
+def overwrite_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], outdated: Sequence[str] = (), arranged: bool = False
+) -> None:
+    """Replace the partitions in which ``rows`` lie, and empty those of the folders ``outdated`` that get no rows.
 
+    Stored partitions stay in place until their new files are complete, and the step can be repeated after a stop.
+    """
+    spark = rows.sparkSession
+    for folder in outdated:
+        files.write_text(spark, f"{folder}/{_OUTDATED_MARKER}", "")
+    _writer(rows, partition_by, "dynamic", arranged).parquet(path)
     # A partition that received no rows was not replaced, and so still has its marker and its old rows.
-    for folder in stored:
+    for folder in outdated:
         if files.exists(spark, f"{folder}/{_OUTDATED_MARKER}"):
             _writer(empty_table(spark, rows.drop(*partition_by).schema), (), "static").parquet(folder)
-    return _read(spark, path, rows.schema)
+            files.write_text(spark, f"{folder}/{_EMPTY_MARKER}", "")
+
+
+def stored_days(spark: SparkSession, path: str, partition_by: Sequence[str]) -> dict[str, dt.date]:
+    """The day of each partition that has rows, by folder. Only names are read."""
+    pattern = f"{path}/{partition_by[0]}=????-??-??" + "".join(f"/{column}=*" for column in partition_by[1:])
+    emptied = set(files.matching(spark, f"{pattern}/{_EMPTY_MARKER}"))
+    return {
+        folder: dt.date.fromisoformat(folder.split("/")[-len(partition_by)][-10:])
+        for folder in files.matching(spark, pattern)
+        if f"{folder}/{_EMPTY_MARKER}" not in emptied
+    }
+
+
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, day_column: str, days: Collection[dt.date]
+) -> DataFrame:
+    """The stored rows of some days. The folders of the other days are not even listed."""
+    folders = [folder for day in days if files.exists(spark, folder := f"{path}/{day_column}={day}")]
+    if not folders:
+        return empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*map(named, schema.names))
+
+
+def distinct_days(rows: DataFrame, day_column: str) -> set[dt.date]:
+    """The days on which there are rows. The calendar bounds their number."""
+    return {day for (day,) in rows.select(day_column).distinct().collect()}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -88,12 +135,6 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _warn_of_gap(spark: SparkSession, prefix: str, days: Sequence[dt.date]) -> None:
-    folders = files.matching(spark, f"{prefix}????-??-??")
-    if folders and days and (min(days) - dt.date.fromisoformat(folders[-1][-10:])).days > 1:
-        logger.warning("the days between %s and %s stay unloaded until a run with full_refresh", folders[-1], min(days))
-
-
 def _writer(rows: DataFrame, partition_by: Sequence[str], overwrite: str, arranged: bool = False) -> DataFrameWriter:
     if partition_by and not arranged:
         rows = rows.hint("rebalance", *partition_by)
@@ -105,7 +146,5 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    try:
-        return StructType.fromJson(json.loads(files.read_text(spark, f"{path}/{SCHEMA_FILE}") or ""))
-    except json.JSONDecodeError:
-        return None
+    stored = files.read_json(spark, f"{path}/{SCHEMA_FILE}")
+    return None if stored is None else StructType.fromJson(stored)

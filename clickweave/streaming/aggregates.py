@@ -1,73 +1,73 @@
-"""Streaming aggregates over events.
-
-Each keeps only the events and columns that it needs before it drops repeats, so that fewer ids enter the state.
-"""
+"""What the live tables take of each event, and what they measure."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.clients.dimensions import events_with_any, latest_properties
-from clickweave.events.staging import session_events
-from clickweave.functions.columns import is_event
+from clickweave.clients.dimensions import has_any
+from clickweave.events.staging import has_client, has_session
+from clickweave.functions.columns import is_event, named
+from clickweave.functions.parameters import configured_value
 from clickweave.functions.times import HOUR, floor_to
 from clickweave.functions.urls import page_of, query_parameter_or_empty
-from clickweave.keys import SESSION
+from clickweave.keys import CLIENT, SESSION
 from clickweave.operators.lookups import look_up
-from clickweave.operators.repeats import first_arrivals
-from clickweave.operators.summaries import greatest, smallest
+from clickweave.operators.summaries import Measure, count_events, greatest, last_known, smallest
 from clickweave.pages.facts import is_entrance
 from clickweave.sessions import measures
 from clickweave.settings import Settings
+from clickweave.streaming.runner import Selection
 
 PAGE_HOUR = ("stream_id", "hour_start", "page")
 CAMPAIGN_DAY = ("event_date", "campaign_id")
 
+_FLAT_COLUMNS = ("event_timestamp", "event_name", *SESSION, "page_location", "source", "medium", "event_value_in_usd")
+
+LiveSummary = tuple[Selection, list[Measure]]
+
 
-def flat_events(events: DataFrame) -> DataFrame:
-    """Each event once, with the columns that most questions need."""
-    described = ("page_location", "source", "medium", "event_value_in_usd")
-    return first_arrivals(events, "event_date", "event_timestamp", "event_name", *SESSION, *described)
+def flat_events() -> Selection:
+    """All events, with the columns that most questions need."""
+    return Selection(F.lit(True), _FLAT_COLUMNS)
 
 
-def hourly_page_views(events: DataFrame) -> DataFrame:
+def hourly_page_views() -> LiveSummary:
     """Views and entrances per site, page and UTC hour in which they happened."""
-    views = first_arrivals(
-        events.where(is_event("page_view")),
+    columns = [
         "stream_id",
         F.timestamp_micros(floor_to(F.col("event_timestamp"), HOUR)).alias("hour_start"),
         page_of(F.col("page_location")).alias("page"),
         is_entrance().alias("is_entrance"),
-    )
-    return views.groupBy(*PAGE_HOUR).agg(F.count("*").alias("page_views"), F.count_if("is_entrance").alias("entrances"))
+    ]
+    counts = [count_events("page_views", F.lit(True)), count_events("entrances", F.col("is_entrance"))]
+    return Selection(is_event("page_view"), columns), counts
 
 
-def live_sessions(events: DataFrame) -> DataFrame:
+def live_sessions() -> LiveSummary:
     """Span, counts, landing page and source of each session."""
-    sessions = measures.per_session(
-        flat_events(session_events(events)),
+    return Selection(has_session(), _FLAT_COLUMNS), [
         smallest("session_start_timestamp", "event_timestamp"),
         greatest("last_timestamp", "event_timestamp"),
         measures.page_views(),
         *measures.sales(),
         measures.landing_location(),
         measures.traffic_source(),
-        has_repeats=False,
-    )
-    return sessions.drop("session_medium")
+    ]
 
 
-def current_user_properties(events: DataFrame, settings: Settings) -> DataFrame:
+def current_user_properties(settings: Settings) -> LiveSummary:
     """Each client's latest user properties. Repeats cannot change a latest value, so no ids need to be kept."""
-    carrying = events_with_any(events, settings.user_properties)
-    return latest_properties(carrying, settings.user_properties, greatest("updated_timestamp", "event_timestamp"))
+    specs = settings.user_properties
+    columns = [*CLIENT, "event_timestamp", *(configured_value(spec).alias(spec.column) for spec in specs)]
+    latest = [last_known(spec.column, named(spec.column)) for spec in specs]
+    updated = greatest("updated_timestamp", "event_timestamp")
+    return Selection(has_client() & has_any(specs), columns), [*latest, updated]
 
 
-def campaign_landings(events: DataFrame, settings: Settings) -> DataFrame:
+def campaign_landings(settings: Settings) -> LiveSummary:
     """The ad landings of each campaign and day."""
-    landings = with_campaign_id(events, settings).where(is_landing())
-    return first_arrivals(landings, *CAMPAIGN_DAY).groupBy(*CAMPAIGN_DAY).agg(F.count("*").alias("landings"))
+    return Selection(is_landing(settings), [campaign_id(settings)]), [count_events("landings", F.lit(True))]
 
 
 def with_cost(landings: DataFrame, cost: DataFrame) -> DataFrame:
@@ -77,12 +77,12 @@ def with_cost(landings: DataFrame, cost: DataFrame) -> DataFrame:
     return look_up(landings, daily, CAMPAIGN_DAY).withColumn("cost_per_landing", F.col("spend") / F.col("landings"))
 
 
-def with_campaign_id(events: DataFrame, settings: Settings) -> DataFrame:
-    """Add the ``campaign_id`` of the page URL, which is empty if the URL has none."""
-    campaign = query_parameter_or_empty(F.col("page_location"), "utm_id", settings.anchored_url_parameters)
-    return events.withColumn("campaign_id", campaign)
+def campaign_id(settings: Settings) -> Column:
+    """The ``campaign_id`` of the page URL, which is empty if the URL has none."""
+    found = query_parameter_or_empty(F.col("page_location"), "utm_id", settings.anchored_url_parameters)
+    return found.alias("campaign_id")
 
 
-def is_landing() -> Column:
+def is_landing(settings: Settings) -> Column:
     """Whether the event is an ad landing, which is a page view with a campaign id."""
-    return is_event("page_view") & (F.col("campaign_id") != "")
+    return is_event("page_view") & (campaign_id(settings) != "")

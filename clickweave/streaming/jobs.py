@@ -7,50 +7,59 @@ it goes on from there. With ``trigger_seconds`` it keeps running instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickweave import presets
-from clickweave.keys import CLIENT, SESSION
+from clickweave.functions.times import day_number
+from clickweave.keys import CLIENT
+from clickweave.sessions.tables import session_table
 from clickweave.settings import DEFAULTS, Settings
 from clickweave.sources.inputs import read_input
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import output_path
 from clickweave.streaming import aggregates
 from clickweave.streaming.purchase_credit import PurchaseCredit, event_table, purchases_and_landings
-from clickweave.streaming.runner import append_events, merge_batches, read_event_stream, upsert_changes
+from clickweave.streaming.runner import EventStream
 from clickweave.streaming.visits import VisitMerge, client_events, visit_table
 
+_CLIENT_BUCKETS = 32
+
 
 def stream_event_ingest(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Load the export continuously into a date-partitioned table of flat events, each event once."""
-    events = aggregates.flat_events(read_event_stream(spark, data_dir, settings))
-    return append_events(events, output_path(spark, output_dir, "live_events"), settings)
+    stream = EventStream(spark, data_dir, settings, aggregates.flat_events())
+    return stream.append_to(output_path(spark, output_dir, "live_events"))
 
 
 def stream_page_views_hourly(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep hourly page view counts current. A late event counts in the hour when it happened."""
-    table = KeyedTable(spark, output_path(spark, output_dir, "live_page_views"), aggregates.PAGE_HOUR)
-    return upsert_changes(aggregates.hourly_page_views(read_event_stream(spark, data_dir, settings)), table, settings)
+    path = output_path(spark, output_dir, "live_page_views")
+    table = KeyedTable(spark, path, aggregates.PAGE_HOUR, part=day_number(F.unix_micros("hour_start")))
+    selection, measures = aggregates.hourly_page_views()
+    return EventStream(spark, data_dir, settings, selection).summarize_into(table, measures)
 
 
 def stream_session_facts(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live session table, whose counts, landing page and source are corrected as late events arrive."""
-    table = KeyedTable(spark, output_path(spark, output_dir, "live_sessions"), SESSION)
-    return upsert_changes(aggregates.live_sessions(read_event_stream(spark, data_dir, settings)), table, settings)
+    table = session_table(spark, output_path(spark, output_dir, "live_sessions"))
+    selection, measures = aggregates.live_sessions()
+    return EventStream(spark, data_dir, settings, selection).summarize_into(table, measures).drop("session_medium")
 
 
 def stream_user_properties(
     spark: SparkSession, data_dir: str, settings: Settings = presets.CLIENT_PROPERTIES, output_dir: str | None = None
 ) -> DataFrame:
     """Keep each client's current user properties. An older event that arrives late never replaces a newer value."""
-    table = KeyedTable(spark, output_path(spark, output_dir, "live_user_properties"), CLIENT)
-    properties = aggregates.current_user_properties(read_event_stream(spark, data_dir, settings), settings)
-    return upsert_changes(properties, table, settings)
+    path = output_path(spark, output_dir, "live_user_properties")
+    table = KeyedTable(spark, path, CLIENT, part=F.pmod(F.xxhash64(*CLIENT), F.lit(_CLIENT_BUCKETS)))
+    selection, measures = aggregates.current_user_properties(settings)
+    return EventStream(spark, data_dir, settings, selection).summarize_into(table, measures)
 
 
 def stream_campaign_traffic(
@@ -61,9 +70,10 @@ def stream_campaign_traffic(
     Platforms report and restate cost long after the traffic, so it is joined when the stored totals are read.
     """
     cost = read_input(spark, data_dir, "campaign_report")
-    table = KeyedTable(spark, output_path(spark, output_dir, "live_campaign_landings"), aggregates.CAMPAIGN_DAY)
-    landings = aggregates.campaign_landings(read_event_stream(spark, data_dir, settings), settings)
-    return aggregates.with_cost(upsert_changes(landings, table, settings), cost)
+    path = output_path(spark, output_dir, "live_campaign_landings")
+    table = KeyedTable(spark, path, aggregates.CAMPAIGN_DAY, part=F.unix_date("event_date"))
+    selection, measures = aggregates.campaign_landings(settings)
+    return aggregates.with_cost(EventStream(spark, data_dir, settings, selection).summarize_into(table, measures), cost)
 
 
 def stream_inactivity_visits(
@@ -71,8 +81,8 @@ def stream_inactivity_visits(
 ) -> DataFrame:
     """Cut each client's events into visits by 30 minutes of silence, where session ids are missing or stuck."""
     table = visit_table(spark, output_path(spark, output_dir, "live_visits"))
-    events = client_events(read_event_stream(spark, data_dir, settings))
-    return merge_batches(events, VisitMerge(table), table, settings)
+    stream = EventStream(spark, data_dir, settings, client_events())
+    return stream.merge_into(table, VisitMerge(table), minds_repeats=True)
 
 
 def stream_purchase_attribution(
@@ -81,5 +91,6 @@ def stream_purchase_attribution(
     """Credit each purchase to the client's last ad landing within the lookback, also one that arrives after it."""
     purchases = event_table(spark, output_path(spark, output_dir, "live_purchases"))
     landings = event_table(spark, output_path(spark, output_dir, "live_landings"))
-    events = purchases_and_landings(read_event_stream(spark, data_dir, settings), settings)
-    return merge_batches(events, PurchaseCredit(purchases, landings, settings.lookback_days), purchases, settings)
+    credit = PurchaseCredit(purchases, landings, settings.lookback_days)
+    stream = EventStream(spark, data_dir, settings, purchases_and_landings(settings))
+    return stream.merge_into(purchases, credit, minds_repeats=False)

@@ -9,36 +9,38 @@ from pyspark.sql import functions as F
 
 from clickweave.events.staging import has_client
 from clickweave.functions.columns import is_event
-from clickweave.functions.times import DAY
+from clickweave.functions.times import DAY, day_number
 from clickweave.keys import CLIENT
 from clickweave.operators.timelines import Timelines
 from clickweave.settings import Settings
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import materialize
-from clickweave.streaming.aggregates import is_landing, with_campaign_id
+from clickweave.streaming.aggregates import campaign_id, is_landing
+from clickweave.streaming.runner import Selection
 
-# The id alone names an event. With the client in the key, a table can be searched by client.
-_CLIENT_EVENT = ("event_id", *CLIENT)
-_PURCHASE_COLUMNS = (*_CLIENT_EVENT, "event_timestamp", "event_value_in_usd")
-_LANDING_COLUMNS = (*_CLIENT_EVENT, "event_timestamp", "campaign_id")
+# The id alone names an event. With client and time in the key, a table can be searched by one and parted by the other.
+_CLIENT_EVENT = ("event_id", *CLIENT, "event_timestamp")
+_PURCHASE_COLUMNS = (*_CLIENT_EVENT, "event_value_in_usd")
+_LANDING_COLUMNS = (*_CLIENT_EVENT, "campaign_id")
 
 
 def event_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table for purchases or for landings."""
-    return KeyedTable(spark, path, _CLIENT_EVENT, time_column="event_timestamp")
+    """A table for purchases or for landings, by the day on which they happened."""
+    day = day_number(F.col("event_timestamp"))
+    return KeyedTable(spark, path, _CLIENT_EVENT, part=day, time_column="event_timestamp")
 
 
-def purchases_and_landings(events: DataFrame, settings: Settings) -> DataFrame:
+def purchases_and_landings(settings: Settings) -> Selection:
     """What ``PurchaseCredit`` takes: all purchases, and the landings that have a client."""
-    relevant = with_campaign_id(events, settings).where(is_event("purchase") | (has_client() & is_landing()))
-    return relevant.select(*_PURCHASE_COLUMNS, "event_name", "campaign_id")
+    columns = [*CLIENT, "event_timestamp", "event_value_in_usd", "event_name", campaign_id(settings)]
+    return Selection(is_event("purchase") | (has_client() & is_landing(settings)), columns)
 
 
 @dataclass(frozen=True)
 class PurchaseCredit:
     """Credits new purchases, and credits anew the stored ones of clients for whom a landing has arrived.
 
-    Both tables are keyed by event, so a repeat only replaces its own row and the stream needs no state.
+    Both tables are keyed by event, so a repeat only replaces its own row and no ids need to be kept.
     """
 
     purchases: KeyedTable
@@ -46,12 +48,11 @@ class PurchaseCredit:
     lookback_days: int
 
     def __call__(self, events: DataFrame, batch: int) -> None:
-        events = materialize(events.distinct(), "batch")
         purchases = events.where(is_event("purchase")).select(*_PURCHASE_COLUMNS)
-        landings = events.where(is_landing()).select(*_LANDING_COLUMNS)
+        landings = events.where(~is_event("purchase")).select(*_LANDING_COLUMNS)
         self.landings.upsert(landings, batch)
-        if self.purchases.merged_batches():
-            earliest = F.lit(events.agg(F.min("event_timestamp")).first()[0]).cast("long")
+        if self.purchases.last_batch() >= 0 and not events.isEmpty():
+            earliest = events.agg(F.min("event_timestamp")).first()[0]
             affected = self.purchases.read_matching(landings.select(*CLIENT), since=earliest)
             purchases = materialize(purchases.union(affected.select(*_PURCHASE_COLUMNS)).distinct(), "purchases")
             landings = self.landings.read_matching(purchases.select(*CLIENT), since=earliest - self.lookback_days * DAY)
@@ -61,7 +62,7 @@ class PurchaseCredit:
 def credit_purchases(purchases: DataFrame, landings: DataFrame, lookback_days: int) -> DataFrame:
     """Each purchase with its client's last landing within the lookback, one at the very same time included."""
     landing = F.struct("event_timestamp", "event_id", "campaign_id").alias("landing")
-    both = purchases.unionByName(landings.select(*_CLIENT_EVENT, "event_timestamp", landing), allowMissingColumns=True)
+    both = purchases.unionByName(landings.select(*_CLIENT_EVENT, landing), allowMissingColumns=True)
     both = both.withColumn("is_purchase", F.isnull("landing"))
     timelines = Timelines.cut(both, CLIENT, ("event_timestamp", "is_purchase", "event_id"))
     linked = timelines.with_neighbours(previous={"last_landing": "landing"}).where("is_purchase")

@@ -1,117 +1,121 @@
-"""Reading the export as a stream of files, and running a stream into a stored table.
+"""Reading the export as a stream of files, and running that stream into a stored table.
 
-No stream sets a watermark on the time of an event, since that would drop those that are exported days late. The ids
-seen so far and the running totals therefore stay in Spark's state store, on disk and spread by key over the cluster.
+No stream sets a watermark, since that would drop the events that are exported days late, and none keeps anything in
+Spark's state store. What a batch needs of the past, it reads from the parts of the stored tables that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from clickweave.events.staging import flatten_events
-from clickweave.operators.summaries import BLOCK_BITS
+from clickweave.operators.summaries import Measure, finish, group_values, merge_values, value_columns
 from clickweave.settings import Settings
 from clickweave.sources import files
-from clickweave.sources.inputs import input_path
+from clickweave.sources.inputs import check_files, input_path
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.schemas import WEB_EVENTS
-from clickweave.sources.scratch import scratch_scope
-from clickweave.sources.tables import empty_table
-
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # This metric costs a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-
-def read_event_stream(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    """The flattened events of the files that are in the export, and of those that are added to it.
-
-    ``delivery_days`` promises that no new event trails the newest ``exported_at`` by more. Any older row is then a
-    copy, so the ids of such rows can be forgotten. Without that promise files may come in any order.
-    """
-    path = input_path(data_dir, "web_events")
-    # By default Spark passes over a file that is a week older than the newest, as a restored one may well be.
-    reader = spark.readStream.schema(WEB_EVENTS).option("maxFileAge", "36500d")
-    if settings.files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", settings.files_per_batch)
-    # A stream takes a folder or a pattern, so a single file is given as a pattern that only it fits.
-    source = path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    raw = reader.parquet(source)
-    if settings.delivery_days is not None:
-        raw = raw.withWatermark("exported_at", f"{settings.delivery_days} days")
-    return flatten_events(raw, settings)
-
-
-def append_events(events: DataFrame, path: str, settings: Settings) -> DataFrame:
-    """Append to a table partitioned by day. Spark's file sink logs the files of each batch, and so adds it once."""
-    # Most of a batch is from one day. Blocks of ids spread that day over the tasks without scattering the others.
-    spread = events.repartition("event_date", F.shiftright("event_id", BLOCK_BITS))
-    writer = spread.writeStream.format("parquet").partitionBy("event_date").option("path", path)
-    _run(events.sparkSession, writer, path, settings)
-    return events.sparkSession.read.schema(events.schema).parquet(path).select(*events.columns)
-
-
-def upsert_changes(totals: DataFrame, table: KeyedTable, settings: Settings) -> DataFrame:
-    """Keep ``table`` equal to a streaming aggregate, by storing the groups that each batch changes."""
-    return merge_batches(totals, table.upsert, table, settings)
-
-
-def merge_batches(
-    rows: DataFrame, merge: Callable[[DataFrame, int], None], table: KeyedTable, settings: Settings
-) -> DataFrame:
-    """Hand each batch and its number to ``merge``, whose last step must be to upsert into ``table``.
-
-    Spark offers a batch again if the stream stopped during it. It is skipped if it had reached the table by then.
-    """
-
-    def merge_once(batch: DataFrame, number: int) -> None:
-        if number in table.merged_batches():
-            # The state of a stream only advances when its batch is computed.
-            batch.write.format("noop").mode("append").save()
-            return
+from clickweave.sources.scratch import materialize, scratch_scope
+from clickweave.sources.seen_events import EVENT_KEY, SeenEvents
+from clickweave.sources.tables import distinct_days, empty_table, read_days
+
+Merge = Callable[[DataFrame, int], None]
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The events that a stream needs, and their columns beside ``event_id`` and ``event_date``."""
+
+    where: Column
+    columns: Sequence[Column | str]
+
+
+class EventStream:
+    """The selected events of the files that are in the export, and of those that are added to it."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings, selection: Selection) -> None:
+        self._spark, self._settings = spark, settings
+        path = input_path(data_dir, "web_events")
+        # By default Spark passes over a file that is a week older than the newest, as a restored one may well be.
+        reader = spark.readStream.options(maxFileAge="36500d", maxFilesPerTrigger=settings.files_per_batch)
+        # A stream takes a folder or a pattern, so a single file is given as a pattern that only it fits.
+        raw = reader.schema(WEB_EVENTS).parquet(path if files.is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]")
+        events = flatten_events(raw.select("*", "_metadata.file_path"), settings)
+        event = F.when(selection.where, F.struct(*EVENT_KEY, *selection.columns))
+        self._rows = events.select(event.alias("event"), "file_path")
+
+    def append_to(self, path: str) -> DataFrame:
+        """Append to a table by day the events that it lacks. A batch that is repeated thus adds nothing twice."""
+
+        def append(events: DataFrame, batch: int) -> None:
+            stored = read_days(self._spark, path, self._schema, "event_date", distinct_days(events, "event_date"))
+            fresh = events.join(stored, list(EVENT_KEY), "left_anti").hint("rebalance", "event_date")
+            fresh.write.mode("append").partitionBy("event_date").parquet(path)
+
+        self._run(append, path)
+        return self._spark.read.schema(self._schema).parquet(path).select(*self._schema.names)
+
+    def summarize_into(self, table: KeyedTable, measures: Sequence[Measure]) -> DataFrame:
+        """Keep ``table`` equal to a summary of all events by its keys."""
+
+        def combine(values: DataFrame) -> DataFrame:
+            return finish(merge_values(values, table.keys, measures), [*table.keys, *value_columns(measures)], measures)
+
+        def merge(events: DataFrame, batch: int) -> None:
+            table.accumulate(group_values(events, table.keys, measures, has_repeats=False), batch, combine)
+
+        return self.merge_into(table, merge, minds_repeats=any(measure.minds_repeats for measure in measures))
+
+    def merge_into(self, table: KeyedTable, merge: Merge, minds_repeats: bool) -> DataFrame:
+        """Hand each batch and its number to ``merge``, whose last step must be to upsert into ``table``.
+
+        Spark offers a batch again if the stream stopped during it. It is skipped if it had reached the table by then.
+        A merge that ``minds_repeats`` gets no event that an earlier batch had.
+        """
+
+        def merge_once(events: DataFrame, batch: int) -> None:
+            if batch > table.last_batch():
+                merge(SeenEvents(table).first_arrivals(events, batch) if minds_repeats else events, batch)
+
+        self._run(merge_once, table.path)
+        # Batch 0 makes the empty table of a stream that has had no files yet.
         with scratch_scope():
-            merge(batch, number)
-
-    # Number 0 is kept for the empty table of a stream that has had no files yet.
-    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, index: merge_once(batch, index + 1))
-    _run(rows.sparkSession, writer, table.path, settings)
-    if not table.merged_batches():
-        merge_once(empty_table(rows.sparkSession, rows.schema), 0)
-    return table.read()
-
-
-def _run(spark: SparkSession, writer: DataStreamWriter, table_path: str, settings: Settings) -> None:
-    """Work off the files that are there and return or, with ``trigger_seconds``, run until stopped."""
-    if settings.trigger_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.trigger_seconds} seconds")
-    with _state_on_disk(spark):
+            merge_once(empty_table(self._spark, self._schema), 0)
+        return table.read()
+
+    @property
+    def _schema(self) -> StructType:
+        return self._rows.schema["event"].dataType
+
+    def _run(self, handle: Merge, table_path: str) -> None:
+        """Work off the files that are there and return or, with ``trigger_seconds``, run until stopped."""
+
+        def handle_batch(rows: DataFrame, index: int) -> None:
+            with scratch_scope():
+                handle(self._distinct_events(rows), index + 1)
+
+        writer = self._rows.writeStream.foreachBatch(handle_batch)
+        if self._settings.trigger_seconds is None:
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self._settings.trigger_seconds} seconds")
         query = writer.option("checkpointLocation", f"{table_path}/_checkpoint").start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state options that the session leaves open. A stream takes a copy of them when it starts."""
-    open_options = {key: value for key, value in _STATE_OPTIONS.items() if spark.conf.get(key, None) is None}
-    for key, value in open_options.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in open_options:
-            spark.conf.unset(key)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _distinct_events(self, rows: DataFrame) -> DataFrame:
+        """Each event of a batch once. The same pass lists the batch's files, whose schemas are then checked."""
+        is_event = F.col("is_event")
+        apart = rows.withColumn("is_event", F.explode(F.lit([True, False])))
+        apart = apart.select(F.when(is_event, F.col("event")), F.when(~is_event, F.col("file_path")))
+        distinct = materialize(apart.toDF("event", "file_path").distinct(), "events")
+        uris = distinct.select("file_path").dropna().collect()
+        check_files(self._spark, [files.from_uri(uri) for (uri,) in uris], WEB_EVENTS)
+        return distinct.where(F.isnotnull("event")).select("event.*")

@@ -9,23 +9,24 @@ from pyspark.sql import functions as F
 
 from clickweave.events.staging import has_client
 from clickweave.functions.columns import is_event
-from clickweave.functions.times import MINUTE, floor_to
+from clickweave.functions.times import MINUTE, day_number, floor_to
 from clickweave.keys import CLIENT
-from clickweave.operators.repeats import first_arrivals
 from clickweave.sources.keyed_table import KeyedTable
 from clickweave.sources.scratch import materialize
+from clickweave.streaming.runner import Selection
 
 _COUNTS = ("events", "page_views", "purchases")
 
 
 def visit_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The table of visits."""
-    return KeyedTable(spark, path, ("start_timestamp", *CLIENT), time_column="end_timestamp")
+    """The table of visits, by the day on which they start."""
+    start_day = day_number(F.col("start_timestamp"))
+    return KeyedTable(spark, path, ("start_timestamp", *CLIENT), part=start_day, time_column="end_timestamp")
 
 
-def client_events(events: DataFrame) -> DataFrame:
-    """What ``VisitMerge`` takes: each event with a client, once."""
-    return first_arrivals(events.where(has_client()), *CLIENT, "event_timestamp", "event_name")
+def client_events() -> Selection:
+    """What ``VisitMerge`` takes: the events with a client."""
+    return Selection(has_client(), [*CLIENT, "event_timestamp", "event_name"])
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,9 @@ class VisitMerge:
 
     def __call__(self, events: DataFrame, batch: int) -> None:
         spans = self._spans(events)
-        if self.table.merged_batches():
+        if self.table.last_batch() >= 0 and not events.isEmpty():
             spans = materialize(spans, "spans")
-            in_reach = F.lit(spans.agg(F.min("start_timestamp") - self.silence).first()[0])
+            in_reach = spans.agg(F.min("start_timestamp")).first()[0] - self.silence
             stored = self.table.read_matching(spans.select(*CLIENT), since=in_reach)
             spans = spans.unionByName(stored.withColumn("stored_start", F.col("start_timestamp")))
 

@@ -96,3 +96,17 @@ def test_names_are_published_per_level_and_only_with_mapping_on(spark, tmp_path)
 def test_the_paid_reports_need_mapping(spark, empty_dir, report):
     with pytest.raises(SettingsError, match="map_names"):
         report(spark, empty_dir, Settings())
+
+
+def test_rows_without_cost_need_an_id_and_traffic_and_go_to_a_table_of_their_own(spark, tmp_path):
+    events = [
+        _visit("/?utm_id=", client="untagged"),
+        _visit("/?utm_id=2"),
+        event(at=DAY, session=2),
+        event("purchase", at=2 * DAY, session=3),
+    ]
+    data_dir = write_inputs(tmp_path, web_events=events, campaign_report=[cost(5, campaign_id="")])
+    report = jobs.campaign_report_all_traffic(spark, data_dir, output_dir=f"{tmp_path}/out")
+    expected = [(day(5), "", None, None), (day(0), "2", 1, 0), (day(2), "2", None, 1)]
+    assert_rows(report.select("date_day", "campaign_id", "sessions", "last_non_direct_conversions"), expected)
+    assert [path.name for path in (tmp_path / "out").iterdir()] == ["campaign_report_all_traffic"]

@@ -29,12 +29,6 @@ def test_of_simultaneous_touches_each_is_its_own_and_the_greatest_serves_direct_
     assert _touches(spark, events) == {1: 3, 2: 2, 3: 3, 4: None}
 
 
-def test_joining_the_stored_daily_tables_gives_the_same_attribution(spark, messy_dir):
-    days = tables.summarize_session_days(read_events(spark, messy_dir))
-    stored = tables.session_facts_daily(days), tables.session_dim_daily(days), last_touch.last_non_direct(days, 30)
-    assert_rows(last_touch.attribute_stored(*stored), rows_of(last_touch.attribute(days, 30)))
-
-
 def test_a_path_is_the_same_when_it_is_spelled_in_small_pieces(spark, messy_dir):
     timelines = journeys.visit_timelines(read_events(spark, messy_dir), Channels.read(spark, messy_dir))
     assert_matches_sql(journeys.conversion_paths(timelines, piece_length=2), definition("conversion_paths"), messy_dir)
@@ -92,3 +86,25 @@ def test_removal_effects_equal_those_of_walking_the_chain(spark, request, tables
 def test_without_a_purchase_there_are_no_removal_effects(spark, tmp_path):
     result = jobs.markov_attribution(spark, write_inputs(tmp_path, web_events=[event()]))
     assert_rows(result, [("Unassigned", 1, None, None)])
+
+
+def test_purchases_are_counted_by_the_whole_days_since_their_touch(spark, tmp_path):
+    events = [
+        event(source="g", medium="cpc"),
+        event("purchase", at=DAY - 1, session=2, event_value_in_usd=5.0),
+        *(event("purchase", at=DAY, session=3) for _ in range(3)),
+        event("purchase", client="never touched"),
+    ]
+    delays = jobs.days_to_purchase(spark, write_inputs(tmp_path, web_events=events * 2))
+    assert_rows(delays, [("cpc", 0, 1, 5.0, 0.25), ("cpc", 1, 3, 0.0, 1.0)])
+
+
+def test_a_touch_on_another_device_of_the_member_counts_within_the_lookback(spark, tmp_path):
+    events = [
+        event(client="phone", user_id="m", source="g", medium="cpc"),
+        event("purchase", at=30 * DAY, client="laptop", user_id="m", event_value_in_usd=9.0),
+        event("purchase", at=30 * DAY + 1, client="laptop", session=2),
+        event("purchase", at=DAY, client="stranger", user_id=""),
+    ]
+    credit = jobs.cross_device_attribution(spark, write_inputs(tmp_path, web_events=events))
+    assert_rows(credit, [("g", "cpc", 1, 9.0, 1), ("(direct)", "(none)", 2, 0.0, 0)])

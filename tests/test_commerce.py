@@ -1,12 +1,13 @@
-"""The funnel and the baskets where they have to split a large session or basket."""
+"""Items and transactions worked out by hand, and the funnel and baskets where they split a large group."""
 
 import itertools
 import random
 from collections import Counter
 
+from clickweave.commerce import jobs
 from clickweave.commerce.baskets import bought_together
 from clickweave.commerce.funnel import PURCHASE_STEPS, session_progress
-from tests.building import event, flat
+from tests.building import day, event, flat, write_inputs
 from tests.comparing import assert_rows
 
 
@@ -50,3 +51,47 @@ def test_large_baskets_count_in_full(spark):
         for (a, b), shared in together.items()
     ]
     assert_rows(bought_together(flat(spark, events), part_size=4), expected)
+
+
+def _item(item_id, price=2.0, quantity=1, **more):
+    return {"item_id": item_id, "price": price, "quantity": quantity, **more}
+
+
+def test_only_a_purchase_after_the_last_cart_add_ends_an_abandonment(spark, tmp_path):
+    events = [
+        event("purchase", client="bought before", event_id=1, items=[_item("x")]),
+        event("add_to_cart", client="bought before", event_id=2, items=[_item("x", quantity=3)]),
+        event("add_to_cart", client="bought after", event_id=3, items=[_item("x"), _item("y", price=None)]),
+        event("purchase", client="bought after", event_id=4, items=[_item("x")]),
+        event("add_to_cart", client=None, event_id=5, items=[_item("x")]),
+    ]
+    abandoned = jobs.abandoned_cart_items(spark, write_inputs(tmp_path, web_events=events * 2))
+    assert_rows(abandoned, [("x", 2, 1, 6.0), ("y", 1, 1, 0.0)])
+
+
+def test_a_transaction_is_its_first_purchase_less_all_refunds(spark, tmp_path):
+    events = [
+        event("purchase", event_id=2, transaction_id="t", value=99),
+        event("purchase", event_id=1, client=None, transaction_id="t", value=10),
+        event("refund", at=-1, event_id=3, transaction_id="t", value=12.5),
+        event("refund", event_id=4, transaction_id="t"),
+        event("purchase", event_id=5, transaction_id="T"),
+        event("refund", event_id=6, transaction_id="never bought", value=1),
+        event("purchase", event_id=7, transaction_id="", value=1),
+    ]
+    ledger = jobs.transaction_ledger(spark, write_inputs(tmp_path, web_events=events * 2)).drop("stream_id")
+    assert_rows(ledger, [("t", 1, day(0), None, 10.0, 2, 2, 12.5, -2.5), ("T", 5, day(0), "c", None, 1, 0, 0.0, None)])
+
+
+def test_an_item_listed_twice_is_one_purchase_and_keeps_its_last_name(spark, tmp_path):
+    events = [
+        event("purchase", items=[_item("x", item_name="old"), _item("x", quantity=2, item_name="new"), _item("y")]),
+        event("view_item", at=1, items=[_item("x"), _item("z", item_category="unsold"), _item(None)]),
+        event("refund", items=[_item("y"), _item("y", quantity=None)]),
+    ]
+    expected = [
+        ("x", "new", None, 1, 0, 1, 3, 6.0, 0, 0.75),
+        ("y", None, None, 0, 0, 1, 1, 2.0, 1, 0.25),
+        ("z", None, "unsold", 1, 0, 0, 0, 0.0, 0, None),
+    ]
+    assert_rows(jobs.item_performance(spark, write_inputs(tmp_path, web_events=events * 2)), expected)

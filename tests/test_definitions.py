@@ -9,7 +9,14 @@ from clickweave.definitions import definition, has_definition
 from tests.comparing import assert_matches_sql
 
 JOBS = all_jobs()
-NEED_OTHER_INPUT = ("combine_properties", "load_source_categories", "merge_session_facts")
+NEED_OTHER_INPUT = (
+    "build_stored_models",
+    "combine_properties",
+    "erase_members",
+    "load_property_shards",
+    "load_source_categories",
+    "merge_session_facts",
+)
 CASES = [(name, tables) for name in JOBS if has_definition(name) for tables in ("medium_dir", "messy_dir")]
 CASES += [(name, "empty_dir") for name in JOBS if name not in NEED_OTHER_INPUT]
 

@@ -5,13 +5,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from clickweave import Settings
 from clickweave.definitions import with_definitions
 from clickweave.events.staging import read_events
 from clickweave.functions.times import DAY
-from clickweave.learning import forecast, jobs, propensity, segments
+from clickweave.learning import ConvergenceError, forecast, jobs, media_mix, propensity, segments
 from clickweave.sessions.channels import Channels
 from clickweave.sources.tables import small_table
-from tests.building import cost, day, event, write_inputs
+from tests.building import cost, day, event, flat, frame, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
@@ -47,6 +48,12 @@ def test_propensity_without_both_outcomes_is_the_purchase_rate(spark, tmp_path,
     assert_rows(jobs.purchase_propensity(spark, data_dir).select("session_id", "score"), [(2, expected)])
 
 
+def test_a_propensity_fit_that_has_not_converged_is_refused(spark, small_dir):
+    known, _ = propensity.describe_sessions(read_events(spark, small_dir), F.lit(day(999)))
+    with pytest.raises(ConvergenceError):
+        propensity.train(known, max_iterations=2)
+
+
 def test_segments_are_compact_and_do_not_depend_on_the_order_of_rows(spark, large_dir):
     measured = segments.client_measures(read_events(spark, large_dir))
     segmented = segments.with_segments(measured)
@@ -126,6 +133,7 @@ def test_the_media_mix_recovers_a_planted_effect(spark, tmp_path):
 
     assert (useful.platform, useful.carry_over) == ("meta_ads", 0.6)
     assert useful.extra_revenue == pytest.approx(effect.sum(), rel=0.1)
+    assert useful.extra_revenue_low < effect.sum() < useful.extra_revenue_high and useful.uncertainty_left < 0.1
     assert 0 < useful.marginal_return < useful.return_on_spend
     assert 0 <= useless.extra_revenue < 0.1 * effect.sum()
     assert useful.holdout_error < useful.baseline_holdout_error / 3
@@ -142,3 +150,47 @@ def test_the_media_never_get_more_than_the_whole_revenue(spark, tmp_path):
 def test_the_media_mix_stays_finite_on_messy_tables(spark, messy_dir):
     fits = jobs.media_mix_model(spark, messy_dir).drop("platform").toPandas()
     assert len(fits) == 3 and np.isfinite(fits).all(axis=None) and (fits >= 0).all(axis=None)
+
+
+def test_flat_spend_leaves_a_wide_interval_that_follows_the_prior(spark, tmp_path):
+    revenue = np.random.default_rng(10).normal(1000, 20, 60)
+    purchases = [event("purchase", number * DAY, event_value_in_usd=value) for number, value in enumerate(revenue)]
+    costs = [cost(number, spend=100.0) for number in range(60)]
+    data_dir = write_inputs(tmp_path, web_events=purchases, campaign_report=costs)
+    priors = Settings(media_prior_share=0.1), Settings(media_prior_share=0.3)
+    wary, hopeful = (jobs.media_mix_model(spark, data_dir, prior).first() for prior in priors)
+    assert min(wary.uncertainty_left, hopeful.uncertainty_left) > 0.9
+    assert hopeful.extra_revenue_high > 10 * hopeful.extra_revenue_low
+    assert hopeful.extra_revenue == pytest.approx(3 * wary.extra_revenue, rel=0.1)
+
+
+def test_the_media_mix_takes_all_spend_and_each_transaction_once(spark):
+    resent = [event("purchase", at, event_value_in_usd=10.0, transaction_id="t") for at in (0, DAY)]
+    unnamed = [event("purchase", DAY, event_value_in_usd=1.0, transaction_id=name) for name in ("", "", None)]
+    costs = frame(spark, "campaign_report", [cost(0, spend=8.0), cost(1, spend=-3.0), cost(5, spend=20.0)])
+    daily = media_mix.daily_figures(flat(spark, (resent + unnamed) * 2), costs)
+    assert_rows(daily.select("day", "revenue"), [(day(0), 10.0), (day(1), 3.0), (day(5), None)])
+    assert media_mix.fit_media_mix(daily, prior_share=0.5).first().spend == 25.0
+
+
+def test_a_pause_is_measured_against_the_markets_without_one(spark, tmp_path):
+    def amounts(column, by_market, **more):
+        return [
+            {"market_id": market, "date_day": day(number), column: amount, **more}
+            for market, by_day in by_market.items()
+            for number, amount in by_day.items()
+        ]
+
+    # Market 1 is paused from day 20 on, the pause of market 2 is too short, 3 is the control and 4 has no sales.
+    paused = {5: 999.0, 6: 60.0, 19: 40.0, 26: 999.0, 27: 150.0, 28: 999.0}
+    spend = {1: {19: 10.0}, 2: {19: 999.0}, 3: {19: 5.0, 27: 10.0, 18: None}, 4: {19: 999.0}}
+    data_dir = write_inputs(
+        tmp_path,
+        spend_pauses=[
+            {"market_id": market, "platform": "a", "first_day": day(20), "last_day": day(last)}
+            for market, last in ((1, 27), (2, 26))
+        ],
+        market_sales=amounts("revenue", {1: paused, 2: {19: 999.0}, 3: {10: 7.0, 27: 14.0}}),
+        market_spend=amounts("spend", spend, platform="a") + amounts("spend", spend, platform="A"),
+    )
+    assert_rows(jobs.spend_pause_lift(spark, data_dir), [("a", 1, 50.0, 20.0, 2.5)])

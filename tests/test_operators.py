@@ -18,9 +18,8 @@ from tests.comparing import assert_rows, executed_plan
 
 
 @pytest.mark.parametrize("has_repeats", [True, False])
-def test_summary_counts_each_event_once_across_blocks(spark, has_repeats):
-    block = 1 << summaries.BLOCK_BITS
-    ids = [-block, -1, 0, block - 1, block, 1 << 62]
+def test_summary_counts_each_event_once_whatever_its_id(spark, has_repeats):
+    ids = [-(1 << 63), -1, 0, 1, 1 << 31, 1 << 62]
     events = [event(at=-age, session=age % 2, event_id=id_, event_value_in_usd=1.5) for age, id_ in enumerate(ids)]
     measures = [
         summaries.count_events("events", F.lit(True)),
@@ -33,6 +32,13 @@ def test_summary_counts_each_event_once_across_blocks(spark, has_repeats):
     assert_rows(summaries.summarize(rows, ["stream_id"], measures, has_repeats), [("s", 6, 9.0, 2, 1 << 62, None)])
 
 
+def test_only_narrow_counted_rows_are_shuffled_by_event(spark):
+    measures = [summaries.first_known("url", "page_location"), summaries.count_events("events", F.lit(True))]
+    plan = executed_plan(summaries.summarize(flat(spark, [event(), event()]), ["stream_id"], measures))
+    by_event = [line for line in plan.splitlines() if "Aggregate" in line and "event_id" in line]
+    assert by_event and not any("_value_0" in line for line in by_event)
+
+
 def test_dropping_repeats_keeps_nested_columns_as_they_are(spark):
     events = [event(items=None), event(items=[]), event(items=[None, {"price": -0.0}])]
     once = drop_repeats(frame(spark, "web_events", events * 2)).orderBy("event_id")
@@ -45,7 +51,7 @@ def test_copies_of_one_event_are_dropped_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("copies_of_one, shuffles", [(1, 1), (1500, 2)])
-def test_a_busy_day_is_dealt_over_tasks_and_hot_copies_get_a_shuffle_of_their_own(spark, copies_of_one, shuffles):
+def test_a_busy_day_is_dealt_over_tasks_and_only_hot_copies_are_shuffled_twice(spark, copies_of_one, shuffles):
     events = [event() for _ in range(3000)]
     rows = frame(spark, "web_events", events + events[:100] + events[:1] * copies_of_one)
     arranged = drop_repeats_by_day(rows, events_per_file=200).select("event_id", F.spark_partition_id().alias("task"))

@@ -1,11 +1,14 @@
-"""Page importance against the exact solution."""
+"""Page facts worked out by hand, and page importance against the exact solution."""
 
 import numpy as np
 import pytest
 
+from clickweave import Settings
 from clickweave.definitions import definition
-from clickweave.pages.jobs import page_importance
-from tests.comparing import rows_of, run_sql
+from clickweave.functions.times import HOUR
+from clickweave.pages.jobs import page_facts, page_importance, page_user_conversions
+from tests.building import day, event, write_inputs
+from tests.comparing import assert_rows, rows_of, run_sql
 
 
 def test_importance_solves_the_equations_of_the_walk(spark, messy_dir):
@@ -22,3 +25,24 @@ def test_importance_solves_the_equations_of_the_walk(spark, messy_dir):
     found = sorted(page_importance(spark, messy_dir).collect())
     assert [row[:3] for row in found] == list(zip(pages, links.sum(axis=0), links.sum(axis=1)))
     assert [row.score for row in found] == pytest.approx(exact, rel=2e-7)
+
+
+def test_page_facts_count_clients_of_views_only_and_cut_at_the_hour(spark, tmp_path):
+    events = [
+        event(page_location="/", entrances=1),
+        event(at=HOUR - 1, client=None, page_location="/", entrances=2),
+        event("purchase", client="buyer", page_location="/"),
+        event("download", page_location="/"),
+        event("purchase", at=HOUR),
+    ]
+    facts = page_facts(spark, write_inputs(tmp_path, web_events=events * 2))
+    assert_rows(facts, [("/", day(0), 0, 2, 1, 1, 1), (None, day(0), 1, 0, 0, 0, 1)])
+
+
+def test_pages_and_users_count_the_configured_conversions(spark, tmp_path):
+    events = [event("sign_up", page_location="/"), event("sign_up", client=None), event("purchase", client="d")]
+    settings = Settings(conversion_events=("sign_up", "never sent"))
+    counts = page_user_conversions(spark, write_inputs(tmp_path, web_events=events * 2), settings)
+    found = counts.select("level", "page_location", "user_pseudo_id", "sign_up_count", "never sent_count")
+    pages = [("page", "/", None, 1, 0), ("page", None, None, 1, 0)]
+    assert_rows(found, [*pages, ("user", None, "c", 1, 0), ("user", None, "d", 0, 0)])

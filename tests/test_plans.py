@@ -1,21 +1,25 @@
 """Loads, refreshes and the full build: what they touch, and that they can be stopped and repeated."""
 
+import dataclasses
 import datetime as dt
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
-from clickweave import Settings, SettingsError, presets
+from clickweave import Parameter, Settings, SettingsError, presets
 from clickweave.attribution.jobs import last_non_direct_daily
 from clickweave.definitions import definition
+from clickweave.events.jobs import staged_events
 from clickweave.functions.times import DAY
-from clickweave.plans import build, jobs, refresh
+from clickweave.plans import backfill, build, jobs, refresh
 from clickweave.sessions.jobs import session_facts
 from clickweave.sources.properties import property_path
 from clickweave.sources.schemas import SchemaError
 from clickweave.sources.tables import open_table
-from tests.building import add_file, arrow_table, day, event, frame, write_inputs
+from tests.building import add_file, arrow_table, cost, day, event, frame, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
@@ -27,6 +31,26 @@ def _data_files(folder):
     return {path for path in Path(folder).rglob("*.parquet") if path.is_file()}
 
 
+def _deliver_shard(folder, number, events=1):
+    Path(folder).mkdir(exist_ok=True)
+    rows = arrow_table("web_events", [event(at=number * DAY) for _ in range(events)] * 2)
+    pq.write_table(rows, f"{folder}/events_{day(number):%Y%m%d}.parquet")
+
+
+@contextmanager
+def _stopping_before(table_name):
+    store = refresh.Refresh.store
+
+    def store_or_stop(self, rows, table, **options):
+        if table.path.endswith(table_name):
+            raise Stopped
+        return store(self, rows, table, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(refresh.Refresh, "store", store_or_stop)
+        yield
+
+
 def test_shards_are_loaded_from_the_start_date_and_earlier_ones_stay_unread(spark, tmp_path):
     events = [event(at=DAY, items=[]), event(at=DAY, items=None), event(at=2 * DAY, items=[{}, None])]
     pq.write_table(arrow_table("web_events", events[:2] * 2), tmp_path / "events_20240102.parquet")
@@ -44,21 +68,41 @@ def test_shards_are_loaded_from_the_start_date_and_earlier_ones_stay_unread(spar
     assert session_facts(spark, f"{tmp_path}/out").first().count_pageviews == 3
 
 
-def test_a_refresh_opens_only_the_last_shards_and_warns_of_the_days_that_it_skips(spark, tmp_path, caplog):
-    def refreshed(settings):
-        counts = jobs.refresh_event_shards(spark, str(tmp_path), settings, f"{tmp_path}/out")
-        return [row.event_date for row in counts.orderBy("event_date").collect()]
+def test_a_refresh_after_a_pause_of_five_days_holds_every_day(spark, tmp_path):
+    def refreshed():
+        return jobs.refresh_event_shards(spark, str(tmp_path), output_dir=f"{tmp_path}/out").select("event_date", "events")
+
+    _deliver_shard(tmp_path, 0)
+    assert_rows(refreshed(), [(day(0), 1)])
+    for number in range(6):
+        _deliver_shard(tmp_path, number, events=2)
+    assert_rows(refreshed(), [(day(number), 2) for number in range(6)])
+    # Corrupt on purpose: without a pause, the next run does not open this shard.
+    (tmp_path / "events_20240103.parquet").write_text("not Parquet")
+    assert refreshed().count() == 6
+
 
-    def deliver(number):
-        shard = tmp_path / f"events_{day(number):%Y%m%d}.parquet"
-        pq.write_table(arrow_table("web_events", [event(at=number * DAY)]), shard)
+def test_any_shard_that_lacks_a_column_is_refused(spark, tmp_path):
+    _deliver_shard(tmp_path, 0)
+    _deliver_shard(tmp_path, 2)
+    pq.write_table(arrow_table("web_events", [event(at=DAY)]).drop("user_id"), tmp_path / "events_20240102.parquet")
+    with pytest.raises(SchemaError, match="user_id is missing"):
+        jobs.load_event_shards(spark, str(tmp_path))
 
-    deliver(0)
-    assert refreshed(Settings()) == [day(0)]
-    deliver(1)
-    deliver(4)
-    assert refreshed(Settings()) == [day(0), day(4)] and "stay unloaded" in caplog.text
-    assert refreshed(Settings(full_refresh=True)) == [day(0), day(1), day(4)]
+
+def test_each_property_is_refreshed_from_its_own_last_shards(spark, tmp_path):
+    def load_after(events, **numbers):
+        for property_id in numbers:
+            for number in numbers[property_id]:
+                _deliver_shard(property_path(str(tmp_path), f"{property_id}:1"), number, events)
+        loaded = jobs.load_property_shards(spark, str(tmp_path), settings, f"{tmp_path}/out").collect()
+        return {(row.property_id[0], row.event_date.day - 1): (row.loaded_by[0], row.events) for row in loaded}
+
+    settings = Settings(property_ids=("a:1", "b:1", "c:1"), incremental_days=2, start_date=day(1))
+    assert set(load_after(1, a=[0, 1, 9], b=[1, 3])) == {("a", 1), ("a", 9), ("b", 1), ("b", 3)}
+    kept, replaced = [("a", 1), ("b", 1)], [("a", 9), ("b", 2), ("b", 3), ("b", 6), ("c", 1)]
+    expected = dict.fromkeys(kept, ("f", 1)) | dict.fromkeys(replaced, ("i", 2))
+    assert load_after(2, a=[1, 7, 9], b=[1, 2, 3, 6], c=[0, 1]) == expected
 
 
 def test_properties_are_combined_and_then_only_their_last_days_are_copied(spark, tmp_path):
@@ -106,33 +150,148 @@ def test_a_refresh_takes_in_late_events_of_the_last_days_only(spark, tmp_path):
 
 
 @pytest.mark.parametrize("stopped_run", [0, 1])
-def test_a_refresh_that_stops_between_the_daily_tables_can_be_repeated(spark, tmp_path, monkeypatch, stopped_run):
-    store = refresh.Refresh.store
-
-    def store_facts_only(self, rows, path, *partition_by):
-        if path.endswith("session_dim_daily"):
-            raise Stopped
-        return store(self, rows, path, *partition_by)
-
+def test_a_refresh_that_stops_between_the_daily_tables_can_be_repeated(spark, tmp_path, stopped_run):
     for run, numbers in enumerate([(0, 5), (5, 6)]):
         add_file(tmp_path, "web_events", [event(at=number * DAY) for number in numbers])
         if run == stopped_run:
-            with monkeypatch.context() as patch, pytest.raises(Stopped):
-                patch.setattr(refresh.Refresh, "store", store_facts_only)
+            with _stopping_before("session_dim_daily"):
                 jobs.refresh_session_days(spark, str(tmp_path), output_dir=str(tmp_path))
         days = jobs.refresh_session_days(spark, str(tmp_path), output_dir=str(tmp_path))
     assert_rows(days.select("session_partition_date", "count_pageviews"), [(day(0), 1), (day(5), 2), (day(6), 1)])
 
 
 def test_refreshed_days_find_touches_that_arrived_late_on_older_days(spark, tmp_path):
-    add_file(tmp_path, "web_events", [event(at=70 * DAY, session=2)])
+    add_file(tmp_path, "web_events", [event(at=70 * DAY, session=2), event(at=79 * DAY, client="d", session=9)])
     jobs.refresh_last_non_direct(spark, str(tmp_path), output_dir=str(tmp_path))
 
     # The touch's clock is right, but it lies in the export of a day long before the lookback.
     late_touch = event(at=60 * DAY, event_date=day(0), session=1, source="g")
     add_file(tmp_path, "web_events", [late_touch, event(at=80 * DAY, session=3)])
     touches = jobs.refresh_last_non_direct(spark, str(tmp_path), output_dir=str(tmp_path))
-    assert_rows(touches.select("session_id", "touch_session_id"), [(2, None), (3, 1)])
+    assert_rows(touches.select("session_id", "touch_session_id"), [(2, None), (3, 1), (9, None)])
+
+
+def test_a_late_touch_gives_its_campaign_the_purchase_and_older_days_stay(spark, tmp_path):
+    earlier = event("purchase", client="d", source="g", page_location="/?utm_id=1", event_value_in_usd=5.0)
+    add_file(tmp_path, "web_events", [earlier, event(at=9 * DAY, client="e")])
+    jobs.refresh_campaign_attribution(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    old_files = {file for file in _data_files(tmp_path / "out") if file.parent.name.endswith(str(day(0)))}
+
+    late_touch = event(at=2 * DAY, source="g", page_location="/?utm_id=7")
+    add_file(tmp_path, "web_events", [late_touch, event("purchase", at=10 * DAY, session=2, event_value_in_usd=50.0)])
+    rollup = jobs.refresh_campaign_attribution(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+    assert_rows(rollup, [(day(0), "1", 1, 5.0), (day(10), "7", 1, 50.0)])
+    assert len(old_files) == 4 and old_files <= _data_files(tmp_path / "out")
+
+
+def test_staged_and_daily_tables_catch_up_together_also_after_a_stop(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", web_events=[event(at=0), event(at=5 * DAY)])
+    jobs.refresh_staged_tables(spark, data_dir, output_dir=str(tmp_path))
+    old_files = {file for file in _data_files(tmp_path) if file.parent.name.endswith(str(day(0)))}
+
+    add_file(data_dir, "web_events", [event("download", at=number * DAY, source="g") for number in (3, 5, 8, 20)])
+    with _stopping_before("session_conversions_daily"):
+        jobs.refresh_staged_tables(spark, data_dir, output_dir=str(tmp_path))
+    events = jobs.refresh_staged_tables(spark, data_dir, output_dir=str(tmp_path))
+
+    assert_rows(events.groupBy("loaded_by", "download_count").count(), [("full", 0, 1), ("incremental", 1, 5)])
+    assert len(old_files) == 3 and old_files <= _data_files(tmp_path)
+    for name in ("session_traffic_sources_daily", "session_conversions_daily"):
+        assert_matches_sql(open_table(spark, f"{tmp_path}/{name}"), definition(name), data_dir)
+
+
+def test_paid_reports_equal_a_rebuild_and_only_the_days_with_news_are_rewritten(spark, tmp_path):
+    def rewritten_days():
+        old_files = _data_files(tmp_path / "ad_report_enriched") | _data_files(tmp_path / "campaign_report_enriched")
+        jobs.refresh_paid_reports(spark, data_dir, output_dir=str(tmp_path))
+        for name in ("ad_report_enriched", "campaign_report_enriched"):
+            assert_matches_sql(open_table(spark, f"{tmp_path}/{name}"), definition(name), data_dir)
+            yield {int(file.parent.name[-2:]) - 1 for file in _data_files(tmp_path / name) - old_files}
+
+    visits = [event(at=0, client="d", page_location="/?ad_id=1"), event(at=5 * DAY), event(at=7 * DAY, client="e")]
+    data_dir = write_inputs(
+        tmp_path / "in",
+        web_events=[*visits, event("purchase", at=9 * DAY, session=2)],
+        ad_report=[cost(1, ad_id="1", ad_name="old")],
+        campaign_report=[cost(number, campaign_id="7") for number in range(10)],
+    )
+    assert list(rewritten_days()) == [{0, 1, 5, 7}, set(range(10))]
+    assert list(rewritten_days()) == [set(), set()]
+
+    # A late event moves a session's start from day 5 to day 4, and makes it the touch of the purchase on day 9.
+    add_file(data_dir, "web_events", [event(at=4 * DAY, source="g", page_location="/?utm_id=7")])
+    with _stopping_before("campaign_report_enriched"):
+        jobs.refresh_paid_reports(spark, data_dir, output_dir=str(tmp_path))
+    assert list(rewritten_days()) == [{4, 9}, {4, 5, 9}]
+
+    add_file(data_dir, "ad_report", [cost(12, ad_id="1", ad_name="new")])
+    assert list(rewritten_days()) == [{0, 12}, {0}]
+
+
+def test_a_backfill_resumes_and_restages_days_that_the_export_has_lost(spark, tmp_path, monkeypatch):
+    def backfilled(data_dir, settings):
+        return jobs.backfill_staged_events(spark, data_dir, settings, f"{tmp_path}/out")
+
+    events = [event(at=number * DAY, country_code=number) for number in range(4)]
+    backfilled(write_inputs(tmp_path / "first", web_events=events * 2), Settings(start_date=day(2)))
+    data_dir, overwrite = write_inputs(tmp_path / "later", web_events=events[:3]), backfill.overwrite_partitions
+    settings = Settings(start_date=day(1), default_parameters=(Parameter("country_code", "int_value"),), backfill_days=1)
+
+    def stop_after_one_day(*arguments, **options):
+        overwrite(*arguments, **options)
+        patch.setattr(backfill, "overwrite_partitions", Mock(side_effect=Stopped))
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(backfill, "overwrite_partitions", stop_after_one_day)
+        backfilled(data_dir, settings)
+    assert "country_code" not in open_table(spark, f"{tmp_path}/out/staged_events").columns
+    finished = _data_files(tmp_path / f"out/staged_events/event_date={day(3)}")
+
+    assert_rows(backfilled(data_dir, settings).select("country_code"), [(1,), (2,), (3,)])
+    all_files = _data_files(tmp_path / "out")
+    backfilled(data_dir, settings)
+    assert finished < all_files == _data_files(tmp_path / "out")
+
+
+def test_models_need_only_their_stored_parents_and_are_refused_without_them(spark, tmp_path):
+    data_dir, stored = write_inputs(tmp_path / "in", web_events=[event(), event()] * 2), f"{tmp_path}/stored"
+    staged_events(spark, data_dir, output_dir=stored)
+    assert session_facts(spark, stored).first().count_pageviews == 2
+
+    mart = Settings(models=("sessions_mart",))
+    with pytest.raises(SchemaError, match="session_facts is missing"):
+        jobs.build_stored_models(spark, stored, mart)
+    jobs.build_stored_models(spark, stored, Settings(models=("session_facts", "session_dim")))
+    assert_rows(jobs.build_stored_models(spark, stored, mart), [("sessions_mart", 1)])
+    with pytest.raises(SchemaError, match="login_count"):
+        jobs.build_stored_models(spark, stored, dataclasses.replace(mart, conversion_events=("login",)))
+
+
+def test_erasure_spares_shared_devices_and_quiet_days_and_can_be_repeated_after_a_stop(spark, tmp_path):
+    erased = [
+        event(client="own", user_id="leaving"),
+        event(at=DAY, client="own", user_id=""),
+        event(client="shared", user_id="leaving"),
+        event(client=None, user_id="leaving"),
+    ]
+    staying = [event(client="shared", user_id="other"), event(at=2 * DAY, client="shared"), event(client=None)]
+    requests = [{"user_id": user_id} for user_id in ("leaving", "leaving", "", None)]
+    expected_dir, stored = write_inputs(tmp_path / "rest", web_events=staying, erasure_requests=requests), str(tmp_path)
+    staged_events(spark, write_inputs(tmp_path / "in", web_events=erased + staying), output_dir=stored)
+    jobs.build_stored_models(spark, stored, Settings(models=("session_facts_daily", "client_dim")))
+    quiet_files = {file for file in _data_files(tmp_path) if file.parent.name.endswith(str(day(2)))}
+
+    with _stopping_before("session_facts_daily"):
+        jobs.erase_members(spark, expected_dir, stored)
+    clients = jobs.erase_members(spark, expected_dir, stored)
+
+    assert_rows(clients.select("user_pseudo_id", "events", "session_days", "page_views"), [("shared", 2, 2, 2)])
+    for name in ("session_facts_daily", "client_dim"):
+        assert_matches_sql(open_table(spark, f"{stored}/{name}"), definition(name), expected_dir)
+    event_files = _data_files(tmp_path / "staged_events") | _data_files(tmp_path / "events_being_erased")
+    ids_in_files = [event_id for file in event_files for event_id in pq.ParquetFile(file).read()["event_id"].to_pylist()]
+    assert sorted(ids_in_files) == [row["event_id"] for row in staying]
+    assert len(quiet_files) == 2 and quiet_files <= _data_files(tmp_path)
 
 
 def test_refreshing_touches_without_news_changes_nothing(spark, messy_dir, tmp_path):
@@ -147,6 +306,34 @@ def test_merged_batches_add_up_to_the_full_session_facts(spark, messy_dir, tmp_p
     assert_matches_sql(merged.drop("first_batch", "last_batch"), definition("session_facts"), messy_dir)
 
 
+def test_later_rows_of_an_open_batch_are_merged_once_and_other_bounds_are_refused(spark, tmp_path):
+    def merged_after(events, *ends):
+        add_file(tmp_path, "web_events", events)
+        facts = jobs.merge_session_facts(spark, str(tmp_path), Settings(export_batch_ends=ends), str(tmp_path))
+        return facts.select("session_id", "count_pageviews", "first_batch", "last_batch")
+
+    ends, on_the_edge = (day(1), day(9)), event(at=DAY)
+    assert_rows(merged_after([event(at=DAY - 1), on_the_edge], *ends), [(1, 2, 1, 2)])
+    assert_rows(merged_after([on_the_edge, event(at=DAY)], *ends), [(1, 3, 1, 2)])
+    closing = [event(at=2 * DAY), event(at=9 * DAY, session=2)]
+    assert_rows(merged_after(closing, *ends, day(20)), [(1, 4, 1, 2), (2, 1, 3, 3)])
+    with pytest.raises(SettingsError, match="already merged"):
+        merged_after([], day(0), *ends, day(20))
+
+
+def test_cost_that_is_rewritten_in_place_rebuilds_only_its_report(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "in", web_events=[event()], campaign_report=[cost(spend=10.5)])
+    jobs.marts_full_build(spark, data_dir, output_dir=f"{tmp_path}/out")
+    old_files, cost_file = _data_files(tmp_path / "out"), tmp_path / "in/campaign_report.parquet/part-0000.parquet"
+    old_size = cost_file.stat().st_size
+
+    pq.write_table(arrow_table("campaign_report", [cost(spend=99.5)]), cost_file)
+    jobs.marts_full_build(spark, data_dir, output_dir=f"{tmp_path}/out")
+    assert cost_file.stat().st_size == old_size
+    assert open_table(spark, f"{tmp_path}/out/campaign_report_enriched").first().spend == 99.5
+    assert {file.parts[-3] for file in _data_files(tmp_path / "out") ^ old_files} == {"campaign_report_enriched"}
+
+
 def test_a_stopped_build_goes_on_and_a_finished_one_is_kept(spark, messy_dir, tmp_path, monkeypatch):
     write_table = build.write_table
 

@@ -1,10 +1,8 @@
 """The session tables, the mart and channels, on sessions that are built by hand."""
 
-import dataclasses
-
 import pytest
 
-from clickweave import Parameter, Settings, SettingsError
+from clickweave import Parameter, Settings, SettingsError, presets
 from clickweave.ads.names import AdNames
 from clickweave.events.staging import read_events
 from clickweave.functions.times import DAY
@@ -71,9 +69,9 @@ def test_derived_properties_appear_in_both_dimensions(spark):
     assert_rows(tables.session_dim_daily(days, settings).select("`last.theme`"), [("light",), ("dark",)])
 
 
-def test_the_mart_takes_one_scan_and_no_join(spark, small_dir):
+def test_the_mart_takes_a_wide_and_a_narrow_scan_and_no_join(spark, small_dir):
     plan = executed_plan(session_mart(tables.summarize_sessions(read_events(spark, small_dir))))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join"), plan.count("Window")) == (1, 2, 0, 0)
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join"), plan.count("Window")) == (2, 2, 0, 0)
 
 
 def test_a_new_build_replaces_all_days_of_the_mart(spark, tmp_path):
@@ -89,10 +87,70 @@ def test_without_url_extraction_no_ad_table_is_read(spark, tmp_path):
     assert mart.columns[-1] == "landing_page_location"
 
 
-def test_a_long_list_of_rules_is_joined_and_gives_the_same_channels(spark, messy_dir):
-    channels = Channels.read(spark, messy_dir)
-    catch_all = frame(spark, "channel_rules", [{"rule_order": 1000, "channel": "Rest"}])
-    events = read_events(spark, messy_dir).select("event_id", "source", "medium")
-    for rules in (channels.rules, channels.rules.union(catch_all)):
-        inline, joined = (dataclasses.replace(channels, rules=rules, max_inline_rules=limit) for limit in (100, 2))
-        assert_rows(joined.assign(events, "source", "medium"), rows_of(inline.assign(events, "source", "medium")))
+def test_the_lowest_fitting_rule_wins_and_a_source_has_its_smallest_category(spark, tmp_path):
+    rules = [
+        {"rule_order": 9, "channel": "Any paid", "medium": "cpc"},
+        {"rule_order": -1, "channel": "Paid search", "medium": "cpc", "source_category": "search"},
+        *({"rule_order": 10 + number, "channel": f"Partner {number}", "source": str(number)} for number in range(500)),
+    ]
+    categories = [{"source": "g", "source_category": category} for category in ("video", "search", None)]
+    tags = [("g", "cpc"), ("g", "cpc"), ("G", "cpc"), ("g", None), ("499", None), (None, "cpc")]
+    events = [event(source=source, medium=medium) for source, medium in tags]
+    data_dir = write_inputs(tmp_path, web_events=events * 2, channel_rules=rules, source_categories=categories)
+    expected = [
+        ("g", "cpc", "search", "Paid search", 2),
+        ("G", "cpc", None, "Any paid", 1),
+        ("g", None, "search", "Unassigned", 1),
+        ("499", None, None, "Partner 499", 1),
+    ]
+    assert_rows(jobs.channel_grouping(spark, data_dir), expected)
+
+
+def test_pattern_rules_ignore_case_and_blanks_and_serve_the_session_models(spark, tmp_path):
+    cases = [
+        (" M.FaceBook.com ", "CPC", "Paid Social"),
+        ("G", " Paid_x", "Paid Search"),
+        ("Newsletter-3", None, "Email"),
+        ("\tnewsletter", None, "Unassigned"),
+        ("blog", "referral", "Referral"),
+        ("PAY.cardlantern.example", "referral", "Unassigned"),
+    ]
+    events = [event(session=number, source=source, medium=medium) for number, (source, medium, _) in enumerate(cases)]
+    data_dir = write_inputs(tmp_path, web_events=[*events, event(session=99)])
+    sessions = jobs.session_traffic_sources(spark, data_dir, presets.CHANNEL_PATTERNS)
+    expected = [*cases, ("(direct)", "(none)", "Direct")]
+    assert_rows(sessions.select("session_source", "session_medium", "channel"), expected)
+    with pytest.raises(SettingsError, match="channel rule"):
+        jobs.channel_grouping(spark, data_dir, Settings().updated({"channel_rules": [{"channel": "x", "when": "typo"}]}))
+
+
+def test_a_purchase_follows_a_search_by_timestamp_and_then_id(spark, tmp_path):
+    events = [
+        event("purchase", session=1, event_id=1),
+        event("search", session=1, event_id=2, search_term="before"),
+        event("search", session=2, event_id=3, search_term="after"),
+        event("purchase", session=2, event_id=4),
+        event("search", at=1, session=2, event_id=5, search_term="after"),
+        event("search", event_id=6, search_term=""),
+    ]
+    terms = jobs.site_search_terms(spark, write_inputs(tmp_path, web_events=events * 2))
+    assert_rows(terms, [("s", "before", 1, 1, 0), ("s", "after", 2, 1, 1)])
+
+
+def test_a_session_is_engaged_from_ten_seconds_two_views_or_a_conversion_on(spark, tmp_path):
+    events = [
+        event(session=1, engagement_time_msec=9_999),
+        event(session=2, engagement_time_msec=10_000),
+        *(event(session=3), event(session=3)),
+        event("download", session=4),
+    ]
+    days = jobs.session_engagement_daily(spark, write_inputs(tmp_path, web_events=events * 2))
+    assert_rows(days, [(day(0), "s", None, 4, 3, 0.75, 19.999)])
+
+
+def test_the_wide_mart_is_shuffled_once_for_its_names(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    names = AdNames.from_report(frame(spark, "ad_report", [cost(ad_id="1", ad_group_id="2", campaign_id="3")]))
+    plan = executed_plan(_mart(spark, [event(page_location="/?ad_id=1"), event(session=2)], names=names))
+    above_the_mart = plan.partition("FileScan parquet [stream_id")[0]
+    assert above_the_mart != plan and above_the_mart.count("Exchange") == 1

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from clickweave.sources import tables
+from clickweave.sources import files, tables
 from clickweave.sources.category_file import read_category_file, write_category_file
 from clickweave.sources.inputs import read_input
 from clickweave.sources.keyed_table import KeyedTable
@@ -88,7 +88,7 @@ def test_days_with_other_columns_are_not_mixed_into_a_table(spark, tmp_path):
 
 
 def test_keyed_table_updates_deletes_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], part=F.lit(0), max_changes=2)
     batches = [
         [("a", 1, False), (None, 1, False), ("never there", 1, True)],
         [("b", 2, None), (None, None, False)],
@@ -102,23 +102,43 @@ def test_keyed_table_updates_deletes_and_compacts(spark, tmp_path):
         expected |= {key: value for key, value, _ in rows}
         expected = {key: value for key, value in expected.items() if (key, value, True) not in rows}
         assert_rows(KeyedTable.open(spark, str(tmp_path)).read(), expected.items())
-    assert table.merged_batches() == [0, 1, 2, 3, 4]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch-3-whole", "batch-4-changes"}
+    assert table.last_batch() == 4
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"slot=3", "slot=4"}
+
+
+def _added_up(rows):
+    return rows.groupBy("id").agg(F.sum("value").alias("value"))
 
 
 def test_keyed_table_takes_a_batch_exactly_once(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table = KeyedTable(spark, str(tmp_path), ["id"], part=F.col("id"))
     ones = spark.range(2).withColumn("value", F.lit(1).cast("long"))
-    table.accumulate(ones, 1, {"value": F.sum})
+    table.accumulate(ones, 1, _added_up)
     with pytest.raises(PySparkException, match="stopped"):
-        table.accumulate(ones.where("assert_true(id < 1, 'stopped') is null"), 2, {"value": F.sum})
-    assert table.merged_batches() == [1]
+        table.accumulate(ones.where("assert_true(id < 1, 'stopped') is null"), 2, _added_up)
+    table.accumulate(ones, 2, _added_up)
+    # The newest manifest is cut short on purpose, as by a stop while it was written.
+    files.write_text(spark, f"{tmp_path}/_MANIFEST_1.json", '{"version": 1, "ba')
+    assert table.last_batch() == 1
 
     for batch in (2, 2, 1):
-        table.accumulate(ones, batch, {"value": F.sum})
+        table.accumulate(ones, batch, _added_up)
     assert_rows(table.read(), [(0, 2), (1, 2)])
 
 
+def test_keyed_table_touches_only_the_parts_of_a_batch_and_keeps_few_folders(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], part=F.col("id"), max_changes=1)
+    ones = spark.range(2).withColumn("value", F.lit(1).cast("long"))
+    table.accumulate(ones, 0, _added_up)
+    quiet_files = sorted(tmp_path.glob("part=0/*/*"))
+    for batch in range(1, 8):
+        table.accumulate(ones.where("id = 1"), batch, _added_up)
+
+    assert_rows(table.read(), [(0, 1), (1, 8)])
+    assert sorted(tmp_path.glob("part=0/*/*")) == quiet_files and len(list(tmp_path.glob("part=1/slot=*"))) == 5
+    assert all("part=1" in file for file in table.read_matching(spark.range(1, 2)).inputFiles())
+
+
 def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
     outside = Path(urlparse(scratch_folder(spark, "outside")).path)
     with scratch_scope():
@@ -127,7 +147,8 @@ def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
     assert outside.exists() and not inside.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")

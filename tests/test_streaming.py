@@ -5,18 +5,18 @@ import inspect
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from clickweave import Settings
 from clickweave.definitions import definition
 from clickweave.functions.times import DAY, MINUTE
-from clickweave.operators.repeats import first_arrivals
-from clickweave.sources.keyed_table import KeyedTable
-from clickweave.streaming import jobs
-from clickweave.streaming.runner import read_event_stream
-from tests.building import MIDNIGHT, add_file, event, write_inputs
+from clickweave.streaming import jobs, runner
+from tests.building import MIDNIGHT, add_file, arrow_table, entries, event, write_inputs
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.messy import messy_tables
 
@@ -36,23 +36,29 @@ def test_shuffled_batches_and_a_restart_give_the_batch_result(spark, tmp_path, j
     assert_matches_sql(job(spark, data_dir, settings, str(tmp_path)), definition(job.__name__), data_dir)
 
 
-@pytest.mark.parametrize("reached_table", [False, True])
-@pytest.mark.parametrize("job", [jobs.stream_inactivity_visits, jobs.stream_purchase_attribution])
-def test_a_batch_that_fails_counts_once_after_the_restart(spark, tmp_path, monkeypatch, job, reached_table):
-    upsert, data_dir = KeyedTable.upsert, str(tmp_path)
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_batch_that_fails_halfway_and_again_at_its_end_counts_once(spark, tmp_path, monkeypatch, job):
+    write, data_dir = DataFrameWriter.parquet, write_inputs(tmp_path, web_events=[event("purchase", at=MINUTE)])
+
+    def write_and_fail_at_the_table(writer, path):
+        write(writer, path)
+        if path.rpartition("/")[2].startswith("live_"):
+            raise OSError("made-up failure")
 
-    def upsert_and_fail(table, rows, batch):
-        if reached_table:
-            upsert(table, rows, batch)
+    @contextmanager
+    def fail_at_the_end():
+        yield
         raise OSError("made-up failure")
 
-    add_file(data_dir, "web_events", [event("purchase", at=MINUTE)])
     job(spark, data_dir, output_dir=data_dir)
-    interrupted = [event(at=0, page_location="/?utm_id=1"), event("purchase", at=2 * MINUTE)]
+    level = entries({"membership_level": 2})
+    interrupted = [event(at=0, page_location="/?utm_id=1"), event("purchase", at=2 * MINUTE, user_properties=level)]
     add_file(data_dir, "web_events", interrupted)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(KeyedTable, "upsert", upsert_and_fail)
-        job(spark, data_dir, output_dir=data_dir)
+    failures = (DataFrameWriter, "parquet", write_and_fail_at_the_table), (runner, "scratch_scope", fail_at_the_end)
+    for failure in failures:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
+            patch.setattr(*failure)
+            job(spark, data_dir, output_dir=data_dir)
 
     add_file(data_dir, "web_events", interrupted)
     assert_matches_sql(job(spark, data_dir, output_dir=data_dir), definition(job.__name__), data_dir)
@@ -70,29 +76,29 @@ def test_a_stream_may_start_without_files_and_takes_in_an_old_one(spark, tmp_pat
     add_file(tmp_path, "web_events", [event()])
     os.utime(tmp_path / "web_events.parquet/part-0001.parquet", (1e9, 1e9))
     assert page_views() == 2
-    assert any(tmp_path.glob("live_page_views/_checkpoint/state/*/*/*.changelog"))
-
 
-def test_a_flood_of_copies_never_reaches_the_state_store(spark, tmp_path):
-    add_file(tmp_path, "web_events", [event(), event()] * 2000)
-    events = first_arrivals(read_event_stream(spark, str(tmp_path), Settings()))
-    writer = events.writeStream.format("noop").option("checkpointLocation", f"{tmp_path}/checkpoint")
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    (state,) = query.lastProgress.stateOperators
-    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
 
-
-def test_with_delivery_in_order_old_ids_are_forgotten_and_counts_stay_exact(spark, tmp_path):
-    first, much_later = event(at=0), event(at=20 * DAY)
-    exported_late = event(at=1, exported_at=much_later["exported_at"])
-    for delivery in ([first, much_later], [event(at=21 * DAY)], [first, much_later, exported_late]):
-        add_file(tmp_path, "web_events", delivery)
-        sessions = jobs.stream_session_facts(spark, str(tmp_path), Settings(delivery_days=3), str(tmp_path))
-    assert sessions.first().count_pageviews == 4
-
-    state = spark.read.format("statestore").option("operatorId", 1).load(f"{tmp_path}/live_sessions/_checkpoint")
-    assert first["event_id"] not in [row.event_id for row in state.select("key.event_id").collect()]
+def test_a_late_file_loses_no_event_and_touches_only_the_ids_of_its_own_days(spark, tmp_path):
+    def page_views_after(*events):
+        add_file(tmp_path, "web_events", events)
+        return jobs.stream_session_facts(spark, str(tmp_path), output_dir=str(tmp_path)).first().count_pageviews
+
+    first = event(at=0)
+    assert page_views_after(*[first, event(at=90 * DAY)] * 2000) == 2
+    later_day = max(tmp_path.glob("live_sessions/seen_events/part=*"), key=lambda part: int(part.name[5:]))
+    for file in later_day.rglob("*.parquet"):
+        # Corrupt on purpose: reading the ids of that day would fail.
+        file.write_text("not Parquet")
+    assert page_views_after(first, event(at=1)) == 3
+    assert not (tmp_path / "live_sessions/_checkpoint/state").exists()
+
+
+def test_a_file_that_lacks_a_column_stops_the_stream(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "with blank", web_events=[event()])
+    incomplete = arrow_table("web_events", [event()]).drop("event_name")
+    pq.write_table(incomplete, f"{data_dir}/web_events.parquet/part-0001.parquet")
+    with pytest.raises(StreamingQueryException, match="event_name is missing"):
+        jobs.stream_page_views_hourly(spark, data_dir)
 
 
 def test_a_stream_with_a_trigger_keeps_running_until_it_is_stopped(spark, tmp_path):
