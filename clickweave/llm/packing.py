@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from clickweave.llm.batches import text_slices
@@ -132,6 +133,14 @@ def pack_documents(
     return ids_and_texts(documents).mapInArrow(pack, from_arrow_schema(_SCHEMA))
 
 
+def padded_sequences(pieces: DataFrame, padding_id: int, capacity: int = 2048) -> DataFrame:
+    """Each sequence with its ``ids``, padded to ``capacity``, and the ``lengths`` of its pieces for masking."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
+    padded = F.rpad(joined, 4 * capacity, F.lit(padding_id.to_bytes(4, "little")))
+    return pieces.groupBy("sequence_id").agg(padded.alias("ids"), in_order["length"].alias("lengths"))
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer, separator_id: int) -> Iterator[Piece]:
     for batch in text_slices(batches, megabytes=16):
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):

@@ -22,6 +22,7 @@ from clickweave.llm.arrays import count_below
 from clickweave.llm.groups import join_summaries, numbered_within, summarize_groups
 from clickweave.operators.lookups import look_up
 from clickweave.sources.scratch import materialize
+from clickweave.sources.tables import write_table
 
 
 class ShardLoads:
@@ -77,6 +78,19 @@ def assign_shards(documents: DataFrame, shards: int, group: Column, size: Column
     return slotted.select("doc_id", "size", "shard", "slot", "carried.*").drop("_filler")
 
 
+def write_shards(documents: DataFrame, path: str, shards: int, group: Column, size: Column) -> DataFrame:
+    """Store each row as a ``document`` beside its ``slot``, in a folder for each ``shard`` of ``assign_shards``.
+
+    A file holds consecutive slots in order, so many tasks can write one shard.
+    """
+    identity = F.struct("doc_id", F.xxhash64("*")).alias("identity")
+    places = assign_shards(documents, shards, group, size, identity)
+    contents = documents.select(identity, F.struct("*").alias("document")).dropDuplicates(["identity"])
+    rows = look_up(places, contents, ["identity"]).select("shard", "slot", "document")
+    arranged = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    return write_table(arranged, path, ["shard"], arranged=True)
+
+
 def _schedule(groups: DataFrame, shards: int) -> DataFrame:
     """For each size, the ``shards`` that get groups of it, and the last rank among those groups that each gets."""
 

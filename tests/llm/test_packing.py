@@ -11,10 +11,10 @@ import pytest
 from tokenizers import Tokenizer
 
 from clickweave.llm import jobs
-from clickweave.llm.packing import Piece, SumOfSquaresPacker
+from clickweave.llm.packing import Piece, SumOfSquaresPacker, pack_documents, padded_sequences
 from clickweave.llm.tokenizing import BatchTokenizer
 from tests.comparing import executed_plan
-from tests.llm.corpus import ODD_ROWS, sample_rows, write_documents
+from tests.llm.corpus import ODD_ROWS, documents, sample_rows, write_documents
 
 
 def _tokenizer(file_name=jobs.TOKENIZER_FILE):
@@ -46,6 +46,14 @@ def test_every_id_lies_in_one_piece_and_sequences_are_gapless_and_full(spark, tm
     assert "Exchange" not in executed_plan(packed)
 
 
+def test_sequences_are_joined_in_order_and_padded(spark):
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE)
+    pieces = pack_documents(documents(spark, [(1, "a b"), (2, None)]).coalesce(1), tokenizer, 1, capacity=6)
+    (sequence,) = padded_sequences(pieces, padding_id=50256, capacity=6).collect()
+    assert np.frombuffer(sequence.ids, "<u4").tolist() == [*_tokenizer().encode("a b").ids, 1, 1, 50256, 50256]
+    assert sequence.lengths == [3, 1]
+
+
 def test_each_piece_goes_to_the_level_with_the_least_sum_of_squares():
     capacity, chance, levels = 20, random.Random(1), Counter()
     packer = SumOfSquaresPacker(capacity, max_padding=0, max_open=1000)

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from clickweave.llm import jobs
-from clickweave.llm.sharding import ShardLoads, assign_shards
+from clickweave.llm.sharding import ShardLoads, assign_shards, write_shards
 from tests.comparing import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, sample_rows, write_documents
 
@@ -63,3 +63,10 @@ def test_any_group_and_size_will_do_and_the_order_of_rows_does_not_matter(spark)
     forwards, backwards = (assign_shards(documents(spark, order), 3, group, size) for order in (rows, rows[::-1]))
     assert rows_of(forwards) == rows_of(backwards)
     assert {row.size for row in forwards.collect()} == {1, 2} and forwards.count() == 90
+
+
+def test_written_shards_hold_every_row_with_all_its_columns(spark, tmp_path):
+    table = documents(spark, ODD_ROWS)
+    stored = write_shards(table, str(tmp_path), 2, F.md5("text"), F.length("text"))
+    assert_rows(stored.select("document.*"), rows_of(table))
+    assert_rows(stored.groupBy("shard").count(), [(0, 1), (1, len(ODD_ROWS) - 1)])
