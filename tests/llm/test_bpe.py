@@ -39,7 +39,8 @@ def test_ids_are_those_of_the_whole_text_and_decode_to_it(spark, tmp_path, small
 @settings(database=None, deadline=None, max_examples=500)
 @given(st.text("as'l1.é漢。 \n\t\N{NO-BREAK SPACE}", max_size=40), st.integers(1, 6))
 def test_cutting_at_safe_boundaries_changes_no_match(text, characters):
-    matches = [match for chunk in bpe.safe_chunks(text, characters) for match in regex.findall(bpe.SPLIT_PATTERN, chunk)]
+    chunks = bpe.safe_chunks(text, characters)
+    matches = [match for chunk in chunks for match in regex.findall(bpe.SPLIT_PATTERN, chunk)]
     assert matches == regex.findall(bpe.SPLIT_PATTERN, text)
 
 

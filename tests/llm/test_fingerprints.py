@@ -37,7 +37,8 @@ def _plain_fingerprint(text, slots=64):
 
 def _likeness_to_first(spark, texts):
     both = (fingerprint_of(text, slots=512) for text in (F.lit(texts[0]), F.col("text")))
-    return [value for _, value in sorted(documents(spark, enumerate(texts)).select("doc_id", likeness(*both)).collect())]
+    compared = documents(spark, enumerate(texts)).select("doc_id", likeness(*both))
+    return [value for _, value in sorted(compared.collect())]
 
 
 def test_fingerprints_are_those_of_the_plain_definition(spark, tmp_path):
