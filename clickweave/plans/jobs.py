@@ -5,7 +5,6 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickweave import presets
 from clickweave.ads.reports import both_reports, paid_inputs

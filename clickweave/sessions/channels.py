@@ -49,7 +49,7 @@ class Channels:
         """Rules by ``rule_order`` that compare exactly, and in which null fits anything."""
         rows = rules.head(MAX_RULES + 1)
         if len(rows) > MAX_RULES:
-            raise SettingsError(f"channel_rules has over {MAX_RULES} rows; list the sources in source_categories instead")
+            raise SettingsError(f"channel_rules has over {MAX_RULES} rows; list sources in source_categories instead")
         return cls(categories, [(row.channel, _equals(row)) for row in sorted(rows, key=lambda row: row.rule_order)])
 
     def assign(self, rows: DataFrame, source: str = "session_source", medium: str = "session_medium") -> DataFrame:

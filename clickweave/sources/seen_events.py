@@ -30,7 +30,7 @@ class SeenEvents:
         return events.join(known, list(EVENT_KEY), "left_anti")
 
     def first_arrivals(self, events: DataFrame, batch: int) -> DataFrame:
-        """``unseen`` of distinct events, which are recorded. Should the batch fail, its next attempt gets them again."""
+        """``unseen`` of distinct events, which are recorded. If the batch fails, its next attempt gets them again."""
         fresh = materialize(self.unseen(events, batch), "arrivals")
         self._ids.upsert(fresh.select(*EVENT_KEY, F.lit(batch).cast("long").alias("batch")), self._ids.last_batch() + 1)
         return fresh

@@ -70,7 +70,8 @@ def test_shards_are_loaded_from_the_start_date_and_earlier_ones_stay_unread(spar
 
 def test_a_refresh_after_a_pause_of_five_days_holds_every_day(spark, tmp_path):
     def refreshed():
-        return jobs.refresh_event_shards(spark, str(tmp_path), output_dir=f"{tmp_path}/out").select("event_date", "events")
+        counts = jobs.refresh_event_shards(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+        return counts.select("event_date", "events")
 
     _deliver_shard(tmp_path, 0)
     assert_rows(refreshed(), [(day(0), 1)])
@@ -235,7 +236,8 @@ def test_a_backfill_resumes_and_restages_days_that_the_export_has_lost(spark, tm
     events = [event(at=number * DAY, country_code=number) for number in range(4)]
     backfilled(write_inputs(tmp_path / "first", web_events=events * 2), Settings(start_date=day(2)))
     data_dir, overwrite = write_inputs(tmp_path / "later", web_events=events[:3]), backfill.overwrite_partitions
-    settings = Settings(start_date=day(1), default_parameters=(Parameter("country_code", "int_value"),), backfill_days=1)
+    country = Parameter("country_code", "int_value")
+    settings = Settings(start_date=day(1), default_parameters=(country,), backfill_days=1)
 
     def stop_after_one_day(*arguments, **options):
         overwrite(*arguments, **options)
@@ -289,7 +291,7 @@ def test_erasure_spares_shared_devices_and_quiet_days_and_can_be_repeated_after_
     for name in ("session_facts_daily", "client_dim"):
         assert_matches_sql(open_table(spark, f"{stored}/{name}"), definition(name), expected_dir)
     event_files = _data_files(tmp_path / "staged_events") | _data_files(tmp_path / "events_being_erased")
-    ids_in_files = [event_id for file in event_files for event_id in pq.ParquetFile(file).read()["event_id"].to_pylist()]
+    ids_in_files = [id_ for file in event_files for id_ in pq.ParquetFile(file).read()["event_id"].to_pylist()]
     assert sorted(ids_in_files) == [row["event_id"] for row in staying]
     assert len(quiet_files) == 2 and quiet_files <= _data_files(tmp_path)
 

@@ -7,10 +7,9 @@ from clickweave.ads.names import AdNames
 from clickweave.events.staging import read_events
 from clickweave.functions.times import DAY
 from clickweave.sessions import jobs, tables
-from clickweave.sessions.channels import Channels
 from clickweave.sessions.mart import session_mart
 from tests.building import add_file, cost, day, event, flat, frame, write_inputs
-from tests.comparing import assert_rows, executed_plan, rows_of
+from tests.comparing import assert_rows, executed_plan
 
 
 def _mart(spark, events, settings=Settings(), names=None):
@@ -120,8 +119,9 @@ def test_pattern_rules_ignore_case_and_blanks_and_serve_the_session_models(spark
     sessions = jobs.session_traffic_sources(spark, data_dir, presets.CHANNEL_PATTERNS)
     expected = [*cases, ("(direct)", "(none)", "Direct")]
     assert_rows(sessions.select("session_source", "session_medium", "channel"), expected)
+    faulty = Settings().updated({"channel_rules": [{"channel": "x", "when": "typo"}]})
     with pytest.raises(SettingsError, match="channel rule"):
-        jobs.channel_grouping(spark, data_dir, Settings().updated({"channel_rules": [{"channel": "x", "when": "typo"}]}))
+        jobs.channel_grouping(spark, data_dir, faulty)
 
 
 def test_a_purchase_follows_a_search_by_timestamp_and_then_id(spark, tmp_path):
