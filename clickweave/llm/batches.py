@@ -2,12 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+_BATCH_BYTES_OPTION = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def map_texts(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows with texts. A session that sets no size for its Arrow batches gets one of 4 MB.
+
+    By default a batch may have tens of megabytes, of which an executor and its worker each hold several copies.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_OPTION, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_OPTION, "4m")
+    return rows.mapInArrow(function, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], megabytes: int = 1) -> Iterator[pa.RecordBatch]:
@@ -19,6 +33,19 @@ def text_slices(batches: Iterable[pa.RecordBatch], megabytes: int = 1) -> Iterat
             yield batch.slice(start, stop - start)
 
 
+def slice_groups(batches: Iterable[pa.RecordBatch], megabytes: int) -> Iterator[list[pa.RecordBatch]]:
+    """The ``text_slices`` in groups of about so much data, for work that gains from seeing many texts together."""
+    group, size = [], 0
+    for batch in text_slices(batches):
+        group.append(batch)
+        size += batch.nbytes
+        if size >= megabytes << 20:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, without a copy, and the bounds of each text in them."""
     texts = texts.cast(pa.large_string())

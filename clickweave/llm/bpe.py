@@ -13,7 +13,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.batches import text_slices
+from clickweave.llm.batches import map_texts, text_slices
 from clickweave.llm.documents import ids_and_texts
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,7 +45,7 @@ def encode_documents(documents: DataFrame, ranks: Ranks, chunk_characters: int =
             ids = pa.array([encoder.encode(text) for text in batch["text"].to_pylist()], pa.list_(pa.int32()))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    return ids_and_texts(documents).mapInArrow(encode, "doc_id long, ids array<int>")
+    return map_texts(ids_and_texts(documents), encode, "doc_id long, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
@@ -63,7 +63,7 @@ def decode_documents(encoded: DataFrame, ranks: Ranks) -> DataFrame:
 
     ids = F.coalesce(F.col("ids"), F.array()).cast("array<int>").alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
-    return rows.mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return map_texts(rows, decode, "doc_id long, ids array<int>, decoded binary")
 
 
 def safe_chunks(text: str, characters: int) -> Iterator[str]:

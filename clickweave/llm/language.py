@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.batches import text_slices
+from clickweave.llm.batches import map_texts, text_slices
 from clickweave.llm.documents import or_empty
 
 UNDETERMINED = "und"
@@ -77,7 +77,7 @@ def learn_profiles(labelled: DataFrame, length: int = 1000, documents_per_langua
     sample = labelled.where(F.pmod(F.xxhash64("doc_id"), size) < documents_per_language)
 
     texts = sample.select("lang", or_empty("text").alias("text"))
-    counts = texts.mapInArrow(_count_by_language, "lang string, gram long, count long")
+    counts = map_texts(texts, _count_by_language, "lang string, gram long, count long")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
     ranked = totals.withColumn("rank", rank).where(F.col("rank") <= length).collect()

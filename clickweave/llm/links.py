@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.batches import text_slices
+from clickweave.llm.batches import map_texts, text_slices
 from clickweave.llm.hashing import shingle_sets
 from clickweave.llm.set_sketch import JointLikelihood, sketch
 from clickweave.operators.lookups import look_up
@@ -60,7 +60,7 @@ def sketch_texts(texts: DataFrame, rule: LinkRule) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, digest binary, registers binary")
+    return map_texts(texts, describe, "doc_id long, n_shingles long, digest binary, registers binary")
 
 
 def confirmed_links(pairs: DataFrame, documents: DataFrame, rule: LinkRule) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from clickweave.llm.batches import text_slices
+from clickweave.llm.batches import map_texts, slice_groups
 from clickweave.llm.documents import ids_and_texts
 from clickweave.llm.tokenizing import BatchTokenizer
 
@@ -130,7 +130,7 @@ def pack_documents(
         while some := list(islice(rows, _PIECES_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), _SCHEMA)
 
-    return ids_and_texts(documents).mapInArrow(pack, from_arrow_schema(_SCHEMA))
+    return map_texts(ids_and_texts(documents), pack, from_arrow_schema(_SCHEMA))
 
 
 def padded_sequences(pieces: DataFrame, padding_id: int, capacity: int = 2048) -> DataFrame:
@@ -142,8 +142,9 @@ def padded_sequences(pieces: DataFrame, padding_id: int, capacity: int = 2048) -
 
 
 def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: BatchTokenizer, separator_id: int) -> Iterator[Piece]:
-    for batch in text_slices(batches, megabytes=16):
-        for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(batch["text"])):
+    for group in slice_groups(batches, megabytes=16):
+        doc_ids = (doc_id for batch in group for doc_id in batch["doc_id"].to_pylist())
+        for doc_id, ids in zip(doc_ids, tokenizer.encode([batch["text"] for batch in group])):
             yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, separator_id).astype("<u4"))
 
 

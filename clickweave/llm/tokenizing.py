@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +30,15 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The ids of each text, as unsigned 32-bit integers."""
+    def encode(self, parts: Sequence[pa.Array]) -> Iterator[np.ndarray]:
+        """The ids of each text in the parts, as unsigned 32-bit integers. The parts share one dictionary of words."""
         if not self._is_plain_byte_level():
-            yield from self._encode_whole(texts)
+            yield from chain.from_iterable(map(self._encode_whole, parts))
             return
-        data, bounds = utf8_bytes(texts)
-        is_cut = _word_starts(data, bounds)
-        marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
-        is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]]
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
+        words, counts = zip(*map(_split_words, parts))
+        words = pa.chunked_array(words).dictionary_encode().combine_chunks()
         ids = self._encode_words(words.dictionary)
-        for first, last in pairwise(np.searchsorted(cuts, bounds).tolist()):
+        for first, last in pairwise(accumulate(np.concatenate(counts).tolist(), initial=0)):
             yield ids.take(words.indices[first:last]).values.to_numpy()
 
     def _is_plain_byte_level(self) -> bool:
@@ -78,6 +73,17 @@ class BatchTokenizer:
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
 
 
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where no token reaches across, and the number of words that each gives."""
+    data, bounds = utf8_bytes(texts)
+    is_cut = _word_starts(data, bounds)
+    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    is_cut[marks] = _IS_ASCII_LETTER[data[marks - 1]]
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.diff(np.searchsorted(cuts, bounds))
+
+
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """For each byte and for the end, whether it is a blank or line break just before a word of the same text."""
     blanks, starts = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A)), np.zeros(len(data) + 1, bool)
@@ -87,4 +93,4 @@ def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _strings(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))

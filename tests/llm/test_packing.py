@@ -85,5 +85,5 @@ def test_encoding_each_word_once_gives_the_ids_of_whole_texts(file_name):
     texts = ["".join(chance.choices([*parts, "<|endoftext|>"], k=chance.randrange(25))) for _ in range(2000)]
     batch_tokenizer = BatchTokenizer(tokenizer.to_str())
     for batch in (texts, [""]):
-        found = [ids.tolist() for ids in batch_tokenizer.encode(pa.array(batch))]
+        found = [ids.tolist() for ids in batch_tokenizer.encode([pa.array(batch)[:900], pa.array(batch)[900:]])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
