@@ -1,8 +1,8 @@
 """A small network that predicts a token from its neighbours on both sides.
 
 The neighbours' embeddings are joined and pass one hidden layer. The softmax has two levels, first a class of tokens
-and then a member of that class, so its cost grows with the square root of the vocabulary. Activations have a column
-for each token, which lets NumPy vectorize over the batch.
+and then a member of that class, so its cost grows with the square root of the vocabulary. A batch is sorted by class,
+so that the rows of each class lie together and take one matrix product.
 """
 
 from __future__ import annotations
@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Scores are clipped to this size, so that their exponentials neither overflow nor all vanish.
+_MAX_SCORE = 60
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -35,14 +38,14 @@ class Shape:
     def layer_shapes(self) -> list[tuple[int, ...]]:
         return [
             (self.vocabulary + 1, self.embedding),
-            (self.hidden, 2 * self.reach * self.embedding),
-            (self.classes, self.hidden + 1),
-            (self.classes, self.members, self.hidden + 1),
+            (2 * self.reach * self.embedding, self.hidden + 1),
+            (self.hidden + 1, self.classes),
+            (self.classes, self.hidden + 1, self.members),
         ]
 
 
 class _Layers(NamedTuple):
-    """Views of one flat vector. The last input of both output layers is a constant, whose weight is the bias."""
+    """Views of one flat vector. The last hidden unit is held at 1, so its weights are the biases of the outputs."""
 
     embeddings: np.ndarray
     hidden: np.ndarray
@@ -60,10 +63,10 @@ def initial_weights(shape: Shape, token_counts: np.ndarray, seed: int) -> np.nda
     weights = np.zeros(sum(map(math.prod, shape.layer_shapes)), np.float32)
     layers, random = _Layers.of(shape, weights), np.random.default_rng(seed)
     layers.embeddings[:] = random.normal(0, 0.3, layers.embeddings.shape)
-    layers.hidden[:] = random.normal(0, layers.hidden.shape[1] ** -0.5, layers.hidden.shape)
+    layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
     counts = token_counts.reshape(shape.members, shape.classes).T + 0.5
-    layers.classes[:, -1] = np.log(counts.sum(axis=1) / counts.sum())
-    layers.members[:, :, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
+    layers.classes[-1] = np.log(counts.sum(axis=1) / counts.sum())
+    layers.members[:, -1] = np.log(counts / counts.sum(axis=1, keepdims=True))
     return weights
 
 
@@ -75,51 +78,62 @@ class Prediction:
         self._order = np.argsort((targets % shape.classes).astype(np.uint16), kind="stable")
         self._contexts = contexts.take(self._order, axis=0)
         members, classes = np.divmod(targets[self._order], shape.classes)
-        columns = np.arange(len(targets))
-        self._right_class, self._right_member = (classes, columns), (members, columns)
         bounds = np.searchsorted(classes, np.arange(shape.classes + 1)).tolist()
-        self._class_columns = [slice(*pair) for pair in pairwise(bounds)]
+        self._class_rows = [slice(*pair) for pair in pairwise(bounds)]
 
         self._inputs = self._layers.embeddings.take(self._contexts, axis=0).reshape(len(targets), -1)
-        self._hidden = np.ones((shape.hidden + 1, len(targets)), weights.dtype)
-        np.tanh(self._layers.hidden @ self._inputs.T, out=self._hidden[:-1])
-        member_scores = np.empty((shape.members, len(targets)), weights.dtype)
-        for layer, own in zip(self._layers.members, self._class_columns):
-            np.matmul(layer, self._hidden[:, own], out=member_scores[:, own])
-        self._class_chances = _softmax(self._layers.classes @ self._hidden)
-        self._member_chances = _softmax(member_scores)
+        self._hidden = self._inputs @ self._layers.hidden
+        self._hidden.clip(-1, 1, out=self._hidden)
+        self._hidden[:, -1] = 1
+        self._classes = _Softmax(self._hidden @ self._layers.classes, classes)
+        self._members = _Softmax(self._by_class(self._hidden, self._layers.members), members)
 
     def log_probabilities(self) -> np.ndarray:
         """The natural logarithm of each target's probability, given its neighbours."""
-        chances = np.empty(len(self._order))
-        chances[self._order] = self._class_chances[self._right_class] * self._member_chances[self._right_member]
-        return np.log(np.maximum(chances, np.finfo(np.float32).tiny))
+        scores = np.empty(len(self._order))
+        scores[self._order] = self._classes.log_chances() + self._members.log_chances()
+        return scores
 
     def gradient(self) -> np.ndarray:
         """The gradient of the summed negative log-probabilities. It uses up the pass."""
-        flat = np.zeros_like(self._weights)
+        flat = np.empty_like(self._weights)
         gradient, layers = _Layers.of(self._shape, flat), self._layers
-        class_errors, member_errors = self._class_chances, self._member_chances
-        class_errors[self._right_class] -= 1
-        member_errors[self._right_member] -= 1
-
-        gradient.classes[:] = class_errors @ self._hidden.T
-        hidden_errors = layers.classes.T @ class_errors
-        for number, own in enumerate(self._class_columns):
-            gradient.members[number] = member_errors[:, own] @ self._hidden[:, own].T
-            hidden_errors[:, own] += layers.members[number].T @ member_errors[:, own]
-        hidden_errors = hidden_errors[:-1] * (1 - self._hidden[:-1] ** 2)
-
-        gradient.hidden[:] = hidden_errors @ self._inputs
-        input_errors = (layers.hidden.T @ hidden_errors).reshape(2 * self._shape.reach, self._shape.embedding, -1)
+        class_errors, member_errors = self._classes.errors(), self._members.errors()
+        np.dot(self._hidden.T, class_errors, out=gradient.classes)
+        for own, of_class in zip(self._class_rows, gradient.members):
+            np.dot(self._hidden[own].T, member_errors[own], out=of_class)
+
+        hidden_errors = class_errors @ layers.classes.T
+        hidden_errors += self._by_class(member_errors, layers.members.swapaxes(1, 2))
+        hidden_errors *= np.abs(self._hidden) < 1
+        np.dot(self._inputs.T, hidden_errors, out=gradient.hidden)
+
+        input_errors = (layers.hidden @ hidden_errors.T).reshape(2 * self._shape.reach, self._shape.embedding, -1)
         neighbours = self._contexts.T.ravel()
         for column, errors in enumerate(input_errors.swapaxes(0, 1)):
             gradient.embeddings[:, column] = np.bincount(neighbours, errors.ravel(), len(gradient.embeddings))
         return flat
 
+    def _by_class(self, rows: np.ndarray, matrices: np.ndarray) -> np.ndarray:
+        products = np.empty((len(rows), matrices.shape[2]), rows.dtype)
+        for own, matrix in zip(self._class_rows, matrices):
+            np.dot(rows[own], matrix, out=products[own])
+        return products
+
+
+class _Softmax:
+    """A softmax over each row of ``scores``, which it overwrites, and the ``right`` column of each row."""
+
+    def __init__(self, scores: np.ndarray, right: np.ndarray) -> None:
+        self._right = np.arange(0, scores.size, scores.shape[1]) + right
+        self._right_scores = scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores).take(self._right)
+        self._odds = np.exp(scores, out=scores)
+        self._totals = self._odds @ np.ones(scores.shape[1], scores.dtype)
+
+    def log_chances(self) -> np.ndarray:
+        return self._right_scores - np.log(self._totals)
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=0)
-    np.exp(scores, out=scores)
-    scores *= 1 / scores.sum(axis=0)
-    return scores
+    def errors(self) -> np.ndarray:
+        self._odds *= (1 / self._totals)[:, None]
+        self._odds.ravel()[self._right] -= 1
+        return self._odds
