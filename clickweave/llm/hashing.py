@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -16,8 +15,6 @@ from clickweave.llm.batches import utf8_bytes
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
-
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, one to one."""
@@ -26,20 +23,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array, split_punctuation: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of the texts, and the bounds of each text among the hashes.
 
-    Words are parted by ASCII white space, and A to Z are lower-cased. With ``split_punctuation``, each ASCII
-    punctuation mark is a word of its own.
+    Words are parted by ASCII white space, and A to Z are lower-cased.
     """
     data, bounds = utf8_bytes(pc.ascii_lower(texts))
     in_word = np.pad((data != 0x20) & ((data < 0x09) | (data > 0x0D)), 1)
     before, after = in_word[:-1], in_word[1:]
     is_edge = before != after
     is_edge[bounds] = True
-    if split_punctuation:
-        marks = np.flatnonzero(_IS_PUNCTUATION.take(data))
-        is_edge[marks] = is_edge[marks + 1] = True
     starts, ends = np.flatnonzero(is_edge & after), np.flatnonzero(is_edge & before)
     return _hash_ranges(data, starts, ends), np.searchsorted(starts, bounds)
 

@@ -1,7 +1,8 @@
 """Scoring documents by masked pseudo-likelihood (Salazar and others, 2020).
 
 Each token in turn is hidden and predicted from both sides. The sum of these log-probabilities is high for text like
-the corpus and low for junk. Tokens are words and ASCII punctuation marks, with A to Z lower-cased.
+the corpus, low for gibberish, and highest for text that only repeats a pattern. Tokens are the words between ASCII
+white space, with A to Z lower-cased. Rare words share tokens, and each gets an equal part of its token's probability.
 
 The network is trained on all documents. Each task improves a copy of the weights on its own documents, and a shuffle
 averages the copies. Only the vocabulary and the weights, whose sizes the shape fixes, leave the executors.
@@ -20,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickweave.llm.batches import text_slices
+from clickweave.llm.batches import map_texts, slice_groups, text_slices
 from clickweave.llm.documents import ids_and_texts
 from clickweave.llm.hashing import word_hashes
 from clickweave.llm.window_network import Prediction, Shape, initial_weights
+from clickweave.sources.scratch import materialize
 
 _BATCH_TOKENS = 4096
 _WEIGHT_BLOCKS = 256
@@ -37,6 +39,8 @@ class MaskedModel:
     shape: Shape
     words: np.ndarray
     """The hashes of the words that have a token of their own, most frequent first."""
+    sharers: np.ndarray
+    """For each token, how many words of the corpus have it; at least 1."""
     weights: np.ndarray
 
 
@@ -55,8 +59,7 @@ def train_masked_model(
     steps come first, while the copies still drift apart quickly. Without any words, all tokens are equally likely.
     """
     texts = ids_and_texts(documents)
-    words, counts = _vocabulary(texts, shape)
-    model = MaskedModel(shape, words, initial_weights(shape, counts, seed))
+    model = _model_of_frequencies(texts, shape, seed)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(sum(shares)))
         for first, last in pairwise(accumulate(shares, initial=0)):
@@ -71,15 +74,16 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sharing = np.log(model.sharers)
         for batch in text_slices(batches):
             tokens = _Tokens(batch["text"], model)
             sums = np.zeros(len(batch))
             for chosen in _batched(np.arange(len(tokens.owners))):
-                scores = tokens.predict(chosen, model.weights).log_probabilities()
+                scores = tokens.predict(chosen, model.weights).log_probabilities() - sharing[tokens.at(chosen)]
                 sums += np.bincount(tokens.owners[chosen], scores, len(batch))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens.counts, "log_likelihood": sums})
 
-    scored = ids_and_texts(documents).mapInArrow(score, "doc_id long, n_tokens long, log_likelihood double")
+    scored = map_texts(ids_and_texts(documents), score, "doc_id long, n_tokens long, log_likelihood double")
     return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -88,7 +92,7 @@ class _Tokens:
 
     def __init__(self, texts: pa.Array, model: MaskedModel) -> None:
         self._shape = shape = model.shape
-        hashes, bounds = word_hashes(texts, split_punctuation=True)
+        hashes, bounds = word_hashes(texts)
         self.counts = np.diff(bounds)
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
         self._places = np.arange(len(hashes)) + (self.owners + 1) * shape.reach
@@ -96,10 +100,13 @@ class _Tokens:
         own = pd.Index(model.words).get_indexer(hashes)
         self._line[self._places] = np.where(own >= 0, own, _shared_token(hashes, shape))
 
+    def at(self, chosen: np.ndarray) -> np.ndarray:
+        return self._line[self._places[chosen]]
+
     def predict(self, chosen: np.ndarray, weights: np.ndarray) -> Prediction:
         places, reach = self._places[chosen], self._shape.reach
         sides = np.array([*range(-reach, 0), *range(1, reach + 1)])
-        return Prediction(self._shape, weights, self._line.take(places[:, None] + sides), self._line[places])
+        return Prediction(self._shape, weights, self._line.take(places[:, None] + sides), self.at(chosen))
 
 
 def _shared_token(hashes: np.ndarray, shape: Shape) -> np.ndarray:
@@ -110,25 +117,40 @@ def _batched(numbers: np.ndarray) -> Iterator[np.ndarray]:
     return (numbers[start : start + _BATCH_TOKENS] for start in range(0, len(numbers), _BATCH_TOKENS))
 
 
-def _vocabulary(texts: DataFrame, shape: Shape) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the most frequent words, and how often each token occurs in the corpus."""
+def _model_of_frequencies(texts: DataFrame, shape: Shape, seed: int) -> MaskedModel:
+    """The model before training, which knows only how often each word occurs in the corpus."""
     shared = shape.vocabulary // 4
-    counted = texts.select("text").mapInArrow(_count_words, "word long, count long")
-    totals = counted.groupBy("word").agg(F.sum("count").alias("count"))
-    frequent = totals.orderBy(F.desc("count"), "word").limit(shape.vocabulary - shared)
-    by_remainder = totals.groupBy(F.pmod("word", F.lit(shared)).alias("word")).agg(F.sum("count").alias("count"))
-    rows = frequent.withColumn("own", F.lit(True)).union(by_remainder.withColumn("own", F.lit(False))).toArrow()
-    rows = rows.sort_by([("count", "descending"), ("word", "ascending")])
-    words, counts, own = (column.to_numpy() for column in rows.columns)
+    counted = map_texts(texts.select("text"), _count_words, "word long, count long")
+    totals = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "word-counts")
+    words, counts = _columns(_most_frequent(totals, shape.vocabulary - shared))
+    by_remainder = totals.groupBy(F.pmod("word", F.lit(shared))).agg(F.sum("count"), F.count("*"))
+    remainders, all_counts, all_words = _columns(by_remainder)
+
+    def by_token(of_all: np.ndarray, of_frequent: np.ndarray) -> np.ndarray:
+        sums = np.bincount(_shared_token(remainders, shape), of_all, shape.vocabulary)
+        sums -= np.bincount(_shared_token(words, shape), of_frequent, shape.vocabulary)
+        sums[: len(words)] = of_frequent
+        return sums
+
+    sharers = by_token(all_words, np.ones(len(words))).clip(min=1)
+    weights = initial_weights(shape, by_token(all_counts, counts), seed)
+    return MaskedModel(shape, words.view(np.uint64), sharers, weights)
+
+
+def _most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
+    """The histogram of counts tells how frequent a word must be, so that each task need not offer its own best."""
+    counts, words = _columns(totals.groupBy("count").agg(F.count("word")).orderBy(F.desc("count")).limit(wanted))
+    least = max(counts[words.cumsum() >= wanted].tolist(), default=0)
+    return totals.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(wanted)
+
 
-    token_counts = np.bincount(_shared_token(words, shape), np.where(own, -counts, counts), shape.vocabulary)
-    token_counts[: own.sum()] = counts[own]
-    return words[own].view(np.uint64), token_counts
+def _columns(few_rows: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in few_rows.toArrow().columns]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, megabytes=16):
-        hashes = [word_hashes(part["text"], split_punctuation=True)[0] for part in text_slices([batch])]
+    for group in slice_groups(batches, megabytes=16):
+        hashes = [word_hashes(batch["text"])[0] for batch in group]
         words, counts = np.unique(np.concatenate(hashes), return_counts=True)
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
@@ -149,7 +171,7 @@ def _train_step(texts: DataFrame, model: MaskedModel, learning_rate: float, seed
             blocks = np.array_split(weights, _WEIGHT_BLOCKS)
             yield pa.record_batch({"block": range(len(blocks)), "tokens": [seen] * len(blocks), "weights": blocks})
 
-    copies = texts.select("text").mapInArrow(descend, _BLOCK_SCHEMA)
+    copies = map_texts(texts.select("text"), descend, _BLOCK_SCHEMA)
     averaged = copies.repartition("block").mapInArrow(_average_blocks, _BLOCK_SCHEMA).toArrow().sort_by("block")
     if not len(averaged):
         return model

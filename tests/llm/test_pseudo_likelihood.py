@@ -62,7 +62,7 @@ def test_held_out_prose_is_likelier_than_by_frequency_alone_and_than_junk(spark,
 
 
 def test_odd_rows_are_scored_whole_and_repeats_alike(spark, tmp_path):
-    rows = jobs.pseudo_likelihood_scores(spark, write_documents(tmp_path, [*ODD_ROWS, (9, "Yes, no.")])).collect()
+    rows = jobs.pseudo_likelihood_scores(spark, write_documents(tmp_path, [*ODD_ROWS, (9, "Yes, no\tor\nmaybe.")])).collect()
     scores = {row.doc_id: row[1:] for row in rows}
     assert len(rows) == len(ODD_ROWS) + 1
     assert scores[1] == scores[2] == scores[3] == (0, 0.0, None)
