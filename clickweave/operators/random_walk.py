@@ -4,63 +4,87 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickweave.operators.lookups import look_up
 from clickweave.sources.scratch import materialize
 
-# So many steps run as one plan, before their result is stored and checked.
-_STEPS_PER_PASS = 15
-_LINKS_PER_PIECE = 1_000_000
+# So many steps run as one plan, before their results are stored and combined.
+_STEPS_PER_PASS = 12
+_PLACE = ["id", "piece"]
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7) -> DataFrame:
+def page_rank(
+    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, links_per_task: int = 2_000_000
+) -> DataFrame:
     """The ``score`` of each ``node``, to a relative ``tolerance``. Scores add up to 1.
 
     ``links`` go from ``source`` to ``target``, and each has its ``share`` of the source's weight. Every jump, also
     that from a node without links, starts the walk afresh. The scores are therefore proportional to the visits
     between two jumps, and those can be iterated without handing a global sum back to all nodes in every step.
 
-    The links are partitioned once, and from then on only the visits move. Each node starts with the visits of an
-    average walk, so that no part of the graph has to fill up first, which is what takes a plain iteration longest.
+    The links are partitioned once, and from then on only the visits move. Each pass goes on from the mix of its steps
+    that changes least (reduced rank extrapolation), which about halves the number of steps.
     """
     # Every step shuffles the nodes, so they go by numbers instead of their names.
     nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), "nodes")
-    moves = materialize(_moves(nodes, links, damping), "moves")
-    partitions = math.ceil((moves.count() + 1) / _LINKS_PER_PIECE) + 1
-    moves = moves.repartition(partitions, "id", "piece").sortWithinPartitions("id", "piece").persist()
-
-    stays = moves.where(F.isnotnull("pieces"))
-    visits = stays.select("id", "pieces", F.lit(1 / (1 - damping)).alias("visits"))
-    left_after_pass = damping**_STEPS_PER_PASS
+    moves = materialize(_moves(nodes, links, damping, links_per_task), "moves")
+    partitions = max(math.ceil(moves.count() / links_per_task), 1)
+    moves = moves.repartition(partitions, *_PLACE).persist()
+    visits = moves.where(F.isnotnull("jumps")).select(*_PLACE, F.lit(1 / (1 - damping)).alias("visits"))
     try:
         while True:
-            before = visits.select("id", F.col("visits").alias("before"))
-            visits = materialize(_advance(visits, moves).join(before, "id"), "visits")
-            relative_change = F.abs(1 - F.col("before") / F.col("visits"))
-            all_visits, change = visits.agg(F.sum("visits"), F.max(relative_change)).first()
-            if change is None or change * left_after_pass / (1 - left_after_pass) <= tolerance:
-                return nodes.join(visits, "id").select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
+            visits = _extrapolated(materialize(_steps(visits, moves, partitions), "visits"))
+            of_nodes = visits.where(F.col("piece") == 0)
+            all_visits, change = of_nodes.agg(F.sum("visits"), F.max(F.abs("change"))).first()
+            if change is None or change / (1 - damping) <= tolerance:
+                return nodes.join(of_nodes, "id").select("node", (F.col("visits") / F.lit(all_visits)).alias("score"))
     finally:
         moves.unpersist()
 
 
-def _moves(nodes: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """The links by number. Those of a hub are dealt into several pieces, which different tasks hold."""
-    counts = links.groupBy("source").agg(F.ceil(F.count("*") / _LINKS_PER_PIECE).alias("pieces"))
+def _moves(nodes: DataFrame, links: DataFrame, damping: float, links_per_task: int) -> DataFrame:
+    """The moves between places. A node is the place with piece 0. A hub deals its links out to further pieces."""
+    counts = links.groupBy("source").agg(F.ceil(F.count("*") / links_per_task).alias("pieces"))
     sources = nodes.toDF("source", "id").join(counts, "source", "left").fillna({"pieces": 1})
     links = look_up(look_up(links, sources, ["source"]), nodes.toDF("target", "next_id"), ["target"])
-    piece, chance = F.pmod(F.xxhash64("next_id"), "pieces").alias("piece"), (F.col("share") * damping).alias("chance")
-    # A move without any chance from each node to itself keeps the nodes that nothing links to, and their pieces.
-    stays = sources.withColumns({"next_id": F.col("id"), "piece": F.lit(0), "chance": F.lit(0.0)}).drop("source")
-    return links.select("id", "next_id", piece, chance).unionByName(stays, allowMissingColumns=True)
-
-
-def _advance(visits: DataFrame, moves: DataFrame) -> DataFrame:
-    piece = F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")
-    target, arrivals = F.col("next_id").alias("id"), (1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits")
-    for _ in range(_STEPS_PER_PASS):
-        arriving = moves.join(visits.select("id", piece, "visits"), ["id", "piece"])
-        visits = arriving.groupBy(target).agg(F.max("pieces").alias("pieces"), arrivals)
-    return visits
+    places = sources.select("id", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"))
+    whole, none = F.lit(0), F.lit(None)
+
+    followed = links.select("id", F.pmod(F.xxhash64("target"), "pieces"), "next_id", whole, links.share * damping, none)
+    handed_on = places.where(F.col("piece") > 0).select("id", whole, *_PLACE, F.lit(1.0), none)
+    # A move without any chance from each place to itself brings in the jumps, and carries the earlier steps along.
+    stays = places.select(*_PLACE, *_PLACE, F.lit(0.0), (F.col("piece") == 0).cast("double"))
+    return followed.union(handed_on).union(stays).toDF(*_PLACE, "next_id", "next_piece", "chance", "jumps")
+
+
+def _steps(visits: DataFrame, moves: DataFrame, partitions: int) -> DataFrame:
+    """The ``trail`` of each place: its visits before the first step and after each."""
+    names = [f"step_{step}" for step in range(_STEPS_PER_PASS + 1)]
+    visits = visits.select(*_PLACE, F.col("visits").alias(names[0]))
+    for step, name in enumerate(names[1:], start=1):
+        earlier = (F.expr(f"max({column}) FILTER (WHERE jumps IS NOT NULL) AS {column}") for column in names[:step])
+        arrivals = (F.max("jumps") + F.sum(F.col(names[step - 1]) * F.col("chance"))).alias(name)
+        walked = moves.join(visits.repartition(partitions, *_PLACE).hint("shuffle_hash"), _PLACE)
+        visits = walked.groupBy(walked.next_id.alias("id"), walked.next_piece.alias("piece")).agg(*earlier, arrivals)
+    return visits.select(*_PLACE, F.array(*names).alias("trail"))
+
+
+def _extrapolated(trails: DataFrame) -> DataFrame:
+    """The ``visits`` of the weighted mean of the steps whose relative ``change`` has the least sum of squares."""
+    trail, steps = F.col("trail"), range(_STEPS_PER_PASS)
+    changes = [(trail[step + 1] - trail[step]) / F.greatest(trail[_STEPS_PER_PASS], F.lit(1.0)) for step in steps]
+    by_step = trails.select("trail", F.posexplode(F.array(*changes)).alias("step", "change")).groupBy("step")
+    products = sorted(by_step.agg(*(F.sum(F.col("change") * change) for change in changes)).collect())
+    products = np.array(products)[:, 1:] if products else np.eye(_STEPS_PER_PASS)
+
+    sizes = np.sqrt(products.diagonal()) + 1e-18
+    weights = np.linalg.solve(products / np.outer(sizes, sizes) + 1e-13 * np.eye(len(sizes)), 1 / sizes) / sizes
+
+    def mixed(values: list[Column]) -> Column:
+        return sum(weight * value for weight, value in zip((weights / weights.sum()).tolist(), values))
+
+    after_steps = [trail[step + 1] for step in steps]
+    return trails.select(*_PLACE, mixed(after_steps).alias("visits"), mixed(changes).alias("change"))
