@@ -29,10 +29,11 @@ class Measure:
     term: Column
     """What one event contributes, or null."""
     combine: Callable[[Column], Column]
-    """The aggregate of the terms. Except in ``count_values``, it also merges the values of parts of a group."""
+    """The aggregate of the terms, which also merges the values of parts of a group."""
     results: Callable[[Column], list[Column]]
     """The named columns, given the group's value."""
-    minds_repeats: bool = False
+    once_per: str | None = None
+    """The column for each value of which the term counts once, unless repeats cannot change the aggregate."""
 
 
 def summarize(
@@ -113,27 +114,31 @@ def last_known(name: str, value: Column | str) -> Measure:
 
 def count_events(name: str, where: Column) -> Measure:
     """The number of events that satisfy ``where``."""
-    return Measure(F.when(where, F.lit(1).cast("long")), total, _as(name), minds_repeats=True)
+    return Measure(F.when(where, F.lit(1).cast("long")), total, _as(name), once_per="event_id")
 
 
 def sum_events(name: str, value: Column | str) -> Measure:
     """The sum of a double over the events; null if it is null in all."""
-    return Measure(as_column(value), F.sum, _as(name), minds_repeats=True)
+    return Measure(as_column(value), F.sum, _as(name), once_per="event_id")
 
 
 def count_values(name: str, column: str) -> Measure:
-    """The number of distinct values that are not null. Only ``summarize`` takes it, since it cannot be merged."""
-    return Measure(F.col(column), F.count_distinct, _as(name))
+    """The number of distinct values that are not null. Parts of a group that share a value cannot be merged."""
+    return Measure(F.when(F.isnotnull(column), F.lit(1).cast("long")), total, _as(name), once_per=column)
 
 
 def _terms(events: DataFrame, keys: Sequence[str], measures: Sequence[Measure], has_repeats: bool) -> DataFrame:
-    terms = {name: measure.term.alias(name) for name, measure in _by_column(measures).items()}
-    counted = [name for name, measure in _by_column(measures).items() if has_repeats and measure.minds_repeats]
-    if not counted:
-        return events.select(*keys, *terms.values())
-    once = events.select("event_id", *keys, *map(terms.pop, counted))
-    once = once.dropna(how="all", subset=counted).distinct().drop("event_id")
-    return events.select(*keys, *terms.values()).unionByName(once, allowMissingColumns=True)
+    branches: dict[str | None, dict[str, Column]] = {None: {}}
+    for name, measure in _by_column(measures).items():
+        once_per = measure.once_per if has_repeats or measure.once_per != "event_id" else None
+        branches.setdefault(once_per, {})[name] = measure.term.alias(name)
+
+    rows = events.select(*keys, *branches.pop(None).values())
+    for column, terms in branches.items():
+        once = events.select(F.col(column).alias("_once_per"), *keys, *terms.values())
+        once = once.dropna(how="all", subset=list(terms)).distinct().drop("_once_per")
+        rows = rows.unionByName(once, allowMissingColumns=True)
+    return rows
 
 
 def _by_column(measures: Sequence[Measure]) -> dict[str, Measure]:

@@ -69,7 +69,7 @@ class EventStream:
         def merge(events: DataFrame, batch: int) -> None:
             table.accumulate(group_values(events, table.keys, measures, has_repeats=False), batch, combine)
 
-        return self.merge_into(table, merge, minds_repeats=any(measure.minds_repeats for measure in measures))
+        return self.merge_into(table, merge, minds_repeats=any(measure.once_per for measure in measures))
 
     def merge_into(self, table: KeyedTable, merge: Merge, minds_repeats: bool) -> DataFrame:
         """Hand each batch and its number to ``merge``, whose last step must be to upsert into ``table``.

@@ -35,7 +35,7 @@ def test_summary_counts_each_event_once_whatever_its_id(spark, has_repeats):
 def test_only_narrow_counted_rows_are_shuffled_by_event(spark):
     measures = [summaries.first_known("url", "page_location"), summaries.count_events("events", F.lit(True))]
     plan = executed_plan(summaries.summarize(flat(spark, [event(), event()]), ["stream_id"], measures))
-    by_event = [line for line in plan.splitlines() if "Aggregate" in line and "event_id" in line]
+    by_event = [line for line in plan.splitlines() if "Aggregate" in line and "_once_per" in line]
     assert by_event and not any("_value_0" in line for line in by_event)
 
 
@@ -129,11 +129,13 @@ def test_page_rank_is_the_stationary_distribution(spark):
     # A node without links, one that only links to itself, and two that only link to each other.
     weights[:4] = 0
     weights[1, 1] = weights[2, 3] = weights[3, 2] = 1
+    # A hub whose links are dealt out to several tasks.
+    weights[4] = 1
     totals = weights.sum(axis=1, keepdims=True)
     shares = np.where(totals > 0, weights / np.maximum(totals, 1), 1 / 30)
     exact = np.linalg.solve(np.eye(30) - 0.85 * shares.T, np.full(30, 0.15 / 30))
 
     links = [(source, target, shares[source, target]) for source, target in np.argwhere(weights).tolist()]
     links = small_table(spark, links, "source bigint, target bigint, share double")
-    scores = page_rank(spark.range(30).toDF("node"), links).orderBy("node").collect()
+    scores = page_rank(spark.range(30).toDF("node"), links, links_per_task=20).orderBy("node").collect()
     assert [row.score for row in scores] == pytest.approx(exact, rel=2e-7)
