@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,12 +69,20 @@ def flatten_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def stage_events(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each event once, flattened and keyed, with its default parameters and nested columns, and arranged by day."""
+    """Each event once, flattened and keyed, with its default parameters and nested columns, and arranged by day.
+
+    ``staged_with`` tells the settings under which an event was staged, and ``loaded_by`` the kind of run.
+    """
     events = with_keys(flatten_events(drop_repeats_by_day(from_start_date(raw, settings)), settings))
     common = [*(Parameter(key, "int_value") for key in _INTEGER_PARAMETERS), *map(Parameter, _TEXT_PARAMETERS)]
     custom = {spec.column: configured_value(spec) for spec in settings.default_parameters if spec not in common}
     _refuse_taken(events, custom)
-    return events.withColumns(custom | {"loaded_by": F.lit("full")})
+    return events.withColumns(custom | {"staged_with": F.lit(staging_stamp(settings)), "loaded_by": F.lit("full")})
+
+
+def staging_stamp(settings: Settings) -> str:
+    """A short digest of the ``STAGING_OPTIONS``."""
+    return hashlib.sha256(settings.describe(STAGING_OPTIONS).encode()).hexdigest()[:12]
 
 
 def from_start_date(raw: DataFrame, settings: Settings) -> DataFrame:

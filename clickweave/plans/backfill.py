@@ -5,30 +5,29 @@ from __future__ import annotations
 import dataclasses
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from clickweave.events.staging import STAGING_OPTIONS, from_start_date, stage_events
+from clickweave.events.staging import from_start_date, stage_events, staging_stamp
 from clickweave.plans.refresh import Refresh
 from clickweave.settings import Settings
-from clickweave.sources import files
 from clickweave.sources.schemas import WEB_EVENTS
 from clickweave.sources.tables import distinct_days, overwrite_partitions, publish, read_days, stored_days
 
 _BY_DAY = ["event_date"]
-_STAMP_FILE = "_STAGED_WITH"
 
 
 def backfill_staged_events(raw: DataFrame, path: str, settings: Settings) -> DataFrame:
     """Stage the days that are missing or were staged with other settings, and return the table from the start date on.
 
-    The work goes in steps of ``backfill_days``, and each finished day is stamped with the settings, so a run that
-    stopped goes on where it was. A stored day that the export no longer has is staged from its own nested columns.
-    Readers see new columns only once all days have them.
+    The work goes in steps of ``backfill_days``. Staged events carry a stamp of their settings, so a run that stopped
+    goes on where it was. A stored day that the export no longer has is staged from its own nested columns. Readers
+    see new columns only once all days have them.
     """
-    spark, stamp = raw.sparkSession, settings.describe(STAGING_OPTIONS)
-    exported = distinct_days(from_start_date(raw, settings), "event_date")
-    stored = stored_days(spark, path, _BY_DAY)
-    current = {day for folder, day in stored.items() if files.read_text(spark, f"{folder}/{_STAMP_FILE}") == stamp}
-    due = sorted(exported.union(stored.values()) - current, reverse=True)
+    spark, exported = raw.sparkSession, distinct_days(from_start_date(raw, settings), "event_date")
+    stored = set(stored_days(spark, path, _BY_DAY).values())
+    stamps = read_days(spark, path, StructType.fromDDL("staged_with string, event_date date"), "event_date", stored)
+    current = distinct_days(stamps.where(stamps.staged_with == staging_stamp(settings)), "event_date")
+    due = sorted((exported | stored) - current, reverse=True)
 
     for start in range(0, len(due), settings.backfill_days):
         days = set(due[start : start + settings.backfill_days])
@@ -36,6 +35,4 @@ def backfill_staged_events(raw: DataFrame, path: str, settings: Settings) -> Dat
         events = Refresh(days & exported).select(raw).unionByName(only_stored)
         staged = stage_events(events, dataclasses.replace(settings, start_date=None))
         overwrite_partitions(staged, path, _BY_DAY, arranged=True)
-        for day in days:
-            files.write_text(spark, f"{path}/event_date={day}/{_STAMP_FILE}", stamp)
     return from_start_date(publish(spark, path, stage_events(raw.limit(0), settings).schema), settings)

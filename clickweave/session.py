@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Mapping
 
@@ -40,11 +39,11 @@ def build_session(cores: int | None = None, options: Mapping[str, str] | None =
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder in ``spark.checkpoint.dir``. A session without one gets a new one, if it runs in a single process."""
+    """The folder in ``spark.checkpoint.dir``. A session without one gets a new one, if it runs on one machine."""
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="clickweave-"))
     return context.getCheckpointDir()

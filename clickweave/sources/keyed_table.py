@@ -116,15 +116,18 @@ class KeyedTable:
 
     def _write(self, changes: DataFrame, manifest: dict) -> dict[str, list[dict]]:
         """Fill the next folder of each touched part, and return the folders that those parts then consist of."""
-        latest = F.max(self.time_column or F.lit(0))
-        changed, compacted = {}, {}
-        for part, newest in changes.groupBy(self._part_number().cast("string")).agg(latest).collect():
+        touched = changes.groupBy(self._part_number().cast("string"))
+        touched = touched.agg(F.max(self.time_column or F.lit(0)), F.bool_and(self.REMOVED))
+        changed, compacted, may_stay_empty = {}, {}, []
+        for part, newest, only_removes in touched.collect():
             live = manifest["parts"].get(part, [])
             # The ring has two folders to spare, so that the next batch does not overwrite what a reader has opened.
             slot = (live[-1]["slot"] + 1) % (self.max_changes + 4) if live else 0
             if len(live) > self.max_changes:
                 compacted[part], newest, live = live, max(newest, *(one["latest"] for one in live)), []
             changed[part] = [*live, {"slot": slot, "latest": newest}]
+            if only_removes:
+                may_stay_empty.append(self._folder(part, slot))
 
         if compacted:
             changes = self._newest(self._versions(manifest, compacted).unionByName(changes))
@@ -132,7 +135,7 @@ class KeyedTable:
         targets = F.broadcast(small_table(self.spark, targets, f"{_PART} int, {_SLOT} int, _is_whole boolean"))
         placed = changes.withColumn(_PART, self._part_number()).join(targets, _PART)
         needed = placed.where(~(F.col("_is_whole") & F.col(self.REMOVED))).drop("_is_whole")
-        overwrite_partitions(needed, self.path, [_PART, _SLOT])
+        overwrite_partitions(needed, self.path, [_PART, _SLOT], may_stay_empty)
         return changed
 
     def _current(
@@ -144,7 +147,7 @@ class KeyedTable:
         return rows.where(~F.col(self.REMOVED)).drop(_BATCH, self.REMOVED)
 
     def _versions(self, manifest: dict, parts: Mapping[str, list]) -> DataFrame:
-        folders = [f"{self.path}/{_PART}={part}/{_SLOT}={one['slot']}" for part, live in parts.items() for one in live]
+        folders = [self._folder(part, one["slot"]) for part, live in parts.items() for one in live]
         schema = _schema(manifest)
         return self.spark.read.schema(schema).parquet(*folders) if folders else empty_table(self.spark, schema)
 
@@ -153,6 +156,9 @@ class KeyedTable:
         newest = versions.groupBy(*self.keys).agg(F.max_by(values, _BATCH).alias("newest"))
         return newest.select(*self.keys, "newest.*").select(*map(named, versions.columns))
 
+    def _folder(self, part: str, slot: int) -> str:
+        return f"{self.path}/{_PART}={part}/{_SLOT}={slot}"
+
     def _part_number(self) -> Column:
         return F.coalesce(F.pmod(self.part, F.lit(_MAX_PARTS)), F.lit(0)).cast("int")
 

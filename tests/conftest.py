@@ -17,6 +17,8 @@ from tests.messy import messy_tables
 def spark(tmp_path_factory) -> SparkSession:
     options = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny plans, for which the optimizing compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Keep even a few rows in several partitions, as they would be on a cluster.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
         # No result may depend on the time zone.

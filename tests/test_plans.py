@@ -234,7 +234,8 @@ def test_a_backfill_resumes_and_restages_days_that_the_export_has_lost(spark, tm
         return jobs.backfill_staged_events(spark, data_dir, settings, f"{tmp_path}/out")
 
     events = [event(at=number * DAY, country_code=number) for number in range(4)]
-    backfilled(write_inputs(tmp_path / "first", web_events=events * 2), Settings(start_date=day(2)))
+    first_dir = write_inputs(tmp_path / "first", web_events=events * 2)
+    staged_events(spark, first_dir, Settings(start_date=day(2)), f"{tmp_path}/out")
     data_dir, overwrite = write_inputs(tmp_path / "later", web_events=events[:3]), backfill.overwrite_partitions
     country = Parameter("country_code", "int_value")
     settings = Settings(start_date=day(1), default_parameters=(country,), backfill_days=1)

@@ -138,6 +138,10 @@ def test_keyed_table_touches_only_the_parts_of_a_batch_and_keeps_few_folders(spa
     assert sorted(tmp_path.glob("part=0/*/*")) == quiet_files and len(list(tmp_path.glob("part=1/slot=*"))) == 5
     assert all("part=1" in file for file in table.read_matching(spark.range(1, 2)).inputFiles())
 
+    # This compaction leaves no row for a folder that held some before.
+    table.upsert(ones.where("id = 1").withColumn(table.REMOVED, F.lit(True)), 8)
+    assert_rows(table.read(), [(0, 1)])
+
 
 def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
     outside = Path(urlparse(scratch_folder(spark, "outside")).path)
@@ -147,7 +151,7 @@ def test_a_scope_gives_back_only_its_own_scratch_folders(spark):
     assert outside.exists() and not inside.exists()
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
