@@ -55,6 +55,7 @@ class PaidReportRefresh:
         self._reports = {level: DailyTable(f"{folder}/{level}_report_enriched", ["date_day"]) for level in REPORTS}
         self._names_path, self._state_path = f"{own}/ad_name_mappings", f"{own}/_STATE.json"
         self._state = files.read_json(self._spark, self._state_path)
+        self._opened: dict[str, DataFrame] = {}
 
     def run(self) -> dict[str, DataFrame]:
         """Bring the tables up to date, and return the reports by level."""
@@ -79,7 +80,7 @@ class PaidReportRefresh:
         self._save(None)
         everything = Refresh(None)
         for table, rows in self._site_tables(self._store_summaries(everything)):
-            everything.store(rows, table)
+            self._store(everything, rows, table)
         write_table(self._current_names(), self._names_path)
         for level in REPORTS:
             self._store_report(level, everything)
@@ -102,7 +103,7 @@ class PaidReportRefresh:
             outdated = look_up(stored, clients, CLIENT, "left_semi")
             days = changed_days(day_digests(outdated, day_column), day_digests(rows, day_column))
             self._add_due_days(days)
-            Refresh(days).store(look_up(stored, clients, CLIENT, "left_anti").unionByName(rows), table)
+            self._store(Refresh(days), look_up(stored, clients, CLIENT, "left_anti").unionByName(rows), table)
 
     def _refresh_names(self) -> None:
         stored, names = open_table(self._spark, self._names_path), materialize(self._current_names(), "names")
@@ -118,7 +119,7 @@ class PaidReportRefresh:
 
     def _store_summaries(self, refresh: Refresh) -> DataFrame:
         events = session_events(refresh.select(self._events)).withColumn(_DAY, F.col("event_date"))
-        return refresh.store(group_values(events, SESSION_DAY, self._measures), self._summaries)
+        return self._store(refresh, group_values(events, SESSION_DAY, self._measures), self._summaries)
 
     def _site_tables(self, summaries: DataFrame) -> list[tuple[DailyTable, DataFrame]]:
         sessions = finish(merge_values(summaries, SESSION, self._measures), SESSION, self._measures)
@@ -138,10 +139,16 @@ class PaidReportRefresh:
             AdNames.from_table(open_table(self._spark, self._names_path)),
             self._settings,
         )
-        refresh.store(rows, self._reports[level])
+        self._store(refresh, rows, self._reports[level])
 
     def _open(self, table: DailyTable) -> DataFrame:
-        return open_table(self._spark, table.path)
+        if table.path not in self._opened:
+            self._opened[table.path] = open_table(self._spark, table.path)
+        return self._opened[table.path]
+
+    def _store(self, refresh: Refresh, rows: DataFrame, table: DailyTable) -> DataFrame:
+        self._opened[table.path] = refresh.store(rows, table)
+        return self._opened[table.path]
 
     def _due_days(self) -> set[dt.date]:
         return set(map(dt.date.fromisoformat, self._state["due"]))
