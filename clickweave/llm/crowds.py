@@ -2,7 +2,8 @@
 
 This is prefix filtering with positions (Xiao and others, 2008). With the shingles of all these documents ordered from
 rare to common, two of them can have no more in common than either has left from their first shared shingle on. A
-document with many edits of its own has too little left when it reaches the shingles that the crowd shares.
+document with many edits of its own has too little left when it reaches the shingles that the crowd shares. The
+pairs that remain must also pass a bitmap filter (Sandes and others, 2020) within the join, before they are emitted.
 """
 
 from __future__ import annotations
@@ -14,46 +15,59 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickweave.llm.batches import text_slices
+from clickweave.llm.batches import map_texts, text_slices
 from clickweave.llm.groups import join_summaries, summarize_groups
 from clickweave.llm.hashing import shingle_sets
 from clickweave.llm.links import LinkRule
 from clickweave.operators.lookups import look_up
 from clickweave.sources.scratch import materialize
 
+_BITMAP_LONGS = 16
+
 
 def pairs_in_crowds(crowd: DataFrame, rule: LinkRule) -> DataFrame:
     """Pairs ``a``, ``b`` of ``crowd`` (``doc_id``, ``text``, ``label``) that include all links between labels."""
-    postings = materialize(_prefixes(crowd, rule), "prefixes")
+    postings = materialize(_prefixes(materialize(_sets(crowd, rule), "sets"), rule), "prefixes")
     size, left, other_size = F.col("size"), F.col("left"), F.col("other_size")
 
     def suffices(common: Column, second_size: Column) -> Column:
         return common * (100 + rule.percent) >= rule.percent * (size + second_size)
 
     # The smaller document of a pair needs more left. Those of one label and size are first tested together.
-    smaller = postings.where(suffices(left, size)).toDF("shingle", "b", "other_label", "other_size", "other_left")
+    smaller = postings.where(suffices(left, size)).toDF("shingle", *(f"other_{name}" for name in postings.columns[1:]))
     cell = ["shingle", "other_label", "other_size"]
     cells = smaller.groupBy(*cell).agg(F.max("other_left").alias("most_left"))
     is_open = (F.col("label") != F.col("other_label")) & (other_size <= size)
     may_link = is_open & suffices(F.least(left, "most_left"), other_size)
     promising = materialize(look_up(postings, cells, ["shingle"], "inner").where(may_link), "promising")
-    pairs = look_up(promising, smaller, cell, "inner").where(suffices(F.least(left, "other_left"), other_size))
-    return pairs.select(F.col("doc_id").alias("a"), "b")
 
+    differences = (F.col("bitmap")[at].bitwiseXOR(F.col("other_bitmap")[at]) for at in range(_BITMAP_LONGS))
+    most_common = F.least(left, "other_left", F.shiftright(size + other_size - sum(map(F.bit_count, differences)), 1))
+    pairs = look_up(promising, smaller, cell, "inner").where(suffices(most_common, other_size))
+    return pairs.select("doc_id", "other_doc_id").toDF("a", "b")
 
-def _prefixes(crowd: DataFrame, rule: LinkRule) -> DataFrame:
-    """The shared shingles with which a document's overlap may begin, and how many it has ``left`` from each on."""
 
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(crowd: DataFrame, rule: LinkRule) -> DataFrame:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = [found.view(np.int64) for found in shingle_sets(batch["text"], rule.shingle_words)]
-            yield batch.select(["doc_id", "label"]).append_column("set", pa.array(sets, pa.list_(pa.int64())))
+            columns = {"size": list(map(len, sets)), "bitmap": list(map(_bitmap, sets)), "set": sets}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "label": batch["label"], **columns})
+
+    return map_texts(crowd, describe, "doc_id long, label long, size long, bitmap array<long>, set array<long>")
+
 
-    sets = crowd.select("doc_id", "label", "text").mapInArrow(shingle, "doc_id long, label long, set array<long>")
-    size = F.size("set").cast("long").alias("size")
-    shingles = sets.select("doc_id", "label", size, "set").withColumn("shingle", F.explode("set")).drop("set")
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit, so two sets differ in at least as many shingles as their bitmaps do in bits."""
+    bits = 64 * _BITMAP_LONGS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)
+
+
+def _prefixes(sets: DataFrame, rule: LinkRule) -> DataFrame:
+    """The shared shingles with which a document's overlap may begin, and how many it has ``left`` from each on."""
+    shingles = sets.select("doc_id", F.explode("set").alias("shingle"))
     counts = summarize_groups(shingles, "shingle", F.count("*").alias("holders")).where(F.col("holders") > 1)
     from_the_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle")))
     ranked = join_summaries(shingles, counts, "shingle").withColumn("left", from_the_end.cast("long"))
-    prefixes = ranked.where(100 * F.col("left") >= rule.percent * F.col("size"))
-    return prefixes.select("shingle", "doc_id", "label", "size", "left")
+    prefixes = ranked.join(sets, "doc_id").where(100 * F.col("left") >= rule.percent * F.col("size"))
+    return prefixes.select("shingle", "doc_id", "label", "size", "left", "bitmap")

@@ -97,14 +97,16 @@ def _open_pairs(
     labelled = materialize(_labelled(postings, labels), "labelled")
     is_small = F.col("members") <= small_bucket
 
-    small = labelled.where(is_small).select("bucket", "doc_id", "label")
-    mates = small.toDF("bucket", "a", "label").join(small.toDF("bucket", "b", "other_label"), "bucket")
-    direct = mates.where(F.col("label") < F.col("other_label")).select("a", "b")
-
     full = labelled.where(~is_small)
     buckets = summarize_groups(full, "bucket", (F.min("label") < F.max("label")).alias("is_mixed"))
     crowd = join_summaries(full, buckets.where("is_mixed"), "bucket").select("doc_id", "label").distinct()
-    filtered = pairs_in_crowds(materialize(crowd.join(involved.select("doc_id", "text"), "doc_id"), "crowd"), rule)
+    crowd = materialize(crowd.withColumn("in_crowd", F.lit(True)), "crowd")
+    filtered = pairs_in_crowds(crowd.join(involved.select("doc_id", "text"), "doc_id"), rule)
+
+    small = labelled.where(is_small).join(crowd.drop("label"), "doc_id", "left")
+    one, other = (small.select("bucket", F.struct("doc_id", "label", "in_crowd").alias(end)) for end in "ab")
+    is_open = (F.col("a.label") < F.col("b.label")) & (F.isnull("a.in_crowd") | F.isnull("b.in_crowd"))
+    direct = one.join(other, "bucket").where(is_open).select("a.doc_id", "b.doc_id").toDF("a", "b")
 
     pairs = direct.union(filtered).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     return look_up(pairs, involved.select(F.col("doc_id").alias("a"), "family"), ["a"])
