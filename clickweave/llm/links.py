@@ -18,7 +18,7 @@ from clickweave.llm.set_sketch import JointLikelihood, sketch
 from clickweave.operators.lookups import look_up
 from clickweave.sources.scratch import materialize
 
-_PAIRS_PER_LOT_BITS = 9
+_PAIRS_PER_LOT_BITS = 6
 
 
 @dataclass(frozen=True)
