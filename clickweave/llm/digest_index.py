@@ -52,11 +52,16 @@ class DigestIndex:
         with self._table() as table:
             return self.spark.table(table)
 
-    def add(self, digests: DataFrame) -> None:
-        """Append the digests that are new, each with its smallest ``doc_id``. Adding rows again changes nothing."""
+    def new_entries(self, digests: DataFrame) -> DataFrame:
+        """The digests that the index lacks, each with its smallest ``doc_id``, by a sort-merge anti-join."""
         firsts = digests.where(F.isnotnull("doc_id")).groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        # Unless they are stored, Spark moves the anti-join ahead of the aggregate and sends all copies to one task.
+        return self._merged(materialize(firsts, "first-copies"), "left_anti")
+
+    def add(self, digests: DataFrame) -> None:
+        """Append the ``new_entries``. Adding the same rows again changes nothing."""
         with self._table() as table:
-            self._merged(firsts, "left_anti").write.insertInto(table)
+            self.new_entries(digests).write.insertInto(table)
 
     def resolve(self, digests: DataFrame) -> DataFrame:
         """The rows of ``digests`` with the ``keep_id`` of their entry, and the ``group_size`` among these rows."""
