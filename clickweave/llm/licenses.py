@@ -8,17 +8,18 @@ therefore merged, and the merged span is verified. Only the hits are shuffled.
 
 from __future__ import annotations
 
+import json
 import re
 import string
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from clickweave.llm.documents import ids_and_texts
 from clickweave.llm.license_templates import TEMPLATES, Template
 from clickweave.sources.scratch import materialize
-from clickweave.sources.tables import small_table
 
 MAX_TEMPLATE_WORDS = 1_000_000
 """The templates are broadcast, so their total size is bounded."""
@@ -39,7 +40,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     wordings = [re.findall(_WORD, template.text.translate(_LOWER_CASE)) for template in templates]
     if k < 1 or not wordings or not all(wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
         raise ValueError(f"k must be positive, and the templates need words, at most {MAX_TEMPLATE_WORDS} in all")
-    rules = small_table(
+    rules = _constant_table(
         documents.sparkSession,
         [
             (number, template.label, len(words), min(k, len(words)), template.min_score, template.slack)
@@ -66,7 +67,7 @@ def _hits(texts: DataFrame, wordings: list[list[str]], k: int) -> DataFrame:
         for number, words in enumerate(wordings)
         for place in range(max(len(words) - k + 1, 1))
     ]
-    index = small_table(texts.sparkSession, runs, "template int, template_place int, run array<string>")
+    index = _constant_table(texts.sparkSession, runs, "template int, template_place int, run array<string>")
     index = F.broadcast(index.withColumn("hash", F.xxhash64("run")))
 
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
@@ -114,3 +115,10 @@ def _verified(bands: DataFrame) -> DataFrame:
     start, end = F.array_min("votes.place"), F.col("walk.end")
     score = F.col("walk.words") / F.greatest("length", end - start)
     return walked.withColumns({"start": start, "end": end, "score": score}).where(F.col("score") >= F.col("min_score"))
+
+
+def _constant_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as one literal in the plan."""
+    struct = StructType.fromDDL(schema)
+    listed = F.lit(json.dumps([dict(zip(struct.names, row)) for row in rows]))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, ArrayType(struct))))
