@@ -43,7 +43,7 @@ def ad_report(
     """Three kinds of rows to be summed by name: cost per ad and day, converting sessions, and attributed purchases."""
     paid = look_up(cost, claims, ["ad_id", "date_day"]).withColumnsRenamed(_NAMES)
     converting = site_results.reported_sessions(mart, settings).where(F.col("conversions") > 0)
-    sessions = with_names(converting, names).select(
+    sessions = with_names(converting, names, stays_wide=False).select(
         F.col("session_start_date").alias("date_day"),
         F.col("session_campaign").alias("campaign"),
         F.col("session_ad_group").alias("ad_group"),

@@ -35,7 +35,11 @@ def build_session(cores: int | None = None, options: Mapping[str, str] | None =
     if cores is not None:
         builder = builder.master(f"local[{cores}]").config(map=_ONE_MACHINE)
         builder = builder.config("spark.sql.shuffle.partitions", cores)
-    return builder.config(map=dict(options or {})).getOrCreate()
+    spark = builder.config(map=dict(options or {})).getOrCreate()
+    if cores is not None:
+        # On a local disk Hadoop would write a checksum file beside every file, which doubles the cost of small ones.
+        spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(spark._jsc.hadoopConfiguration()).setWriteChecksum(False)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -44,9 +44,13 @@ def session_mart(sessions: DataFrame, settings: Settings = DEFAULTS, names: AdNa
     return mart if names is None else with_names(materialize(mart, "mart"), names)
 
 
-def with_names(mart: DataFrame, names: AdNames) -> DataFrame:
-    """Add the names of campaign, ad group and ad. An unknown campaign keeps the name that the tracker saw."""
-    found = names.attach_to_wide(mart, SESSION, **{level: f"session_{name}" for level, name in ID_PARAMETERS.items()})
+def with_names(mart: DataFrame, names: AdNames, stays_wide: bool = True) -> DataFrame:
+    """Add the names of campaign, ad group and ad. An unknown campaign keeps the name that the tracker saw.
+
+    Where only a few columns are kept afterwards, three joins cost less than reading the mart a second time.
+    """
+    attach = names.attach_to_wide if stays_wide else names.attach
+    found = attach(mart, SESSION, **{level: f"session_{name}" for level, name in ID_PARAMETERS.items()})
     return found.select(
         *(named(column) for column in mart.columns if column != "session_campaign"),
         F.col("ad_name").alias("session_ad_name"),
