@@ -66,7 +66,7 @@ def _bitmap(shingles: np.ndarray) -> np.ndarray:
 def _prefixes(sets: DataFrame, rule: LinkRule) -> DataFrame:
     """The shared shingles with which a document's overlap may begin, and how many it has ``left`` from each on."""
     shingles = sets.select("doc_id", F.explode("set").alias("shingle"))
-    counts = summarize_groups(shingles, "shingle", F.count("*").alias("holders")).where(F.col("holders") > 1)
+    counts = summarize_groups(shingles, "shingle", F.count("*").alias("holders"), having="holders > 1")
     from_the_end = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("shingle")))
     ranked = join_summaries(shingles, counts, "shingle").withColumn("left", from_the_end.cast("long"))
     prefixes = ranked.join(sets, "doc_id").where(100 * F.col("left") >= rule.percent * F.col("size"))

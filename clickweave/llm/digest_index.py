@@ -66,7 +66,7 @@ class DigestIndex:
     def resolve(self, digests: DataFrame) -> DataFrame:
         """The rows of ``digests`` with the ``keep_id`` of their entry, and the ``group_size`` among these rows."""
         groups = summarize_groups(digests, "digest", F.count("*").alias("group_size"))
-        return join_summaries(digests, self._merged(groups, "left"), "digest")
+        return join_summaries(digests, groups, "digest", extended=self._merged(groups, "left"))
 
     def _merged(self, by_digest: DataFrame, how: str) -> DataFrame:
         return by_digest.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", how)

@@ -10,25 +10,33 @@ from clickweave.sources.scratch import materialize
 MAX_BROADCAST_IDS = 4_000_000
 """So many 64-bit ids make 32 MB."""
 
-_SALTS = 64
+MAX_SALTED_GROUPS = 65_536
+"""Only a group with more than this part of all rows is salted, so there are fewer than so many."""
+
+_LEAST_ROWS_PER_SALT = 64
 _PARTS = 1024
 
 
-def summarize_groups(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """One row per group with its aggregates, and with a bit in ``_salts`` for each salt that its rows have."""
-    salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt())).alias("_salts")
-    return rows.groupBy(key).agg(salts, *aggregates)
+def summarize_groups(rows: DataFrame, key: str, *aggregates: Column, having: Column | str = "true") -> DataFrame:
+    """A stored row for each group that meets ``having``, with its aggregates and the number of ``_salts`` it needs."""
+    summaries = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows"), *aggregates).where(having), "summaries")
+    (total,) = summaries.agg(F.sum("_rows")).first()
+    rows_per_salt = max((total or 0) // MAX_SALTED_GROUPS + 1, _LEAST_ROWS_PER_SALT)
+    return summaries.withColumn("_salts", F.ceil(F.col("_rows") / rows_per_salt)).drop("_rows")
 
 
-def join_summaries(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
-    """The rows of the groups in ``summaries``, each with its group's columns.
+def join_summaries(rows: DataFrame, summaries: DataFrame, key: str, extended: DataFrame | None = None) -> DataFrame:
+    """The rows of the groups in ``summaries``, each with its group's columns from there, or from ``extended``.
 
-    The join is salted by ``doc_id``, so a large group spreads over 64 tasks. A summary is copied only to the salts
-    that its group has, so a small group costs nothing more.
+    ``extended`` is the summaries with further columns joined to them. A group is salted by ``doc_id`` in proportion
+    to its size, so one with a third of all rows spreads over up to 20,000 tasks, and a small one is not copied at all.
     """
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_salts", salt) == 1)
-    copies = summaries.withColumn("_salt", F.explode(salts)).drop("_salts")
-    return rows.withColumn("_salt", _salt()).join(copies, [key, "_salt"]).drop("_salt")
+    large = F.broadcast(summaries.where(F.col("_salts") > 1).select(key, "_salts"))
+    salt = F.pmod(F.xxhash64("doc_id"), F.coalesce("_salts", F.lit(1)))
+    salted = rows.join(large, key, "left").withColumn("_salt", salt).drop("_salts")
+    each_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    copies = (summaries if extended is None else extended).withColumn("_salt", each_salt).drop("_salts")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
 def numbered_within(rows: DataFrame, key: str, identity: str, name: str) -> DataFrame:
@@ -46,7 +54,3 @@ def numbered_within(rows: DataFrame, key: str, identity: str, name: str) -> Data
 def broadcast_if_few(ids: DataFrame) -> DataFrame:
     """A stored table of ids, to be joined with texts: counted, and broadcast if few. Otherwise the join shuffles."""
     return F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids
-
-
-def _salt() -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int")

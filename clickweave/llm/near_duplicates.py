@@ -56,8 +56,8 @@ def near_duplicates(documents: DataFrame, rule: LinkRule = LinkRule(), small_buc
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """A link from each document to the first with the same set."""
     rows = sketches.select("doc_id", "digest")
-    groups = summarize_groups(rows, "digest", F.min("doc_id").alias("b"), F.count("*").alias("members"))
-    twins = join_summaries(rows, groups.where(F.col("members") > 1), "digest")
+    first, members = F.min("doc_id").alias("b"), F.count("*").alias("members")
+    twins = join_summaries(rows, summarize_groups(rows, "digest", first, members, having="members > 1"), "digest")
     return twins.select(F.col("doc_id").alias("a"), "b").where(F.col("a") != F.col("b"))
 
 
@@ -66,8 +66,8 @@ def _shared_buckets(sketches: DataFrame, rule: LinkRule) -> DataFrame:
     width = rule.band_registers
     bands = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(rule.bands)]
     postings = sketches.select("doc_id", F.explode(F.array(*bands)).alias("bucket"))
-    buckets = summarize_groups(postings, "bucket", F.count("*").alias("members"))
-    return join_summaries(postings, buckets.where(F.col("members") > 1), "bucket")
+    buckets = summarize_groups(postings, "bucket", F.count("*").alias("members"), having="members > 1")
+    return join_summaries(postings, buckets, "bucket")
 
 
 def _families(postings: DataFrame) -> DataFrame:
@@ -98,8 +98,8 @@ def _open_pairs(
     is_small = F.col("members") <= small_bucket
 
     full = labelled.where(~is_small)
-    buckets = summarize_groups(full, "bucket", (F.min("label") < F.max("label")).alias("is_mixed"))
-    crowd = join_summaries(full, buckets.where("is_mixed"), "bucket").select("doc_id", "label").distinct()
+    buckets = summarize_groups(full, "bucket", (F.min("label") < F.max("label")).alias("is_mixed"), having="is_mixed")
+    crowd = join_summaries(full, buckets, "bucket").select("doc_id", "label").distinct()
     crowd = materialize(crowd.withColumn("in_crowd", F.lit(True)), "crowd")
     filtered = pairs_in_crowds(crowd.join(involved.select("doc_id", "text"), "doc_id"), rule)
 

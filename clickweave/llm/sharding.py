@@ -68,13 +68,13 @@ def assign_shards(documents: DataFrame, shards: int, group: Column, size: Column
         F.struct(F.lit(True).alias("_filler"), *carried).alias("carried"),
     )
     rows = materialize(rows, "sized-rows")
-    groups = materialize(summarize_groups(rows, "group", F.sum("size").alias("group_size")), "groups")
+    groups = summarize_groups(rows, "group", F.sum("size").alias("group_size"))
 
     ranked = numbered_within(groups, "group_size", identity="group", name="rank")
     planned = look_up(ranked, materialize(_schedule(groups, shards), "schedule"), ["group_size"])
     shard = F.col("shards")[count_below(F.col("last_ranks"), F.col("rank"))]
-    placed = join_summaries(rows, planned.select("group", "_salts", shard.alias("shard")), "group").drop("group")
-    slotted = numbered_within(placed, "shard", identity="doc_id", name="slot")
+    placed = join_summaries(rows, groups, "group", extended=planned.select("group", "_salts", shard.alias("shard")))
+    slotted = numbered_within(placed.drop("group"), "shard", identity="doc_id", name="slot")
     return slotted.select("doc_id", "size", "shard", "slot", "carried.*").drop("_filler")
 
 

@@ -68,6 +68,16 @@ def test_a_hot_group_is_spread_without_help_from_adaptive_execution(spark, confi
     assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1500
 
 
+@pytest.mark.parametrize("most_salted, salts", [(65_536, [(157, 1), (2, 200)]), (20, [(7, 1), (1, 200)])])
+def test_salts_grow_with_a_group_and_only_a_bounded_number_of_groups_is_salted(spark, monkeypatch, most_salted, salts):
+    monkeypatch.setattr(groups, "MAX_SALTED_GROUPS", most_salted)
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "least(id DIV 100, 200) AS key")
+    summaries = groups.summarize_groups(rows, "key", F.count("*").alias("size"))
+    assert_rows(summaries.groupBy("_salts").count(), salts)
+    joined = groups.join_summaries(rows, summaries, "key")
+    assert_rows(joined.groupBy("size").count(), [(100, 20_000), (10_000, 10_000)])
+
+
 def test_rows_are_numbered_without_gaps_within_their_groups(spark):
     rows = spark.range(5000).select(F.nullif(F.col("id") % 4000, F.lit(0)).alias("id"), (F.col("id") < 3).alias("key"))
     numbered = groups.numbered_within(rows, "key", "id", "number").select("key", "number")
