@@ -21,6 +21,9 @@ from clickweave.llm.documents import or_empty
 
 UNDETERMINED = "und"
 
+MAX_LANGUAGES = 2000
+"""Every task gets all profiles, so their number is bounded."""
+
 # An n-gram of up to three characters is one integer, with 21 bits for each code point.
 _CODE_POINT_BITS = 21
 _BLOCK = 1 << 19
@@ -67,10 +70,12 @@ def learn_profiles(labelled: DataFrame, length: int = 1000, documents_per_langua
 
     A language with more than ``documents_per_language`` documents is learned from about so many, drawn by a hash of
     ``doc_id``. Rows without a language or without letters teach nothing. Equally frequent n-grams rank by length and
-    then by code points.
+    then by code points. A column with more than ``MAX_LANGUAGES`` different labels is refused.
     """
     labelled = labelled.where(F.isnotnull("lang"))
-    sizes = dict(labelled.groupBy("lang").count().collect())
+    sizes = dict(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     if not sizes:
         return LanguageProfiles.from_rankings({}, length)
     size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]

@@ -62,3 +62,9 @@ def test_held_out_labels_teach_nothing(spark, tmp_path):
     held_out = next(doc_id for doc_id in range(99) if zlib.crc32(str(doc_id).encode()) % 4 == 2)
     data_dir = write_documents(tmp_path, [(held_out, "some text")], ["en"])
     assert rows_of(jobs.language_predictions(spark, data_dir)) == [(held_out, True, "und", 0.0)]
+
+
+def test_labels_too_many_to_be_languages_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
+    with pytest.raises(ValueError, match="more than 2"):
+        language.learn_profiles(documents(spark, enumerate("abc"), ["xx", "yy", "zz"]))
