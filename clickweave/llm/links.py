@@ -18,7 +18,8 @@ from clickweave.llm.set_sketch import JointLikelihood, sketch
 from clickweave.operators.lookups import look_up
 from clickweave.sources.scratch import materialize
 
-_PAIRS_PER_LOT_BITS = 6
+_PAIRS_PER_LOT = 64
+_BYTES_PER_LOT = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -66,13 +67,10 @@ def sketch_texts(texts: DataFrame, rule: LinkRule) -> DataFrame:
 def confirmed_links(pairs: DataFrame, documents: DataFrame, rule: LinkRule) -> DataFrame:
     """Those ``pairs`` (``a``, ``b``) that the sketches make plausible and the full sets then confirm.
 
-    ``documents`` holds their texts and sketches. Pairs are verified in lots of bounded size, in which each text is
-    sent and shingled once. The column ``family`` brings pairs of the same documents into the same lots.
+    ``documents`` holds their texts, ``n_bytes`` and sketches. Pairs are verified in lots of bounded size, in which each
+    text is sent and shingled once. The column ``family`` brings pairs of the same documents into the same lots.
     """
-    plausible = _plausible(pairs, documents, rule).hint("rebalance", "family").sortWithinPartitions("family", "a")
-    lot = F.shiftright(F.monotonically_increasing_id(), _PAIRS_PER_LOT_BITS)
-    lots = materialize(plausible.select("a", "b", lot.alias("lot")), "lots")
-
+    lots = in_lots(_plausible(pairs, documents, rule))
     ends = lots.select("lot", "a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
     partners = F.collect_list(F.when(F.col("doc_id") == F.col("a"), F.col("b"))).alias("partners")
     members = look_up(ends.groupBy("lot", "doc_id").agg(partners), documents.select("doc_id", "text"), ["doc_id"])
@@ -91,18 +89,29 @@ def confirmed_links(pairs: DataFrame, documents: DataFrame, rule: LinkRule) -> D
     return materialize(members.groupBy("lot").applyInArrow(verify, "a long, b long"), "links")
 
 
+def in_lots(pairs: DataFrame) -> DataFrame:
+    """``a``, ``b`` and ``lot`` for each pair. A lot has at most 64 pairs and 2 MB of text, or else one longer pair."""
+    fitting = F.lit(_BYTES_PER_LOT) / (F.col("a_bytes") + F.col("b_bytes"))
+    width = F.pow(2, F.floor(F.log2(F.least(F.greatest(fitting, F.lit(1)), F.lit(_PAIRS_PER_LOT))))).cast("int")
+    arranged = pairs.withColumn("width", width).hint("rebalance", "family").sortWithinPartitions("width", "family", "a")
+    lot = F.struct("width", F.expr("monotonically_increasing_id() DIV width").alias("number"))
+    return materialize(arranged.select("a", "b", lot.alias("lot")), "lots")
+
+
 def _plausible(pairs: DataFrame, documents: DataFrame, rule: LinkRule) -> DataFrame:
+    passed_on = ["a", "b", "family", "a_bytes", "b_bytes"]
+
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             registers = (b"".join(batch[f"{end}_registers"].to_pylist()) for end in "ab")
             sketches = (np.frombuffer(joined, np.uint8).reshape(-1, rule.registers) for joined in registers)
             likelihood = JointLikelihood(*sketches, batch["a_size"].to_numpy(), batch["b_size"].to_numpy())
-            yield batch.select(["a", "b", "family"]).filter(likelihood.may_reach(rule.percent / 100, rule.miss_rate))
+            yield batch.select(passed_on).filter(likelihood.may_reach(rule.percent / 100, rule.miss_rate))
 
-    described = documents.select("doc_id", "n_shingles", "registers")
+    described = documents.select("doc_id", "n_bytes", "n_shingles", "registers")
     for end in "ab":
-        pairs = look_up(pairs, described.toDF(end, f"{end}_size", f"{end}_registers"), [end])
-    return pairs.mapInArrow(select, "a long, b long, family long")
+        pairs = look_up(pairs, described.toDF(end, f"{end}_bytes", f"{end}_size", f"{end}_registers"), [end])
+    return pairs.mapInArrow(select, pairs.select(passed_on).schema)
 
 
 def _is_similar(first: np.ndarray, second: np.ndarray, percent: int) -> bool:

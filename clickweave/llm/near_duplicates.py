@@ -87,7 +87,7 @@ def _with_texts_and_sketches(families: DataFrame, texts: DataFrame, sketches: Da
     ids = broadcast_if_few(families.select("doc_id"))
     for table in (sketches.drop("digest"), texts):
         families = families.join(table.join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "doc_id")
-    return families
+    return families.withColumn("n_bytes", F.octet_length("text").cast("long"))
 
 
 def _open_pairs(

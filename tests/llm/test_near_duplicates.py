@@ -4,10 +4,11 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clickweave.definitions import definition
 from clickweave.llm import jobs, near_duplicates, set_sketch
-from clickweave.llm.links import LinkRule
+from clickweave.llm.links import LinkRule, in_lots
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, write_documents
 
@@ -85,6 +86,14 @@ def test_odd_rows_with_shingles_of_five_words(spark):
     assert_rows(near_duplicates.near_duplicates(documents(spark, rows)), expected)
 
 
+def test_a_lot_is_bounded_in_pairs_and_in_bytes_unless_one_pair_is_longer(spark):
+    length = "element_at(array(10L, 100000L, 5000000L), int(id % 3) + 1)"
+    pairs = spark.range(600).selectExpr("id a", "-1L b", "-1L family", f"{length} a_bytes", f"{length} b_bytes")
+    lots = in_lots(pairs).join(pairs, ["a", "b"]).groupBy("lot", "a_bytes").count()
+    by_length = lots.groupBy("a_bytes").agg(F.max("count"), F.sum("count"))
+    assert_rows(by_length, [(10, 64, 200), (100_000, 8, 200), (5_000_000, 1, 200)])
+
+
 def test_the_bands_miss_a_pair_at_the_threshold_no_more_often_than_allowed():
     rule = LinkRule()
     assert (1 - 0.8**rule.band_registers) ** rule.bands <= rule.miss_rate
