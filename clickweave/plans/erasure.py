@@ -21,7 +21,8 @@ def erase_members(requests: DataFrame, folder: str) -> None:
 
     Their own events go, and so do all events of a client that no other member has used. Only the days with such an
     event are rewritten. The list of events is stored first and emptied last, since half-erased tables would no longer
-    tell whose a client was, so a run that stopped can be repeated.
+    tell whose a client was, so a run that stopped can be repeated. A copy of those days' other events lasts as long as
+    the list, so that a stop in the middle of replacing a day loses none of them.
     """
     spark, list_path = requests.sparkSession, f"{folder}/events_being_erased"
     if is_written(spark, list_path):
@@ -48,7 +49,8 @@ def _erase_listed(spark: SparkSession, folder: str, list_path: str) -> None:
     if not refresh.days:
         return
     staged = DailyTable(f"{folder}/staged_events", ["event_date"])
-    events = refresh.store(look_up(open_table(spark, staged.path), erased, ["event_id"], "left_anti"), staged)
+    remaining = look_up(refresh.select(open_table(spark, staged.path)), erased, ["event_id"], "left_anti")
+    events = refresh.store(_secured(remaining, f"{list_path}/_remaining/events"), staged)
     days = session_facts_daily(summarize_session_days(refresh.select(events), has_repeats=False))
     refresh.store(days, DailyTable(f"{folder}/session_facts_daily", ["session_partition_date"]))
     with scratch_scope():
@@ -56,6 +58,15 @@ def _erase_listed(spark: SparkSession, folder: str, list_path: str) -> None:
     write_table(erased.limit(0), list_path)
 
 
+def _secured(events: DataFrame, copy_path: str) -> DataFrame:
+    """Store a copy of the events. If a run that stopped has left one, add the events from it that have gone missing."""
+    spark = events.sparkSession
+    if not is_written(spark, copy_path):
+        return write_table(events, copy_path)
+    missing = look_up(open_table(spark, copy_path), events.select("event_id"), ["event_id"], "left_anti")
+    return events.unionByName(missing)
+
+
 def _correct_clients(events: DataFrame, affected: DataFrame, path: str) -> None:
     """Build the rows of the affected clients anew, or all rows if a stop has left the table half written."""
     if not is_written(events.sparkSession, path):

@@ -297,6 +297,27 @@ def test_erasure_spares_shared_devices_and_quiet_days_and_can_be_repeated_after_
     assert len(quiet_files) == 2 and quiet_files <= _data_files(tmp_path)
 
 
+def test_erasure_restores_a_day_that_a_stop_left_without_files(spark, tmp_path, monkeypatch):
+    staying, stored = event(client="other"), f"{tmp_path}/stored"
+    events, requests = [event(client="own", user_id="leaving"), staying], [{"user_id": "leaving"}]
+    data_dir = write_inputs(tmp_path / "in", web_events=events, erasure_requests=requests)
+    staged_events(spark, data_dir, output_dir=stored)
+    jobs.build_stored_models(spark, stored, Settings(models=("session_facts_daily", "client_dim")))
+
+    def stop_between_old_and_new_files(self, rows, table):
+        for file in _data_files(table.path):
+            file.unlink()
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(refresh.Refresh, "store", stop_between_old_and_new_files)
+        jobs.erase_members(spark, data_dir, stored)
+    clients = jobs.erase_members(spark, data_dir, stored)
+
+    assert_rows(clients.select("user_pseudo_id", "events", "session_days"), [("other", 1, 1)])
+    assert_rows(open_table(spark, f"{stored}/staged_events").select("event_id"), [(staying["event_id"],)])
+
+
 def test_refreshing_touches_without_news_changes_nothing(spark, messy_dir, tmp_path):
     expected = rows_of(last_non_direct_daily(spark, messy_dir, output_dir=str(tmp_path)))
     assert_rows(jobs.refresh_last_non_direct(spark, messy_dir, output_dir=str(tmp_path)), expected)
