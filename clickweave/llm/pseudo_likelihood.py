@@ -2,10 +2,12 @@
 
 Each token in turn is hidden and predicted from both sides. The sum of these log-probabilities is high for text like
 the corpus, low for gibberish, and highest for text that only repeats a pattern. Tokens are the words between ASCII
-white space, with A to Z lower-cased. Rare words share tokens, and each gets an equal part of its token's probability.
+white space, with A to Z lower-cased. Rarer words share tokens, and divide a token's probability by their own smoothed
+counts, as in a class-based model (Brown and others, 1992). For that the model keeps the count of every word.
 
 The network is trained on all documents. Each task improves a copy of the weights on its own documents, and a shuffle
-averages the copies. Only the vocabulary and the weights, whose sizes the shape fixes, leave the executors.
+averages the copies. Only the network, whose size the shape fixes, leaves the executors. The word counts grow with the
+corpus, so they stay in a table and are joined to the words of each document.
 """
 
 from __future__ import annotations
@@ -30,20 +32,32 @@ from clickweave.sources.scratch import materialize
 _BATCH_TOKENS = 4096
 _WEIGHT_BLOCKS = 256
 _BLOCK_SCHEMA = "block long, tokens long, weights array<float>"
+_PREDICTED_SCHEMA = "doc_id long, n_tokens long, log_likelihood double, word array<long>, times array<long>"
+# What is added to the count of each word that shares a token, so that an unseen word has a chance too.
+_SMOOTHING = 0.5
 
 
 @dataclass(frozen=True)
-class MaskedModel:
+class Network:
     """A window network and its vocabulary."""
 
     shape: Shape
     words: np.ndarray
     """The hashes of the words that have a token of their own, most frequent first."""
-    sharers: np.ndarray
-    """For each token, how many words of the corpus have it; at least 1."""
     weights: np.ndarray
 
 
+@dataclass(frozen=True)
+class MaskedModel:
+    """A network that predicts tokens, and the counts that tell the words of a shared token apart."""
+
+    network: Network
+    word_counts: DataFrame
+    """``word`` (its hash) and ``count`` for every word of the corpus. It lasts as long as its scratch folder."""
+    divisors: np.ndarray
+    """For each shared token, the sum of the smoothed counts of its words and of one unseen word. For others, 1."""
+
+
 def train_masked_model(
     documents: DataFrame,
     shape: Shape = Shape(),
@@ -60,11 +74,12 @@ def train_masked_model(
     """
     texts = ids_and_texts(documents)
     model = _model_of_frequencies(texts, shape, seed)
+    network = model.network
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(sum(shares)))
         for first, last in pairwise(accumulate(shares, initial=0)):
-            model = _train_step(texts.where(lot.between(first, last - 1)), model, learning_rate, seed)
-    return model
+            network = _train_step(texts.where(lot.between(first, last - 1)), network, learning_rate, seed)
+    return dataclasses.replace(model, network=network)
 
 
 def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
@@ -72,33 +87,57 @@ def score_documents(documents: DataFrame, model: MaskedModel) -> DataFrame:
 
     A text without tokens has likelihood 0 and a null perplexity. A null ``doc_id`` is passed on.
     """
+    predicted = _predict_tokens(ids_and_texts(documents), model.network, model.divisors)
+    # Ids may be null or repeated, so each row gets a number, which storing it makes final.
+    predicted = materialize(predicted.withColumn("row", F.monotonically_increasing_id()), "predicted")
+    uses = predicted.select("row", F.inline(F.arrays_zip("word", "times"))).join(model.word_counts, "word", "left")
+    log_count = F.log(F.coalesce("count", F.lit(0)) + _SMOOTHING)
+    by_row = uses.groupBy("row").agg(F.sum(F.col("times") * log_count).alias("log_counts"))
+
+    log_likelihood = (F.col("log_likelihood") + F.coalesce("log_counts", F.lit(0.0))).alias("log_likelihood")
+    scored = predicted.join(by_row, "row", "left").select("doc_id", "n_tokens", log_likelihood)
+    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sharing = np.log(model.sharers)
+def _predict_tokens(texts: DataFrame, network: Network, divisors: np.ndarray) -> DataFrame:
+    """Each text's likelihood but for the counts of the words that share a token, and how many ``times`` it has each."""
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sharing = np.log(divisors)
         for batch in text_slices(batches):
-            tokens = _Tokens(batch["text"], model)
+            tokens = _Tokens(batch["text"], network)
             sums = np.zeros(len(batch))
             for chosen in _batched(np.arange(len(tokens.owners))):
-                scores = tokens.predict(chosen, model.weights).log_probabilities() - sharing[tokens.at(chosen)]
+                scores = tokens.predict(chosen, network.weights).log_probabilities() - sharing[tokens.at(chosen)]
                 sums += np.bincount(tokens.owners[chosen], scores, len(batch))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": tokens.counts, "log_likelihood": sums})
+            words, times = tokens.sharing_words()
+            columns = {"n_tokens": tokens.counts, "log_likelihood": sums, "word": words, "times": times}
+            yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-    scored = map_texts(ids_and_texts(documents), score, "doc_id long, n_tokens long, log_likelihood double")
-    return scored.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    return map_texts(texts, predict, _PREDICTED_SCHEMA)
 
 
 class _Tokens:
     """The tokens of some texts end to end, with so many empty places between texts that no window sees two."""
 
-    def __init__(self, texts: pa.Array, model: MaskedModel) -> None:
-        self._shape = shape = model.shape
+    def __init__(self, texts: pa.Array, network: Network) -> None:
+        self._shape = shape = network.shape
         hashes, bounds = word_hashes(texts)
         self.counts = np.diff(bounds)
         self.owners = np.repeat(np.arange(len(texts)), self.counts)
         self._places = np.arange(len(hashes)) + (self.owners + 1) * shape.reach
         self._line = np.full(len(hashes) + (len(texts) + 1) * shape.reach, shape.vocabulary)
-        own = pd.Index(model.words).get_indexer(hashes)
-        self._line[self._places] = np.where(own >= 0, own, _shared_token(hashes, shape))
+        own = pd.Index(network.words).get_indexer(hashes)
+        self._hashes, self._is_sharing = hashes, own < 0
+        self._line[self._places] = np.where(self._is_sharing, _shared_token(hashes, shape), own)
+
+    def sharing_words(self) -> tuple[pa.Array, pa.Array]:
+        """For each text, its distinct words that share a token, and how many times it has each."""
+        numbers, words = pd.factorize(self._hashes[self._is_sharing].view(np.int64))
+        pairs, times = np.unique(self.owners[self._is_sharing] * len(words) + numbers, return_counts=True)
+        owners, numbers = np.divmod(pairs, len(words))
+        bounds = pa.array(np.searchsorted(owners, np.arange(len(self.counts) + 1)), pa.int32())
+        return pa.ListArray.from_arrays(bounds, words[numbers]), pa.ListArray.from_arrays(bounds, times)
 
     def at(self, chosen: np.ndarray) -> np.ndarray:
         return self._line[self._places[chosen]]
@@ -132,9 +171,11 @@ def _model_of_frequencies(texts: DataFrame, shape: Shape, seed: int) -> MaskedMo
         sums[: len(words)] = of_frequent
         return sums
 
-    sharers = by_token(all_words, np.ones(len(words))).clip(min=1)
-    weights = initial_weights(shape, by_token(all_counts, counts), seed)
-    return MaskedModel(shape, words.view(np.uint64), sharers, weights)
+    token_counts, sharers = by_token(all_counts, counts), by_token(all_words, np.ones(len(words)))
+    divisors = token_counts + _SMOOTHING * (sharers + 1)
+    divisors[: shape.vocabulary - shared] = 1
+    network = Network(shape, words.view(np.uint64), initial_weights(shape, token_counts, seed))
+    return MaskedModel(network, totals, divisors)
 
 
 def _most_frequent(totals: DataFrame, wanted: int) -> DataFrame:
@@ -155,13 +196,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.view(np.int64), "count": counts})
 
 
-def _train_step(texts: DataFrame, model: MaskedModel, learning_rate: float, seed: int) -> MaskedModel:
+def _train_step(texts: DataFrame, network: Network, learning_rate: float, seed: int) -> Network:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Run AdaGrad over a task's tokens, and hand on the resulting weights in blocks."""
-        weights, squares = model.weights.copy(), np.full_like(model.weights, 10.0)
+        weights, squares = network.weights.copy(), np.full_like(network.weights, 10.0)
         random, seen = np.random.default_rng(seed), 0
         for batch in text_slices(batches):
-            tokens = _Tokens(batch["text"], model)
+            tokens = _Tokens(batch["text"], network)
             for chosen in _batched(random.permutation(len(tokens.owners))):
                 gradient = tokens.predict(chosen, weights).gradient()
                 squares += gradient * gradient
@@ -174,8 +215,8 @@ def _train_step(texts: DataFrame, model: MaskedModel, learning_rate: float, seed
     copies = map_texts(texts.select("text"), descend, _BLOCK_SCHEMA)
     averaged = copies.repartition("block").mapInArrow(_average_blocks, _BLOCK_SCHEMA).toArrow().sort_by("block")
     if not len(averaged):
-        return model
-    return dataclasses.replace(model, weights=averaged["weights"].combine_chunks().flatten().to_numpy())
+        return network
+    return dataclasses.replace(network, weights=averaged["weights"].combine_chunks().flatten().to_numpy())
 
 
 def _average_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -4,11 +4,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clickweave.llm import jobs
 from clickweave.llm.documents import read_documents
+from clickweave.llm.hashing import word_hashes
 from clickweave.llm.pseudo_likelihood import score_documents, train_masked_model
 from clickweave.llm.window_network import Prediction, Shape, initial_weights
 from tests.llm.corpus import ODD_ROWS, documents, prose, sample_rows, write_documents
@@ -61,6 +63,29 @@ def test_held_out_prose_is_likelier_than_by_frequency_alone_and_than_junk(spark,
     assert (clean < corrupted).mean() > 0.95
 
 
+def test_words_that_share_a_token_are_priced_by_their_own_counts(spark):
+    counts = {f"word{count}": count for count in range(1, 41)}
+    corpus = [" ".join([word] * count) for word, count in counts.items()]
+    model = train_masked_model(documents(spark, enumerate(corpus)), TINY, epochs=0)
+
+    def token_of(word):
+        # The nine most frequent words have a token of their own, and all others share three.
+        return word if counts.get(word, 0) > 31 else int(word_hashes(pa.array([word]))[0].view(np.int64)[0] % 3)
+
+    def log_chance(word):
+        sharers = [count for other, count in counts.items() if token_of(other) == token_of(word)]
+        of_token = (sum(sharers) + 0.5) / (sum(counts.values()) + 0.5 * TINY.vocabulary)
+        part = (counts.get(word, 0) + 0.5) / (sum(sharers) + 0.5 * (len(sharers) + 1))
+        return math.log(of_token if token_of(word) == word else of_token * part)
+
+    mixed = ["word1 word40", "word2 word30 word2", "word7 unseen word7 word31", "word3 " * 5]
+    rows = [*enumerate([*counts, "unseen"]), *zip([0, 0, None, None], mixed)]
+    scored = score_documents(documents(spark, rows), model).collect()
+    expected = {(doc_id, len(text.split())): sum(map(log_chance, text.split())) for doc_id, text in rows}
+    assert len(scored) == len(rows)
+    assert {row[:2]: row.log_likelihood for row in scored} == pytest.approx(expected, rel=1e-5)
+
+
 def test_odd_rows_are_scored_whole_and_repeats_alike(spark, tmp_path):
     rows = jobs.pseudo_likelihood_scores(spark, write_documents(tmp_path, [*ODD_ROWS, (9, "Yes, no\tor\nmaybe.")])).collect()
     scores = {row.doc_id: row[1:] for row in rows}
