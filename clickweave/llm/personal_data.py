@@ -60,15 +60,12 @@ def redacted(text: Column | str, spans: Column) -> Column:
     text = as_column(text)
 
     def replace(spans: Column, wide: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # With four bytes for each code point, a piece is found without reading the text from its beginning.
-            return F.decode(F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
-
         def up_to_tag(span: Column, number: Column) -> Column:
-            tagged = F.concat(between(reach[number], span["start"]), F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            before = _between(wide, reach[number], span["start"])
+            tagged = F.concat(before, F.lit("<"), F.upper(span["kind"]), F.lit(">"))
             return F.when(span["start"] >= reach[number], tagged)
 
-        rest = between(F.element_at(reach, -1), F.length(text))
+        rest = _between(wide, F.element_at(reach, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to_tag), ""), rest)
 
     def redact(spans: Column) -> Column:
@@ -79,6 +76,11 @@ def redacted(text: Column | str, spans: Column) -> Column:
     return let(spans, redact)
 
 
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """A piece of a text in UTF-32. With four bytes for each code point, it is found without reading what is before."""
+    return F.decode(F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+
 def _reach(spans: Column) -> Column:
     """For each span, and for the end of the list, the furthest end of the spans before."""
     return let(spans["end"], lambda ends: running(ends, F.greatest))
@@ -87,13 +89,13 @@ def _reach(spans: Column) -> Column:
 def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int) -> Column:
     """All matches of one pattern, with a null score if invalid. Their places follow from the gaps between them."""
 
-    def describe(matches: Column, gaps: Column) -> Column:
-        def span(match: Column, number: Column, end: Column) -> Column:
-            context = F.concat_ws(
-                " ", F.right(gaps[number], F.lit(_CONTEXT_BEFORE)), F.left(gaps[number + 1], F.lit(_CONTEXT_AFTER))
-            )
+    def describe(matches: Column, gaps: Column, wide: Column) -> Column:
+        def span(match: Column, end: Column) -> Column:
+            start = end - F.length(match)
+            before = _between(wide, F.greatest(start - _CONTEXT_BEFORE, F.lit(0)), start)
+            context = F.concat_ws(" ", before, _between(wide, end, end + _CONTEXT_AFTER))
             return F.struct(
-                (end - F.length(match)).alias("start"),
+                start.alias("start"),
                 F.lit(rank).alias("rank"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
@@ -104,11 +106,14 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, rank: int) -> Column:
         strides = F.transform(matches, lambda match, number: F.length(gaps[number]) + F.length(match))
         return let(
             let(strides, lambda strides: running(strides, operator.add)),
-            lambda ends: F.transform(matches, lambda match, number: span(match, number, ends[number + 1])),
+            lambda ends: F.transform(matches, lambda match, number: span(match, ends[number + 1])),
         )
 
     def locate(matches: Column) -> Column:
-        spans = let(F.split(text, recognizer.pattern), lambda gaps: describe(matches, gaps))
+        spans = let(
+            F.split(text, recognizer.pattern),
+            lambda gaps: let(F.encode(text, "UTF-32"), lambda wide: describe(matches, gaps, wide)),
+        )
         return F.when(F.size(matches) > 0, spans).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate)

@@ -70,6 +70,22 @@ def test_checksums_and_context_decide_on_the_further_kinds(spark):
     assert _redact(spark, cases) == [expected or text for text, expected in cases.items()]
 
 
+def test_the_context_reaches_past_neighbouring_matches(spark):
+    # The numbers are made up for the test.
+    first, second, face = "078-05-1120", "219-09-9999", "\N{GRINNING FACE}"
+    cases = {
+        f"SSN: {first}, {second}": "SSN: <SSN>, <SSN>",
+        f"{first}, {second} (SSN)": "<SSN>, <SSN> (SSN)",
+        "invoice 555-010-0198, 555-010-0199": None,
+        # The context is exactly 40 code points before a span and 20 after it.
+        f"SSN {first}{face * 25}{second}": f"SSN <SSN>{face * 25}<SSN>",
+        f"SSN {first}{face * 26}{second}": f"SSN <SSN>{face * 26}{second}",
+        f"{first}{face * 5}{second} SSN": f"<SSN>{face * 5}<SSN> SSN",
+        f"{first}{face * 6}{second} SSN": f"{first}{face * 6}<SSN> SSN",
+    }
+    assert _redact(spark, cases) == [expected or text for text, expected in cases.items()]
+
+
 def test_words_nearby_move_the_score(spark):
     texts = ["Server 10.0.0.1", "at 10.0.0.1", "version 10.0.0.1", "server" + " far" * 20 + " 10.0.0.1"]
     found = documents(spark, enumerate(texts)).select("doc_id", personal_data_in("text")["score"])
