@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # To notice an event whose copies would fill a file, it is enough to look at the ids of so many rows of each.
 _SIGHTINGS_PER_FILE = 100
 
+# The bitmap of repeated ids is broadcast, and has at most so many 64-bit words however many events there are.
+_BITMAP_WORDS = 1 << 20
+
 
 def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
     """``event_id`` and some flat columns of each event. Only these are shuffled, in a hash aggregate."""
@@ -46,6 +49,22 @@ def drop_repeats_by_day(events: DataFrame, events_per_file: int = 1_000_000) ->
     return drop_repeats(dealt.repartition("event_date", "_file"), "event_date", "_file").drop("_file")
 
 
+def drop_repeats_in_place(events: DataFrame, bitmap_words: int = _BITMAP_WORDS) -> DataFrame:
+    """``drop_repeats_by_day`` for events that are read from files by day. Most of them are not shuffled at all.
+
+    The ids alone are counted, and each repeated one sets a bit in a bitmap. An event whose bit is clear has no copy,
+    and stays in the task that read it. The others are compared by id, so a bit that two ids share loses nothing.
+    """
+    word = F.pmod(F.xxhash64("event_id"), F.lit(bitmap_words))
+    bit = F.expr("shiftleft(1L, pmod(hash(event_id), 64))")
+    repeated = events.groupBy("event_id").count().where(F.col("count") > 1)
+    bitmap = F.broadcast(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+
+    is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    single, marked = (events.join(bitmap, is_marked, how) for how in ("left_anti", "left_semi"))
+    return single.union(drop_repeats(marked).hint("rebalance", "event_date"))
+
+
 def _day_sizes(events: DataFrame, watched_share: float) -> list[Row]:
     """The ``rows`` of each day, and the ``hot_ids`` that are often sighted among a random share of them."""
     watched = events.withColumn("watched_id", F.when(F.rand(seed=0) < watched_share, F.col("event_id")))

@@ -8,7 +8,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickweave.operators.repeats import drop_repeats_by_day
+from clickweave.operators.repeats import drop_repeats_by_day, drop_repeats_in_place
 from clickweave.plans.refresh import (
     DailyTable,
     Refresh,
@@ -26,6 +26,7 @@ from clickweave.sources.tables import (
     overwrite_partitions,
     require_columns,
     stored_days,
+    unsorted_writes,
     write_table,
 )
 
@@ -46,9 +47,9 @@ def refresh_events(raw: DataFrame, path: str, settings: Settings = DEFAULTS) ->
 def refresh_from_shards(spark: SparkSession, shard_dir: str, path: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The event table, with each event once, from daily shards. Only the shards of the replaced days are opened."""
     table, shards = DailyTable(path, _BY_DAY), find_shards(spark, shard_dir, settings.start_date)
-    with refreshing(spark, [table], shards.values, settings) as refresh:
+    with refreshing(spark, [table], shards.values, settings) as refresh, unsorted_writes(spark):
         events = read_shards(spark, [shard for shard, day in shards.items() if refresh.is_full or day in refresh.days])
-        return refresh.store(drop_repeats_by_day(events), table, arranged=True)
+        return refresh.store(drop_repeats_in_place(events), table, arranged=True)
 
 
 def refresh_combined_export(exports: DataFrame, path: str, settings: Settings = DEFAULTS) -> DataFrame:

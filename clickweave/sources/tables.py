@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,6 +19,8 @@ from clickweave.sources.schemas import SchemaError
 SCHEMA_FILE = "_SCHEMA.json"
 _OUTDATED_MARKER = "_OUTDATED"
 _EMPTY_MARKER = "_EMPTY"
+_OPEN_FILES_OPTION = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 16
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> DataFrame:
@@ -96,6 +99,20 @@ def overwrite_partitions(
             files.write_text(spark, f"{folder}/{_EMPTY_MARKER}", "")
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside this block a task keeps a file open for each of a few partitions, and sorts only the rows beyond those.
+
+    Otherwise Spark sorts all rows by partition, and a split of Parquet files holds more events than fit in memory.
+    """
+    before = spark.conf.get(_OPEN_FILES_OPTION)
+    spark.conf.set(_OPEN_FILES_OPTION, max(int(before), _OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_OPTION, before)
+
+
 def stored_days(spark: SparkSession, path: str, partition_by: Sequence[str]) -> dict[str, dt.date]:
     """The day of each partition that has rows, by folder. Only names are read."""
     pattern = f"{path}/{partition_by[0]}=????-??-??" + "".join(f"/{column}=*" for column in partition_by[1:])

@@ -10,7 +10,7 @@ from clickweave.operators import summaries
 from clickweave.operators.components import connected_components
 from clickweave.operators.lookups import look_up, look_up_optional, with_group_totals
 from clickweave.operators.random_walk import page_rank
-from clickweave.operators.repeats import drop_repeats, drop_repeats_by_day
+from clickweave.operators.repeats import drop_repeats, drop_repeats_by_day, drop_repeats_in_place
 from clickweave.operators.timelines import SLICE, Timelines
 from clickweave.sources.tables import small_table
 from tests.building import event, flat, frame
@@ -60,6 +60,14 @@ def test_a_busy_day_is_dealt_over_tasks_and_only_hot_copies_are_shuffled_twice(s
     assert arranged.groupBy("task").count().agg(F.max("count")).first()[0] < len(events) / 3
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1 << 20])
+def test_repeats_are_dropped_in_place_even_if_other_ids_share_their_bits(spark, bitmap_words):
+    events = [event(event_id=id_, items=[None, {"price": -0.0}]) for id_ in (-(1 << 63), *range(-100, 100), 1 << 62)]
+    rows = frame(spark, "web_events", events + events[::5] + events[:1] * 300)
+    once = drop_repeats_in_place(rows, bitmap_words).orderBy("event_id")
+    assert repr(once.collect()) == repr(frame(spark, "web_events", events).collect())
+
+
 def _nearest(values):
     return next((value for value in values if value is not None), None)
 

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from clickweave import Parameter, Settings, SettingsError, presets
 from clickweave.attribution.jobs import last_non_direct_daily
@@ -20,7 +21,7 @@ from clickweave.sources.properties import property_path
 from clickweave.sources.schemas import SchemaError
 from clickweave.sources.tables import open_table
 from tests.building import add_file, arrow_table, cost, day, event, frame, write_inputs
-from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, shuffled_rows
 
 
 class Stopped(Exception):
@@ -51,6 +52,39 @@ def _stopping_before(table_name):
         yield
 
 
+@contextmanager
+def _watching_event_writes():
+    """Yields a list that gets, for each write of whole events, how many of them were shuffled on their way."""
+    shuffled, parquet = [], DataFrameWriter.parquet
+
+    def count_and_write(self, path):
+        if "event_params" in self._df.columns:
+            shuffled.append(shuffled_rows(self._df, "event_params"))
+        parquet(self, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", count_and_write)
+        yield shuffled
+
+
+def _deliver_shards_with_one_repeat(folder):
+    for number in range(2):
+        shard, events = Path(folder, f"events_{day(number):%Y%m%d}"), [event(at=number * DAY) for _ in range(50)]
+        shard.mkdir(parents=True)
+        pq.write_table(arrow_table("web_events", events), shard / "0.parquet")
+    pq.write_table(arrow_table("web_events", events[:1]), shard / "1.parquet")
+
+
+def test_a_load_of_shards_shuffles_only_the_repeated_events(spark, tmp_path):
+    _deliver_shards_with_one_repeat(tmp_path)
+    with _watching_event_writes() as shuffled:
+        for _ in range(2):
+            days = jobs.refresh_event_shards(spark, str(tmp_path), output_dir=f"{tmp_path}/out")
+            assert_rows(days.select("event_date", "events"), [(day(0), 50), (day(1), 50)])
+    assert len(shuffled) == 2 and max(shuffled) <= 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_shards_are_loaded_from_the_start_date_and_earlier_ones_stay_unread(spark, tmp_path):
     events = [event(at=DAY, items=[]), event(at=DAY, items=None), event(at=2 * DAY, items=[{}, None])]
     pq.write_table(arrow_table("web_events", events[:2] * 2), tmp_path / "events_20240102.parquet")
