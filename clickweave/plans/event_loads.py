@@ -72,16 +72,17 @@ def refresh_from_property_shards(spark: SparkSession, export_dir: str, path: str
             return read_shards(spark, list(find_shards(spark, folder, start)), property_id)
 
         events = reduce(DataFrame.unionByName, map(of_property, first_days, first_days.values()))
-        return drop_repeats_by_day(events).withColumn("loaded_by", refresh.loaded_by())
+        return drop_repeats_in_place(events).withColumn("loaded_by", refresh.loaded_by())
 
     if needs_full_build(spark, settings, [table]):
         everything = events_from(dict.fromkeys(settings.property_ids, dt.date.min), Refresh(None))
-        return write_table(everything, *table, arranged=True).fillna(_NAMELESS_PROPERTY)
+        with unsorted_writes(spark):
+            return write_table(everything, *table, arranged=True).fillna(_NAMELESS_PROPERTY)
 
     stored = sorted((day, property_of_partition(folder), folder) for folder, day in stored_days(spark, *table).items())
     last_days = {property_id: day for day, property_id, _ in stored}
     due = {name: first_of_last_days(last_days.get(name), settings) for name in settings.property_ids}
-    with unfinished_from(spark, path, due) as firsts:
+    with unfinished_from(spark, path, due) as firsts, unsorted_writes(spark):
         events = events_from(firsts, Refresh(()))
         require_columns(path, events)
         outdated = [folder for day, name, folder in stored if name in firsts and day >= firsts[name]]

@@ -140,6 +140,17 @@ def test_each_property_is_refreshed_from_its_own_last_shards(spark, tmp_path):
     assert load_after(2, a=[1, 7, 9], b=[1, 2, 3, 6], c=[0, 1]) == expected
 
 
+def test_a_load_of_several_properties_shuffles_only_the_repeated_events(spark, tmp_path):
+    settings = Settings(property_ids=("a", "b"))
+    for property_id in settings.property_ids:
+        _deliver_shards_with_one_repeat(property_path(str(tmp_path), property_id))
+    with _watching_event_writes() as shuffled:
+        for run in ("full", "incremental"):
+            days = jobs.load_property_shards(spark, str(tmp_path), settings, f"{tmp_path}/out")
+            assert_rows(days.select("property_id", "loaded_by", "events"), [("a", run, 50), ("b", run, 50)] * 2)
+    assert len(shuffled) == 2 and max(shuffled) <= 6
+
+
 def test_properties_are_combined_and_then_only_their_last_days_are_copied(spark, tmp_path):
     def deliver(property_id, *numbers):
         folder = Path(property_path(str(tmp_path), property_id))
