@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import math
+import re
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 # To notice an event whose copies would fill a file, it is enough to look at the ids of so many rows of each.
 _SIGHTINGS_PER_FILE = 100
 
+# About what an event with its lists takes in a compressed shuffle. In a sort it takes six times as much.
+_SHUFFLED_EVENT_BYTES = 256
+_SMALLEST_SORT = 10_000
+
 # The bitmap of repeated ids is broadcast, and has at most so many 64-bit words however many events there are.
 _BITMAP_WORDS = 1 << 20
 
@@ -32,21 +38,20 @@ def drop_repeats(events: DataFrame, *partitioned_by: str) -> DataFrame:
 def drop_repeats_by_day(events: DataFrame, events_per_file: int = 1_000_000) -> DataFrame:
     """``drop_repeats`` in a shuffle that also arranges the events for a table by day, so whole rows move only once.
 
-    A pass over two narrow columns sizes the days. Each is then dealt by event id into files of at most
-    ``events_per_file``, or of a core's share of all events if that is less. The same pass names the hot events, whose
-    copies alone would fill a file. There are no more of them than files, and their copies are thinned out first.
+    A pass over two narrow columns sizes the days. They are laid end to end, and dealt by event id into equal tasks of
+    at most ``events_per_file``, a core's share of all events, or what a task can sort in memory, whichever is least.
+    The same pass names the hot events, whose copies alone would fill a file. There are no more of them than files,
+    and their copies are thinned out first.
     """
     days = _day_sizes(events, watched_share=min(_SIGHTINGS_PER_FILE / events_per_file, 1.0))
     is_hot = F.col("event_id").isin([event_id for day in days for event_id in day.hot_ids])
     events = events.where(~is_hot).union(drop_repeats(events.where(is_hot)))
 
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    file_size = min(events_per_file, sum(day.rows for day in days) / cores)
-    busy = [(day.event_date, math.ceil(day.rows / file_size)) for day in days if day.rows > file_size]
-    files_by_day = F.create_map(*(F.lit(value) for entry in busy for value in entry)).cast("map<date, int>")
-    files = F.coalesce(files_by_day[F.col("event_date")], F.lit(1))
-    dealt = events.withColumn("_file", F.pmod(F.xxhash64("event_id"), files))
-    return drop_repeats(dealt.repartition("event_date", "_file"), "event_date", "_file").drop("_file")
+    spark, total = events.sparkSession, max(sum(day.rows for day in days), 1)
+    task_size = min(events_per_file, math.ceil(total / spark.sparkContext.defaultParallelism), _sortable_events(spark))
+    dealt = events.withColumn("_task", (_place_among(days) / task_size).cast("int"))
+    dealt = dealt.repartitionById(math.ceil(total / task_size), "_task")
+    return drop_repeats(dealt, "event_date", "_task").drop("_task")
 
 
 def drop_repeats_in_place(events: DataFrame, bitmap_words: int = _BITMAP_WORDS) -> DataFrame:
@@ -65,6 +70,25 @@ def drop_repeats_in_place(events: DataFrame, bitmap_words: int = _BITMAP_WORDS)
     return single.union(drop_repeats(marked).hint("rebalance", "event_date"))
 
 
+def _sortable_events(spark: SparkSession) -> int:
+    """How many events make a shuffle partition of the size that the session advises."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    number, unit = re.search(r"(\d+)([kmgtp]?)", advised.lower()).groups()
+    return max(int(number) * 1024 ** "bkmgtp".index(unit) // _SHUFFLED_EVENT_BYTES, _SMALLEST_SORT)
+
+
+def _place_among(days: list[Row]) -> Column:
+    """A place for each event within the stretch that its day takes if the days are laid end to end."""
+    number = F.array_position(F.lit([day.event_date for day in days]).cast("array<date>"), F.col("event_date")) - 1
+    sizes = [day.rows for day in days]
+
+    def of_day(values: list[int]) -> Column:
+        return F.get(F.lit(values).cast("array<bigint>"), number.cast("int"))
+
+    start = of_day(list(accumulate(sizes, initial=0)))
+    return F.coalesce(start + F.pmod(F.xxhash64("event_id"), of_day(sizes)), F.lit(0))
+
+
 def _day_sizes(events: DataFrame, watched_share: float) -> list[Row]:
     """The ``rows`` of each day, and the ``hot_ids`` that are often sighted among a random share of them."""
     watched = events.withColumn("watched_id", F.when(F.rand(seed=0) < watched_share, F.col("event_id")))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,10 @@ from clickweave.operators.lookups import look_up, look_up_optional
 from clickweave.plans.refresh import DailyTable, Refresh
 from clickweave.sessions.tables import session_facts_daily, summarize_session_days
 from clickweave.sources.scratch import materialize, scratch_scope
-from clickweave.sources.tables import distinct_days, is_written, open_table, write_table
+from clickweave.sources.tables import is_written, open_table, unsorted_writes, write_parts, write_table
+
+# The most ids of erased events that are broadcast at once.
+_BROADCAST_IDS = 1_000_000
 
 
 def erase_members(requests: DataFrame, folder: str) -> None:
@@ -45,12 +51,11 @@ def _requested_events(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _erase_listed(spark: SparkSession, folder: str, list_path: str) -> None:
     erased = open_table(spark, list_path)
-    refresh = Refresh(distinct_days(erased, "event_date"))
+    erased_per_day = dict(erased.groupBy("event_date").count().collect())
+    refresh = Refresh(set(erased_per_day))
     if not refresh.days:
         return
-    staged = DailyTable(f"{folder}/staged_events", ["event_date"])
-    remaining = look_up(refresh.select(open_table(spark, staged.path)), erased, ["event_id"], "left_anti")
-    events = refresh.store(_secured(remaining, f"{list_path}/_remaining/events"), staged)
+    events = _erase_events(erased, erased_per_day, f"{folder}/staged_events", f"{list_path}/_remaining/events")
     days = session_facts_daily(summarize_session_days(refresh.select(events), has_repeats=False))
     refresh.store(days, DailyTable(f"{folder}/session_facts_daily", ["session_partition_date"]))
     with scratch_scope():
@@ -58,13 +63,39 @@ def _erase_listed(spark: SparkSession, folder: str, list_path: str) -> None:
     write_table(erased.limit(0), list_path)
 
 
-def _secured(events: DataFrame, copy_path: str) -> DataFrame:
-    """Store a copy of the events. If a run that stopped has left one, add the events from it that have gone missing."""
-    spark = events.sparkSession
-    if not is_written(spark, copy_path):
-        return write_table(events, copy_path)
-    missing = look_up(open_table(spark, copy_path), events.select("event_id"), ["event_id"], "left_anti")
-    return events.unionByName(missing)
+def _erase_events(erased: DataFrame, erased_per_day: Mapping[dt.date, int], path: str, copy_path: str) -> DataFrame:
+    """Replace the days from a copy of their other events, which are not shuffled on either way. Return all events.
+
+    If a run that stopped has left a copy, only the events that have gone missing are taken from it.
+    """
+    spark, staged, refresh = erased.sparkSession, DailyTable(path, ["event_date"]), Refresh(set(erased_per_day))
+    events = open_table(spark, path)
+    if is_written(spark, copy_path):
+        remaining = _without(refresh.select(events), erased)
+        return refresh.store(remaining.unionByName(_without(open_table(spark, copy_path), remaining)), staged)
+
+    parts = [
+        _without(lot.select(events), F.broadcast(lot.select(erased)) if ids <= _BROADCAST_IDS else lot.select(erased))
+        for lot, ids in _lots(erased_per_day)
+    ]
+    with unsorted_writes(spark):
+        return Refresh(refresh.days, in_place=True).store(write_parts(parts, copy_path), staged)
+
+
+def _lots(erased_per_day: Mapping[dt.date, int]) -> Iterator[tuple[Refresh, int]]:
+    """Runs of days with their number of erased events. Only a lot of a single day may have too many to broadcast."""
+    days, ids = [], 0
+    for day, count in sorted(erased_per_day.items()):
+        if days and ids + count > _BROADCAST_IDS:
+            yield Refresh(days), ids
+            days, ids = [], 0
+        days.append(day)
+        ids += count
+    yield Refresh(days), ids
+
+
+def _without(events: DataFrame, listed: DataFrame) -> DataFrame:
+    return look_up(events, listed.select("event_id"), ["event_id"], "left_anti")
 
 
 def _correct_clients(events: DataFrame, affected: DataFrame, path: str) -> None:

@@ -35,6 +35,8 @@ class Refresh:
     """The days that a run works on, or None for all."""
 
     days: Collection[dt.date] | None
+    in_place: bool = False
+    """Whether all rows that the run stores are read from files by day, and so need no arranging."""
 
     @property
     def is_full(self) -> bool:
@@ -50,6 +52,7 @@ class Refresh:
 
     def store(self, rows: DataFrame, table: DailyTable, arranged: bool = False) -> DataFrame:
         """Replace these days of the table, and return all of it."""
+        arranged = arranged or self.in_place
         return write_table(rows, *table, arranged) if self.is_full else replace_days(rows, *table, self.days, arranged)
 
 

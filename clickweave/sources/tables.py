@@ -33,6 +33,13 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), ar
     return publish(rows.sparkSession, path, rows.schema)
 
 
+def write_parts(parts: Sequence[DataFrame], path: str) -> DataFrame:
+    """``write_table`` of all rows of ``parts``, which are computed one after the other."""
+    for place, rows in enumerate(parts):
+        rows.write.mode("append" if place else "overwrite").parquet(path)
+    return publish(parts[0].sparkSession, path, parts[0].schema)
+
+
 def publish(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Declare that the files at ``path`` are a complete table with this schema, and return it."""
     files.write_text(spark, f"{path}/{SCHEMA_FILE}", schema.json())

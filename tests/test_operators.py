@@ -13,7 +13,7 @@ from clickweave.operators.random_walk import page_rank
 from clickweave.operators.repeats import drop_repeats, drop_repeats_by_day, drop_repeats_in_place
 from clickweave.operators.timelines import SLICE, Timelines
 from clickweave.sources.tables import small_table
-from tests.building import event, flat, frame
+from tests.building import day, event, flat, frame
 from tests.comparing import assert_rows, executed_plan
 
 
@@ -60,6 +60,14 @@ def test_a_busy_day_is_dealt_over_tasks_and_only_hot_copies_are_shuffled_twice(s
     assert arranged.groupBy("task").count().agg(F.max("count")).first()[0] < len(events) / 3
 
 
+def test_more_events_get_more_tasks_whatever_the_number_of_shuffle_partitions(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2500k"})
+    event_date = F.date_add(F.lit(day(0)), F.least(F.col("id") % 50, F.lit(20)).cast("int"))
+    rows = spark.range(200_000).select(F.col("id").alias("event_id"), event_date.alias("event_date"))
+    sizes = [size for _, size in drop_repeats_by_day(rows).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) < 10_500
+
+
 @pytest.mark.parametrize("bitmap_words", [1, 1 << 20])
 def test_repeats_are_dropped_in_place_even_if_other_ids_share_their_bits(spark, bitmap_words):
     events = [event(event_id=id_, items=[None, {"price": -0.0}]) for id_ in (-(1 << 63), *range(-100, 100), 1 << 62)]

@@ -15,7 +15,7 @@ from clickweave.attribution.jobs import last_non_direct_daily
 from clickweave.definitions import definition
 from clickweave.events.jobs import staged_events
 from clickweave.functions.times import DAY
-from clickweave.plans import backfill, build, jobs, refresh
+from clickweave.plans import backfill, build, erasure, jobs, refresh
 from clickweave.sessions.jobs import session_facts
 from clickweave.sources.properties import property_path
 from clickweave.sources.schemas import SchemaError
@@ -363,6 +363,26 @@ def test_erasure_restores_a_day_that_a_stop_left_without_files(spark, tmp_path,
     assert_rows(open_table(spark, f"{stored}/staged_events").select("event_id"), [(staying["event_id"],)])
 
 
+@pytest.mark.parametrize("broadcast_ids, shuffled_by_write", [(5, [0, 0]), (3, [0, 0, 0]), (2, [0, 23, 0])])
+def test_erasure_shuffles_only_a_day_with_too_many_erased_events(
+    spark, tmp_path, monkeypatch, configure, broadcast_ids, shuffled_by_write
+):
+    erased = [event(at=number * DAY, client="own", user_id="leaving") for number in (0, 1, 2, 2, 2)]
+    staying, stored = [event(at=number % 3 * DAY) for number in range(60)], f"{tmp_path}/stored"
+    data_dir = write_inputs(tmp_path / "in", web_events=erased + staying, erasure_requests=[{"user_id": "leaving"}])
+    staged_events(spark, data_dir, output_dir=stored)
+    jobs.build_stored_models(spark, stored, Settings(models=("session_facts_daily", "client_dim")))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(erasure, "_BROADCAST_IDS", broadcast_ids, raising=False)
+    with _watching_event_writes() as shuffled:
+        jobs.erase_members(spark, data_dir, stored)
+
+    remaining = open_table(spark, f"{stored}/staged_events").select("event_id", "event_date")
+    assert_rows(remaining, [(row["event_id"], row["event_date"]) for row in staying])
+    assert shuffled == shuffled_by_write
+
+
 def test_refreshing_touches_without_news_changes_nothing(spark, messy_dir, tmp_path):
     expected = rows_of(last_non_direct_daily(spark, messy_dir, output_dir=str(tmp_path)))
     assert_rows(jobs.refresh_last_non_direct(spark, messy_dir, output_dir=str(tmp_path)), expected)
