@@ -1,7 +1,7 @@
 """Keeping both paid reports equal to a full rebuild, while rewriting only the days that something new bears on.
 
 A digest of each day of each input shows which days have changed, however old they are. Only those days' events are
-summarized again. The sessions and credits of their clients are then worked out anew from the stored summaries, and
+summarized again. For the clients whose summaries have changed, sessions and credits are then worked out anew, and
 the days on which they come out differently are due in the reports, as are those with changed cost or a renamed id.
 """
 
@@ -10,10 +10,12 @@ from __future__ import annotations
 import dataclasses
 import datetime as dt
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from clickweave.ads.claims import claim_tables, daily_claims
 from clickweave.ads.names import ID_PARAMETERS, AdNames
@@ -26,6 +28,7 @@ from clickweave.keys import CLIENT, SESSION, SESSION_DAY
 from clickweave.operators.lookups import look_up
 from clickweave.operators.summaries import finish, group_values, merge_values
 from clickweave.plans.refresh import DailyTable, Refresh
+from clickweave.plans.steps import together
 from clickweave.sessions.mart import session_mart
 from clickweave.sessions.tables import attribute_measures, fact_measures
 from clickweave.settings import Settings
@@ -37,6 +40,9 @@ Digests = dict[str, str]
 
 _DAY, _START = "session_partition_date", "session_start_date"
 
+# A join that sorts is quickest if its most varied key leads.
+_BY_CLIENT = ("user_pseudo_id", "stream_id")
+
 
 class PaidReportRefresh:
     """One run. The digests are recorded last and the due days first, so a run that stops can simply be repeated."""
@@ -50,8 +56,9 @@ class PaidReportRefresh:
 
         own = f"{folder}/paid_report_sources"
         self._summaries = DailyTable(f"{own}/session_day_summaries", [_DAY])
-        self._sessions = DailyTable(f"{own}/sessions", [_START])
-        self._credits = DailyTable(f"{own}/credited_session_days", [_DAY])
+        self._sessions = DailyTable(f"{own}/sessions", (_START,))
+        self._credits = DailyTable(f"{own}/credited_session_days", (_DAY,))
+        self._site_tables = (self._sessions, self._credits)
         self._reports = {level: DailyTable(f"{folder}/{level}_report_enriched", ["date_day"]) for level in REPORTS}
         self._names_path, self._state_path = f"{own}/ad_name_mappings", f"{own}/_STATE.json"
         self._state = files.read_json(self._spark, self._state_path)
@@ -59,17 +66,21 @@ class PaidReportRefresh:
 
     def run(self) -> dict[str, DataFrame]:
         """Bring the tables up to date, and return the reports by level."""
-        digests = {name: day_digests(rows, "date_day") for name, rows in self._inputs.items() if name != "web_events"}
-        digests["web_events"] = day_digests(self._events.select("event_date", "event_id"), "event_date")
+        digests = self._for_each(self._inputs, self._input_digests)
         settings = repr(dataclasses.replace(self._settings, full_refresh=False))
         with scratch_scope():
             if self._can_go_on(settings):
                 self._refresh({name: changed_days(self._state["digests"][name], now) for name, now in digests.items()})
             else:
                 self._build()
-        self._save({"settings": settings, "digests": digests, "due": []})
+        self._save({"settings": settings, "digests": digests, "due": [], "is_settled": True})
         return {level: self._open(table) for level, table in self._reports.items()}
 
+    def _input_digests(self, name: str) -> Digests:
+        if name == "web_events":
+            return day_digests(self._events.select("event_date", "event_id"), "event_date")
+        return day_digests(self._inputs[name], "date_day")
+
     def _can_go_on(self, settings: str) -> bool:
         if self._settings.full_refresh or not self._state or self._state["settings"] != settings:
             return False
@@ -78,38 +89,72 @@ class PaidReportRefresh:
 
     def _build(self) -> None:
         self._save(None)
+        together(self._spark, self._build_site_tables, lambda: write_table(self._current_names(), self._names_path))
+        self._for_each(REPORTS, partial(self._store_report, refresh=Refresh(None)))
+
+    def _build_site_tables(self) -> None:
         everything = Refresh(None)
-        for table, rows in self._site_tables(self._store_summaries(everything)):
-            self._store(everything, rows, table)
-        write_table(self._current_names(), self._names_path)
-        for level in REPORTS:
-            self._store_report(level, everything)
+        summaries = self._store_summaries(everything)
+        self._for_each(self._site_tables, lambda table: self._store(everything, self._rows(table, summaries), table))
 
     def _refresh(self, changed: Mapping[str, set[dt.date]]) -> None:
-        if event_days := changed["web_events"] | self._due_days():
-            self._refresh_site_tables(Refresh(event_days))
-        if changed["ad_report"]:
-            self._refresh_names()
-        for level in REPORTS:
-            if days := self._due_days().union(*(changed[table] for table in cost_tables(level, self._settings))):
-                self._store_report(level, Refresh(days))
+        site = partial(self._refresh_site_tables, Refresh(changed["web_events"] | self._due_days()))
+        _, renames = together(self._spark, site, lambda: self._find_renames() if changed["ad_report"] else None)
+        if renames:
+            self._refresh_names(*renames)
+        self._for_each(REPORTS, partial(self._refresh_report, changed=changed))
+
+    def _refresh_report(self, level: str, changed: Mapping[str, set[dt.date]]) -> None:
+        if days := self._due_days().union(*(changed[table] for table in cost_tables(level, self._settings))):
+            self._store_report(level, Refresh(days))
 
     def _refresh_site_tables(self, refresh: Refresh) -> None:
-        summaries = self._store_summaries(refresh)
-        now, before = (refresh.select(rows, _DAY).select(*CLIENT) for rows in (summaries, self._open(self._credits)))
-        clients = materialize(now.union(before).distinct(), "clients")
-        for table, rows in self._site_tables(materialize(look_up(summaries, clients, CLIENT, "left_semi"), "days")):
-            (day_column,), stored, rows = table.partition_by, self._open(table), materialize(rows, "site-rows")
-            outdated = look_up(stored, clients, CLIENT, "left_semi")
-            days = changed_days(day_digests(outdated, day_column), day_digests(rows, day_column))
+        if not refresh.days:
+            return
+        clients = materialize(self._refresh_summaries(refresh), "clients")
+        summaries = materialize(look_up(self._open(self._summaries), clients, _BY_CLIENT, "left_semi"), "days")
+
+        def revise(table: DailyTable) -> tuple[DataFrame, set[dt.date]]:
+            (day_column,), stored = table.partition_by, self._open(table)
+            rows, before = together(
+                self._spark,
+                lambda: materialize(self._rows(table, summaries), "site-rows"),
+                lambda: day_digests(look_up(stored, clients, _BY_CLIENT, "left_semi"), day_column),
+            )
+            others = look_up(stored, clients, _BY_CLIENT, "left_anti")
+            return others.unionByName(rows), changed_days(before, day_digests(rows, day_column))
+
+        # The credits are stored last: after a stop, they still tell which clients had events on the changed days.
+        for table, (rows, days) in self._for_each(self._site_tables, revise).items():
             self._add_due_days(days)
-            self._store(Refresh(days), look_up(stored, clients, CLIENT, "left_anti").unionByName(rows), table)
+            self._store(Refresh(days), rows, table)
+
+    def _refresh_summaries(self, refresh: Refresh) -> DataFrame:
+        """Summarize these days again, and return the clients for which anything comes out differently.
+
+        A run that stopped may have replaced the summaries already. Then all clients of these days are returned.
+        """
+        if not self._state.get("is_settled"):
+            tables = (self._store_summaries(refresh), self._open(self._credits))
+            now, before = (refresh.select(rows, _DAY).select(*CLIENT) for rows in tables)
+            return now.union(before).distinct()
 
-    def _refresh_names(self) -> None:
+        def digests(summaries: DataFrame) -> DataFrame:
+            digest = F.xxhash64(*_with_null_flags([(named(field.name), field.dataType) for field in summaries.schema]))
+            return refresh.select(summaries, _DAY).select(*CLIENT, digest.alias("digest"))
+
+        before = materialize(digests(self._open(self._summaries)), "digests")
+        self._save(self._state | {"is_settled": False})
+        versions = before.union(digests(self._store_summaries(refresh))).groupBy(*CLIENT, "digest").count()
+        return versions.where(F.col("count") == 1).select(*CLIENT).distinct()
+
+    def _find_renames(self) -> tuple[DataFrame, DataFrame] | None:
+        """The current names and the ids for which they differ from the stored ones, unless there are none."""
         stored, names = open_table(self._spark, self._names_path), materialize(self._current_names(), "names")
         renamed = materialize(names.subtract(stored).union(stored.subtract(names)).select("level", "id"), "renamed")
-        if renamed.isEmpty():
-            return
+        return None if renamed.isEmpty() else (names, renamed)
+
+    def _refresh_names(self, names: DataFrame, renamed: DataFrame) -> None:
         of_session = _ids(F.col(f"session_{parameter}") for parameter in ID_PARAMETERS.values())
         of_touch = _ids(touch_id(level, self._settings) for level in ID_PARAMETERS)
         purchases = self._open(self._credits).where(F.col("purchase_count") > 0)
@@ -121,10 +166,11 @@ class PaidReportRefresh:
         events = session_events(refresh.select(self._events)).withColumn(_DAY, F.col("event_date"))
         return self._store(refresh, group_values(events, SESSION_DAY, self._measures), self._summaries)
 
-    def _site_tables(self, summaries: DataFrame) -> list[tuple[DailyTable, DataFrame]]:
+    def _rows(self, table: DailyTable, summaries: DataFrame) -> DataFrame:
+        if table is self._credits:
+            return attribute(finish(summaries, SESSION_DAY, self._measures), self._settings.lookback_days)
         sessions = finish(merge_values(summaries, SESSION, self._measures), SESSION, self._measures)
-        credited = attribute(finish(summaries, SESSION_DAY, self._measures), self._settings.lookback_days)
-        return [(self._sessions, session_mart(sessions, self._settings)), (self._credits, credited)]
+        return session_mart(sessions, self._settings)
 
     def _current_names(self) -> DataFrame:
         return AdNames.from_report(self._inputs["ad_report"], self._settings.latest_names_only).as_table()
@@ -141,6 +187,9 @@ class PaidReportRefresh:
         )
         self._store(refresh, rows, self._reports[level])
 
+    def _for_each(self, subjects: Collection, step: Callable) -> dict:
+        return dict(zip(subjects, together(self._spark, *(partial(step, subject) for subject in subjects))))
+
     def _open(self, table: DailyTable) -> DataFrame:
         if table.path not in self._opened:
             self._opened[table.path] = open_table(self._spark, table.path)
@@ -174,6 +223,16 @@ def changed_days(before: Digests, now: Digests) -> set[dt.date]:
     return {dt.date.fromisoformat(day) for day, _ in before.items() ^ now.items()}
 
 
+def _with_null_flags(values: Iterable[tuple[Column, DataType]]) -> Iterator[Column]:
+    """Each value, or else each field of it at any depth, and whether it is null."""
+    for value, kind in values:
+        yield value.isNull()
+        if isinstance(kind, StructType):
+            yield from _with_null_flags([(value[field.name], field.dataType) for field in kind])
+        else:
+            yield value
+
+
 def _ids(ids: Iterable[Column]) -> Column:
     """A row of ``level`` and ``id`` for each level of an ad account."""
     pairs = (F.struct(F.lit(level).alias("level"), found.alias("id")) for level, found in zip(ID_PARAMETERS, ids))

@@ -2,6 +2,7 @@
 
 import dataclasses
 import datetime as dt
+import threading
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import Mock
@@ -12,10 +13,11 @@ from pyspark.sql import DataFrameWriter
 
 from clickweave import Parameter, Settings, SettingsError, presets
 from clickweave.attribution.jobs import last_non_direct_daily
+from clickweave.attribution.last_touch import attribute
 from clickweave.definitions import definition
 from clickweave.events.jobs import staged_events
 from clickweave.functions.times import DAY
-from clickweave.plans import backfill, build, erasure, jobs, refresh
+from clickweave.plans import backfill, build, erasure, jobs, paid_reports, refresh
 from clickweave.sessions.jobs import session_facts
 from clickweave.sources.properties import property_path
 from clickweave.sources.schemas import SchemaError
@@ -274,6 +276,46 @@ def test_paid_reports_equal_a_rebuild_and_only_the_days_with_news_are_rewritten(
     assert list(rewritten_days()) == [{0, 12}, {0}]
 
 
+def test_a_late_event_has_only_its_own_client_credited_anew_and_a_stop_loses_none(spark, tmp_path, monkeypatch):
+    def add_late_touch(client):
+        add_file(data_dir, "web_events", [event(at=1, client=client, source="g", page_location="/?utm_id=7")])
+
+    def credited_purchases():
+        reports = jobs.refresh_paid_reports(spark, data_dir, output_dir=str(tmp_path))
+        return reports.where("report = 'campaign'").first().last_non_direct_conversions
+
+    def note_and_attribute(session_days, lookback_days):
+        credited.append({row.user_pseudo_id for row in session_days.collect()})
+        return attribute(session_days, lookback_days)
+
+    purchases, credited = [event("purchase", client=client) for client in "abc"], []
+    data_dir = write_inputs(tmp_path / "in", web_events=purchases, campaign_report=[cost(campaign_id="7")])
+    monkeypatch.setattr(paid_reports, "attribute", note_and_attribute)
+    assert credited_purchases() is None
+    add_late_touch("a")
+    assert credited_purchases() == 1
+    assert credited == [{"a", "b", "c"}, {"a"}]
+
+    add_late_touch("b")
+    with _stopping_before("/sessions"):
+        credited_purchases()
+    assert credited_purchases() == 2
+
+
+def test_both_paid_reports_are_stored_at_the_same_time(spark, tmp_path, monkeypatch):
+    both, store = threading.Barrier(2, timeout=60), refresh.Refresh.store
+
+    def meet_and_store(self, rows, table):
+        if table.path.endswith("report_enriched"):
+            both.wait()
+        return store(self, rows, table)
+
+    monkeypatch.setattr(refresh.Refresh, "store", meet_and_store)
+    data_dir = write_inputs(tmp_path / "in", web_events=[event()], ad_report=[cost()], campaign_report=[cost()])
+    reports = jobs.refresh_paid_reports(spark, data_dir, output_dir=str(tmp_path))
+    assert_rows(reports.select("report").distinct(), [("ad",), ("campaign",)])
+
+
 def test_a_backfill_resumes_and_restages_days_that_the_export_has_lost(spark, tmp_path, monkeypatch):
     def backfilled(data_dir, settings):
         return jobs.backfill_staged_events(spark, data_dir, settings, f"{tmp_path}/out")
